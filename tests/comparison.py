@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's answer to the same question."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -58,3 +60,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, source: str) -> int:
         expected = answer.fetchall()
     assert_same_rows(rows_of(frame), expected)
     return len(expected)
+
+
+def written_rows(folder: Path) -> list[tuple]:
+    """The rows in a dataset's Parquet files as another tool sees them, without partition columns."""
+    return duckdb.sql(f"FROM read_parquet('{folder}/**/*.parquet', hive_partitioning = false)").fetchall()
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as Spark prints it. After `collect`, it is the plan that adaptive execution ended up with."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]

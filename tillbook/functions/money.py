@@ -4,10 +4,9 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-EXACT = DecimalType(38, 6)
-PAISE = DecimalType(38, 2)
+EXACT = "decimal(38,6)"
+PAISE = "decimal(38,2)"
 
 THOUSAND = 1_000
 LAKH = 100_000
@@ -19,19 +18,9 @@ def _column(operand: Operand) -> Column:
     return F.col(operand) if isinstance(operand, str) else F.lit(operand)
 
 
-def gross_revenue() -> Column:
-    """A line's value before discount, at the price charged."""
-    return F.col("quantity") * F.col("unit_price")
-
-
-def after_discount(amount: Column) -> Column:
-    """What the line's `discount_pct` leaves of `amount`, exactly; null if the discount is unknown."""
-    return amount * ((100 - F.col("discount_pct")) * F.lit(Decimal("0.01")))
-
-
 def net_revenue() -> Column:
-    """A line's exact value after discount."""
-    return after_discount(gross_revenue())
+    """A line's exact value at the price charged, after discount; null if the discount is unknown."""
+    return F.expr("quantity * unit_price * ((100.00 - discount_pct) * 0.01)")
 
 
 def rounded_net_revenue() -> Column:
@@ -39,10 +28,33 @@ def rounded_net_revenue() -> Column:
     return F.bround(net_revenue(), 2)
 
 
+def line_sum(
+    price: str = "unit_price", discounted: bool = True, rounded: bool = False, where: Column | None = None
+) -> Column:
+    """Aggregate lines to the exact sum of quantity times `price`; null if no line has a value.
+
+    By default this equals the sum of `net_revenue`, and with `rounded` that of `rounded_net_revenue`. Spark adds
+    up wide decimals about half as fast as integers, so each line is split into billions, rupees and millionths,
+    which fit 64 bits whatever the columns hold, and only the three totals become a decimal.
+    """
+    paise, basis_points = (f"cast(rint(double({amount}) * 100) AS BIGINT)" for amount in (price, "discount_pct"))
+    unit_micros = f"({paise} * (10000 - {basis_points if discounted else 0}))"
+    fraction = f"({unit_micros} % 1000000 * quantity)"
+    rupees = f"({unit_micros} div 1000000 * quantity + {fraction} div 1000000)"
+    micros = f"cast(rint({fraction} % 1000000 / 10000) AS BIGINT) * 10000" if rounded else f"{fraction} % 1000000"
+    parts = map(F.expr, (f"{rupees} div 1000000000", f"{rupees} % 1000000000", micros))
+    billions, ones, millionths = (F.sum(part if where is None else F.when(where, part)) for part in parts)
+    return (billions * F.expr("1000000000BD") + ones + millionths * F.expr("0.000001")).cast(EXACT)
+
+
+def zero_if_null(amount: Column | str) -> Column:
+    return F.coalesce(amount, F.lit(0))
+
+
 def total(amount: Operand, where: Column | None = None) -> Column:
     """The sum of `amount`, optionally over some rows only, and 0 when there is nothing to add."""
     amount = _column(amount)
-    return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
+    return zero_if_null(F.sum(amount if where is None else F.when(where, amount)))
 
 
 def ratio(numerator: Operand, denominator: Operand) -> Column:
@@ -67,7 +79,7 @@ def rounded_ratio(numerator: Operand, denominator: Operand, places: int, half_ev
     rest = F.try_mod(shifted, divisor)
     digits = F.try_divide(shifted - rest, divisor) * 10 + (F.signum(rest) * F.signum(divisor)).cast("int")
     rounding = F.bround if half_even else F.round
-    return rounding(digits / 10 ** (places + 2), places).cast(DecimalType(38, places))
+    return rounding(digits / 10 ** (places + 2), places).cast(f"decimal(38,{places})")
 
 
 def rounded_percent(part: Operand, whole: Operand, places: int, half_even: bool = False) -> Column:
@@ -83,4 +95,4 @@ def growth_pct(current: Operand, prior: Operand, places: int, half_even: bool =
 def in_units(amount: Operand, unit: int, places: int) -> Column:
     """`amount` in thousands, lakhs or another power of ten, with halves rounded away from zero."""
     rounded = F.round(_column(amount), places - Decimal(unit).adjusted())
-    return (rounded / unit).cast(DecimalType(38, places))
+    return (rounded / unit).cast(f"decimal(38,{places})")

@@ -57,6 +57,12 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def clock_micros(moment: str) -> Column:
+    """A zone-less timestamp as microseconds since 1970 on its own clock, whatever the session's time zone."""
+    elapsed = F.col(moment) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("long")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month: a cheaper grouping key than its label."""
     return F.trunc(day, "month")

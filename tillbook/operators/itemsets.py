@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import stack, top_per_group
+from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
 SMALL_BASKET = 512
@@ -33,18 +34,30 @@ class Baskets:
 
     @classmethod
     def gather(
-        cls, members: DataFrame, scope: tuple[str, ...] = (), limit: int = SMALL_BASKET, all_small: bool = False
+        cls,
+        members: DataFrame,
+        only: DataFrame | None = None,
+        scope: tuple[str, ...] = (),
+        limit: int = SMALL_BASKET,
+        all_small: bool = False,
     ) -> "Baskets":
-        """Group rows of `basket` and `item`, which may repeat. Sizes are measured first unless known to be small."""
+        """Group rows of `basket` and `item`, which may repeat, optionally for `only` the listed baskets.
+
+        Unless they are known to be `all_small`, baskets are measured before any is collected into an array.
+        """
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, "basket", "left_semi")
+
         key = [*scope, "basket"]
         large = None
         if not all_small:
             oversized = materialize(members.groupBy(key).agg(F.count("*").alias("size")).filter(F.col("size") > limit))
             if not oversized.isEmpty():
-                large = materialize(members.join(oversized, key).distinct())
-                members = members.join(oversized, key, "left_anti")
+                large = materialize(chosen(lookup(members, oversized, ["basket", *scope]).distinct()))
+                members = lookup(members, oversized, ["basket", *scope], "left").filter(F.col("size").isNull())
         small = members.groupBy(key).agg(F.sort_array(F.collect_set("item")).alias("items"))
-        return cls(materialize(small), large, scope, limit)
+        return cls(materialize(chosen(small)), large, scope, limit)
 
     def members(self) -> DataFrame:
         """One row per `basket` and `item`."""
@@ -115,4 +128,4 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
         if frequent.groupBy(*baskets.scope, "a").count().filter(F.col("count") > 1).isEmpty():
             return stack(levels)
         projected = meetings.join(frequent, pair, "left_semi").select(prefix.alias("prefix"), "basket", F.col("b").alias("item"))
-        baskets = Baskets.gather(projected, ("prefix",), baskets.limit, all_small=baskets.large is None)
+        baskets = Baskets.gather(projected, scope=("prefix",), limit=baskets.limit, all_small=baskets.large is None)

@@ -1,7 +1,21 @@
 """Many-to-one joins on keys that may be hot."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    return rows.join(dimension, key, how)
+def lookup(rows: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """An `inner` or `left` join to a `dimension` with one row per key, where one key may hold much of `rows`.
+
+    Spark broadcasts the dimension if it measures it as small. Beyond that, adaptive execution splits a hot key
+    over many tasks, but only if both sides come straight out of a shuffle and no later step relies on how the
+    result is partitioned. Joining on a one-to-one image of the key, by which nothing else is ever partitioned,
+    guarantees both, even when the dimension is an aggregate by that key.
+    """
+    names = [key] if isinstance(key, str) else key
+    is_text = isinstance(dimension.schema[names[0]].dataType, StringType)
+    image = [F.reverse(names[0]) if is_text else F.bitwise_not(names[0]), *map(F.col, names[1:])]
+    images = {f"_{name}_image": value for name, value in zip(names, image)}
+    keyed = dimension.withColumns(images).drop(*names)
+    return rows.join(keyed, [value == F.col(name) for name, value in images.items()], how).drop(*images)

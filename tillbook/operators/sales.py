@@ -10,7 +10,7 @@ A *sales* frame has `customer_id`, `order_date`, `has_lines` and three measures
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import net_revenue
+from tillbook.functions.money import line_sum
 from tillbook.functions.periods import Period, month_label, month_start
 from tillbook.model import COMPLETED
 from tillbook.operators.joins import lookup
@@ -40,10 +40,11 @@ def completed_orders(orders: DataFrame, period: Period | None = None) -> DataFra
     return dated_in(orders, period).filter(F.col("status") == COMPLETED).select("order_id", "customer_id", "order_date")
 
 
-def order_sales(orders: DataFrame, lines: DataFrame, net: Column, keep_lineless: bool = False) -> DataFrame:
-    """A sales frame with one row per order, valuing each line at `net`."""
-    totals = lines.select("order_id", net.alias("net")).groupBy("order_id")
-    totals = totals.agg(F.sum("net").alias("net"), F.count("net").alias("valued_lines"))
+def order_sales(orders: DataFrame, lines: DataFrame, rounded: bool = False, keep_lineless: bool = False) -> DataFrame:
+    """A sales frame with one row per order. With `rounded`, each line counts in whole paise."""
+    totals = lines.groupBy("order_id").agg(
+        line_sum(rounded=rounded).alias("net"), F.count("discount_pct").alias("valued_lines")
+    )
     return orders.join(totals, "order_id", "left" if keep_lineless else "inner").withColumns(
         {"has_lines": F.col("valued_lines").isNotNull(), "order_count": F.lit(1).cast("long")}
     )
@@ -51,12 +52,18 @@ def order_sales(orders: DataFrame, lines: DataFrame, net: Column, keep_lineless:
 
 def completed_sales(tables: Tables, period: Period | None = None, keep_lineless: bool = False) -> DataFrame:
     """Sales as booked: one row per completed order with its exact net revenue. Nothing is cleaned."""
-    return order_sales(completed_orders(tables.orders, period), tables.lines, net_revenue(), keep_lineless)
+    return order_sales(completed_orders(tables.orders, period), tables.lines, keep_lineless=keep_lineless)
 
 
 def completed_lines(tables: Tables, period: Period | None = None) -> DataFrame:
-    """The lines of completed orders, each with its order's customer and date and its exact `net`."""
-    return lookup(tables.lines, completed_orders(tables.orders, period), "order_id").withColumn("net", net_revenue())
+    """The lines of completed orders, each with its order's customer and date."""
+    return tables.lines.join(completed_orders(tables.orders, period), "order_id")
+
+
+def customer_lines(tables: Tables, period: Period | None, *attributes: str) -> DataFrame:
+    """`completed_lines` of known customers. Their attributes are attached to the orders, which are fewer."""
+    orders = with_customer(completed_orders(tables.orders, period), tables.customers, *attributes)
+    return tables.lines.join(orders, "order_id")
 
 
 def summed_measures() -> list[Column]:

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
+from tillbook.functions.periods import Period
 from tillbook.operators.graphs import connected_components, page_rank
 from tillbook.operators.itemsets import Baskets, frequent_itemsets
 from tillbook.operators.joins import lookup
-from tillbook.operators.sales import completed_lines
+from tillbook.operators.sales import completed_orders
 from tillbook.sources.tables import Tables
 
 
-def order_baskets(tables: Tables) -> Baskets:
-    return Baskets.gather(completed_lines(tables).select("order_id", "product_id").toDF("basket", "item"))
+def order_baskets(tables: Tables, period: Period | None = None) -> Baskets:
+    """The baskets of completed orders, stored for the analyses below to share."""
+    orders = completed_orders(tables.orders, period).select("order_id").toDF("basket")
+    return Baskets.gather(tables.lines.select("order_id", "product_id").toDF("basket", "item"), only=orders)
 
 
 def _pairs_with_counts(baskets: Baskets, min_baskets: int) -> DataFrame:

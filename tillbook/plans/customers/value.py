@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT, ratio, total
+from tillbook.functions.money import EXACT, line_sum, ratio, total, zero_if_null
 from tillbook.functions.periods import Period, date_literal
 from tillbook.model import COMPLETED, STATUSES
 from tillbook.operators.joins import lookup
@@ -33,7 +33,7 @@ def _order_outcomes(tables: Tables) -> DataFrame:
 
 def _spend(tables: Tables) -> DataFrame:
     lines = lookup(completed_lines(tables), tables.products.select("product_id", "category"), "product_id", "left")
-    categories = lines.groupBy("customer_id", "category").agg(total("net").alias("net"))
+    categories = lines.groupBy("customer_id", "category").agg(zero_if_null(line_sum()).alias("net"))
     preference = F.when(F.col("category").isNotNull(), F.struct(-F.col("net"), "category"))
     return categories.groupBy("customer_id").agg(
         F.sum("net").alias("net"), F.min_by("category", preference).alias("top_category")
@@ -49,9 +49,9 @@ def customer_profile(tables: Tables) -> DataFrame:
             "customer_id",
             "region",
             "segment",
-            *[F.coalesce(f"{status}_orders", F.lit(0)).alias(f"{status}_orders") for status in STATUSES],
+            *[zero_if_null(f"{status}_orders").alias(f"{status}_orders") for status in STATUSES],
             "last_order",
-            F.coalesce("net", F.lit(0)).cast(EXACT).alias("net_revenue"),
+            zero_if_null("net").cast(EXACT).alias("net_revenue"),
             ratio("net", "orders_with_lines").alias("aov"),
             "top_category",
         )

@@ -6,10 +6,9 @@ Each order belongs to one cell, so distinct order counts add up across cells lik
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import net_revenue, total
+from tillbook.functions.money import line_sum, total
 from tillbook.functions.periods import Period, date_literal, fiscal_month, fiscal_quarter, fiscal_year, month_start
-from tillbook.operators.joins import lookup
-from tillbook.operators.sales import completed_orders, completed_sales, with_customer, with_product
+from tillbook.operators.sales import completed_sales, customer_lines, with_customer, with_product
 from tillbook.sources.tables import Tables
 
 
@@ -34,12 +33,11 @@ def sales_cells(tables: Tables, fy: int, with_prior: bool = False) -> DataFrame:
 
 def category_cells(tables: Tables, fy: int) -> DataFrame:
     """`revenue` of known products in the fiscal year by region, segment, fiscal quarter and category."""
-    orders = with_customer(completed_orders(tables.orders, Period.fiscal_year(fy)), tables.customers, "region", "segment")
-    lines = lookup(tables.lines, orders.withColumn("fiscal_quarter", fiscal_quarter("order_date")), "order_id")
+    lines = customer_lines(tables, Period.fiscal_year(fy), "region", "segment")
     return (
         with_product(lines, tables.products, "category")
-        .groupBy("region", "segment", "fiscal_quarter", "category")
-        .agg(total(net_revenue()).alias("revenue"))
+        .groupBy("region", "segment", fiscal_quarter("order_date").alias("fiscal_quarter"), "category")
+        .agg(line_sum().alias("revenue"))
     )
 
 

@@ -9,7 +9,6 @@ from tillbook.functions.money import EXACT, net_revenue
 from tillbook.functions.periods import Period
 from tillbook.model import REGIONS, SEGMENTS
 from tillbook.operators.frames import grid
-from tillbook.operators.joins import lookup
 from tillbook.operators.sales import completed_orders, with_customer
 from tillbook.sources.tables import Tables
 
@@ -44,7 +43,7 @@ def slice_sales(tables: Tables, fy: int, choice: Slice = Slice()) -> DataFrame:
             customers = customers.filter(F.col(attribute) == value)
     periods = {ALL: Period.fiscal_year(fy)} | {name: Period.fiscal_quarter(fy, n) for n, name in enumerate(QUARTERS, 1)}
     orders = completed_orders(tables.orders, periods.get(choice.quarter)).filter(F.lit(choice.quarter in periods))
-    return lookup(tables.lines, with_customer(orders, customers), "order_id").select(
+    return tables.lines.join(with_customer(orders, customers), "order_id").select(
         "item_id",
         "order_id",
         "customer_id",

@@ -28,7 +28,8 @@ def _with_outcome(screened: DataFrame, table: Table, stored: DataFrame) -> DataF
     records = screened
     for column in [field.name for field in table.fields if field.unique]:
         first_claims = passed.groupBy(column).agg(F.min("record_id").alias("record_id"))
-        owners = first_claims.join(stored, column, "left_anti").select("record_id", F.lit(True).alias("is_owner"))
+        taken = stored if column == table.key else stored.select(column).distinct()
+        owners = first_claims.join(taken, column, "left_anti").select("record_id", F.lit(True).alias("is_owner"))
         clash = F.when(F.col(column).isNotNull() & F.col("is_owner").isNull(), DUPLICATE)
         records = records.join(owners, "record_id", "left").withColumn("reason", F.coalesce("reason", clash))
         records = records.drop("is_owner")

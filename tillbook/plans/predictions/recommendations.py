@@ -19,6 +19,7 @@ from tillbook.operators.itemsets import Baskets
 from tillbook.operators.joins import lookup
 from tillbook.operators.running import assign_ids
 from tillbook.operators.sales import completed_lines, with_product
+from tillbook.plans.baskets.affinity import order_baskets
 from tillbook.sources.outputs import run_together
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
@@ -32,9 +33,8 @@ _PRIOR_BASKETS = 10
 _RULE_WEIGHT = 0.5
 
 
-def _rules(purchases: DataFrame) -> DataFrame:
+def _rules(baskets: Baskets) -> DataFrame:
     """The `bonus` that having bought `product_id` gives to `suggested`. Decimals add up alike in any order."""
-    baskets = Baskets.gather(purchases.select("order_id", "product_id").toDF("basket", "item"))
     directions = [F.struct(F.col(own).alias("product_id"), F.col(other).alias("suggested")) for own, other in ("ab", "ba")]
     rules = baskets.pair_counts(_MIN_BASKETS).select(F.inline(F.array(directions)), "baskets")
     counts = baskets.item_counts()
@@ -59,7 +59,9 @@ def _popular_candidates(owned: DataFrame, buyers: DataFrame, chart: DataFrame, t
 
 def product_recommendations(tables: Tables, before: date, top: int = 5) -> DataFrame:
     """The `top` products that each buyer has not bought, learned from completed orders dated before `before`."""
-    purchases = with_product(completed_lines(tables, Period.until(before - timedelta(1))), tables.products)
+    history = Period.until(before - timedelta(1))
+    known = Tables.of(sales_orders=tables.orders, order_items=with_product(tables.lines, tables.products))
+    purchases = completed_lines(known, history)
 
     def popularity() -> tuple[DataFrame, DataFrame, DataFrame]:
         owned = materialize(purchases.select("customer_id", "product_id").distinct())
@@ -67,7 +69,9 @@ def product_recommendations(tables: Tables, before: date, top: int = 5) -> DataF
         reach = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
         return owned, buyers, assign_ids(reach, "place", [F.desc("buyers"), "product_id"])
 
-    (owned, buyers, chart), rules = run_together(purchases.sparkSession, popularity, lambda: _rules(purchases))
+    (owned, buyers, chart), rules = run_together(
+        purchases.sparkSession, popularity, lambda: _rules(order_baskets(known, history))
+    )
     suggested = owned.join(rules, "product_id").select("customer_id", F.col("suggested").alias("product_id"), "bonus")
     candidates = (
         stack([suggested, _popular_candidates(owned, buyers, chart, top), owned.withColumn("is_owned", F.lit(True))])

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import gross_revenue
 from tillbook.functions.periods import date_literal, month_start
 from tillbook.model import COMPLETED, RETURNED
 from tillbook.operators.joins import lookup
@@ -34,7 +33,7 @@ def _customer_tendencies(orders: DataFrame, overall_rate: float) -> DataFrame:
 
 def _order_contents(tables: Tables, labelled: DataFrame, overall_rate: float) -> DataFrame:
     """Each order's size, discounts and how readily goods of its categories are returned."""
-    outcomes = with_product(lookup(tables.lines, labelled, "order_id"), tables.products, "category")
+    outcomes = with_product(tables.lines.join(labelled, "order_id"), tables.products, "category")
     tendency = _tendency(F.count_if("label"), F.count("*"), overall_rate, _CATEGORY_PRIOR)
     categories = materialize(outcomes.groupBy("category").agg(tendency.alias("tendency")))
     products = materialize(lookup(tables.products, categories, "category").select("product_id", "tendency"))
@@ -44,7 +43,7 @@ def _order_contents(tables: Tables, labelled: DataFrame, overall_rate: float) ->
         .groupBy("order_id")
         .agg(
             F.count("*").alias("lines"),
-            F.sum(F.abs(gross_revenue()).cast("double")).alias("value"),
+            F.sum(F.abs(F.col("unit_price").cast("double") * F.col("quantity"))).alias("value"),
             F.avg(discount).alias("mean_discount"),
             F.avg("tendency").alias("mean_tendency"),
             F.max("tendency").alias("worst_tendency"),

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillbook.functions.bands import discount_band
-from tillbook.functions.money import EXACT, PAISE, gross_revenue, ratio
+from tillbook.functions.money import EXACT, PAISE, line_sum, ratio
 from tillbook.functions.periods import Period
 from tillbook.operators.cleaning import has_valid_price
 from tillbook.operators.joins import lookup
 from tillbook.operators.running import group_sum, sum_before, with_running
 from tillbook.operators.sales import completed_lines, with_product
-from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 # Prices have ten digits, so bands this wide give a product at most 100,000 bands of 100,000 distinct prices.
@@ -21,8 +20,7 @@ _PRICE_BAND = 1000
 def discount_cost(tables: Tables, year: int) -> DataFrame:
     """What discounts cost in a year and the profit left after full product cost, by category and discount depth."""
     lines = with_product(completed_lines(tables, Period.year(year)), tables.products, "category", "cost_price")
-    gross, net = F.sum(gross_revenue()), F.sum("net")
-    cost = F.sum(F.col("quantity") * F.col("cost_price"))
+    gross, net, cost = line_sum(discounted=False), line_sum(), line_sum("cost_price", discounted=False)
     return lines.groupBy("category", discount_band(F.col("discount_pct")).alias("discount_band")).agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
@@ -76,5 +74,5 @@ def price_outliers(lines: DataFrame, factor: int = 3) -> DataFrame:
     valid = lines.filter(has_valid_price())
     price, median = F.col("unit_price"), F.col("median_price")
     kind = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    judged = lookup(valid, materialize(median_prices(valid)), "product_id").withColumn("kind", kind)
+    judged = lookup(valid, median_prices(valid), "product_id").withColumn("kind", kind)
     return judged.dropna(subset="kind").select("item_id", "product_id", "unit_price", "median_price", "kind")

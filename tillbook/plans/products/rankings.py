@@ -3,23 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT, net_revenue, percent, total
+from tillbook.functions.money import line_sum, percent, zero_if_null
 from tillbook.functions.periods import Period
 from tillbook.operators.frames import top_per_group
-from tillbook.operators.joins import lookup
 from tillbook.operators.running import group_sum, sum_before, with_running_overall
-from tillbook.operators.sales import completed_lines, completed_orders, with_customer
+from tillbook.operators.sales import completed_lines, customer_lines
 from tillbook.sources.tables import Tables
 
 
 def top_products(tables: Tables, year: int, top: int = 10) -> DataFrame:
     """The `top` products by a year's revenue in each region and category, with units and distinct buyers."""
-    orders = with_customer(completed_orders(tables.orders, Period.year(year)), tables.customers, "region")
     sold = (
-        lookup(tables.lines, orders, "order_id")
+        customer_lines(tables, Period.year(year), "region")
         .groupBy("region", "product_id")
         .agg(
-            total(net_revenue()).cast(EXACT).alias("net_revenue"),
+            zero_if_null(line_sum()).alias("net_revenue"),
             F.sum("quantity").alias("units"),
             F.count_distinct("customer_id").alias("buyers"),
         )
@@ -35,11 +33,11 @@ def product_abc_classes(tables: Tables, year: int, a_pct: int = 80, b_pct: int =
     A product is A while those ranked before it hold under `a_pct` of all positive revenue, then B up to `b_pct`.
     Products without positive revenue are C and have no cumulative share.
     """
-    sold = completed_lines(tables, Period.year(year)).groupBy("product_id").agg(F.sum("net").alias("net"))
+    sold = completed_lines(tables, Period.year(year)).groupBy("product_id").agg(line_sum().alias("net"))
     revenue = F.col("net_revenue")
     catalogue = tables.products.join(sold, "product_id", "left")
     ranked = with_running_overall(
-        catalogue.select("product_id", F.coalesce("net", F.lit(0)).cast(EXACT).alias("net_revenue")),
+        catalogue.select("product_id", zero_if_null("net").alias("net_revenue")),
         [revenue.desc(), "product_id"],
         products_before=sum_before(F.lit(1)),
         revenue_before=sum_before(revenue),

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT, net_revenue, percent, total
+from tillbook.functions.money import line_sum, percent, total
 from tillbook.functions.periods import month_label, month_start
 from tillbook.model import CANCELLED, RETURNED
-from tillbook.operators.joins import lookup
 from tillbook.operators.sales import with_product
 from tillbook.sources.tables import Tables
 
@@ -18,10 +17,10 @@ def return_rates(tables: Tables) -> DataFrame:
     counted once per status and then added up.
     """
     status = F.col("status")
-    lines = lookup(with_product(tables.lines, tables.products, "category"), tables.orders, "order_id")
+    lines = with_product(tables.lines.join(tables.orders, "order_id"), tables.products, "category")
     by_status = lines.groupBy(month_start("order_date").alias("month"), "category", "status").agg(
         F.count_distinct("order_id").alias("orders"),
-        total(net_revenue(), where=status.isin(RETURNED, CANCELLED)).alias("lost"),
+        line_sum(where=status.isin(RETURNED, CANCELLED)).alias("lost"),
     )
     orders, returned = F.sum("orders"), total("orders", where=status == RETURNED)
     return by_status.groupBy(month_label("month").alias("month"), "category").agg(
@@ -29,5 +28,5 @@ def return_rates(tables: Tables) -> DataFrame:
         returned.alias("returned_orders"),
         total("orders", where=status == CANCELLED).alias("cancelled_orders"),
         percent(returned, orders).alias("return_pct"),
-        F.sum("lost").cast(EXACT).alias("lost_revenue"),
+        total("lost").alias("lost_revenue"),
     )

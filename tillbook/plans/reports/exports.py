@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT
+from tillbook.functions.money import line_sum
 from tillbook.functions.periods import month_label, month_start
 from tillbook.operators.frames import stack
 from tillbook.operators.sales import completed_lines, with_product
@@ -25,7 +25,7 @@ def monthly_category_revenue(tables: Tables) -> DataFrame:
         .agg(
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("units"),
-            F.sum("net").cast(EXACT).alias("net_revenue"),
+            line_sum().alias("net_revenue"),
         )
         .withColumn("month", month_label("month"))
     )

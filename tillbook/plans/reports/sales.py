@@ -88,12 +88,14 @@ def category_profitability(tables: Tables, year: int, top: int = 10) -> DataFram
     after full cost.
     """
     lines = with_product(completed_lines(tables, Period.year(year)), tables.products, "category", "cost_price")
-    markup = F.col("quantity") * (F.col("unit_price") - F.col("cost_price"))
+    markup = "unit_price - cost_price"
     categories = lines.groupBy("category").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("quantity").alias("units_sold"),
-        F.round(F.sum("net"), 2).cast(money.PAISE).alias("net_revenue"),
-        F.round(F.sum(money.after_discount(markup)), 2).cast(money.PAISE).alias("gross_profit"),
-        money.rounded_percent(F.sum(markup), F.sum(money.gross_revenue()), 2).alias("margin_pct"),
+        money.line_sum().cast(money.PAISE).alias("net_revenue"),
+        money.line_sum(markup).cast(money.PAISE).alias("gross_profit"),
+        money.line_sum(markup, discounted=False).alias("markup"),
+        money.line_sum(discounted=False).alias("gross"),
     )
-    return categories.orderBy(F.desc("net_revenue"), "category").limit(top)
+    categories = categories.withColumn("margin_pct", money.rounded_percent("markup", "gross", 2))
+    return categories.drop("markup", "gross").orderBy(F.desc("net_revenue"), "category").limit(top)

@@ -1,9 +1,9 @@
 """Bridges that account for every rupee between two revenue figures."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT, PAISE, net_revenue, rounded_ratio, total
+from tillbook.functions.money import EXACT, PAISE, line_sum, rounded_ratio, total, zero_if_null
 from tillbook.functions.periods import Period, month_label, month_start
 from tillbook.model import COMPLETED
 from tillbook.operators.cleaning import dedup_orders, has_valid_price
@@ -12,46 +12,34 @@ from tillbook.operators.sales import completed_lines, with_customer
 from tillbook.sources.tables import Tables
 
 
-def _order_values_by_fate(tables: Tables) -> DataFrame:
-    """Each order's exact `net`, the parts of it that line cleaning removes, and the rest exact and rounded."""
-    known = tables.products.select("product_id", F.lit(True).alias("is_known"))
-    lines = lookup(tables.lines, known, "product_id", "left").withColumn("net", net_revenue())
-    kept = has_valid_price() & F.col("is_known")
-    return lines.groupBy("order_id").agg(
-        F.sum("net").alias("net"),
-        total("net", where=~has_valid_price()).alias("badly_priced"),
-        total("net", where=has_valid_price() & F.col("is_known").isNull()).alias("unknown"),
-        total("net", where=kept).alias("kept_exact"),
-        total(F.bround("net", 2), where=kept).alias("kept_rounded"),
-    )
-
-
 def revenue_reconciliation(tables: Tables) -> DataFrame:
     """Month by month, the steps from the standard reports' revenue to that of the cleaned analysis.
 
     `sql_revenue + other_status - duplicate_orders - invalid_prices - unknown_products + rounding` equals
-    `script_revenue`. Every column is summed on its own, so the identity is a check rather than a definition.
+    `script_revenue`. A line that cleaning would remove for several reasons counts under the first of them.
     """
     firsts = dedup_orders(tables.orders).select("order_id", F.lit(True).alias("is_first"))
-    orders = with_customer(tables.orders, tables.customers).join(firsts, "order_id", "left")
-    completed, first = F.col("status").eqNullSafe(COMPLETED), F.col("is_first").isNotNull()
-
-    def step(amount: Column | str, where: Column) -> Column:
-        return total(amount, where).cast(EXACT)
+    orders = with_customer(tables.orders.join(firsts, "order_id", "left"), tables.customers)
+    catalogue = tables.products.select("product_id", F.lit(True).alias("is_known"))
+    lines = lookup(tables.lines.join(orders, "order_id"), catalogue, "product_id", "left")
+    removals = {
+        "duplicate_orders": F.col("is_first").isNull(),
+        "invalid_prices": ~has_valid_price(),
+        "unknown_products": F.col("is_known").isNull(),
+    }
+    fates = lines.groupBy(
+        month_start("order_date").alias("start"),
+        F.col("status").eqNullSafe(COMPLETED).alias("completed"),
+        F.coalesce(*[F.when(applies, name) for name, applies in removals.items()]).alias("removed_as"),
+    ).agg(line_sum().alias("exact"), line_sum(rounded=True).alias("rounded"))
 
-    return (
-        orders.join(_order_values_by_fate(tables), "order_id")
-        .groupBy(month_start("order_date").alias("month"))
-        .agg(
-            step("net", completed).alias("sql_revenue"),
-            step("net", ~completed).alias("other_status"),
-            step("net", ~first).alias("duplicate_orders"),
-            step("badly_priced", first).alias("invalid_prices"),
-            step("unknown", first).alias("unknown_products"),
-            (step("kept_rounded", first) - step("kept_exact", first)).alias("rounding"),
-            total("kept_rounded", first).cast(PAISE).alias("script_revenue"),
-        )
-        .withColumn("month", month_label("month"))
+    completed, kept = F.col("completed"), F.col("removed_as").isNull()
+    return fates.groupBy(month_label("start").alias("month")).agg(
+        total("exact", completed).alias("sql_revenue"),
+        total("exact", ~completed).alias("other_status"),
+        *[total("exact", F.col("removed_as") == name).alias(name) for name in removals],
+        (total("rounded", kept) - total("exact", kept)).alias("rounding"),
+        total("rounded", kept).cast(PAISE).alias("script_revenue"),
     )
 
 
@@ -70,8 +58,8 @@ def price_volume_bridge(tables: Tables, year: int) -> DataFrame:
         .agg(
             total("quantity", ~current).alias("units_prior"),
             total("quantity", current).alias("units"),
-            total("net", ~current).alias("revenue_prior"),
-            total("net", current).alias("revenue"),
+            zero_if_null(line_sum(where=~current)).alias("revenue_prior"),
+            zero_if_null(line_sum(where=current)).alias("revenue"),
         )
     )
     continued = (F.col("units_prior") > 0) & (F.col("units") > 0)

@@ -13,10 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT, net_revenue, percent, total
+from tillbook.functions.money import EXACT, line_sum, percent, total, zero_if_null
 from tillbook.functions.periods import Period
-from tillbook.operators.joins import lookup
-from tillbook.operators.sales import completed_orders, with_customer
+from tillbook.operators.sales import customer_lines
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
@@ -31,11 +30,12 @@ _NEGLIGIBLE = 1e-12
 
 def revenue_cells(tables: Tables, year: int) -> DataFrame:
     """Revenue of completed orders in `year` and the year before for every region, segment and known product."""
-    orders = completed_orders(tables.orders, Period.year(year, with_prior=True))
-    lines = lookup(tables.lines, with_customer(orders, tables.customers, "region", "segment"), "order_id")
+    lines = customer_lines(tables, Period.year(year, with_prior=True), "region", "segment")
     current = Period.year(year).holds("order_date")
-    cells = lines.withColumn("net", net_revenue()).groupBy("region", "segment", "product_id")
-    cells = cells.agg(total("net", ~current).alias("revenue_prior"), total("net", current).alias("revenue_current"))
+    cells = lines.groupBy("region", "segment", "product_id").agg(
+        zero_if_null(line_sum(where=~current)).alias("revenue_prior"),
+        zero_if_null(line_sum(where=current)).alias("revenue_current"),
+    )
     return cells.join(tables.products.select("product_id", "category"), "product_id")
 
 

@@ -43,7 +43,8 @@ def best_sellers(lines: DataFrame, share: float = 0.002) -> DataFrame:
     partial = lines.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"), F.count("*").alias("lines")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty table, where there would be no sketch to read.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("lines").alias("total_lines")
     )
     leaders = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")), "total_lines")

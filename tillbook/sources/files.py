@@ -23,7 +23,7 @@ def _resolve(spark: SparkSession, path: str):
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of `path`, so that two spellings of one place compare equal."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.makeQualified(hadoop_path).toString()
+    return file_system.makeQualified(hadoop_path).toString().rstrip("/")
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -8,16 +8,14 @@ from string import Template
 SHARED_SUBQUERIES = Path(__file__).parent / "operators" / "sql"
 
 
-def _expanded(path: Path) -> str:
-    template = Template(path.read_text(encoding="utf-8"))
-    shared = {name: f"(\n{_expanded(SHARED_SUBQUERIES / f'{name}.sql')})" for name in template.get_identifiers()}
-    return template.substitute(shared)
+def expand(statement: str) -> str:
+    """Replace each `$name` in a statement with the subquery in `operators/sql/<name>.sql`."""
+    template = Template(statement)
+    texts = {name: (SHARED_SUBQUERIES / f"{name}.sql").read_text("utf-8") for name in template.get_identifiers()}
+    return template.substitute({name: f"(\n{expand(text)})" for name, text in texts.items()})
 
 
 def sql_for(query: Callable) -> str | None:
-    """The statement in `sql/<name>.sql` beside a query function, or None if SQL cannot state its result.
-
-    `$name` in a statement stands for the subquery in `operators/sql/<name>.sql`.
-    """
+    """The statement in `sql/<name>.sql` beside a query function, or None if SQL cannot state its result."""
     path = Path(sys.modules[query.__module__].__file__).parent / "sql" / f"{query.__name__}.sql"
-    return _expanded(path) if path.exists() else None
+    return expand(path.read_text("utf-8")) if path.exists() else None

@@ -1,23 +1,40 @@
 """Checking and matching the order and line feeds as they arrive. What has been seen lives in Spark's state store."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT, net_revenue, total
+from tillbook.functions.money import EXACT, line_sum, net_revenue, zero_if_null
+from tillbook.functions.periods import clock_micros
 from tillbook.model import LINES, ORDERS
 from tillbook.operators.cleaning import CUSTOMER_DAY, has_valid_price
 from tillbook.operators.frames import stack
-from tillbook.operators.records import defect, newest, once_each, row_versions, sound_records, typed_columns, version_defect
+from tillbook.operators.records import defect, newest, row_versions, sound_records, typed_columns, version_defect
 from tillbook.streaming.live_table import LiveTable
 from tillbook.streaming.runner import StreamRun
 
 
+def first_deliveries(deliveries: DataFrame, key: Sequence[str] = ("record_id",)) -> DataFrame:
+    """The first row of a stream for each key.
+
+    A stream's `dropDuplicates` does not combine rows before its shuffle, so a sender stuck in a retry loop would
+    flood one task. Each task therefore first removes the copies of a record within its own Arrow batches.
+    """
+
+    def without_copies(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch["record_id"].to_numpy(), return_index=True)[1])
+
+    return deliveries.mapInArrow(without_copies, deliveries.schema).dropDuplicates(list(key))
+
+
 def latest_orders(order_feed: DataFrame) -> DataFrame:
     """Each order's newest usable version and how many `versions` it has. An old version arriving late loses."""
     return (
-        once_each(row_versions(order_feed, ORDERS))
+        first_deliveries(row_versions(order_feed, ORDERS))
         .groupBy("order_id")
         .agg(newest("customer_id", "order_date", "status", "sent_at").alias("latest"), F.count("*").alias("versions"))
         .select("order_id", "latest.*", "versions")
@@ -26,15 +43,13 @@ def latest_orders(order_feed: DataFrame) -> DataFrame:
 
 def rejected_orders(order_feed: DataFrame) -> DataFrame:
     """The records that are unsound or lack an order id, once each, with the `reason`."""
-    return once_each(order_feed.withColumn("reason", version_defect(ORDERS)).dropna(subset="reason"))
+    return first_deliveries(order_feed.withColumn("reason", version_defect(ORDERS)).dropna(subset="reason"))
 
 
 def first_orders_per_day(order_feed: DataFrame) -> DataFrame:
     """The lowest order id seen for each customer and day, and how many other orders that displaces."""
     return (
-        row_versions(order_feed, ORDERS)
-        .select(*CUSTOMER_DAY, "order_id")
-        .dropDuplicates()
+        first_deliveries(row_versions(order_feed, ORDERS).drop("sent_at", "status"), [*CUSTOMER_DAY, "order_id"])
         .groupBy(*CUSTOMER_DAY)
         .agg(F.min("order_id").alias("order_id"), (F.count("*") - 1).alias("duplicates_removed"))
     )
@@ -42,7 +57,7 @@ def first_orders_per_day(order_feed: DataFrame) -> DataFrame:
 
 def hourly_intake(line_feed: DataFrame) -> DataFrame:
     """Deliveries, distinct records, rejects and the value of the remaining lines, by the hour they were sent in."""
-    records = once_each(line_feed).select("sent_at", defect(LINES).isNull().alias("is_sound"), *typed_columns(LINES))
+    records = first_deliveries(line_feed).select("sent_at", defect(LINES).isNull().alias("is_sound"), *typed_columns(LINES))
     deliveries = line_feed.select("sent_at")
     sound = F.col("is_sound")
     hour_start = F.window("sent_at", "1 hour").start
@@ -55,16 +70,11 @@ def hourly_intake(line_feed: DataFrame) -> DataFrame:
             F.count(sound).alias("records"),
             F.count_if(~sound).alias("unsound"),
             F.count_if(sound & ~has_valid_price()).alias("invalid_prices"),
-            total(net_revenue(), where=sound & has_valid_price()).cast(EXACT).alias("net_value"),
+            zero_if_null(line_sum(where=sound & has_valid_price())).alias("net_value"),
         )
     )
 
 
-def _micros(moment: str) -> Column:
-    """Microseconds since 1970 on the sender's clock, whatever the session's time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
-
-
 def matched_lines(line_feed: DataFrame, order_feed: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
     """Pair each sound line with every sound version of its order that was sent at most `within` before or after.
 
@@ -78,14 +88,14 @@ def matched_lines(line_feed: DataFrame, order_feed: DataFrame, within: timedelta
     def slot(micros: Column) -> Column:
         return micros - F.pmod(micros, 2 * reach)
 
-    lines = once_each(sound_records(line_feed, LINES)).select(
+    lines = first_deliveries(sound_records(line_feed, LINES)).select(
         F.col("record_id").alias("line_record_id"),
         "order_id",
         net_revenue().cast(EXACT).alias("net_revenue"),
-        _micros("sent_at").alias("line_sent"),
+        clock_micros("sent_at").alias("line_sent"),
     )
-    orders = once_each(row_versions(order_feed, ORDERS)).select(
-        F.col("record_id").alias("order_record_id"), *ORDERS.columns, _micros("sent_at").alias("order_sent")
+    orders = first_deliveries(row_versions(order_feed, ORDERS)).select(
+        F.col("record_id").alias("order_record_id"), *ORDERS.columns, clock_micros("sent_at").alias("order_sent")
     )
     line_sent, order_sent = F.col("line_sent"), F.col("order_sent")
     orders = orders.withColumn("slot", F.explode(F.array(slot(order_sent - reach), slot(order_sent + reach))))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.money import net_revenue, percent, ratio, total
+from tillbook.functions.money import line_sum, percent, ratio, total
 from tillbook.functions.periods import fiscal_year, month_label
 from tillbook.model import CUSTOMERS
 from tillbook.operators.frames import stack
@@ -37,7 +37,7 @@ class MonthlyRevenueView:
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
         counted = self.counted.read(before=batch_id)
-        sales = order_sales(completed_orders(self.tables.orders), lines, net_revenue())
+        sales = order_sales(completed_orders(self.tables.orders), lines)
         sales = sales.join(counted.select("order_id", F.lit(True).alias("was_counted")), "order_id", "left")
         sales = materialize(sales.withColumn("month", month_label("order_date")))
         is_new = F.col("was_counted").isNull()
@@ -74,7 +74,7 @@ class SalesCards:
     def update(self, orders: DataFrame, batch_id: int) -> None:
         lines = lookup(self.tables.lines, with_customer(completed_orders(orders), self.tables.customers), "order_id")
         additions = lines.groupBy(fiscal_year("order_date").alias("fy")).agg(
-            F.sum(net_revenue()).alias("revenue"),
+            line_sum().alias("revenue"),
             F.count_distinct("order_id").alias("order_count"),
             F.max("order_date").alias("last_order"),
         )
