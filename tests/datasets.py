@@ -28,7 +28,9 @@ def _typed(value, kind: pa.DataType):
 
 def write_file(path: Path, table: str, rows: Iterable[tuple]) -> None:
     schema = to_arrow_schema(SCHEMAS[table])
-    records = [{field.name: _typed(value, field.type) for field, value in zip(schema, row, strict=True)} for row in rows]
+    records = [
+        {field.name: _typed(value, field.type) for field, value in zip(schema, row, strict=True)} for row in rows
+    ]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
@@ -41,7 +43,9 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
 
 
 def read_tables(source: str) -> Rows:
-    return {name: [tuple(row.values()) for row in pq.read_table(f"{source}/{name}.parquet").to_pylist()] for name in SCHEMAS}
+    return {
+        name: [tuple(row.values()) for row in pq.read_table(f"{source}/{name}.parquet").to_pylist()] for name in SCHEMAS
+    }
 
 
 def customer(key: int, region="north", segment="basic", registered="2022-01-01", active=True, churned=None) -> tuple:
@@ -76,7 +80,11 @@ def corner_shop() -> Rows:
             customer(5, "east", "basic", "2024-12-01"),
             customer(6, "west", "basic", "2025-01-02"),
         ],
-        "products": [product(1, "Audio", 1000, 600), product(2, "Bedding", 500, 350), product(3, "Groceries", 10.05, 6)],
+        "products": [
+            product(1, "Audio", 1000, 600),
+            product(2, "Bedding", 500, 350),
+            product(3, "Groceries", 10.05, 6),
+        ],
         "sales_orders": [
             (1, 1, "2023-01-10", "completed"),
             (2, 1, "2023-04-01", "completed"),
@@ -126,8 +134,31 @@ _SEGMENTS = ("premium", "standard", "standard", "basic") * 2 + ("all", "", " bas
 _STATUSES = ("completed",) * 14 + ("cancelled", "returned", "returned", None, "", "Completed", "completed ")
 _BOUNDARY_DAYS = ("2022-03-31", "2022-12-31", "2023-03-31", "2023-04-01", "2023-12-31", "2024-01-01", "2024-02-29")
 _BOUNDARY_DAYS += ("2024-03-31", "2024-04-01", "2024-06-30", "2024-07-01", "2024-12-31", "2025-01-01")
-_ODD_DATES = ("2025-02-30", "2025-2-7", " 2024-01-01", "2024-01-01\n", "0999-12-31", "1500-02-29", "20240101", "२०२४-01-01")
-_ODD_NUMBERS = ("1,299.00", "1e3", "12.345", "+5", "5.", ".5", "-", "7\n", " 7", "२", "2147483648", "000000000007", "-0")
+_ODD_DATES = (
+    "2025-02-30",
+    "2025-2-7",
+    " 2024-01-01",
+    "2024-01-01\n",
+    "0999-12-31",
+    "1500-02-29",
+    "20240101",
+    "२०२४-01-01",
+)
+_ODD_NUMBERS = (
+    "1,299.00",
+    "1e3",
+    "12.345",
+    "+5",
+    "5.",
+    ".5",
+    "-",
+    "7\n",
+    " 7",
+    "२",
+    "2147483648",
+    "000000000007",
+    "-0",
+)
 
 
 class _Dice(random.Random):
@@ -149,7 +180,11 @@ def _deliveries(dice: _Dice, payloads: list[tuple]) -> list[tuple]:
     """Records on a half-hour raster across a night on which some clocks skip an hour, shuffled and repeated."""
     start = datetime(2025, 3, 8, 22)
     records = [
-        (key, start + timedelta(minutes=30 * dice.randrange(14), microseconds=dice.mostly(0, 1, -1, share=0.2)), *payload)
+        (
+            key,
+            start + timedelta(minutes=30 * dice.randrange(14), microseconds=dice.mostly(0, 1, -1, share=0.2)),
+            *payload,
+        )
         for key, payload in enumerate(payloads, -3)
     ]
     records += dice.choices(records, k=len(records) // 4)
@@ -175,7 +210,9 @@ def awkward_tables(seed: int = 0) -> Rows:
     def account(key: int) -> tuple:
         email = dice.mostly(f"c{key}@shop.example", "", "shared@shop.example", "SHARED@shop.example", share=0.15)
         churned, active = dice.choice((None, None, dice.day())), dice.choice((True, True, False, None))
-        return key, dice.choice(AWKWARD_TEXTS), email, dice.choice(_REGIONS), dice.choice(_SEGMENTS), dice.day(), active, churned
+        return key, dice.choice(
+            AWKWARD_TEXTS
+        ), email, dice.choice(_REGIONS), dice.choice(_SEGMENTS), dice.day(), active, churned
 
     customers = [account(key) for key in customer_ids]
     products = [(key, *dice.choices(AWKWARD_TEXTS, k=2), dice.price(), dice.price()) for key in product_ids]
@@ -191,7 +228,9 @@ def awkward_tables(seed: int = 0) -> Rows:
         key, *texts, joined, active, churned = version(customers, account(dice.randrange(150))[1:], range(45, 60))
         flag = {True: dice.choice(("true", "1")), False: dice.choice(("false", "0")), None: None}[active]
         texts = [dice.mostly(text, None, "x" * 151) for text in texts]
-        return key, *texts, dice.sent(joined, *_ODD_DATES), dice.sent(flag, "yes", "TRUE"), dice.sent(churned, "1000-01-01")
+        return key, *texts, dice.sent(joined, *_ODD_DATES), dice.sent(flag, "yes", "TRUE"), dice.sent(
+            churned, "1000-01-01"
+        )
 
     def product_record() -> tuple:
         fresh = ("Item", dice.choice(("Garden", "Garden ")), dice.choice(("100", "100.00", "99.5")), "60")
@@ -200,7 +239,9 @@ def awkward_tables(seed: int = 0) -> Rows:
 
     def order_record() -> tuple:
         key, owner, day, status = version(orders, (buyer(), dice.day(), dice.choice(_STATUSES)), range(2002, 2010))
-        return key, dice.mostly(owner, None), dice.sent(day, *_ODD_DATES, "1582-10-10", "9999-12-31"), dice.sent(status, "x" * 21)
+        return key, dice.mostly(owner, None), dice.sent(
+            day, *_ODD_DATES, "1582-10-10", "9999-12-31"
+        ), dice.sent(status, "x" * 21)
 
     def line_record() -> tuple:
         fresh = (dice.choice([*order_ids[:25], *range(2001, 2012)]), *line()[1:])

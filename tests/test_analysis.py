@@ -3,7 +3,7 @@
 from decimal import Decimal as D
 
 from tests.comparison import assert_same_rows, rows_of, written_rows
-from tests.datasets import read_tables
+from tests.datasets import customer, read_tables, write_tables
 from tillbook.plans.analysis import queries
 from tillbook.plans.quality import queries as quality
 from tillbook.plans.revenue.queries import revenue_reconciliation
@@ -29,7 +29,11 @@ def test_a_run_writes_kpis_checks_and_charts(spark, shop, tmp_path):
         ],
         "charts/segment_revenue": [("standard", 1, 1425, 0.01425), ("premium", 2, D("3569.04"), 0.0356904)],
         "charts/churn_by_quarter": [(1, 2, 100 / 3)],
-        "charts/top_categories": [("Audio", 1, 3560, 0.0356), ("Bedding", 2, 1425, 0.01425), ("Groceries", 3, D("9.04"), 9.04e-5)],
+        "charts/top_categories": [
+            ("Audio", 1, 3560, 0.0356),
+            ("Bedding", 2, 1425, 0.01425),
+            ("Groceries", 3, D("9.04"), 9.04e-5),
+        ],
         "charts/monthly_trend": rows_of(queries.monthly_trend(spark, shop)),
     }
     for name, rows in expected.items():
@@ -56,7 +60,9 @@ def test_cleaning_quarantines_what_it_removes(spark, shop, tmp_path):
 def test_cleaning_twice_removes_nothing_more(spark, awkward, tmp_path):
     first = {row.table_name: row.rows_out for row in quality.cleaning_audit(spark, awkward, str(tmp_path)).collect()}
     second = quality.cleaning_audit(spark, str(tmp_path)).collect()
-    assert {row.table_name: (row.rows_in, row.rows_removed) for row in second} == {name: (n, 0) for name, n in first.items()}
+    assert {row.table_name: (row.rows_in, row.rows_removed) for row in second} == {
+        name: (n, 0) for name, n in first.items()
+    }
 
 
 def test_price_validation_splits_the_lines_without_loss(spark, shop, tmp_path):
@@ -67,9 +73,29 @@ def test_price_validation_splits_the_lines_without_loss(spark, shop, tmp_path):
 
 
 def test_the_reconciliation_leads_to_the_cleaned_revenue(spark, awkward):
-    cleaned = {f"{year}-{month:02d}": revenue for year, month, revenue, _ in rows_of(queries.monthly_trend(spark, awkward))}
+    cleaned = {
+        f"{year}-{month:02d}": revenue for year, month, revenue, _ in rows_of(queries.monthly_trend(spark, awkward))
+    }
     bridges = {month: steps for month, *steps in rows_of(revenue_reconciliation(spark, awkward))}
     assert cleaned
     for month, revenue in cleaned.items():
         booked, other, duplicates, prices, products, rounding, result = bridges[month]
         assert booked + other - duplicates - prices - products + rounding == result == revenue
+
+
+def test_broken_stored_tables_are_found_out(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        customers=[customer(1), customer(1), customer(1, region=None), customer(2, segment="x" * 21, region="")],
+        sales_orders=[(None, 1, "2024-01-01", None), (None, 1, None, "x" * 20)],
+    )
+    findings = rows_of(quality.check_stored_tables(spark, source))
+    assert len(findings) == 31
+    assert sorted(finding for finding in findings if finding[-1]) == [
+        ("customers", "customer_id", "unique", 2),
+        ("customers", "email", "unique", 2),
+        ("customers", "region", "not_null", 1),
+        ("customers", "segment", "length", 1),
+        ("sales_orders", "order_date", "not_null", 1),
+        ("sales_orders", "order_id", "not_null", 2),
+    ]

@@ -33,7 +33,9 @@ def mixed_baskets() -> list[list[int]]:
 @pytest.mark.parametrize("min_baskets", [1, 3, 6])
 def test_pair_counts_are_exact_when_large_baskets_are_set_aside(spark, mixed_baskets, min_baskets):
     baskets = gathered(spark, mixed_baskets, limit=4)
-    assert {(a, b): n for a, b, n in rows_of(baskets.pair_counts(min_baskets))} == subsets(mixed_baskets, [2], min_baskets)
+    assert {(a, b): n for a, b, n in rows_of(baskets.pair_counts(min_baskets))} == subsets(
+        mixed_baskets, [2], min_baskets
+    )
     assert {(item,): n for item, n in rows_of(baskets.item_counts())} == subsets(mixed_baskets, [1], 1)
     assert baskets.count() == len(mixed_baskets)
 
@@ -66,7 +68,9 @@ def assert_solves_page_rank(result: list[tuple], edges: list[tuple]) -> None:
     weights = np.zeros((len(nodes), len(nodes)))
     for a, b, weight in edges:
         weights[nodes.index(a), nodes.index(b)] = weights[nodes.index(b), nodes.index(a)] = weight
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15)) / len(nodes)
+    exact = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15)
+    ) / len(nodes)
     assert [row[:2] for row in sorted(result)] == list(zip(nodes, np.count_nonzero(weights, axis=0)))
     np.testing.assert_allclose([score for _, _, score in sorted(result)], exact, rtol=1e-3)
 

@@ -25,7 +25,11 @@ def applied(spark, function, values, kind: str) -> list:
         ("quantity", {"007": 7, "-2147483648": -(2**31), "": None}, ["2147483648", "+1", "1.0", " 1", "1\n", "२", "-"]),
         ("discount_pct", {"5": 5, "-999.9": Decimal("-999.9"), "": 0}, ["1000", "1.234", ".5", "5.", "1e1", "7,5"]),
         ("is_active", {"1": True, "false": False, "": True}, ["TRUE", "yes", "t", " "]),
-        ("churn_dt", {"2024-02-29": date(2024, 2, 29), "": None}, ["2023-02-29", "2024-2-9", "0999-01-01", "2024-02-09 "]),
+        (
+            "churn_dt",
+            {"2024-02-29": date(2024, 2, 29), "": None},
+            ["2023-02-29", "2024-2-9", "0999-01-01", "2024-02-09 "],
+        ),
         ("status", {"🛒" * 20: "🛒" * 20, " ": " ", "": "completed"}, ["x" * 21]),
     ],
 )
@@ -71,4 +75,9 @@ def test_band_edges(spark):
 
 
 def test_only_the_first_character_is_capitalized(spark):
-    assert applied(spark, labels.capitalized, ["north east", "wEST", "", "élan"], "string") == ["North east", "WEST", "", "Élan"]
+    assert applied(spark, labels.capitalized, ["north east", "wEST", "", "élan"], "string") == [
+        "North east",
+        "WEST",
+        "",
+        "Élan",
+    ]

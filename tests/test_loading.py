@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparison import assert_same_rows, physical_plan, query, rows_of, written_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan, query, rows_of, written_rows
 from tests.datasets import corner_shop, read_tables, write_tables
 from tillbook import load_tables
 from tillbook.functions.periods import Period
@@ -14,7 +14,8 @@ from tillbook.plans.loading import monthly_view, queries, warehouse
 from tillbook.plans.loading.screening import with_absent_defaults
 from tillbook.plans.reports import queries as reports
 from tillbook.sources.outputs import Output
-from tillbook.sql_text import expand
+from tillbook.sql_text import expand, sql_for
+from tillbook.streaming.queries import stream_sales_kpis
 
 SENT = "2025-02-01 10:00"
 RECORDS = dict(zip(TABLES, ("customer_records", "product_records", "order_records", "line_records")))
@@ -29,7 +30,9 @@ def inserted_one_by_one(source: str) -> dict[tuple[str, int], tuple[str, tuple]]
         claimed = {(at, row[at]) for row in stored[table.name] for at in unique}
         records = expand(f"SELECT record_id, defect, {', '.join(table.columns)} FROM ${RECORDS[table]} ORDER BY 1")
         for record_id, outcome, *row in query(source, records):
-            if not outcome and any(f.references and value not in ids[f.references] for f, value in zip(table.fields, row)):
+            if not outcome and any(
+                f.references and value not in ids[f.references] for f, value in zip(table.fields, row)
+            ):
                 outcome = "orphan"
             if not outcome:
                 claims = {(at, row[at]) for at in unique if row[at] is not None}
@@ -50,7 +53,11 @@ def test_a_load_equals_inserting_one_record_at_a_time(spark, request, dataset, t
     assert all((row_id is not None) == (outcome == "inserted") for _, _, outcome, row_id in log)
 
     for table in TABLES:
-        added = [(row_id, expected[name, key][1]) for name, key, _, row_id in log if name == table.name and row_id is not None]
+        added = [
+            (row_id, expected[name, key][1])
+            for name, key, _, row_id in log
+            if name == table.name and row_id is not None
+        ]
         assert all(row[0] in (None, row_id) for row_id, row in added)
         holders = [name for other in TABLES if table.key in other.columns for name in (other.name, other.feed)]
         in_use = {key for name in holders for (key,) in query(source, f"SELECT {table.key} FROM {name}")}
@@ -137,7 +144,13 @@ def test_the_layout_keeps_every_value(spark, awkward, laid_out):
 
 
 def test_reports_can_read_the_layout_as_a_source(spark, awkward, laid_out):
-    assert rows_of(reports.region_performance(spark, laid_out.location)) == rows_of(reports.region_performance(spark, awkward))
+    assert rows_of(reports.region_performance(spark, laid_out.location)) == rows_of(
+        reports.region_performance(spark, awkward)
+    )
+
+
+def test_streams_can_read_the_layout_as_a_source(spark, awkward, laid_out):
+    assert_matches_sql(stream_sales_kpis(spark, laid_out.location), sql_for(stream_sales_kpis), awkward)
 
 
 def test_laid_out_orders_are_pruned_by_month_and_meet_their_lines_without_a_shuffle(spark, laid_out, configure):

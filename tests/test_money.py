@@ -39,7 +39,9 @@ def test_line_values_are_exact_for_anything_the_columns_can_hold(spark, lines):
     frame = spark.createDataFrame([(number, *line) for number, line in enumerate(lines)], schema)
     copies = 1000
     sums = frame.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).groupBy("id")
-    sums = sums.agg(F.max(money.net_revenue()), F.max(money.rounded_net_revenue()), money.line_sum(), money.line_sum(rounded=True))
+    sums = sums.agg(
+        F.max(money.net_revenue()), F.max(money.rounded_net_revenue()), money.line_sum(), money.line_sum(rounded=True)
+    )
     for number, *values in rows_of(sums.toDF("id", "a", "b", "c", "d")):
         quantity, price, discount = lines[number]
         if discount is None:
@@ -55,7 +57,10 @@ def test_a_quotient_is_rounded_once(spark, places):
     bottoms = [Decimal(text) for text in ("0", "2", "3", "-8", "10", "100", "1000", "1e5", "1e7", "0.000003")]
     pairs = spark.createDataFrame(list(product(tops, bottoms)), "top decimal(38,6), bottom decimal(38,6)")
     quotients = pairs.withColumns(
-        {"away": money.rounded_ratio("top", "bottom", places), "even": money.rounded_ratio("top", "bottom", places, True)}
+        {
+            "away": money.rounded_ratio("top", "bottom", places),
+            "even": money.rounded_ratio("top", "bottom", places, True),
+        }
     )
     for top, bottom, away, even in rows_of(quotients):
         if bottom == 0:
@@ -80,7 +85,9 @@ def test_amount_labels(spark, label, cases):
 
 def test_change_labels_count_zero_as_a_rise(spark):
     changes = spark.sql("SELECT * FROM VALUES (9.3), (-9.3), (0.0), (NULL) AS changes(pct)")
-    shown = changes.select(F.array([label(F.col("pct")) for label in (labels.growth_label, labels.card_label, labels.direction)]))
+    shown = changes.select(
+        F.array([label(F.col("pct")) for label in (labels.growth_label, labels.card_label, labels.direction)])
+    )
     assert [row[0] for row in shown.collect()] == [
         ["+9.3%", "▲ 9.3% vs LY", "up"],
         ["-9.3%", "▼ 9.3% vs LY", "down"],

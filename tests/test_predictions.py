@@ -36,7 +36,8 @@ OUTCOMES = {
     queries.revenue_forecast: (
         "forecast_revenue",
         """SELECT region, order_date, coalesce(sum(net), 0)
-           FROM (SELECT unnest(['north', 'south', 'east', 'west']) AS region, DATE '2025-01-01' + range::INT AS order_date
+           FROM (SELECT unnest(['north', 'south', 'east', 'west']) AS region,
+                     DATE '2025-01-01' + range::INT AS order_date
                  FROM range(31))
            LEFT JOIN $customer_lines USING (region, order_date) GROUP BY ALL""",
     ),
@@ -74,8 +75,13 @@ def test_spend_forecast_ranks_customers_and_matches_the_total(spark, generated):
 
 def test_revenue_forecast_beats_last_months_average(spark, generated):
     source = generated("sf0.1")
-    december = dict(query(source, expand("SELECT region, sum(net) / 31 FROM $customer_lines WHERE month = '2024-12' GROUP BY 1")))
-    days = [(region, forecast, float(actual)) for region, _, forecast, actual in rows_of(queries.revenue_forecast(spark, source))]
+    december = dict(
+        query(source, expand("SELECT region, sum(net) / 31 FROM $customer_lines WHERE month = '2024-12' GROUP BY 1"))
+    )
+    days = [
+        (region, forecast, float(actual))
+        for region, _, forecast, actual in rows_of(queries.revenue_forecast(spark, source))
+    ]
     error = sum(abs(forecast - actual) for _, forecast, actual in days)
     assert error < 0.75 * sum(abs(december[region] - actual) for region, _, actual in days)
 
@@ -87,7 +93,9 @@ def test_revenue_forecast_learns_the_week_and_shrugs_off_a_sale_day(spark, tmp_p
     days = [date(2023, 1, 1) + timedelta(offset) for offset in range(731)]
     sales = [(region, day, 1, usual(day, region) / 4) for day in days for region in range(4) for _ in range(4)]
     sales += [(region, "2024-01-10", 1, 5000) for region in range(4)]
-    source = write_tables(tmp_path, customers=[customer(*pair) for pair in enumerate(REGIONS)], **single_line_orders(sales))
+    source = write_tables(
+        tmp_path, customers=[customer(*pair) for pair in enumerate(REGIONS)], **single_line_orders(sales)
+    )
     for region, day, forecast, _ in rows_of(queries.revenue_forecast(spark, source)):
         assert forecast == pytest.approx(usual(day, REGIONS.index(region)), rel=0.15)
 
@@ -106,13 +114,17 @@ def most_popular_unowned(source: str) -> tuple[set, dict[int, list[int]]]:
     owned = set(query(source, expand(PURCHASES.format("<"))))
     reach = pd.Series([item for _, item in owned]).value_counts()
     chart = sorted(reach.index, key=lambda item: (-reach[item], item))
-    return owned, {buyer: [item for item in chart if (buyer, item) not in owned][:5] for buyer in {buyer for buyer, _ in owned}}
+    return owned, {
+        buyer: [item for item in chart if (buyer, item) not in owned][:5] for buyer in {buyer for buyer, _ in owned}
+    }
 
 
 def test_recommendations_get_more_hits_than_best_sellers(spark, generated):
     source = generated("sf0.01")
     later = set(query(source, expand(PURCHASES.format(">="))))
-    plain_hits = sum((buyer, item) in later for buyer, items in most_popular_unowned(source)[1].items() for item in items)
+    plain_hits = sum(
+        (buyer, item) in later for buyer, items in most_popular_unowned(source)[1].items() for item in items
+    )
     offered = rows_of(queries.product_recommendations(spark, source).select("customer_id", "product_id"))
     assert len(later.intersection(offered)) > 1.2 * plain_hits
 
@@ -134,7 +146,11 @@ def test_without_shared_baskets_the_best_sellers_that_a_buyer_lacks_are_offered(
     dice = random.Random(2)
     sales = [(buyer, "2024-01-01", item, 1) for buyer in range(1, 41) for item in dice.sample(range(40), buyer)]
     source = write_tables(tmp_path, products=map(product, range(40)), **single_line_orders(sales))
-    expected = [(buyer, rank, item) for buyer, items in most_popular_unowned(source)[1].items() for rank, item in enumerate(items, 1)]
+    expected = [
+        (buyer, rank, item)
+        for buyer, items in most_popular_unowned(source)[1].items()
+        for rank, item in enumerate(items, 1)
+    ]
     assert_same_rows(rows_of(queries.product_recommendations(spark, source).drop("score")), expected)
 
 
@@ -160,7 +176,9 @@ def test_a_discount_effect_is_found_where_it_was_planted_despite_confounding(spa
 def test_discount_effects_cover_everyone_on_the_books(spark, request, dataset):
     source = request.getfixturevalue(dataset)
     effects = rows_of(queries.discount_retention_effect(spark, source))
-    staying = "SELECT customer_id FROM customers WHERE year(registration_dt) <= 2024 AND coalesce(year(churn_dt) > 2024, true)"
+    staying = """
+        SELECT customer_id FROM customers
+        WHERE year(registration_dt) <= 2024 AND coalesce(year(churn_dt) > 2024, true)"""
     assert_same_rows([row[:1] for row in effects], query(source, staying))
     assert all(0 < without < 1 and 0 < with_it < 1 for _, without, with_it, _ in effects)
 
@@ -177,7 +195,9 @@ def test_discount_effects_cover_everyone_on_the_books(spark, request, dataset):
 def test_predictions_do_not_depend_on_the_future(spark, sample, tmp_path, model, cutoff, outcome):
     tables = read_tables(sample)
     tables["sales_orders"] = [order for order in tables["sales_orders"] if order[2] < cutoff]
-    tables["customers"] = [(*row[:6], None, row[7] if row[7] and row[7] < cutoff else None) for row in tables["customers"]]
+    tables["customers"] = [
+        (*row[:6], None, row[7] if row[7] and row[7] < cutoff else None) for row in tables["customers"]
+    ]
     blind = model(spark, write_tables(tmp_path, **tables))
     assert_same_rows(rows_of(blind.drop(outcome)), rows_of(model(spark, sample).drop(outcome)))
 

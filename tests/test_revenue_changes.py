@@ -22,18 +22,14 @@ def slices_holding(region, segment, category, item) -> list[tuple]:
 
 
 def gains(cells: list[tuple]) -> dict[tuple, Fraction]:
-    """How much squared error splitting off each possible slice removes."""
+    """How far the change of each possible slice is from its fair part of the whole change."""
     sums = defaultdict(lambda: [Fraction(0), Fraction(0)])
     for *place, prior, current in cells:
         for name in slices_holding(*place):
             sums[name][0] += Fraction(current - prior)
             sums[name][1] += Fraction(abs(current) + abs(prior))
     change, volume = sums[None, None, None, None]
-    return {
-        name: c**2 / v + (change - c) ** 2 / (volume - v) - change**2 / volume
-        for name, (c, v) in sums.items()
-        if 0 < v < volume
-    }
+    return {name: abs(own_change - change * own_volume / volume) for name, (own_change, own_volume) in sums.items()}
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])
@@ -62,7 +58,11 @@ def test_planted_changes_are_named_and_nothing_else(spark, tmp_path):
         sales += [(buyer, "2023-06-01", item, 100), (buyer, "2024-06-01", item, now)]
     source = write_tables(tmp_path, customers=customers, products=products, **single_line_orders(sales))
     found = revenue_change_drivers(spark, source).select("region", "segment", "category", "product_id", "growth_pct")
-    assert rows_of(found) == [(None, None, "Garden", 7, 900), ("south", None, "Audio", None, -80), (None, None, None, None, 10)]
+    assert rows_of(found) == [
+        (None, None, "Garden", 7, 900),
+        ("south", None, "Audio", None, -80),
+        (None, None, None, None, 10),
+    ]
 
 
 def test_no_sales_need_no_explanation(spark, empty):

@@ -24,7 +24,9 @@ def test_results_do_not_depend_on_where_blocks_are_cut(spark, block_size):
         for at, row in enumerate(group):
             before = [(time, amount) for _, time, amount in group[:at] if amount is not None]
             last, following = before[-1][0] if before else None, group[at + 1][1] if at + 1 < len(group) else None
-            expected.append((*row, sum(amount for _, amount in before), sum(amounts) if amounts else None, last, following))
+            expected.append(
+                (*row, sum(amount for _, amount in before), sum(amounts) if amounts else None, last, following)
+            )
 
     amount, time = F.col("amount"), F.col("time")
     result = running.with_running(

@@ -52,7 +52,9 @@ def test_order_value_quantiles(spark, source):
     for year, segment, pct, count, estimate in estimates:
         values = groups[year, segment]
         assert count == len(values)
-        lowest, highest = max(math.floor(count * (pct - 0.5) / 100), 1), min(math.ceil(count * (pct + 0.5) / 100) + 1, count)
+        lowest, highest = max(math.floor(count * (pct - 0.5) / 100), 1), min(
+            math.ceil(count * (pct + 0.5) / 100) + 1, count
+        )
         assert values[lowest - 1] - 1e-6 <= estimate <= values[highest - 1] + 1e-6
 
 

@@ -8,10 +8,11 @@ from tests.comparison import assert_same_rows, rows_of, written_rows
 from tests.datasets import AWKWARD_TEXTS, read_tables
 from tillbook import load_tables
 from tillbook.model import PRODUCTS
-from tillbook.plans.loading.extracts import extract_path, read_extract
+from tillbook.parallel import run_together
+from tillbook.plans.loading.extracts import read_extract
 from tillbook.plans.loading.queries import csv_load
-from tillbook.sources.formats import FORMATS, read_files, write_files
-from tillbook.sources.outputs import Output, run_together
+from tillbook.sources.formats import FORMATS
+from tillbook.sources.outputs import Output
 from tillbook.sources.scratch import materialize, shared_folder
 
 HEADER = "product_id,name,category,unit_price,cost_price\n"
@@ -23,21 +24,20 @@ TEXTS = [None, *AWKWARD_TEXTS, *sorted({"".join(chars) for chars in product(SPEC
 def test_any_text_survives_a_round_trip(spark, tmp_path, file_format):
     rows = [(text, number, text) for number, text in enumerate(TEXTS)]
     frame = spark.createDataFrame(rows, "first string, number int, last string")
-    write_files(frame, str(tmp_path), file_format)
-    assert_same_rows(rows_of(read_files(spark, str(tmp_path), file_format, frame.schema)), rows)
+    assert_same_rows(rows_of(Output(spark, str(tmp_path)).write("texts", frame, file_format)), rows)
 
 
 def test_other_tools_can_read_the_csv_files(spark, tmp_path):
     text = ' 12" pan,\r\nL\\XL '
-    write_files(spark.createDataFrame([(1, text)], "id int, name string").coalesce(1), str(tmp_path), "csv")
-    with next(tmp_path.glob("part-*")).open(newline="") as file:
+    row = spark.createDataFrame([(1, text)], "id int, name string").coalesce(1)
+    Output(spark, str(tmp_path)).write("row", row, "csv")
+    with next(tmp_path.glob("row.csv/part-*")).open(newline="") as file:
         assert list(csv.reader(file)) == [["id", "name"], ["1", text]]
 
 
 def test_loaded_extracts_equal_the_tables_they_were_made_from(spark, awkward, tmp_path):
     tables = load_tables(spark, awkward).stored()
-    for name, rows in tables.items():
-        write_files(rows, extract_path(str(tmp_path / "extracts"), name), "csv")
+    Output(spark, str(tmp_path / "extracts")).write_all(tables, "csv")
     assert csv_load(spark, str(tmp_path / "extracts"), str(tmp_path / "tables")).count() == 23
     for name in tables:
         assert_same_rows(written_rows(tmp_path / "tables" / f"{name}.parquet"), read_tables(awkward)[name])
@@ -62,9 +62,10 @@ def test_an_extract_that_breaks_its_schema_fails_the_load(spark, tmp_path, conte
         read_extract(spark, str(tmp_path), PRODUCTS).collect()
 
 
-def test_a_job_refuses_to_overwrite_its_source(spark, shop):
-    with pytest.raises(ValueError, match="must differ"):
-        Output.for_job(spark, shop, f"file:{shop}/elsewhere/../")
+@pytest.mark.parametrize("output", ["{}", "file:{}/elsewhere/../", "{}/.."])
+def test_a_job_refuses_an_output_that_holds_its_source(spark, shop, output):
+    with pytest.raises(ValueError, match="must not contain the source"):
+        Output.for_job(spark, shop, output.format(shop))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -80,7 +80,8 @@ def test_a_crash_between_the_two_tables_of_a_batch_is_repaired(spark, tmp_path,
 def test_unusable_order_records_are_quarantined_once(spark, awkward, tmp_path):
     queries.stream_order_intake(spark, awkward, str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "incoming_orders.parquet"))
-    unusable = "SELECT record_id, coalesce(defect, 'no_id') FROM $order_records WHERE defect IS NOT NULL OR order_id IS NULL"
+    unusable = """
+        SELECT record_id, coalesce(defect, 'no_id') FROM $order_records WHERE defect IS NOT NULL OR order_id IS NULL"""
     assert sorted(rows_of(quarantined.select("record_id", "reason"))) == sorted(query(awkward, expand(unusable)))
 
 
@@ -102,7 +103,9 @@ def test_a_continuous_run_picks_up_new_files_until_it_fails(spark, tmp_path):
 
 
 def test_a_live_table_folds_its_changes_and_remembers_earlier_states(spark, tmp_path):
-    table = LiveTable(Output(spark, str(tmp_path)), "latest", StructType.fromDDL("k int, v int"), ["k"], max_change_sets=2)
+    table = LiveTable(
+        Output(spark, str(tmp_path)), "latest", StructType.fromDDL("k int, v int"), ["k"], max_change_sets=2
+    )
     assert table.read().isEmpty()
     states = [{}]
     for batch in range(5):

@@ -37,6 +37,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(master)
     result = job(spark, **options)
     if save:
-        write_files(result, save, file_format, mode="errorifexists")
+        write_files(result, save, file_format)
         result = read_files(spark, save, file_format, result.schema)
     result.show(show, truncate=False)

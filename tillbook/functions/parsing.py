@@ -25,28 +25,29 @@ def _plain_form(data_type: DataType) -> str:
     raise TypeError(f"no text form is defined for {data_type.simpleString()}")
 
 
-def strict_cast(text: Column, data_type: DataType) -> Column:
-    """The value that `text` spells, or null unless it is in the type's plain form and range."""
-    return F.when(text.rlike(rf"\A(?:{_plain_form(data_type)})\z"), text.try_cast(data_type))
+def strict_cast(column: str, data_type: DataType) -> Column:
+    """The value that a text column spells, or null unless it is in the type's plain form and range."""
+    is_plain = rf"`{column}` RLIKE r'\A(?:{_plain_form(data_type)})\z'"
+    return F.expr(f"if({is_plain}, try_cast(`{column}` AS {data_type.simpleString()}), NULL)")
 
 
 def given_value(field: Field) -> Column:
     """The typed value that a feed column states; null if it is null, omitted or does not fit."""
-    raw = F.col(field.name)
     if field.is_id:
-        return raw
+        return F.col(field.name)
     if isinstance(field.data_type, StringType):
-        return F.when(F.char_length(raw).between(1, field.max_length), raw)
-    return strict_cast(raw, field.data_type)
+        return F.expr(f"if(char_length({field.name}) BETWEEN 1 AND {field.max_length}, {field.name}, NULL)")
+    return strict_cast(field.name, field.data_type)
 
 
 def is_omitted(field: Field) -> Column:
-    """The sender left the value out, which a feed writes as the empty string."""
-    return F.lit(False) if field.is_id else F.col(field.name).eqNullSafe("")
+    """The sender left a text out, which a feed writes as the empty string."""
+    return F.expr(f"{field.name} <=> ''")
 
 
 def is_missing(field: Field) -> Column:
-    return F.col(field.name).isNull() | is_omitted(field)
+    """The value is null or omitted."""
+    return F.isnull(field.name) if field.is_id else F.expr(f"coalesce({field.name}, '') = ''")
 
 
 def is_malformed(field: Field) -> Column:

@@ -4,7 +4,6 @@ Both store their state on shared storage as they go, so plans stay short and a l
 """
 
 import math
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
 EDGES_PER_SHARD = 100_000
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 6
 
 
 def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
@@ -64,21 +63,32 @@ def _sharded_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         "neighbour",
         (F.col("weight") / F.col("strength")).alias("share"),
     )
-    own = nodes.select("node", F.lit(0).alias("shard"), F.col("node").alias("neighbour"), "shards", "strength", "degree")
+    own = nodes.select(
+        "node", F.lit(0).alias("shard"), F.col("node").alias("neighbour"), "shards", "strength", "degree"
+    )
     return materialize(stack([outgoing, own]))
 
 
-def _step(state: DataFrame, links: DataFrame, base: float, damping: float, momentum: float) -> DataFrame:
-    senders = state.select("node", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "score", "previous")
-    is_own = F.col("share").isNull()
+def _step(state: DataFrame, links: DataFrame, base: float, damping: float) -> DataFrame:
+    """Pass the scores along the links to get each node's `target`, then overshoot it by the Chebyshev `momentum`.
+
+    The momentum is part of the state rather than a constant, so that every pass runs the same compiled code.
+    """
+    senders = state.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "score", "previous", "momentum")
+    kept = ("score", "previous", "momentum", "shards", "strength", "degree")
     received = links.join(senders, ["node", "shard"]).groupBy(F.col("neighbour").alias("node"))
     received = received.agg(
-        (F.sum(F.col("share") * F.col("score")) * damping + base).alias("target"),
-        *[F.max(F.when(is_own, F.col(name))).alias(name) for name in ("score", "previous", "shards", "strength", "degree")],
+        F.expr(f"sum(share * score) * {damping!r}D + {base!r}D AS target"),
+        *[F.expr(f"sum(if(share IS NULL, {name}, NULL)) AS {name}") for name in kept],
+    )
+    return received.withColumns(
+        {
+            "residual": F.expr("target - score"),
+            "score": F.expr("coalesce(previous + (target - previous) * momentum, target)"),
+            "previous": F.col("score"),
+            "momentum": F.expr(f"1 / (1 - {damping**2!r}D * momentum / 4)"),
+        }
     )
-    target, score, previous = F.col("target"), F.col("score"), F.col("previous")
-    moved = {"score": previous + (target - previous) * momentum, "previous": score, "residual": target - score}
-    return received.withColumns(moved)
 
 
 def _relative_error(state: DataFrame, base: float, damping: float, total_strength: float) -> float:
@@ -105,7 +115,8 @@ def page_rank(
     if not 0 <= damping < 1 or tolerance < 1e-9:
         raise ValueError("damping must be in [0, 1) and tolerance at least 1e-9")
     edges = materialize(edges.select("a", "b", "weight"))
-    nodes = _both_ways(edges, "weight").groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    ends = _both_ways(edges, "weight").groupBy("node")
+    nodes = ends.agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     nodes = materialize(nodes.withColumn("shards", F.ceil(F.col("degree") / edges_per_shard)))
     node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if not node_count:
@@ -114,11 +125,10 @@ def page_rank(
     links = _sharded_links(edges, nodes)
     base = (1 - damping) / node_count
     guess = F.col("strength") * (damping / total_strength) + base
-    state, momentum = nodes.withColumns({"score": guess, "previous": guess}), 1.0
-    for step in count(1):
-        state = _step(state, links, base, damping, momentum)
-        momentum = 1 / (1 - damping**2 * momentum / (2 if step == 1 else 4))
-        if step % STEPS_PER_PASS == 0:
-            state = materialize(state)
-            if _relative_error(state, base, damping, total_strength) <= tolerance:
-                return state.select("node", "degree", F.col("target").alias("score"))
+    state = nodes.withColumns({"score": guess, "previous": F.lit(None).cast("double"), "momentum": F.lit(2.0)})
+    while True:
+        for _ in range(STEPS_PER_PASS):
+            state = _step(state, links, base, damping)
+        state = materialize(state)
+        if _relative_error(state, base, damping, total_strength) <= tolerance:
+            return state.select("node", "degree", F.col("target").alias("score"))

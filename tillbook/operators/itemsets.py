@@ -89,7 +89,11 @@ class Baskets:
         aside = materialize(largest.select(member))
         rest = materialize(self.large.join(aside, member, "left_anti"))
         direct = in_small.unionByName(self._meetings_by_tile(rest))
-        candidates = materialize(direct.drop("basket").distinct())
+        in_large = materialize(self.large.select(item).distinct())
+        candidates = direct.drop("basket")
+        for side in "ab":
+            candidates = lookup(candidates, in_large.withColumnRenamed("item", side), [side, *self.scope])
+        candidates = materialize(candidates.distinct())
 
         def where_set_aside(own: str, other: str, holders: DataFrame) -> DataFrame:
             baskets = candidates.join(aside.withColumnRenamed("item", own), [*self.scope, own])
@@ -127,5 +131,7 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
         levels.append(frequent.select(F.array_append(prefix, F.col("b")).alias("items"), "baskets"))
         if frequent.groupBy(*baskets.scope, "a").count().filter(F.col("count") > 1).isEmpty():
             return stack(levels)
-        projected = meetings.join(frequent, pair, "left_semi").select(prefix.alias("prefix"), "basket", F.col("b").alias("item"))
+        projected = meetings.join(frequent, pair, "left_semi").select(
+            prefix.alias("prefix"), "basket", F.col("b").alias("item")
+        )
         baskets = Baskets.gather(projected, scope=("prefix",), limit=baskets.limit, all_small=baskets.large is None)

@@ -41,8 +41,8 @@ def typed_columns(table: Table) -> list[Column]:
 
 
 def once_each(deliveries: DataFrame) -> DataFrame:
-    """One row per record, however often it was delivered."""
-    return deliveries.dropDuplicates(["record_id"])
+    """One row per record, however often it was delivered. Repeat deliveries are equal in all columns."""
+    return deliveries.distinct()
 
 
 def sound_records(feed: DataFrame, table: Table) -> DataFrame:

@@ -29,6 +29,10 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _all(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def sum_before(value: Column) -> Running:
     """The sum over the group's earlier rows; 0 for its first."""
     return Running(
@@ -44,7 +48,7 @@ def group_sum(value: Column) -> Running:
     return Running(
         value,
         F.sum,
-        lambda column, window: F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        lambda column, window: F.sum(column).over(_all(window)),
         lambda own_block, all_blocks: all_blocks,
     )
 

@@ -63,7 +63,7 @@ def completed_lines(tables: Tables, period: Period | None = None) -> DataFrame:
 def customer_lines(tables: Tables, period: Period | None, *attributes: str) -> DataFrame:
     """`completed_lines` of known customers. Their attributes are attached to the orders, which are fewer."""
     orders = with_customer(completed_orders(tables.orders, period), tables.customers, *attributes)
-    return tables.lines.join(orders, "order_id")
+    return with_order(tables.lines, orders)
 
 
 def summed_measures() -> list[Column]:
@@ -76,6 +76,14 @@ def per_customer_month(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customer_id", month, "has_lines").agg(*summed_measures())
 
 
+def with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Keep the lines of `orders` that are themselves the result of a join or aggregate, and add their columns.
+
+    Spark cannot tell the size of such a result in advance. The hint keeps it from broadcasting the lines instead.
+    """
+    return lines.join(orders.hint("merge"), "order_id")
+
+
 def with_customer(rows: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
     """Keep the rows of known customers and add the named attributes."""
     return lookup(rows, customers.select("customer_id", *attributes), "customer_id")

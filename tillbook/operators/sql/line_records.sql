@@ -6,7 +6,8 @@ FROM (
             WHEN order_id IS NULL OR product_id IS NULL OR coalesce(raw.quantity = '' OR raw.unit_price = '', true)
                 THEN 'missing'
             WHEN raw.quantity NOT SIMILAR TO '-?\d+' OR try_cast(raw.quantity AS INT) IS NULL
-                OR raw.unit_price NOT SIMILAR TO '-?\d{1,8}(\.\d\d?)?' OR raw.discount_pct NOT SIMILAR TO '(-?\d{1,3}(\.\d\d?)?)?'
+                OR raw.unit_price NOT SIMILAR TO '-?\d{1,8}(\.\d\d?)?'
+                OR raw.discount_pct NOT SIMILAR TO '(-?\d{1,3}(\.\d\d?)?)?'
                 THEN 'malformed'
         END AS defect,
         try_cast(raw.quantity AS INT) AS quantity,

@@ -42,7 +42,8 @@ def kpi_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> Da
 
 def kpi_orders(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
     """A year's number of cleaned orders and its growth over the year before."""
-    return _sales_kpis(spark, source, year, with_prior=True).select("order_count", "order_count_prior", "orders_yoy_pct")
+    both_years = _sales_kpis(spark, source, year, with_prior=True)
+    return both_years.select("order_count", "order_count_prior", "orders_yoy_pct")
 
 
 def kpi_aov(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -7,11 +7,12 @@ from tillbook.functions import labels
 from tillbook.functions.periods import Period
 from tillbook.model import CUSTOMERS
 from tillbook.operators.sales import per_customer_month
+from tillbook.parallel import run_together
 from tillbook.plans.analysis import charts, kpis
 from tillbook.plans.analysis.fact import cleaned_sales, sales_fact
 from tillbook.plans.quality.cleaning import removal_counts
 from tillbook.plans.quality.profile import null_profile, row_counts
-from tillbook.sources.outputs import Output, run_together
+from tillbook.sources.outputs import Output
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
@@ -25,7 +26,9 @@ def kpi_summary(headline: DataFrame) -> DataFrame:
         ("Churn Rate", labels.percent_label(F.col("churn_rate_pct")), None),
         ("Active Customers", labels.count_label(F.col("active_customers")), None),
     ]
-    rows = [F.struct(F.lit(kpi).alias("kpi"), value.alias("value"), F.lit(yoy).alias("yoy")) for kpi, value, yoy in lines]
+    rows = [
+        F.struct(F.lit(kpi).alias("kpi"), value.alias("value"), F.lit(yoy).alias("yoy")) for kpi, value, yoy in lines
+    ]
     return headline.select(F.inline(F.array(rows)))
 
 

@@ -16,7 +16,9 @@ def frequent_baskets(spark: SparkSession, source: str, min_baskets: int = 20) ->
     return affinity.frequent_baskets(affinity.order_baskets(load_tables(spark, source)), min_baskets)
 
 
-def product_affinity_groups(spark: SparkSession, source: str, min_baskets: int = 3, min_overlap_pct: int = 10) -> DataFrame:
+def product_affinity_groups(
+    spark: SparkSession, source: str, min_baskets: int = 3, min_overlap_pct: int = 10
+) -> DataFrame:
     """Groups of products that are linked, directly or through others, by being bought together."""
     baskets = affinity.order_baskets(load_tables(spark, source))
     return affinity.product_affinity_groups(baskets, min_baskets, min_overlap_pct)

@@ -18,7 +18,8 @@ from tillbook.sources.tables import Tables
 
 def new_vs_repeat_revenue(tables: Tables) -> DataFrame:
     """Each month's buyers, orders and revenue, split into those in their first month of buying and the others."""
-    months = completed_sales(tables).groupBy("customer_id", month_start("order_date").alias("month")).agg(*summed_measures())
+    month = month_start("order_date").alias("month")
+    months = completed_sales(tables).groupBy("customer_id", month).agg(*summed_measures())
     is_first = F.col("month") == F.min("month").over(Window.partitionBy("customer_id"))
     return (
         months.withColumn("buyer_type", F.when(is_first, "new").otherwise("repeat"))

@@ -37,14 +37,10 @@ def customer_base_movement(customers: DataFrame) -> DataFrame:
 
     A churn date before registration is moved up to it, so that nobody leaves before joining.
     """
-    left = F.greatest("registration_dt", "churn_dt")
-    events = stack(
-        [
-            customers.select("segment", month_start("registration_dt").alias("start"), F.lit(1).alias("joined")),
-            customers.dropna(subset="churn_dt").select("segment", month_start(left).alias("start"), F.lit(1).alias("churned")),
-        ]
-    )
-    months = events.groupBy("segment", "start").agg(F.count("joined").alias("joined"), F.count("churned").alias("churned"))
+    leavers = customers.dropna(subset="churn_dt").withColumn("left", F.greatest("registration_dt", "churn_dt"))
+    joins = customers.groupBy("segment", month_start("registration_dt").alias("start"))
+    leaves = leavers.groupBy("segment", month_start("left").alias("start"))
+    months = stack([joins.agg(F.count("*").alias("joined")), leaves.agg(F.count("*").alias("churned"))])
     growth = F.col("joined") - F.col("churned")
     return (
         fill_gaps(months, "segment", "start", "MONTH")

@@ -76,7 +76,8 @@ def _score_floors(buyers: DataFrame, merits: list[Column]) -> DataFrame:
 
     The measures' histograms are sorted one after the other, so measure n is preceded by n times all buyers.
     """
-    histogram = buyers.select(F.posexplode(F.array(merits)).alias("measure", "merit")).groupBy("measure", "merit").count()
+    readings = buyers.select(F.posexplode(F.array(merits)).alias("measure", "merit"))
+    histogram = readings.groupBy("measure", "merit").count()
     count = F.col("count")
     ranked = with_running_overall(histogram, ["measure", "merit"], before=sum_before(count), entries=group_sum(count))
     score = F.expr(f"1 + {RFM_LEVELS} * (before * {len(merits)} - measure * entries) div entries")

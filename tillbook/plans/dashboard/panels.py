@@ -29,7 +29,8 @@ def _every_slice(sales: DataFrame, base: DataFrame) -> DataFrame:
 
 
 def _slice_revenue_by(cells: DataFrame, attribute: str) -> DataFrame:
-    return under_filters(cells, *FILTERS).groupBy(*FILTERS, attribute).agg(total("revenue").cast(EXACT).alias("revenue"))
+    groups = under_filters(cells, *FILTERS).groupBy(*FILTERS, attribute)
+    return groups.agg(total("revenue").cast(EXACT).alias("revenue"))
 
 
 def _with_share_of_slice(rows: DataFrame) -> DataFrame:

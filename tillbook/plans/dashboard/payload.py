@@ -1,5 +1,7 @@
 """All five chart series in one nested record per region choice, ready for a browser to draw."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,10 @@ from tillbook.model import REGIONS, SEGMENTS
 from tillbook.operators.frames import stack
 from tillbook.plans.dashboard.filters import ALL, QUARTER, REGION, SEGMENT, every_choice, under_filters
 from tillbook.plans.dashboard.panels import category_revenue
-from tillbook.sources.files import child
-from tillbook.sources.formats import read_files, write_files
 from tillbook.sources.outputs import Output
 
 
-def _series(measure: str, axis: str, points, where: Column) -> Column:
+def _series(measure: str, axis: str, points: Iterable, where: Column) -> Column:
     return F.array([total(measure, where=where & (F.col(axis) == point)) for point in points])
 
 
@@ -56,9 +56,7 @@ def chart_records(sales: DataFrame, base: DataFrame, categories: DataFrame) -> D
 
 def publish_payload(records: DataFrame, output: Output) -> DataFrame:
     """Write `chart_records` as JSON lines and return what reads back, with the maps taken apart into arrays."""
-    path = child(output.location, "dashboard_payload.json")
-    write_files(records, path, "json")
-    return read_files(output.spark, path, "json", records.schema).select(
+    return output.write("dashboard_payload", records, "json").select(
         REGION,
         "rev_current",
         "rev_prior",

@@ -4,9 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.parallel import run_together
 from tillbook.plans.dashboard import cells, panels
 from tillbook.plans.dashboard.filters import Slice
-from tillbook.sources.outputs import Output, run_together
+from tillbook.sources.outputs import Output
 from tillbook.sources.releases import current_release, new_release
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables

@@ -1,6 +1,8 @@
 WITH choice AS (SELECT DISTINCT region_filter FROM $slices),
 member AS (FROM $slice_customers WHERE segment_filter = 'all' AND quarter_filter = 'all'),
-sold AS (SELECT *, date_diff('month', opens, order_date) AS month_no FROM member JOIN $booked_lines USING (customer_id)),
+sold AS (
+    SELECT *, date_diff('month', opens, order_date) AS month_no FROM member JOIN $booked_lines USING (customer_id)
+),
 this_year AS (FROM sold WHERE month_no BETWEEN 0 AND 11),
 months AS (
     SELECT region_filter, list(thousands ORDER BY month_no) AS series
@@ -16,7 +18,8 @@ months AS (
         LEFT JOIN this_year USING (region_filter, region) GROUP BY ALL
     ) GROUP BY ALL
 ), segments AS (
-    SELECT region_filter, list(round(coalesce(part * 100 / whole, 0)::DECIMAL(38, 9))::BIGINT ORDER BY place) AS segment_pct
+    SELECT region_filter,
+        list(round(coalesce(part * 100 / whole, 0)::DECIMAL(38, 9))::BIGINT ORDER BY place) AS segment_pct
     FROM (
         SELECT region_filter, place, sum(net) AS part
         FROM choice CROSS JOIN (VALUES (1, 'premium'), (2, 'standard'), (3, 'basic')) axis(place, segment)

@@ -1,18 +1,13 @@
-"""Loading the four tables from CSV extracts."""
+"""Loading the four tables from CSV extracts: `<table>.csv`, each a file or a folder of files with headers."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import TABLES, Field, Table
 from tillbook.plans.quality.profile import column_profile
-from tillbook.sources.files import child
 from tillbook.sources.formats import read_files
 from tillbook.sources.outputs import Output
-
-
-def extract_path(location: str, name: str) -> str:
-    """Where a table's extract is expected: `<location>/<name>.csv`, a file or a folder of files with headers."""
-    return child(location, f"{name}.csv")
+from tillbook.sources.tables import table_path
 
 
 def _enforced(field: Field, table: Table) -> Column:
@@ -23,10 +18,11 @@ def _enforced(field: Field, table: Table) -> Column:
 
 def read_extract(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """A typed extract. A wrong header or field count, an unreadable value or a missing one fails the job."""
-    rows = read_files(spark, extract_path(location, table.name), "csv", table.schema)
+    rows = read_files(spark, table_path(location, table.name, "csv"), "csv", table.schema)
     return rows.select([_enforced(field, table) for field in table.fields])
 
 
 def load_extracts(location: str, output: Output) -> DataFrame:
     """Write the four extracts as typed tables and return a column-by-column profile of what arrived."""
-    return column_profile(output.write_all({table.name: read_extract(output.spark, location, table) for table in TABLES}))
+    extracts = {table.name: read_extract(output.spark, location, table) for table in TABLES}
+    return column_profile(output.write_all(extracts))

@@ -1,5 +1,6 @@
 """Inserting the feeds under the declared constraints, as a database would, without changing a stored row."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,10 @@ from tillbook.model import TABLES, Table
 from tillbook.operators.frames import stack
 from tillbook.operators.records import defect, typed_columns
 from tillbook.operators.running import assign_ids
+from tillbook.parallel import run_together
 from tillbook.plans.loading.keys import first_free_id, ids_in_use
 from tillbook.plans.loading.screening import screen
-from tillbook.sources.outputs import Output, run_together
+from tillbook.sources.outputs import Output
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
@@ -36,19 +38,16 @@ def _with_outcome(screened: DataFrame, table: Table, stored: DataFrame) -> DataF
     return records.withColumn("outcome", F.coalesce("reason", F.lit(INSERTED))).drop("reason")
 
 
-def judge_records(tables: Tables) -> dict[Table, DataFrame]:
-    """Each feed's records with their `outcome`. A record may refer to a stored row or to an inserted record."""
-    judged: dict[Table, DataFrame] = {}
+def _judge(tables: Tables, table: Table, judged: dict[Table, DataFrame]) -> DataFrame:
+    """A feed's records with their `outcome`. They may refer to stored rows or to inserted ones among `judged`."""
 
     def ids_after_load(parent: Table) -> DataFrame:
         inserted = judged[parent].filter(F.col("outcome") == INSERTED).select(parent.key).dropna()
         return tables[parent.name].select(parent.key).union(inserted)
 
-    for table in TABLES:
-        parent_ids = {field.name: ids_after_load(field.references) for field in table.foreign_keys}
-        screened = screen(tables[table.feed], defect(table), parent_ids)
-        judged[table] = materialize(_with_outcome(screened, table, tables[table.name]))
-    return judged
+    parent_ids = {field.name: ids_after_load(field.references) for field in table.foreign_keys}
+    screened = screen(tables[table.feed], defect(table), parent_ids)
+    return materialize(_with_outcome(screened, table, tables[table.name]))
 
 
 def _insert(tables: Tables, table: Table, records: DataFrame, output: Output) -> DataFrame:
@@ -68,11 +67,25 @@ def _insert(tables: Tables, table: Table, records: DataFrame, output: Output) ->
     return log.select(F.lit(table.name).alias("table_name"), "record_id", "outcome", "row_id")
 
 
+def _load(tables: Tables, waiting: Sequence[Table], judged: dict[Table, DataFrame], output: Output) -> list[DataFrame]:
+    """Judge the tables whose parents are settled, then write them while their children are being judged."""
+    if not waiting:
+        return []
+    ready = [table for table in waiting if all(field.references in judged for field in table.foreign_keys)]
+    verdicts = run_together(output.spark, *[partial(_judge, tables, table, judged) for table in ready])
+    judged = judged | dict(zip(ready, verdicts))
+    later_logs, *logs = run_together(
+        output.spark,
+        partial(_load, tables, [table for table in waiting if table not in ready], judged, output),
+        *[partial(_insert, tables, table, judged[table], output) for table in ready],
+    )
+    return logs + later_logs
+
+
 def load_database(tables: Tables, output: Output) -> DataFrame:
     """Write the four tables with their accepted records added, and the others under `quarantine/`.
 
     Records without an id get one that nothing holds or refers to, so they adopt no dangling reference.
     Returns the written `load_log`: each record's outcome and, if it was inserted, its row's id.
     """
-    inserts = [partial(_insert, tables, table, records, output) for table, records in judge_records(tables).items()]
-    return output.write("load_log", stack(run_together(output.spark, *inserts)))
+    return output.write("load_log", stack(_load(tables, TABLES, {}, output)))

@@ -19,7 +19,9 @@ def ids_in_use(tables: Tables, table: Table) -> DataFrame:
     holders = [(table, table.key)]
     holders += [(child, field.name) for child in TABLES for field in child.foreign_keys if field.references is table]
     return stack(
-        tables[name].select(F.col(column).alias("id")) for holder, column in holders for name in (holder.name, holder.feed)
+        tables[name].select(F.col(column).alias("id"))
+        for holder, column in holders
+        for name in (holder.name, holder.feed)
     )
 
 

@@ -7,11 +7,12 @@ from tillbook.functions.periods import month_label
 from tillbook.model import COMPLETED, ORDERS
 from tillbook.operators.records import row_versions
 from tillbook.operators.sales import ORDER_MONTH, completed_sales, with_order_month
+from tillbook.parallel import run_together
 from tillbook.plans.loading.upserts import apply_changes, changed_rows
 from tillbook.plans.reports.sales import monthly_revenue
 from tillbook.plans.reports.suite import MONTHLY_VIEW
 from tillbook.sources.files import child
-from tillbook.sources.outputs import Output, run_together
+from tillbook.sources.outputs import Output
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
@@ -64,7 +65,9 @@ def refresh_view(tables: Tables, corrections: DataFrame, output: Output) -> Data
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of the view side by side, for every group that is in either."""
-    old = before.select(*VIEW_KEY, F.col("total_orders").alias("orders_before"), F.col("net_revenue").alias("revenue_before"))
+    old = before.select(
+        *VIEW_KEY, F.col("total_orders").alias("orders_before"), F.col("net_revenue").alias("revenue_before")
+    )
     new = after.select(*VIEW_KEY, "total_orders", "unique_customers", "net_revenue")
     return new.join(old, VIEW_KEY, "full").fillna(0, ["total_orders", "unique_customers", "orders_before"])
 

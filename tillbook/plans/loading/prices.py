@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import PAISE
 from tillbook.model import LINES, PRODUCTS
 from tillbook.operators.frames import stack
-from tillbook.operators.records import latest_versions, row_versions, sound_records
+from tillbook.operators.records import latest_versions, once_each, row_versions, sound_records
 from tillbook.operators.running import last_before, next_after, sum_before, with_running
 from tillbook.sources.tables import Tables
 
@@ -51,7 +51,8 @@ def list_price_check(tables: Tables) -> DataFrame:
     prices = stack([sent_prices, tables.products]).select(
         "product_id", "sent_at", "record_id", F.struct("sent_at", "record_id", "unit_price").alias("price")
     )
-    lines = sound_records(tables[LINES.feed], LINES).select("product_id", "sent_at", "record_id", "unit_price").distinct()
+    deliveries = sound_records(tables[LINES.feed], LINES)
+    lines = once_each(deliveries.select("product_id", "sent_at", "record_id", "unit_price"))
     is_line = F.col("price").isNull()
     events = with_running(
         stack([prices, lines]),

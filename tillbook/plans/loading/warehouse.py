@@ -1,11 +1,9 @@
 """A physical layout that does for files what indexes do for a database.
 
-| Access by       | Served by                                                                        |
-| --------------- | -------------------------------------------------------------------------------- |
-| order date      | orders partitioned by month                                                      |
-| order           | orders and lines in matching buckets, so that they also join without a shuffle   |
-| customer        | orders sorted by customer within each file, so that page statistics skip the rest |
-| region, segment | customers partitioned by usual region and sorted by segment                      |
+- By order date: orders are partitioned by month.
+- By order: orders and lines lie in matching buckets, so they also join without a shuffle.
+- By customer: orders are sorted by customer within each file, so page statistics skip the other customers.
+- By region and segment: customers are partitioned by usual region and sorted by segment.
 """
 
 import math
@@ -17,9 +15,10 @@ from pyspark.sql import functions as F
 from tillbook.model import CUSTOMERS, LINES, ORDERS, PRODUCTS, REGIONS, TABLES
 from tillbook.operators.frames import stack
 from tillbook.operators.sales import ORDER_MONTH, with_order_month
+from tillbook.parallel import run_together
 from tillbook.plans.quality.profile import null_cells
 from tillbook.sources.files import qualified
-from tillbook.sources.outputs import Output, run_together
+from tillbook.sources.outputs import Output
 from tillbook.sources.tables import Tables
 
 DATABASE = "tillbook"
@@ -29,12 +28,15 @@ MAX_BUCKETS = 65_536
 
 
 def _bucket_count(lines: DataFrame) -> int:
-    return min(max(math.ceil(lines.count() / LINES_PER_BUCKET), lines.sparkSession.sparkContext.defaultParallelism), MAX_BUCKETS)
+    """Enough buckets to keep each of a manageable size, and to give every core one to read."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return min(max(math.ceil(lines.count() / LINES_PER_BUCKET), cores), MAX_BUCKETS)
 
 
 def _gathered(rows: DataFrame, buckets: int, *partitions: str) -> DataFrame:
     """Bring each file's rows together. Rebalancing shares an oversized bucket out among several writers."""
-    return rows.withColumn("bucket", F.pmod(F.hash("order_id"), buckets)).hint("rebalance", "bucket", *partitions).drop("bucket")
+    placed = rows.withColumn("bucket", F.pmod(F.hash("order_id"), buckets))
+    return placed.hint("rebalance", "bucket", *partitions).drop("bucket")
 
 
 def _writers(tables: Tables, buckets: int) -> dict[str, DataFrameWriter]:
@@ -42,9 +44,10 @@ def _writers(tables: Tables, buckets: int) -> dict[str, DataFrameWriter]:
     # Folder names cannot hold an empty region, nor tell `North` from `north` everywhere, so odd ones share a folder.
     region_group = F.when(F.col("region").isin(*REGIONS), F.col("region")).otherwise("other")
     customers = stored[CUSTOMERS.name].withColumn(REGION_GROUP, region_group).hint("rebalance", REGION_GROUP, "segment")
+    customers = customers.sortWithinPartitions(REGION_GROUP, "segment", "customer_id")
     orders = _gathered(with_order_month(stored[ORDERS.name]), buckets, ORDER_MONTH)
     return {
-        CUSTOMERS.name: customers.sortWithinPartitions(REGION_GROUP, "segment", "customer_id").write.partitionBy(REGION_GROUP),
+        CUSTOMERS.name: customers.write.partitionBy(REGION_GROUP),
         PRODUCTS.name: stored[PRODUCTS.name].sortWithinPartitions("product_id").write,
         ORDERS.name: orders.write.partitionBy(ORDER_MONTH).bucketBy(buckets, "order_id").sortBy("customer_id"),
         LINES.name: _gathered(stored[LINES.name], buckets).write.bucketBy(buckets, "order_id").sortBy("order_id"),
@@ -63,7 +66,10 @@ def write_layout(tables: Tables, output: Output, database: str = DATABASE, bucke
     def save(name: str, writer: DataFrameWriter) -> None:
         writer.saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=qualified(spark, output.path(name)))
 
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", {"name": database, "location": qualified(spark, output.location)})
+    spark.sql(
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
+        {"name": database, "location": qualified(spark, output.location)},
+    )
     writers = _writers(tables, buckets or _bucket_count(tables.lines))
     run_together(spark, *[partial(save, name, writer) for name, writer in writers.items()])
     return open_warehouse(spark, database)

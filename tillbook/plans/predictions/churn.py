@@ -30,7 +30,9 @@ def churn_prediction(tables: Tables, year: int) -> DataFrame:
     snapshots = materialize(snapshots.withColumn("churned", _churned_in(F.year("as_of") + 1)))
     is_past, features = F.col("as_of") == date_literal(eves[0]), snapshot_features()
     model = fit(snapshots.filter(is_past), features, F.col("churned"), "binomial")
-    return snapshots.filter(~is_past).select("customer_id", model.predict(features).alias("churn_probability"), "churned")
+    return snapshots.filter(~is_past).select(
+        "customer_id", model.predict(features).alias("churn_probability"), "churned"
+    )
 
 
 def _first_order_discounts(tables: Tables, period: Period) -> DataFrame:
@@ -47,7 +49,9 @@ def _first_order_discounts(tables: Tables, period: Period) -> DataFrame:
 def _with_treatment(features: Features, discounted: Column) -> Features:
     """Coding the two arms as -1/2 and +1/2 lets the ridge penalty shrink their difference and favour neither."""
     arm = discounted.cast("double") - 0.5
-    interactions = {f"discounted_{name}": value.cast("double") * arm * _INTERACTION_SCALE for name, value in features.items()}
+    interactions = {
+        f"discounted_{name}": value.cast("double") * arm * _INTERACTION_SCALE for name, value in features.items()
+    }
     return {**features, "discounted": arm, **interactions}
 
 
@@ -64,7 +68,9 @@ def discount_retention_effect(tables: Tables, year: int) -> DataFrame:
     snapshots = materialize(customer_snapshots(tables.customers, completed_orders(tables.orders), [baseline, today]))
     is_past, features = F.col("as_of") == date_literal(baseline), snapshot_features()
     stayed = ~Period.until(exposure.last).holds("churn_dt") | F.col("churn_dt").isNull()
-    study = materialize(snapshots.filter(is_past & stayed).join(_first_order_discounts(tables, exposure), "customer_id"))
+    study = materialize(
+        snapshots.filter(is_past & stayed).join(_first_order_discounts(tables, exposure), "customer_id")
+    )
 
     discounted = F.col("discounted")
     propensity = fit(study, features, discounted, "binomial").predict(features)

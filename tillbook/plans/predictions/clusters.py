@@ -13,6 +13,9 @@ from tillbook.sources.tables import Tables
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
+# While fitting, nobody lies further out than this many deviations, or a counter account would get a cluster to itself.
+_REACH = 3.5
+
 
 def customer_clusters(tables: Tables, as_of: date, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Group buyers by k-means on the standardized logarithms of recency, frequency and spend.
@@ -26,7 +29,8 @@ def customer_clusters(tables: Tables, as_of: date, clusters: int = 5, seed: int
         return buyers.withColumn("cluster_id", F.lit(0))
 
     point = [(log - mean) / deviation if deviation else F.lit(0.0) for log, (mean, deviation) in zip(logs, spreads)]
-    model = KMeans(k=clusters, seed=seed, tol=1e-2).fit(buyers.select(array_to_vector(F.array(point)).alias("features")))
+    reined_in = F.array([F.least(F.greatest(axis, F.lit(-_REACH)), F.lit(_REACH)) for axis in point])
+    model = KMeans(k=clusters, seed=seed, tol=1e-2).fit(buyers.select(array_to_vector(reined_in).alias("features")))
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
     distances = F.array([sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres])
     nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1

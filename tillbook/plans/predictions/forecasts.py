@@ -33,7 +33,9 @@ def customer_spend_forecast(tables: Tables, year: int) -> DataFrame:
     from the year before which multiple of that run rate a customer like them goes on to spend.
     """
     eves = [Period.year(year - 2).last, Period.year(year - 1).last]
-    sales = materialize(completed_sales(tables, Period.months(year - 2, 1, 36)).select("customer_id", "order_date", "net"))
+    sales = materialize(
+        completed_sales(tables, Period.months(year - 2, 1, 36)).select("customer_id", "order_date", "net")
+    )
     outcomes = sales.groupBy("customer_id", F.date_sub(F.trunc("order_date", "year"), 1).alias("as_of"))
     outcomes = outcomes.agg(F.sum("net").alias("net"))
     snapshots = customer_snapshots(tables.customers, sales, eves, spend=F.greatest("net", F.lit(0)))
@@ -61,7 +63,9 @@ def revenue_forecast(tables: Tables, horizon: Period) -> DataFrame:
     day, revenue = F.col("report_date"), F.col("actual_revenue")
     is_past = Period.until(horizon.first - timedelta(1)).holds("report_date")
     sold = materialize(trading_days(tables, Period.until(horizon.last)).filter(F.col("region").isin(*REGIONS)))
-    first_day, order_value = sold.filter(is_past).agg(F.min(day), ratio(total(F.abs("revenue")), total("order_count"))).first()
+    first_day, order_value = sold.filter(is_past).agg(
+        F.min(day), ratio(total(F.abs("revenue")), total("order_count"))
+    ).first()
     calendar = F.explode(F.sequence(date_literal(first_day or horizon.first), date_literal(horizon.last)))
     days = (
         grid(sold.sparkSession, region=REGIONS)

@@ -19,13 +19,14 @@ from tillbook.operators.itemsets import Baskets
 from tillbook.operators.joins import lookup
 from tillbook.operators.running import assign_ids
 from tillbook.operators.sales import completed_lines, with_product
+from tillbook.parallel import run_together
 from tillbook.plans.baskets.affinity import order_baskets
-from tillbook.sources.outputs import run_together
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
-# A rule needs this many baskets, and must raise the chance of its suggestion by this much.
-_MIN_BASKETS = 2
+# A rule needs more baskets than one order entered twice provides.
+_MIN_BASKETS = 3
+# It must also raise the chance of its suggestion by this much.
 _MIN_GAIN = 0.05
 # Confidence is damped as if a product had been in this many more baskets without its partner.
 _PRIOR_BASKETS = 10
@@ -35,12 +36,15 @@ _RULE_WEIGHT = 0.5
 
 def _rules(baskets: Baskets) -> DataFrame:
     """The `bonus` that having bought `product_id` gives to `suggested`. Decimals add up alike in any order."""
-    directions = [F.struct(F.col(own).alias("product_id"), F.col(other).alias("suggested")) for own, other in ("ab", "ba")]
+    directions = [
+        F.struct(F.col(own).alias("product_id"), F.col(other).alias("suggested")) for own, other in ("ab", "ba")
+    ]
     rules = baskets.pair_counts(_MIN_BASKETS).select(F.inline(F.array(directions)), "baskets")
     counts = baskets.item_counts()
     rules = lookup(rules, counts.toDF("product_id", "with_product"), "product_id")
     rules = lookup(rules, counts.toDF("suggested", "with_suggested"), "suggested")
-    gain = F.col("baskets") / (F.col("with_product") + _PRIOR_BASKETS) - F.col("with_suggested") / max(baskets.count(), 1)
+    confidence = F.col("baskets") / (F.col("with_product") + _PRIOR_BASKETS)
+    gain = confidence - F.col("with_suggested") / max(baskets.count(), 1)
     bonus = (gain * _RULE_WEIGHT).cast(DecimalType(8, 7))
     return materialize(rules.filter(gain >= _MIN_GAIN).select("product_id", "suggested", bonus.alias("bonus")))
 
@@ -53,7 +57,9 @@ def _popular_candidates(owned: DataFrame, buyers: DataFrame, chart: DataFrame, t
     """
     places = lookup(lookup(owned, chart, "product_id"), buyers, "customer_id")
     anchors = stack([places.filter(F.col("place") < F.col("products") + top), buyers.withColumn("place", F.lit(0))])
-    following = anchors.select("customer_id", F.explode(F.sequence(F.col("place") + 1, F.col("place") + top)).alias("place"))
+    following = anchors.select(
+        "customer_id", F.explode(F.sequence(F.col("place") + 1, F.col("place") + top)).alias("place")
+    )
     return lookup(following, chart, "place").select("customer_id", "product_id")
 
 
@@ -79,6 +85,8 @@ def product_recommendations(tables: Tables, before: date, top: int = 5) -> DataF
         .agg(total("bonus").alias("bonus"), F.max("is_owned").alias("is_owned"))
         .filter(F.col("is_owned").isNull())
     )
-    scored = lookup(candidates, chart, "product_id").withColumn("score", F.col("buyers") / max(buyers.count(), 1) + F.col("bonus"))
+    scored = lookup(candidates, chart, "product_id").withColumn(
+        "score", F.col("buyers") / max(buyers.count(), 1) + F.col("bonus")
+    )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], top, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")

@@ -8,6 +8,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.scratch import cached
+
 Features = Mapping[str, Column]
 
 # Keeps exp() finite for a row far outside anything seen in training.
@@ -35,7 +37,7 @@ class Model:
 
 
 def fit(rows: DataFrame, features: Features, label: Column, family: str, weight: Column | None = None) -> Model:
-    """Fit by iteratively reweighted least squares, which reads `rows` a handful of times; pass stored rows.
+    """Fit by iteratively reweighted least squares, which takes only a handful of passes over `rows`.
 
     Features should be of about unit size. The ridge penalty then acts as a standard normal prior, which keeps
     small or separable samples stable and fades as the data grows.
@@ -45,11 +47,16 @@ def fit(rows: DataFrame, features: Features, label: Column, family: str, weight:
         label.cast("double").alias("label"),
         F.lit(1 if weight is None else weight).cast("double").alias("weight"),
     )
-    evidence, size, lowest, highest = examples.agg(
-        F.sum(F.col("label") * F.col("weight")), F.sum("weight"), F.min("label"), F.max("label")
-    ).first()
+    with cached(examples):
+        return _fit_examples(examples, list(features), family)
+
+
+def _fit_examples(examples: DataFrame, names: list[str], family: str) -> Model:
+    summary = examples.selectExpr("sum(label * weight)", "sum(weight)", "min(label)", "max(label)")
+    evidence, size, lowest, highest = summary.first()
     if lowest == highest:
         smoothed_share = ((evidence or 0) + 0.5) / ((size or 0) + 1)
         return Model(family, constant=smoothed_share if family == "binomial" else lowest or 0.0)
-    fitted = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1 / evidence, tol=1e-4).fit(examples)
-    return Model(family, fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))
+    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1 / evidence, tol=1e-3)
+    fitted = learner.fit(examples)
+    return Model(family, fitted.intercept, dict(zip(names, fitted.coefficients.tolist())))

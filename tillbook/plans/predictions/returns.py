@@ -25,7 +25,9 @@ def _tendency(returns: Column, seen: Column, overall_rate: float, prior: int) ->
 
 def _customer_tendencies(orders: DataFrame, overall_rate: float) -> DataFrame:
     """For each customer and `month`, how readily they returned orders of the months before."""
-    months = orders.groupBy("customer_id", "month").agg(F.count_if("label").alias("returns"), F.count("label").alias("seen"))
+    months = orders.groupBy("customer_id", "month").agg(
+        F.count_if("label").alias("returns"), F.count("label").alias("seen")
+    )
     earlier = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     tendency = _tendency(F.sum("returns").over(earlier), F.sum("seen").over(earlier), overall_rate, _CUSTOMER_PRIOR)
     return months.select("customer_id", "month", tendency.alias("customer_tendency"))
@@ -81,4 +83,6 @@ def return_risk(tables: Tables, scored_from: date) -> DataFrame:
         "discount": F.log10(F.col("mean_discount") + 1),
     }
     model = fit(described.filter(is_labelled), features, F.col("label"), "binomial")
-    return described.filter(~is_labelled).select("order_id", model.predict(features).alias("return_probability"), "returned")
+    return described.filter(~is_labelled).select(
+        "order_id", model.predict(features).alias("return_probability"), "returned"
+    )

@@ -38,7 +38,9 @@ def discount_response(tables: Tables) -> DataFrame:
     """
     plausible = (F.col("quantity") > 0) & has_valid_price() & F.col("discount_pct").between(0, 100)
     lines = with_product(completed_lines(tables).filter(plausible), tables.products, "category")
-    levels = lines.groupBy("category", "discount_pct").agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+    levels = lines.groupBy("category", "discount_pct").agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("units")
+    )
 
     def moment(term: Column) -> Column:
         return F.sum(term.cast(DecimalType(38, 0)))

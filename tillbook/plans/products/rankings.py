@@ -24,7 +24,9 @@ def top_products(tables: Tables, year: int, top: int = 10) -> DataFrame:
         .join(tables.products.withColumnRenamed("name", "product_name"), "product_id")
     )
     leaders = top_per_group(sold, ["region", "category"], [F.desc("net_revenue"), "product_id"], top, "sales_rank")
-    return leaders.select("region", "category", "product_id", "sales_rank", "product_name", "net_revenue", "units", "buyers")
+    return leaders.select(
+        "region", "category", "product_id", "sales_rank", "product_name", "net_revenue", "units", "buyers"
+    )
 
 
 def product_abc_classes(tables: Tables, year: int, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
@@ -44,11 +46,16 @@ def product_abc_classes(tables: Tables, year: int, a_pct: int = 80, b_pct: int =
         earned=group_sum(F.when(revenue > 0, revenue)),
     )
     before, earned = F.col("revenue_before"), F.col("earned")
-    abc_class = F.when(revenue <= 0, "C").when(before * 100 < earned * a_pct, "A").when(before * 100 < earned * b_pct, "B")
+    abc_class = (
+        F.when(revenue <= 0, "C")
+        .when(before * 100 < earned * a_pct, "A")
+        .when(before * 100 < earned * b_pct, "B")
+        .otherwise("C")
+    )
     return ranked.select(
         "product_id",
         "net_revenue",
         (F.col("products_before") + 1).alias("sales_rank"),
         F.when(revenue > 0, percent(before + revenue, earned)).alias("cumulative_pct"),
-        abc_class.otherwise("C").alias("abc_class"),
+        abc_class.alias("abc_class"),
     )

@@ -11,18 +11,29 @@ from tillbook.functions.money import total
 from tillbook.functions.parsing import is_malformed, is_missing
 from tillbook.model import TABLES, Field, Table
 from tillbook.operators.frames import stack
-from tillbook.operators.records import any_of
-from tillbook.plans.quality.profile import row_per_column
+from tillbook.operators.records import any_of, once_each
 from tillbook.sources.tables import Tables
 
 # A column, the name of a rule on it, and the test that a row breaks the rule.
 Check = tuple[str, str, Column]
 
 
+def _findings(table_name: str, rows: DataFrame, measures: list[tuple[str, dict[str, Column]]]) -> DataFrame:
+    """Compute named aggregates for many columns in one pass, and return a row for each (column, aggregates) pair."""
+    findings = [
+        F.struct(F.lit(column).alias("column_name"), *[value.alias(name) for name, value in aggregates.items()])
+        for column, aggregates in measures
+    ]
+    summary = rows.agg(F.array(findings).alias("findings"))
+    return summary.select(F.lit(table_name).alias("table_name"), F.inline("findings"))
+
+
 def _feed_violations(tables: Tables, table: Table, checks: list[Check]) -> DataFrame:
     """Only the offending records, as an id and a flag per check, go through the shuffle that removes repeats."""
     flags = [f"{column}_{rule}" for column, rule, _ in checks]
-    flagged = tables[table.feed].select("record_id", *[broken.alias(flag) for flag, (_, _, broken) in zip(flags, checks)])
+    flagged = tables[table.feed].select(
+        "record_id", *[broken.alias(flag) for flag, (_, _, broken) in zip(flags, checks)]
+    )
     offenders = flagged.filter(any_of(map(F.col, flags))).distinct()
 
     def measures(flag: str, rule: str) -> dict[str, Column]:
@@ -30,7 +41,12 @@ def _feed_violations(tables: Tables, table: Table, checks: list[Check]) -> DataF
         return {"rule": F.lit(rule), "violations": F.count_if(flag), "first_record_id": first}
 
     findings = [(column, measures(flag, rule)) for flag, (column, rule, _) in zip(flags, checks)]
-    return row_per_column(table.feed, offenders, findings)
+    return _findings(table.feed, offenders, findings)
+
+
+def _stored_violations(tables: Tables, table: Table, checks: list[Check]) -> DataFrame:
+    counts = [(column, {"rule": F.lit(rule), "violations": F.count_if(broken)}) for column, rule, broken in checks]
+    return _findings(table.name, tables[table.name], counts)
 
 
 def check_not_null(tables: Tables) -> DataFrame:
@@ -57,34 +73,48 @@ def check_domains(tables: Tables) -> DataFrame:
     """Incoming values that are too long or do not fit their type, and unusual codes whether incoming or stored."""
     audits = [_feed_violations(tables, table, _domain_checks(table)).drop("first_record_id") for table in TABLES]
     for table in TABLES:
-        findings = [
-            (field.name, {"rule": F.lit("value_set"), "violations": F.count_if(_is_unusual(field))})
-            for field in table.fields
-            if field.codes
-        ]
-        if findings:
-            audits.append(row_per_column(table.name, tables[table.name], findings))
+        if checks := [(field.name, "value_set", _is_unusual(field)) for field in table.fields if field.codes]:
+            audits.append(_stored_violations(tables, table, checks))
     return stack(audits)
 
 
-def _clashes(tables: Tables, table: Table, field: Field) -> DataFrame:
-    stored = tables[table.name].select(field.name)
-    incoming = tables[table.feed].select("record_id", field.name).distinct().select(field.name)
-    repeated = stored.union(incoming).filter(~is_missing(field)).groupBy(field.name).count().filter(F.col("count") > 1)
+def _clashes(table: Table, field: Field, rows: DataFrame) -> DataFrame:
+    repeated = rows.dropna(subset=field.name).groupBy(field.name).count().filter(F.col("count") > 1)
     measures = {"rule": F.lit("unique"), "violations": total(F.col("count") - 1), "clashing_values": F.count("*")}
-    return row_per_column(table.name, repeated, [(field.name, measures)])
+    return _findings(table.name, repeated, [(field.name, measures)])
 
 
 def check_unique(tables: Tables) -> DataFrame:
     """The surplus keys and emails there would be if every incoming record were inserted as it is."""
-    return stack(_clashes(tables, table, field) for table in TABLES for field in table.fields if field.unique)
+
+    def pooled(table: Table, field: Field) -> DataFrame:
+        incoming = once_each(tables[table.feed].select("record_id", field.name))
+        return stack([tables[table.name].select(field.name), incoming]).filter(~is_missing(field))
+
+    return stack(
+        _clashes(table, field, pooled(table, field)) for table in TABLES for field in table.fields if field.unique
+    )
+
+
+def check_stored_tables(tables: Tables) -> DataFrame:
+    """Nulls in required columns, texts over their limit and surplus keys or emails in the stored tables themselves.
+
+    The reports take keys to be unique and required values to be present, so run this on tables from a new source.
+    """
+    audits = []
+    for table in TABLES:
+        checks = [(field.name, "not_null", F.isnull(field.name)) for field in table.fields if field.required]
+        checks += [(field.name, "length", is_malformed(field)) for field in table.fields if field.max_length]
+        audits.append(_stored_violations(tables, table, checks))
+        audits += [_clashes(table, field, tables[table.name]) for field in table.fields if field.unique]
+    return stack(audits).drop("clashing_values")
 
 
 def _orphans(table_name: str, references: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Counting per id first sends a best seller to the join as a single row."""
     missing = references.dropna(subset=column).groupBy(column).count().join(parents.toDF(column), column, "left_anti")
     measures = {"rule": F.lit("foreign_key"), "violations": total("count"), "missing_ids": F.count("*")}
-    return row_per_column(table_name, missing, [(column, measures)])
+    return _findings(table_name, missing, [(column, measures)])
 
 
 def check_foreign_keys(tables: Tables) -> DataFrame:
@@ -98,7 +128,7 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
             parent = field.references
             stored_ids = tables[parent.name].select(parent.key)
             announced_ids = stored_ids.union(tables[parent.feed].select(parent.key).distinct())
-            records = tables[table.feed].select("record_id", field.name).distinct()
+            records = once_each(tables[table.feed].select("record_id", field.name))
             audits.append(_orphans(table.name, tables[table.name], field.name, stored_ids))
             audits.append(_orphans(table.feed, records, field.name, announced_ids))
     return stack(audits)

@@ -15,16 +15,6 @@ def null_cells(columns: Sequence[str]) -> Column:
     return F.count("*") * len(columns) - sum(F.count(name) for name in columns)
 
 
-def row_per_column(table_name: str, rows: DataFrame, measures: Sequence[tuple[str, Mapping[str, Column]]]) -> DataFrame:
-    """Compute named aggregates for many columns in one pass, and return a row for each (column, aggregates) pair."""
-    findings = [
-        F.struct(F.lit(column).alias("column_name"), *[value.alias(name) for name, value in aggregates.items()])
-        for column, aggregates in measures
-    ]
-    summary = rows.agg(F.array(findings).alias("findings"))
-    return summary.select(F.lit(table_name).alias("table_name"), F.inline("findings"))
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows in each table."""
     return stack(
@@ -35,14 +25,13 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The columns that hold nulls, with their number and the size of the table."""
 
-    def measures(column: str) -> dict[str, Column]:
-        return {"null_count": F.count("*") - F.count(column), "row_count": F.count("*")}
+    def counts(name: str, rows: DataFrame) -> DataFrame:
+        nulls = [f"count_if(`{column}` IS NULL) AS `{column}`" for column in rows.columns]
+        summary = rows.selectExpr(*nulls, "count(*) AS row_count").withColumn("table_name", F.lit(name))
+        return summary.unpivot(["table_name", "row_count"], None, "column_name", "null_count")
 
-    profiles = (
-        row_per_column(name, rows, [(column, measures(column)) for column in rows.columns])
-        for name, rows in tables.items()
-    )
-    return stack(profiles).filter(F.col("null_count") > 0)
+    columns = stack(counts(name, rows) for name, rows in tables.items())
+    return columns.filter(F.col("null_count") > 0).select("table_name", "column_name", "null_count", "row_count")
 
 
 def _table_profile(name: str, rows: DataFrame) -> DataFrame:

@@ -39,6 +39,11 @@ def check_domains(spark: SparkSession, source: str) -> DataFrame:
     return constraints.check_domains(load_tables(spark, source))
 
 
+def check_stored_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Missing required values, overlong texts and repeated keys or emails in the stored tables themselves."""
+    return constraints.check_stored_tables(load_tables(spark, source))
+
+
 def customer_lifecycle_audit(spark: SparkSession, source: str) -> DataFrame:
     """Customers whose active flag, churn date, registration date and orders contradict each other."""
     tables = load_tables(spark, source)

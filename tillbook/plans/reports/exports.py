@@ -1,6 +1,5 @@
 """Handing reports to other tools as files."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,9 +9,9 @@ from tillbook.functions.money import line_sum
 from tillbook.functions.periods import month_label, month_start
 from tillbook.operators.frames import stack
 from tillbook.operators.sales import completed_lines, with_product
-from tillbook.sources.files import child
-from tillbook.sources.formats import FORMATS, read_files, write_files
-from tillbook.sources.outputs import Output, run_together
+from tillbook.parallel import run_together
+from tillbook.sources.formats import FORMATS
+from tillbook.sources.outputs import Output
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
@@ -31,19 +30,8 @@ def monthly_category_revenue(tables: Tables) -> DataFrame:
     )
 
 
-def export_reports(reports: Mapping[str, DataFrame], output: Output, file_format: str) -> dict[str, DataFrame]:
-    """Write each report to the folder `<name>.<format>`, replacing an earlier export, and read it back."""
-
-    def export(name: str) -> DataFrame:
-        path = child(output.location, f"{name}.{file_format}")
-        write_files(reports[name], path, file_format)
-        return read_files(output.spark, path, file_format, reports[name].schema)
-
-    return dict(zip(reports, run_together(output.spark, *[partial(export, name) for name in reports])))
-
-
 def export_in_all_formats(name: str, report: DataFrame, output: Output) -> DataFrame:
     """Compute a report once, export it in every format, and return what each `file_format` reads back as."""
-    computed = {name: materialize(report)}
-    copies = run_together(output.spark, *[partial(export_reports, computed, output, kind) for kind in FORMATS])
-    return stack(copy[name].select(F.lit(kind).alias("file_format"), "*") for kind, copy in zip(FORMATS, copies))
+    computed = materialize(report)
+    copies = run_together(output.spark, *[partial(output.write, name, computed, kind) for kind in FORMATS])
+    return stack(copy.select(F.lit(kind).alias("file_format"), "*") for kind, copy in zip(FORMATS, copies))

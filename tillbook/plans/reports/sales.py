@@ -18,7 +18,9 @@ def monthly_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
     The books behind these reports close in December, so `fiscal_year` is the calendar year.
     """
-    months = sales_with_buyers(sales.filter("has_lines"), customers, "region", "segment", start=month_start("order_date"))
+    months = sales_with_buyers(
+        sales.filter("has_lines"), customers, "region", "segment", start=month_start("order_date")
+    )
     return months.select(
         month_label("start").alias("month"),
         F.year("start").alias("fiscal_year"),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import EXACT, total
 from tillbook.operators.frames import stack
 from tillbook.operators.sales import completed_sales, per_customer_month
+from tillbook.parallel import run_together
 from tillbook.plans.reports import buyers, sales
-from tillbook.sources.outputs import Output, run_together
+from tillbook.sources.outputs import Output
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 

@@ -8,7 +8,7 @@ from tillbook.functions.periods import Period, month_label, month_start
 from tillbook.model import COMPLETED
 from tillbook.operators.cleaning import dedup_orders, has_valid_price
 from tillbook.operators.joins import lookup
-from tillbook.operators.sales import completed_lines, with_customer
+from tillbook.operators.sales import completed_lines, with_customer, with_order
 from tillbook.sources.tables import Tables
 
 
@@ -21,7 +21,7 @@ def revenue_reconciliation(tables: Tables) -> DataFrame:
     firsts = dedup_orders(tables.orders).select("order_id", F.lit(True).alias("is_first"))
     orders = with_customer(tables.orders.join(firsts, "order_id", "left"), tables.customers)
     catalogue = tables.products.select("product_id", F.lit(True).alias("is_known"))
-    lines = lookup(tables.lines.join(orders, "order_id"), catalogue, "product_id", "left")
+    lines = lookup(with_order(tables.lines, orders), catalogue, "product_id", "left")
     removals = {
         "duplicate_orders": F.col("is_first").isNull(),
         "invalid_prices": ~has_valid_price(),

@@ -1,31 +1,34 @@
 """Finding the few slices of the business that explain a change in revenue.
 
-The explanation is a decision list. Revenue is split into cells by region, segment and product; each step picks
-the slice of the remaining cells whose growth differs most from the rest's, weighted by size, and removes it. That
-is the least-squares split of a regression tree, with a cell's change relative to its two-year volume as the
-target, which stays finite for products that are new or discontinued.
+The explanation is a decision list. Revenue is split into cells by region, segment and product. Each step picks the
+slice whose change lies the most rupees above or below its fair part of the change in the remaining cells, and
+removes it. A large slice that merely grew like everything else is therefore not picked. Fair parts go by volume
+over both years, which also works for products that are new or discontinued.
 """
 
 import operator
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT, line_sum, percent, total, zero_if_null
+from tillbook.functions.money import line_sum, percent, total, zero_if_null
 from tillbook.functions.periods import Period
 from tillbook.operators.sales import customer_lines
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 DIMENSIONS = ("region", "segment", "category", "product_id")
-_AUDIENCES = ([], ["region"], ["segment"], ["region", "segment"])
-_BROAD_SLICES = [audience + goods for audience in _AUDIENCES for goods in ([], ["category"]) if audience + goods]
-_PRODUCT_SLICES = [[*audience, "category", "product_id"] for audience in _AUDIENCES]
+_REVENUES = ("revenue_prior", "revenue_current")
+_SLICE_SHAPES = [
+    audience + goods
+    for audience in ([], ["region"], ["segment"], ["region", "segment"])
+    for goods in ([], ["category"], ["category", "product_id"])
+    if audience + goods
+]
 
-# Shares of the remaining volume below this are floating-point noise.
-_NEGLIGIBLE = 1e-12
+# At first, only products with this share of the volume are considered one by one.
+_FIRST_PRODUCT_SHARE = 3e-4
 
 
 def revenue_cells(tables: Tables, year: int) -> DataFrame:
@@ -39,38 +42,58 @@ def revenue_cells(tables: Tables, year: int) -> DataFrame:
     return cells.join(tables.products.select("product_id", "category"), "product_id")
 
 
-def _best_slice(cells: DataFrame, shapes: Sequence[list[str]], change: float, volume: float) -> Row | None:
-    """The slice of the given shapes with the highest `gain`; of equals, the one with the shortest description."""
-    used = [name for name in DIMENSIONS if any(name in shape for shape in shapes)]
-    sums = [F.sum("change").alias("change"), F.sum("volume").alias("volume")]
-    slices = cells.groupBy(*used).agg(*sums).groupingSets(shapes, *used).agg(*sums)
-    share = F.col("volume").cast("double") / volume
-    excess = (F.col("change").cast("double") - share * change) / volume
-    gain = F.when(share.between(_NEGLIGIBLE, 1 - _NEGLIGIBLE), F.round(excess * excess / (share * (1 - share)), 12))
-    length = sum(F.col(name).isNotNull().cast("int") for name in used)
-    return slices.withColumn("gain", gain).filter(F.col("gain") > 0).orderBy(F.desc("gain"), length, "volume", *used).first()
+def _pool_small_products(cells: DataFrame, least_volume: float) -> DataFrame:
+    """Merge the cells of products with less than `least_volume` into one per category, with no product id."""
+    product = F.when(F.col("product_volume") >= least_volume, F.col("product_id"))
+    pooled = cells.withColumn("product_id", product).groupBy(*DIMENSIONS)
+    pooled = pooled.agg(*[F.sum(name).alias(name) for name in (*_REVENUES, "volume")])
+    return materialize(pooled.withColumn("change", F.col("revenue_current") - F.col("revenue_prior")))
 
 
-def _covers(choice: dict) -> Column:
-    return reduce(operator.and_, [F.col(name) == choice[name] for name in DIMENSIONS if choice.get(name) is not None])
+def _best_slice(cells: DataFrame, change: float, volume: float) -> Row | None:
+    """The slice with the highest `gain`, its excess relative to all volume; of equals, the most simply described."""
+    slices = cells.groupingSets(_SLICE_SHAPES, *DIMENSIONS).agg(
+        F.sum("change").alias("change"), F.sum("volume").alias("volume"), F.grouping("product_id").alias("any_product")
+    )
+    fair_part = F.col("volume") * (change / volume)
+    gain = F.round(F.abs(F.col("change") - fair_part) / volume, 12)
+    length = sum(F.col(name).isNotNull().cast("int") for name in DIMENSIONS)
+    useful = slices.withColumn("gain", gain).filter("gain > 0 AND (any_product = 1 OR product_id IS NOT NULL)")
+    return useful.orderBy(F.desc("gain"), length, "volume", *DIMENSIONS).first()
+
+
+def _covers(choice: Row) -> Column:
+    return reduce(
+        operator.and_, [F.col(name).eqNullSafe(choice[name]) for name in DIMENSIONS if choice[name] is not None]
+    )
+
+
+def _step_covering(chosen: list[Row]) -> Column:
+    """The number of the first chosen slice that holds a cell; one past the last if none does."""
+    return F.coalesce(*[F.when(_covers(choice), step) for step, choice in enumerate(chosen, 1)], F.lit(len(chosen) + 1))
 
 
-def _choose_slices(cells: DataFrame, count: int) -> list[dict]:
-    change, volume = cells.agg(total("change"), total("volume")).first()
-    chosen = []
+def _choose_slices(cells: DataFrame, count: int) -> tuple[list[Row], DataFrame]:
+    """The best slices in order, and cells that are just detailed enough to tell them apart.
+
+    A slice with a share s of the volume gains at most 2s. So the search can run on cells whose small products
+    are pooled, and goes back for more detail only when one of those might beat the best slice found.
+    """
+    change, volume = cells.agg(total(F.col("revenue_current") - F.col("revenue_prior")), total("volume")).first()
+    detail = float(volume) * _FIRST_PRODUCT_SHARE
+    pooled, chosen = _pool_small_products(cells, detail), []
     while len(chosen) < count and volume > 0:
-        best = _best_slice(cells, _BROAD_SLICES, float(change), float(volume))
-        to_beat = best.gain if best else 0.0
-        # A slice holding a share s of the volume gains at most 4s / (1 - s), which rules out most products unseen.
-        contenders = cells.filter(F.col("product_volume") >= float(volume) * to_beat / (4 + to_beat))
-        product = _best_slice(contenders, _PRODUCT_SLICES, float(change), float(volume))
-        if product and product.gain > to_beat:
-            best = product
-        if best is None:
+        best = _best_slice(pooled.filter(_step_covering(chosen) > len(chosen)), float(change), float(volume))
+        might_win_from = float(volume) * best.gain / 2 if best else 0.0
+        if might_win_from < detail:
+            detail = might_win_from / 4
+            pooled = _pool_small_products(cells, detail)
+        elif best is None:
             break
-        chosen.append(best.asDict())
-        cells, change, volume = cells.filter(~_covers(chosen[-1])), change - best.change, volume - best.volume
-    return chosen
+        else:
+            chosen.append(best)
+            change, volume = change - best.change, volume - best.volume
+    return chosen, pooled
 
 
 def explain_change(cells: DataFrame, count: int = 5) -> DataFrame:
@@ -79,29 +102,24 @@ def explain_change(cells: DataFrame, count: int = 5) -> DataFrame:
     A null dimension means any value. Each row leaves out what earlier rows cover, so the changes add up to the
     total. `excess_change` is how far a row lies above what it would have made at the overall growth rate.
     """
-    prior, current = F.col("revenue_prior"), F.col("revenue_current")
-    cells = cells.withColumns({"change": current - prior, "volume": F.abs(prior) + F.abs(current)})
+    cells = cells.withColumn("volume", F.abs("revenue_prior") + F.abs("revenue_current"))
     product_volume = F.sum("volume").over(Window.partitionBy("product_id")).cast("double")
-    cells = materialize(cells.withColumn("product_volume", product_volume))
-    chosen = _choose_slices(cells, count)
-
-    def described(step: int, choice: dict) -> Column:
-        values = [F.lit(choice.get(name)).cast(cells.schema[name].dataType).alias(name) for name in DIMENSIONS]
-        return F.struct(F.lit(step).alias("step"), *values)
-
-    row = described(len(chosen) + 1, {})
-    for step, choice in reversed(list(enumerate(chosen, 1))):
-        row = F.when(_covers(choice), described(step, choice)).otherwise(row)
-    steps = cells.groupBy(row.alias("slice")).agg(
-        *[F.sum(name).cast(EXACT).alias(name) for name in ("revenue_prior", "revenue_current", "change")]
-    )
+    chosen, pooled = _choose_slices(materialize(cells.withColumn("product_volume", product_volume)), count)
+
+    def chosen_value(name: str) -> Column:
+        values = F.lit([*(choice[name] for choice in chosen), None])
+        return values[F.col("step") - 1].cast(cells.schema[name].dataType).alias(name)
+
+    steps = pooled.groupBy(_step_covering(chosen).alias("step"))
+    steps = steps.agg(*[F.sum(name).alias(name) for name in (*_REVENUES, "change")])
     overall_change, overall_prior = (F.sum(name).over(Window.partitionBy()) for name in ("change", "revenue_prior"))
+    at_overall_growth = F.col("revenue_prior") * percent(overall_change, overall_prior) / 100
     return steps.select(
-        "slice.*",
-        "revenue_prior",
-        "revenue_current",
+        "step",
+        *map(chosen_value, DIMENSIONS),
+        *_REVENUES,
         "change",
-        percent("change", prior).alias("growth_pct"),
+        percent("change", "revenue_prior").alias("growth_pct"),
         percent("change", overall_change).alias("share_of_change_pct"),
-        (F.col("change") - prior * percent(overall_change, overall_prior) / 100).alias("excess_change"),
+        (F.col("change") - at_overall_growth).alias("excess_change"),
     ).orderBy("step")

@@ -1,5 +1,6 @@
 WITH line AS (
-    SELECT strftime(order_date, '%Y-%m') AS month, status, coalesce(net, 0) AS exact, coalesce(net_rounded, 0) AS rounded,
+    SELECT strftime(order_date, '%Y-%m') AS month, status,
+        coalesce(net, 0) AS exact, coalesce(net_rounded, 0) AS rounded,
         CASE
             WHEN order_id > first_id THEN 'duplicate'
             WHEN unit_price <= 0 THEN 'price'

@@ -17,7 +17,9 @@ def buyer_sketches(tables: Tables) -> DataFrame:
     """One `sketch` of the customers with a completed order per fiscal quarter, region and segment."""
     orders = with_customer(completed_orders(tables.orders), tables.customers, "region", "segment")
     quarter = (fiscal_year("order_date").alias("fy"), fiscal_quarter("order_date").alias("fiscal_quarter"))
-    return orders.groupBy(*quarter, "region", "segment").agg(F.hll_sketch_agg("customer_id", LOG_REGISTERS).alias("sketch"))
+    return orders.groupBy(*quarter, "region", "segment").agg(
+        F.hll_sketch_agg("customer_id", LOG_REGISTERS).alias("sketch")
+    )
 
 
 def unique_buyers(sketches: DataFrame) -> DataFrame:
@@ -33,7 +35,9 @@ def category_overlap(tables: Tables, year: int) -> DataFrame:
     the result merges two of those.
     """
     lines = with_product(completed_lines(tables, Period.year(year)), tables.products, "category")
-    sketches = materialize(lines.groupBy("category").agg(F.hll_sketch_agg("customer_id", LOG_REGISTERS).alias("sketch")))
+    sketches = materialize(
+        lines.groupBy("category").agg(F.hll_sketch_agg("customer_id", LOG_REGISTERS).alias("sketch"))
+    )
     positions = sketches.select("category", F.row_number().over(Window.orderBy("category")).alias("position"))
     earlier = F.explode(F.sequence(F.lit(1), F.col("position") - 1))
     pairs = (
@@ -43,7 +47,8 @@ def category_overlap(tables: Tables, year: int) -> DataFrame:
         .join(sketches.toDF("category_a", "sketch_a"), "category_a")
         .join(sketches.toDF("category_b", "sketch_b"), "category_b")
     )
-    size_a, size_b, either = F.hll_sketch_estimate("sketch_a"), F.hll_sketch_estimate("sketch_b"), F.col("either_buyers")
+    size_a, size_b = F.hll_sketch_estimate("sketch_a"), F.hll_sketch_estimate("sketch_b")
+    either = F.col("either_buyers")
     shared = F.greatest(F.least(size_a + size_b - either, size_a, size_b, either), F.lit(0))
     return pairs.withColumn("either_buyers", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))).select(
         "category_a", "category_b", "either_buyers", shared.alias("shared_buyers")

@@ -4,6 +4,7 @@ CSV follows RFC 4180 with line feeds between records. A null is an empty field a
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +37,13 @@ def _check_format(file_format: str) -> None:
         raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
 
 
-def write_files(rows: DataFrame, path: str, file_format: str, mode: str = "overwrite") -> None:
+def write_files(
+    rows: DataFrame, path: str, file_format: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+) -> None:
     """Write `rows` as a folder of files in one of `FORMATS`."""
     _check_format(file_format)
-    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).mode(mode).save(path)
+    writer = rows.write.options(**_WRITE_OPTIONS[file_format], partitionOverwriteMode="static")
+    writer.save(path, file_format, mode, list(partition_by) or None)
 
 
 def read_files(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
@@ -53,7 +57,9 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: StructT
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # Spark's CSV reader would turn 12.345 into 12.35 and 7,5 into 75, so decimals are converted here instead.
     decimals = {field.name: _exact_decimal(field) for field in schema if isinstance(field.dataType, DecimalType)}
-    as_read = StructType([StructField(field.name, StringType()) if field.name in decimals else field for field in schema])
+    as_read = StructType(
+        [StructField(field.name, StringType()) if field.name in decimals else field for field in schema]
+    )
     # An unquoted empty field always reads as null. A marker that no text equals keeps `""` from doing so too.
     null_marker = uuid.uuid4().hex
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
@@ -63,4 +69,4 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def _exact_decimal(field: StructField) -> Column:
     text = F.col(field.name)
     complaint = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(strict_cast(text, field.dataType), F.raise_error(complaint)))
+    return F.when(text.isNotNull(), F.coalesce(strict_cast(field.name, field.dataType), F.raise_error(complaint)))

@@ -1,31 +1,21 @@
 """Where jobs put their results."""
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.parallel import run_together
 from tillbook.sources.files import child, qualified
+from tillbook.sources.formats import read_files, write_files
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import table_path
 
 
-def run_together(spark: SparkSession, *actions: Callable) -> list:
-    """Run independent Spark actions side by side, so that the cluster is not idle while one of them trails off.
-
-    Returns their results in order. A failure is raised once all of them have ended.
-    """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
-
-
 @dataclass(frozen=True)
 class Output:
-    """A folder of named Parquet datasets, laid out like a source so that one job can read what another wrote.
+    """A folder of named datasets, laid out like a source so that one job can read what another wrote.
 
     Writing a dataset replaces that dataset and nothing else, which makes a job safe to rerun after a failure.
     """
@@ -38,8 +28,8 @@ class Output:
         """The output of a job that reads `source`; a new folder on shared storage if no location is given."""
         if location is None:
             return cls(spark, new_folder(spark, "output"))
-        if qualified(spark, location) == qualified(spark, source):
-            raise ValueError(f"the output location must differ from the source: {location}")
+        if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, location)}/"):
+            raise ValueError(f"the output location {location} must not contain the source {source}")
         return cls(spark, str(location))
 
     @property
@@ -50,16 +40,18 @@ class Output:
     def folder(self, name: str) -> "Output":
         return Output(self.spark, child(self.location, name))
 
-    def path(self, name: str) -> str:
-        return table_path(self.location, name)
+    def path(self, name: str, file_format: str = "parquet") -> str:
+        return table_path(self.location, name, file_format)
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write one dataset and return a scan of what was written."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
+    def write(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write one dataset to the folder `<name>.<format>` and return a scan of what was written."""
+        path = self.path(name, file_format)
+        write_files(rows, path, file_format, "overwrite", partition_by)
+        return read_files(self.spark, path, file_format, rows.schema).select(rows.columns)
 
-    def write_all(self, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(self, datasets: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
         """Write independent datasets side by side and return scans of them by name."""
-        written = run_together(self.spark, *[partial(self.write, name, rows) for name, rows in datasets.items()])
-        return dict(zip(datasets, written))
+        writes = [partial(self.write, name, rows, file_format) for name, rows in datasets.items()]
+        return dict(zip(datasets, run_together(self.spark, *writes)))

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.files import child
+from tillbook.sources.files import child, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,9 +34,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder and return a scan of it.
 
     This cuts the lineage and fixes the values. Unlike a cache it survives lost executors, and unlike an RDD
-    checkpoint it can be read column by column and tells the planner its true size.
+    checkpoint it can be read column by column and tells the planner its true size. The table, which this call
+    creates under a new name, is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    file_system, created = resolve(spark, path)
+    file_system.deleteOnExit(created)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors within the block. What a lost executor held is recomputed from the lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

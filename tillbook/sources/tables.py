@@ -48,9 +48,9 @@ class Tables:
         return {table.feed: self[table.feed] for table in TABLES}
 
 
-def table_path(location: str, name: str) -> str:
-    """Where a table lives: `<location>/<name>.parquet`, a single file or a folder of files."""
-    return child(location, f"{name}.parquet")
+def table_path(location: str, name: str, file_format: str = "parquet") -> str:
+    """Where a table lives: `<location>/<name>.<format>`, a single file or a folder of files."""
+    return child(location, f"{name}.{file_format}")
 
 
 def load_tables(spark: SparkSession, location: str) -> Tables:

@@ -57,7 +57,9 @@ def first_orders_per_day(order_feed: DataFrame) -> DataFrame:
 
 def hourly_intake(line_feed: DataFrame) -> DataFrame:
     """Deliveries, distinct records, rejects and the value of the remaining lines, by the hour they were sent in."""
-    records = first_deliveries(line_feed).select("sent_at", defect(LINES).isNull().alias("is_sound"), *typed_columns(LINES))
+    records = first_deliveries(line_feed).select(
+        "sent_at", defect(LINES).isNull().alias("is_sound"), *typed_columns(LINES)
+    )
     deliveries = line_feed.select("sent_at")
     sound = F.col("is_sound")
     hour_start = F.window("sent_at", "1 hour").start

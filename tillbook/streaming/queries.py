@@ -25,7 +25,9 @@ def _feed_view(run: StreamRun, view_type: type, streamed: str) -> DataFrame:
     return view.read()
 
 
-def stream_order_intake(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_order_intake(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a table of each incoming order's latest version, and quarantine unusable records."""
     run = _new_run(spark, source, output, every)
     feed = run.read(ORDERS.feed)
@@ -35,7 +37,9 @@ def stream_order_intake(spark: SparkSession, source: str, output: str | None = N
     return orders.read()
 
 
-def stream_dedup_orders(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_dedup_orders(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep one order per customer and day as orders stream in."""
     run = _new_run(spark, source, output, every)
     firsts = intake.keep_current(run, "first_orders", intake.first_orders_per_day(run.read(ORDERS.feed)), *CUSTOMER_DAY)
@@ -43,7 +47,9 @@ def stream_dedup_orders(spark: SparkSession, source: str, output: str | None = N
     return firsts.read()
 
 
-def stream_hourly_intake(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_hourly_intake(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Volume, repeats, rejects and value of incoming order lines, hour by hour."""
     run = _new_run(spark, source, output, every)
     hours = intake.keep_current(run, "hourly_intake", intake.hourly_intake(run.read(LINES.feed)), "hour_start")
@@ -51,7 +57,9 @@ def stream_hourly_intake(spark: SparkSession, source: str, output: str | None =
     return hours.read()
 
 
-def stream_order_line_match(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_order_line_match(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Give each incoming line the customer, date and status of the order records sent within an hour of it."""
     run = _new_run(spark, source, output, every)
     pairs = intake.matched_lines(run.read(LINES.feed), run.read(ORDERS.feed))
@@ -60,16 +68,22 @@ def stream_order_line_match(spark: SparkSession, source: str, output: str | None
     return spark.read.schema(pairs.schema).parquet(run.output.path("matched_lines"))
 
 
-def stream_monthly_revenue(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_monthly_revenue(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the monthly revenue view current as order lines stream in."""
     return _feed_view(_new_run(spark, source, output, every), views.MonthlyRevenueView, LINES.name)
 
 
-def stream_sales_kpis(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_sales_kpis(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep revenue, order and order-value cards per fiscal year current as orders stream in."""
     return _feed_view(_new_run(spark, source, output, every), views.SalesCards, ORDERS.name)
 
 
-def stream_churn_kpis(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_churn_kpis(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep churn and active-customer cards per segment current as customer records stream in."""
     return _feed_view(_new_run(spark, source, output, every), views.ChurnCards, CUSTOMERS.feed)

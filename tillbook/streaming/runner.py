@@ -46,18 +46,17 @@ class StreamRun:
     source: str
     output: Output
     every: str | None = None
-    files_per_batch: int | None = None
     _queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
     def read(self, name: str) -> DataFrame:
-        """A table or feed of the source as a stream with its declared schema."""
+        """A table or feed of the source as a stream with its declared schema. No file is too old to be read."""
         spark = self.output.spark
-        if self.files_per_batch:
-            limit = {"maxFilesPerTrigger": self.files_per_batch}
-        else:
-            limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-        # Spark would skip files a week older than the newest, and takes a single file only by way of a pattern.
-        reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **limit)
+        reader = spark.readStream.schema(SCHEMAS[name]).options(
+            maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+            maxFileAge="36500d",
+            recursiveFileLookup=True,
+        )
+        # A pattern, unlike a plain path, may also name a table that is a single file.
         return reader.parquet(child(escape_glob(self.source), f"{{{name}.parquet}}"))
 
     def start(self, name: str, writer: DataStreamWriter) -> None:

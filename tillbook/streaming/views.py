@@ -5,6 +5,8 @@ join keys, off for queries that use its state store. So each batch is handled as
 must be remembered is kept in a `LiveTable` beside the report.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,48 +18,62 @@ from tillbook.operators.frames import stack
 from tillbook.operators.joins import lookup
 from tillbook.operators.records import latest_versions, row_versions
 from tillbook.operators.sales import completed_orders, order_sales, with_customer
-from tillbook.sources.outputs import Output, run_together
-from tillbook.sources.scratch import materialize
+from tillbook.sources.outputs import Output
+from tillbook.sources.scratch import cached
 from tillbook.sources.tables import Tables
 from tillbook.streaming.live_table import LiveTable
 
 
+def _table(output: Output, name: str, *columns: str, key: Sequence[str] = ()) -> LiveTable:
+    return LiveTable(output, name, StructType.fromDDL(", ".join(columns)), key)
+
+
 class MonthlyRevenueView:
     """Orders, buyers and revenue by month, region and segment, fed with order lines.
 
     The orders counted so far are remembered, so an order or buyer whose lines come in several batches counts once.
     """
 
+    SUMS = ("total_orders", "unique_customers", "net_revenue", "valued_lines")
+
     def __init__(self, tables: Tables, output: Output):
         self.tables = tables
-        self.counted = LiveTable(output, "counted_orders", StructType.fromDDL("order_id long, customer_id long, month string"))
-        columns = """month string, region string, segment string, total_orders long, unique_customers long,
-            net_revenue decimal(38,6), avg_order_value double, valued_lines long"""
-        self.view = LiveTable(output, "monthly_revenue", StructType.fromDDL(columns))
+        self.counted = _table(output, "counted_orders", "order_id long, customer_id long, month string")
+        self.view = _table(
+            output,
+            "monthly_revenue",
+            "month string, region string, segment string, total_orders long, unique_customers long",
+            "net_revenue decimal(38,6), avg_order_value double, valued_lines long",
+        )
 
-    def update(self, lines: DataFrame, batch_id: int) -> None:
-        counted = self.counted.read(before=batch_id)
-        sales = order_sales(completed_orders(self.tables.orders), lines)
-        sales = sales.join(counted.select("order_id", F.lit(True).alias("was_counted")), "order_id", "left")
-        sales = materialize(sales.withColumn("month", month_label("order_date")))
+    def _additions(self, sales: DataFrame, counted: DataFrame) -> DataFrame:
+        """What a batch adds to the view, by customer and month."""
         is_new = F.col("was_counted").isNull()
-
-        amounts = [F.sum("net").alias("net_revenue"), F.sum("valued_lines").alias("valued_lines")]
-        buyers = sales.groupBy("customer_id", "month").agg(F.count_if(is_new).alias("total_orders"), *amounts)
-        counted_buyers = counted.select("customer_id", "month", F.lit(True).alias("was_counted")).distinct()
-        buyers = buyers.join(counted_buyers, ["customer_id", "month"], "left")
-        additions = with_customer(buyers.withColumn("unique_customers", is_new.cast("long")), self.tables.customers, "region", "segment")
-        view = (
-            stack([additions, self.view.read(before=batch_id)])
-            .groupBy("month", "region", "segment")
-            .agg(*[F.sum(name).alias(name) for name in ("total_orders", "unique_customers", "net_revenue", "valued_lines")])
-            .withColumn("avg_order_value", ratio("net_revenue", "valued_lines"))
+        buyers = sales.groupBy("customer_id", "month").agg(
+            F.count_if(is_new).alias("total_orders"),
+            F.sum("net").alias("net_revenue"),
+            F.sum("valued_lines").alias("valued_lines"),
         )
-        run_together(
-            lines.sparkSession,
-            lambda: self.counted.upsert(sales.filter(is_new), batch_id),
-            lambda: self.view.replace(view, batch_id),
+        buyers = buyers.join(counted.drop("order_id").distinct(), ["customer_id", "month"], "left")
+        buyers = buyers.withColumn("unique_customers", is_new.cast("long"))
+        return with_customer(buyers, self.tables.customers, "region", "segment")
+
+    def update(self, lines: DataFrame, batch_id: int) -> None:
+        counted = self.counted.read(before=batch_id).withColumn("was_counted", F.lit(True))
+        sales = (
+            order_sales(completed_orders(self.tables.orders), lines)
+            .join(counted.select("order_id", "was_counted"), "order_id", "left")
+            .withColumn("month", month_label("order_date"))
         )
+        with cached(sales):
+            self.counted.upsert(sales.filter(F.col("was_counted").isNull()), batch_id)
+            view = (
+                stack([self._additions(sales, counted), self.view.read(before=batch_id)])
+                .groupBy("month", "region", "segment")
+                .agg(*[F.sum(name).alias(name) for name in self.SUMS])
+                .withColumn("avg_order_value", ratio("net_revenue", "valued_lines"))
+            )
+            self.view.replace(view, batch_id)
 
     def read(self) -> DataFrame:
         return self.view.read().drop("valued_lines")
@@ -68,8 +84,9 @@ class SalesCards:
 
     def __init__(self, tables: Tables, output: Output):
         self.tables = tables
-        columns = "fy int, revenue decimal(38,6), order_count long, aov double, last_order date"
-        self.cards = LiveTable(output, "sales_cards", StructType.fromDDL(columns))
+        self.cards = _table(
+            output, "sales_cards", "fy int, revenue decimal(38,6), order_count long, aov double, last_order date"
+        )
 
     def update(self, orders: DataFrame, batch_id: int) -> None:
         lines = lookup(self.tables.lines, with_customer(completed_orders(orders), self.tables.customers), "order_id")
@@ -100,10 +117,14 @@ class ChurnCards:
 
     def __init__(self, tables: Tables, output: Output):
         self.customers = tables.customers.select("customer_id", "segment", "is_active")
-        columns = "customer_id long, sent_at timestamp_ntz, record_id long, segment string, is_active boolean"
-        self.states = LiveTable(output, "customer_states", StructType.fromDDL(columns), ["customer_id"])
-        columns = "segment string, customer_count long, active_customers long, churned_customers long, churn_rate_pct double"
-        self.cards = LiveTable(output, "churn_cards", StructType.fromDDL(columns))
+        self.states = _table(
+            output,
+            "customer_states",
+            "customer_id long, sent_at timestamp_ntz, record_id long, segment string, is_active boolean",
+            key=["customer_id"],
+        )
+        counts = [f"{name} long" for name in self.COUNTS]
+        self.cards = _table(output, "churn_cards", "segment string", *counts, "churn_rate_pct double")
 
     def _entries(self, states: DataFrame, sign: int) -> DataFrame:
         counts_if = (F.lit(True), F.col("is_active"), ~F.col("is_active"))
@@ -122,17 +143,14 @@ class ChurnCards:
         age = F.struct("sent_at", "record_id")
         held = held.select("customer_id", age.alias("held_age"), F.struct("segment", "is_active").alias("replaces"))
         compared = offered.join(held, "customer_id", "left")
-        return materialize(compared.filter(F.col("replaces").isNull() | (age > F.col("held_age"))).drop("held_age"))
+        return compared.filter(F.col("replaces").isNull() | (age > F.col("held_age"))).drop("held_age")
 
     def update(self, records: DataFrame, batch_id: int) -> None:
-        changes = self._changes(records, batch_id)
-        replaced = changes.dropna(subset="replaces").select("replaces.*")
-        cards = self._totals(self._entries(changes, 1), self._entries(replaced, -1), self.read(before=batch_id))
-        run_together(
-            records.sparkSession,
-            lambda: self.states.upsert(changes, batch_id),
-            lambda: self.cards.replace(cards, batch_id),
-        )
+        with cached(self._changes(records, batch_id)) as changes:
+            self.states.upsert(changes, batch_id)
+            replaced = changes.dropna(subset="replaces").select("replaces.*")
+            cards = self._totals(self._entries(changes, 1), self._entries(replaced, -1), self.read(before=batch_id))
+            self.cards.replace(cards, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         if self.cards.is_started(before):
