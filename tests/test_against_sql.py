@@ -1,5 +1,8 @@
 """Every query that SQL can state is compared with DuckDB's answer."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -9,8 +12,20 @@ from tillbook.sql_text import sql_for
 STATED = {name: query for name, query in entry_points().items() if sql_for(query)}
 
 
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(spark, request) -> Iterator[dict[str, Future]]:
+    """The selected comparisons on one data set. They run several at a time, as each keeps only one core busy."""
+    source = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, source), sql_for(query), source)
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, query) for name, query in STATED.items() if name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_its_sql(spark, request, name, dataset):
-    source = request.getfixturevalue(dataset)
-    assert_matches_sql(STATED[name](spark, source), sql_for(STATED[name]), source)
+def test_result_equals_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -23,7 +23,10 @@ def build_parser() -> argparse.ArgumentParser:
         for option in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + option.name.replace("_", "-")
             convert = _CONVERTERS.get(option.annotation, str)
-            command.add_argument(flag, type=convert, default=option.default, help="default: %(default)s")
+            if option.default is option.empty:
+                command.add_argument(flag, type=convert, required=True)
+            else:
+                command.add_argument(flag, type=convert, default=option.default, help="default: %(default)s")
         command.add_argument("--save", metavar="FOLDER", help="also write the whole result to this new folder")
         command.add_argument("--format", choices=FORMATS, default="parquet", help="file format for --save")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")

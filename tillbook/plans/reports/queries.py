@@ -9,11 +9,6 @@ from tillbook.plans.reports import buyers, exports, sales, suite
 from tillbook.sources.outputs import Output
 from tillbook.sources.tables import load_tables
 
-YEARLY_TOTALS = """
-    SELECT fiscal_year, sum(total_orders) AS total_orders, sum(net_revenue) AS net_revenue
-    FROM monthly_revenue GROUP BY fiscal_year ORDER BY fiscal_year
-"""
-
 
 def monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Orders, buyers, revenue and mean line value by month, region and segment; also a SQL view of this name."""
@@ -26,7 +21,7 @@ def monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
 def yoy_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each month's revenue beside the same month of the year before."""
     tables = load_tables(spark, source)
-    return sales.yoy_revenue(sales.monthly_revenue(completed_sales(tables), tables.customers), year)
+    return sales.yoy_revenue(completed_sales(tables), tables.customers, year)
 
 
 def region_performance(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -62,12 +57,20 @@ def frequency_cohorts(spark: SparkSession, source: str) -> DataFrame:
     return buyers.frequency_cohorts(load_tables(spark, source).orders)
 
 
-def run_sql(spark: SparkSession, source: str, statement: str = YEARLY_TOTALS) -> DataFrame:
-    """Answer a Spark SQL statement over the four tables and `monthly_revenue`; by default, the yearly totals."""
+def run_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Answer a Spark SQL statement over the four tables and the view `monthly_revenue`."""
     suite.register_views(load_tables(spark, source))
     return spark.sql(statement)
 
 
+def yearly_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Orders and revenue per year, asked of the monthly view in SQL."""
+    statement = """
+        SELECT fiscal_year, sum(total_orders) AS total_orders, sum(net_revenue) AS net_revenue
+        FROM monthly_revenue GROUP BY fiscal_year ORDER BY fiscal_year"""
+    return run_sql(spark, source, statement)
+
+
 def sql_report_suite(spark: SparkSession, source: str, output: str | None = None, year: int = REPORT_YEAR) -> DataFrame:
     """Write the monthly view and the six standard reports; returns their row counts and control totals."""
     return suite.publish_reports(load_tables(spark, source), Output.for_job(spark, source, output), year)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.functions.periods import Period, month_label, month_start
-from tillbook.operators.sales import completed_lines, dated_in, sales_with_buyers, with_product
+from tillbook.operators.sales import completed_lines, dated_in, sales_with_buyers, with_customer, with_product
 from tillbook.sources.tables import Tables
 
 
@@ -39,18 +39,19 @@ def year_column(year: int) -> str:
     return f"rev_fy{year % 100:02d}"
 
 
-def yoy_revenue(monthly: DataFrame, year: int) -> DataFrame:
-    """Each month's revenue in `year` beside the year before, from the rows of `monthly_revenue`.
+def yoy_revenue(sales: DataFrame, customers: DataFrame, year: int) -> DataFrame:
+    """Each month's revenue in `year` beside the year before, and the growth between them.
 
     Every month number that ever had sales gets a row, with 0 for a year in which it had none.
     """
     current, prior = year_column(year), year_column(year - 1)
 
     def revenue_in(chosen: int) -> Column:
-        return F.sum(F.when(F.col("fiscal_year") == chosen, F.col("net_revenue")).otherwise(0)).cast(money.EXACT)
+        return F.sum(F.when(F.year("order_date") == chosen, F.col("net")).otherwise(0))
 
     return (
-        monthly.groupBy("month_num")
+        with_customer(sales.filter("has_lines"), customers)
+        .groupBy(F.month("order_date").alias("month_num"))
         .agg(revenue_in(year).alias(current), revenue_in(year - 1).alias(prior))
         .withColumn("yoy_growth_pct", money.growth_pct(current, prior, 2))
         .orderBy("month_num")

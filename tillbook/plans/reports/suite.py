@@ -30,14 +30,14 @@ def register_views(tables: Tables, monthly: DataFrame | None = None) -> None:
 def _write_revenue_reports(tables: Tables, output: Output, year: int) -> dict[str, DataFrame]:
     """Four reports from a single pass over the lines."""
     booked = materialize(per_customer_month(completed_sales(tables, keep_lineless=True)))
-    reports = output.write_all(
+    return output.write_all(
         {
             "monthly_revenue": sales.monthly_revenue(booked, tables.customers),
+            "yoy_revenue": sales.yoy_revenue(booked, tables.customers, year),
             "region_performance": sales.region_performance(booked, tables.customers, year),
             "segment_performance": sales.segment_performance(booked, tables.customers, year),
         }
     )
-    return reports | {"yoy_revenue": output.write("yoy_revenue", sales.yoy_revenue(reports["monthly_revenue"], year))}
 
 
 def _write_other_reports(tables: Tables, output: Output, year: int) -> dict[str, DataFrame]:

@@ -70,9 +70,10 @@ class LiveTable:
 
     def _scan(self, batches: list[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        reader = self.output.spark.read.schema(schema)
-        if batches:
-            reader = reader.option("basePath", child(self.output.location, self.name))
+        spark = self.output.spark
+        if not batches:
+            return spark.sql(f"SELECT inline(cast(NULL AS array<{schema.simpleString()}>)) LIMIT 0")
+        reader = spark.read.schema(schema).option("basePath", child(self.output.location, self.name))
         return reader.parquet(*map(self._folder, batches))
 
     def _newest(self, rows: DataFrame) -> DataFrame:

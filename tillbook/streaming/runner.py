@@ -1,5 +1,6 @@
 """Opening table files as streams, and starting and awaiting queries on them."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillbook.model import SCHEMAS
 from tillbook.sources.files import child, escape_glob
 from tillbook.sources.outputs import Output
+from tillbook.sources.scratch import is_local
 
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
@@ -21,18 +23,29 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+DEFAULT_SHUFFLE_PARTITIONS = 200
+
+_starting = threading.Lock()
+
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those `STATE_SETTINGS` that the session leaves open. A query keeps the settings it was started with."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    """Fill in the state settings that the session leaves open. A query keeps the settings it was started with.
+
+    Spark never adapts the number of state partitions, so unless it has been chosen it follows the number of cores.
+    A cluster may not have all its executors yet, and so gets no fewer than Spark's default.
+    """
+    partitions = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else DEFAULT_SHUFFLE_PARTITIONS)
+    wanted = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    with _starting:
+        unset = [key for key in wanted if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, wanted[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @dataclass

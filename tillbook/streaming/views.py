@@ -34,7 +34,7 @@ class MonthlyRevenueView:
     The orders counted so far are remembered, so an order or buyer whose lines come in several batches counts once.
     """
 
-    SUMS = ("total_orders", "unique_customers", "net_revenue", "valued_lines")
+    COUNTS = ("total_orders", "unique_customers", "valued_lines")
 
     def __init__(self, tables: Tables, output: Output):
         self.tables = tables
@@ -46,31 +46,28 @@ class MonthlyRevenueView:
             "net_revenue decimal(38,6), avg_order_value double, valued_lines long",
         )
 
-    def _additions(self, sales: DataFrame, counted: DataFrame) -> DataFrame:
-        """What a batch adds to the view, by customer and month."""
-        is_new = F.col("was_counted").isNull()
-        buyers = sales.groupBy("customer_id", "month").agg(
-            F.count_if(is_new).alias("total_orders"),
-            F.sum("net").alias("net_revenue"),
-            F.sum("valued_lines").alias("valued_lines"),
-        )
-        buyers = buyers.join(counted.drop("order_id").distinct(), ["customer_id", "month"], "left")
-        buyers = buyers.withColumn("unique_customers", is_new.cast("long"))
-        return with_customer(buyers, self.tables.customers, "region", "segment")
+    def _not_yet_counted(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """Those of the distinct `keys` that no earlier batch had. For a small batch the record is only scanned."""
+        seen = lookup(self.counted.read(before=batch_id), keys, keys.columns).select(keys.columns).distinct()
+        return keys.join(seen, keys.columns, "left_anti")
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
-        counted = self.counted.read(before=batch_id).withColumn("was_counted", F.lit(True))
-        sales = (
-            order_sales(completed_orders(self.tables.orders), lines)
-            .join(counted.select("order_id", "was_counted"), "order_id", "left")
-            .withColumn("month", month_label("order_date"))
-        )
-        with cached(sales):
-            self.counted.upsert(sales.filter(F.col("was_counted").isNull()), batch_id)
+        buyer_month = ["customer_id", "month"]
+        sales = order_sales(completed_orders(self.tables.orders), lines).withColumn("month", month_label("order_date"))
+        with cached(sales.select("order_id", *buyer_month, F.col("net").alias("net_revenue"), "valued_lines")) as sales:
+            new_orders = self._not_yet_counted(sales.select("order_id", *buyer_month), batch_id)
+            new_buyers = self._not_yet_counted(sales.select(buyer_month).distinct(), batch_id)
+            self.counted.upsert(new_orders, batch_id)
+
+            one = F.lit(1)
+            additions = stack(
+                [sales, new_orders.withColumn("total_orders", one), new_buyers.withColumn("unique_customers", one)]
+            )
+            additions = with_customer(additions, self.tables.customers, "region", "segment")
             view = (
-                stack([self._additions(sales, counted), self.view.read(before=batch_id)])
+                stack([additions, self.view.read(before=batch_id)])
                 .groupBy("month", "region", "segment")
-                .agg(*[F.sum(name).alias(name) for name in self.SUMS])
+                .agg(*[total(name).alias(name) for name in self.COUNTS], F.sum("net_revenue").alias("net_revenue"))
                 .withColumn("avg_order_value", ratio("net_revenue", "valued_lines"))
             )
             self.view.replace(view, batch_id)
