@@ -8,10 +8,9 @@ from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 from tests.datasets import corner_shop, read_tables, write_tables
 from tillbook import load_tables
 from tillbook.functions.periods import Period
-from tillbook.model import CUSTOMERS, TABLES
+from tillbook.model import TABLES
 from tillbook.operators.sales import completed_sales
 from tillbook.plans.loading import monthly_view, queries, warehouse
-from tillbook.plans.loading.screening import with_absent_defaults
 from tillbook.plans.reports import queries as reports
 from tillbook.sources.outputs import Output
 from tillbook.sql_text import expand, sql_for
@@ -158,10 +157,3 @@ def test_laid_out_orders_are_pruned_by_month_and_meet_their_lines_without_a_shuf
     plan = physical_plan(completed_sales(warehouse.open_warehouse(spark, "laid_out"), Period.year(2024)))
     assert "Join" in plan and "Exchange" not in plan
     assert ">= 2024-01)" in plan and "<= 2024-12)" in plan
-
-
-def test_absent_columns_take_defaults_but_stated_nulls_stay(spark):
-    bare = with_absent_defaults(spark.sql("SELECT 1 AS customer_id"), CUSTOMERS)
-    assert bare.first().asDict() == {"customer_id": 1, "is_active": True, "churn_dt": None}
-    stated = with_absent_defaults(spark.sql("SELECT boolean(NULL) AS is_active"), CUSTOMERS)
-    assert stated.first().is_active is None

@@ -109,6 +109,13 @@ def test_clusters_are_tight(spark, generated):
     assert within <= 0.35 * (points**2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("prices", [[10], [10, 10], [10, 500, 10, 500]])
+def test_with_fewer_distinct_buyers_than_clusters_equals_still_share_one(spark, tmp_path, prices):
+    sales = single_line_orders((buyer, "2024-01-01", 1, price) for buyer, price in enumerate(prices))
+    clusters = queries.customer_clusters(spark, write_tables(tmp_path, **sales)).select("monetary", "cluster_id")
+    assert_same_rows(rows_of(clusters), [(price, int(price > 10)) for price in prices])
+
+
 def most_popular_unowned(source: str) -> tuple[set, dict[int, list[int]]]:
     """The history's (customer, product) pairs, and what a plain best-seller list would offer each customer."""
     owned = set(query(source, expand(PURCHASES.format("<"))))

@@ -1,13 +1,16 @@
 import csv
+from decimal import Decimal
 from itertools import product
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.comparison import assert_same_rows, rows_of, written_rows
 from tests.datasets import AWKWARD_TEXTS, read_tables
-from tillbook import load_tables
-from tillbook.model import PRODUCTS
+from tillbook import adopt_tables, load_tables
+from tillbook.model import LINES, PRODUCTS
+from tillbook.operators.sales import completed_sales
 from tillbook.parallel import run_together
 from tillbook.plans.loading.extracts import read_extract
 from tillbook.plans.loading.queries import csv_load
@@ -62,6 +65,20 @@ def test_an_extract_that_breaks_its_schema_fails_the_load(spark, tmp_path, conte
         read_extract(spark, str(tmp_path), PRODUCTS).collect()
 
 
+def test_adopted_frames_get_declared_types_and_defaults_but_keep_their_nulls(spark):
+    tables = adopt_tables(
+        sales_orders=spark.sql("SELECT 1 AS order_id, 7 AS customer_id, '2024-01-05' AS order_date"),
+        order_items=spark.sql(
+            """FROM VALUES (1, 1, 1, 2, 10.05D, 10), (2, 1, 1, 1, 5D, NULL)
+            AS lines(item_id, order_id, product_id, quantity, unit_price, discount_pct) SELECT *"""
+        ),
+    )
+    assert tables.lines.schema.simpleString() == LINES.schema.simpleString()
+    assert rows_of(completed_sales(tables).select("customer_id", "net", "valued_lines")) == [(7, Decimal("18.09"), 1)]
+    with pytest.raises(AnalysisException, match="customer_id"):
+        adopt_tables(sales_orders=spark.sql("SELECT 1 AS order_id"))
+
+
 @pytest.mark.parametrize("output", ["{}", "file:{}/elsewhere/../", "{}/.."])
 def test_a_job_refuses_an_output_that_holds_its_source(spark, shop, output):
     with pytest.raises(ValueError, match="must not contain the source"):

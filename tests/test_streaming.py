@@ -12,7 +12,7 @@ from tests.comparison import assert_matches_sql, query, rows_of
 from tests.datasets import awkward_tables, write_file
 from tillbook.sources.outputs import Output
 from tillbook.sql_text import expand, sql_for
-from tillbook.streaming import live_table, queries
+from tillbook.streaming import live_table, queries, runner
 from tillbook.streaming.live_table import LiveTable
 from tillbook.streaming.runner import StreamRun
 
@@ -77,6 +77,21 @@ def test_a_crash_between_the_two_tables_of_a_batch_is_repaired(spark, tmp_path,
     assert_matches_sql(job(spark, arrivals.source, output), sql_for(job), arrivals.source)
 
 
+@pytest.mark.parametrize("job", [queries.stream_order_intake, queries.stream_sales_kpis])
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
+    arrivals, output = Arrivals(tmp_path / "in box", STREAMED[job]), tmp_path / "out box"
+    arrivals.deliver(0)
+    arrivals.deliver(1)
+    assert_matches_sql(job(spark, arrivals.source, str(output)), sql_for(job), arrivals.source)
+    assert {folder.name for folder in output.glob("*/batch=*")} == {"batch=0", "batch=1"}
+
+
+def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="incoming_orders"):
+        queries.stream_order_intake(spark, str(tmp_path))
+
+
 def test_unusable_order_records_are_quarantined_once(spark, awkward, tmp_path):
     queries.stream_order_intake(spark, awkward, str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "incoming_orders.parquet"))
@@ -114,3 +129,5 @@ def test_a_live_table_folds_its_changes_and_remembers_earlier_states(spark, tmp_
     for batch, state in enumerate(states):
         assert sorted(rows_of(table.read(before=batch))) == sorted(state.items())
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=4"}
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        table.upsert(table.read(), 0)

@@ -102,5 +102,5 @@ def sales_with_buyers(sales: DataFrame, customers: DataFrame, *attributes: str,
     """
     grain = [period.alias(name) for name, period in periods.items()]
     per_customer = sales.groupBy("customer_id", *grain).agg(*summed_measures())
-    known = with_customer(per_customer, customers, *attributes)
+    known = per_customer.join(customers.select("customer_id", *attributes), "customer_id")
     return known.groupBy(*periods, *attributes).agg(F.count("*").alias("buyers"), *summed_measures())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import is_malformed, is_omitted, stored_value
-from tillbook.model import TABLES, Field, Table
+from tillbook.model import TABLES, Field
 from tillbook.operators.frames import stack
 from tillbook.operators.joins import lookup
 from tillbook.operators.records import ORPHAN, once_each
@@ -27,12 +27,6 @@ def screen(feed: DataFrame, defect: Column, parent_ids: Mapping[str, DataFrame])
     return materialize(records.select(*feed.columns, "reason"))
 
 
-def with_absent_defaults(rows: DataFrame, table: Table) -> DataFrame:
-    """Complete a typed frame that leaves out optional columns: each is added with its default, or as null."""
-    absent = [field for field in table.fields if not field.required and field.name not in rows.columns]
-    return rows.withColumns({field.name: F.lit(field.default).cast(field.data_type) for field in absent})
-
-
 def _origin(field: Field) -> Column:
     return (
         F.when(is_omitted(field), "default")

@@ -30,7 +30,9 @@ def customer_clusters(tables: Tables, as_of: date, clusters: int = 5, seed: int
 
     point = [(log - mean) / deviation if deviation else F.lit(0.0) for log, (mean, deviation) in zip(logs, spreads)]
     reined_in = F.array([F.least(F.greatest(axis, F.lit(-_REACH)), F.lit(_REACH)) for axis in point])
-    model = KMeans(k=clusters, seed=seed, tol=1e-2).fit(buyers.select(array_to_vector(reined_in).alias("features")))
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    learner = KMeans(k=clusters, seed=seed, tol=1e-2, solver="row")
+    model = learner.fit(buyers.select(array_to_vector(reined_in).alias("features")))
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
     distances = F.array([sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres])
     nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1

@@ -42,21 +42,22 @@ def fit(rows: DataFrame, features: Features, label: Column, family: str, weight:
     Features should be of about unit size. The ridge penalty then acts as a standard normal prior, which keeps
     small or separable samples stable and fades as the data grows.
     """
-    examples = rows.select(
-        array_to_vector(F.array([feature.cast("double") for feature in features.values()])).alias("features"),
-        label.cast("double").alias("label"),
-        F.lit(1 if weight is None else weight).cast("double").alias("weight"),
-    )
-    with cached(examples):
-        return _fit_examples(examples, list(features), family)
-
-
-def _fit_examples(examples: DataFrame, names: list[str], family: str) -> Model:
-    summary = examples.selectExpr("sum(label * weight)", "sum(weight)", "min(label)", "max(label)")
-    evidence, size, lowest, highest = summary.first()
-    if lowest == highest:
-        smoothed_share = ((evidence or 0) + 0.5) / ((size or 0) + 1)
-        return Model(family, constant=smoothed_share if family == "binomial" else lowest or 0.0)
-    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1 / evidence, tol=1e-3)
-    fitted = learner.fit(examples)
+    columns = {"label": label, "weight": F.lit(1) if weight is None else weight, **features}
+    with cached(rows.select([value.cast("double").alias(name) for name, value in columns.items()])) as examples:
+        variation = [f"min({name}) < max({name}) AS {name}" for name in columns]
+        summary = examples.selectExpr("sum(label * weight)", "sum(weight)", f"struct({', '.join(variation)})")
+        evidence, size, varies = summary.first()
+        # A constant feature would make the equations singular.
+        names = [name for name in features if varies[name]]
+        if not (varies["label"] and names):
+            return _constant_model(family, evidence or 0.0, size or 0.0)
+        learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1 / evidence, tol=1e-3)
+        fitted = learner.fit(examples.withColumn("features", array_to_vector(F.array(names))))
     return Model(family, fitted.intercept, dict(zip(names, fitted.coefficients.tolist())))
+
+
+def _constant_model(family: str, label_sum: float, size: float) -> Model:
+    """The mean label. A probability is smoothed, so that a few rows never make an outcome certain."""
+    if family == "binomial":
+        return Model(family, constant=(label_sum + 0.5) / (size + 1))
+    return Model(family, constant=label_sum / size if size else 0.0)

@@ -4,8 +4,9 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.model import CUSTOMERS, LINES, ORDERS, PRODUCTS, SCHEMAS, TABLES
+from tillbook.model import CUSTOMERS, LINES, ORDERS, PRODUCTS, SCHEMAS, TABLES, Table
 from tillbook.sources.files import child
 
 
@@ -17,7 +18,7 @@ class Tables:
 
     @classmethod
     def of(cls, **frames: DataFrame) -> "Tables":
-        """Wrap DataFrames that come from elsewhere, given under their table names."""
+        """Wrap DataFrames that already have the declared columns, given under their table names."""
         return cls(frames.__getitem__)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -56,3 +57,19 @@ def table_path(location: str, name: str, file_format: str = "parquet") -> str:
 def load_tables(spark: SparkSession, location: str) -> Tables:
     """Open the Parquet tables in `location` with their declared schemas."""
     return Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name)))
+
+
+def conform(rows: DataFrame, table: Table) -> DataFrame:
+    """Cast `rows` to a table's declared types. An absent optional column takes its default; nulls stay null."""
+    absent = {
+        field.name: F.lit(field.default)
+        for field in table.fields
+        if not field.required and field.name not in rows.columns
+    }
+    return rows.withColumns(absent).select([F.col(field.name).cast(field.data_type) for field in table.fields])
+
+
+def adopt_tables(**frames: DataFrame) -> Tables:
+    """Take stored tables from any other source, such as a catalog or JDBC, given under their table names."""
+    declared = {table.name: table for table in TABLES}
+    return Tables.of(**{name: conform(rows, declared[name]) for name, rows in frames.items()})

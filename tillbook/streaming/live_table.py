@@ -56,15 +56,19 @@ class LiveTable:
         return child(self.output.location, self.name, f"{BATCH}={batch_id}")
 
     def _write(self, rows: DataFrame, batch_id: int, marker: str) -> None:
+        if any(batch > batch_id for batch, _ in self._marked()):
+            raise RuntimeError(f"{self.name} is ahead of the stream's checkpoint; start again with a new output")
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
         typed.write.parquet(self._folder(batch_id), mode="overwrite")
         touch(self.output.spark, child(self._folder(batch_id), marker))
 
+    def _marked(self) -> list[tuple[int, str]]:
+        pattern = child(escape_glob(self.output.location), self.name, f"{BATCH}=*", "_COMPLETE_*")
+        return [(int(found[1]), found[2]) for found in map(_MARKER.search, matching(self.output.spark, pattern))]
+
     def _batches(self, before: int | None) -> list[int]:
         """The last batch that holds the whole table and those after it."""
-        pattern = child(escape_glob(self.output.location), self.name, f"{BATCH}=*", "_COMPLETE_*")
-        marked = [(int(found[1]), found[2]) for found in map(_MARKER.search, matching(self.output.spark, pattern))]
-        marked = [(batch, marker) for batch, marker in marked if before is None or batch < before]
+        marked = [(batch, marker) for batch, marker in self._marked() if before is None or batch < before]
         start = max((batch for batch, marker in marked if marker == WHOLE), default=0)
         return sorted(batch for batch, _ in marked if batch >= start)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.model import SCHEMAS
-from tillbook.sources.files import child, escape_glob
+from tillbook.sources.files import child, escape_glob, matching
 from tillbook.sources.outputs import Output
 from tillbook.sources.scratch import is_local
 
@@ -64,13 +64,16 @@ class StreamRun:
     def read(self, name: str) -> DataFrame:
         """A table or feed of the source as a stream with its declared schema. No file is too old to be read."""
         spark = self.output.spark
+        # A pattern, unlike a plain path, may also name a table that is a single file.
+        pattern = child(escape_glob(self.source), f"{{{name}.parquet}}")
+        if not matching(spark, pattern):
+            raise FileNotFoundError(f"there is no {name}.parquet in {self.source}")
         reader = spark.readStream.schema(SCHEMAS[name]).options(
             maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
             maxFileAge="36500d",
             recursiveFileLookup=True,
         )
-        # A pattern, unlike a plain path, may also name a table that is a single file.
-        return reader.parquet(child(escape_glob(self.source), f"{{{name}.parquet}}"))
+        return reader.parquet(pattern)
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query whose checkpoint is kept under `name` in the output."""
