@@ -86,13 +86,13 @@ def test_revenue_forecast_beats_last_months_average(spark, generated):
     assert error < 0.75 * sum(abs(december[region] - actual) for region, _, actual in days)
 
 
-def test_revenue_forecast_learns_the_week_and_shrugs_off_a_sale_day(spark, tmp_path):
+def test_revenue_forecast_learns_the_week_and_shrugs_off_a_sale_day_and_a_misdated_order(spark, tmp_path):
     def usual(day: date, region: int) -> int:
         return (region + 1) * (300 if day.weekday() == 5 else 100)
 
     days = [date(2023, 1, 1) + timedelta(offset) for offset in range(731)]
     sales = [(region, day, 1, usual(day, region) / 4) for day in days for region in range(4) for _ in range(4)]
-    sales += [(region, "2024-01-10", 1, 5000) for region in range(4)]
+    sales += [(region, "2024-01-10", 1, 5000) for region in range(4)] + [(0, "1024-06-01", 1, 25)]
     source = write_tables(
         tmp_path, customers=[customer(*pair) for pair in enumerate(REGIONS)], **single_line_orders(sales)
     )

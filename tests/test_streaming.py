@@ -77,13 +77,16 @@ def test_a_crash_between_the_two_tables_of_a_batch_is_repaired(spark, tmp_path,
     assert_matches_sql(job(spark, arrivals.source, output), sql_for(job), arrivals.source)
 
 
-@pytest.mark.parametrize("job", [queries.stream_order_intake, queries.stream_sales_kpis])
-def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch, job):
+@pytest.mark.parametrize(
+    ("job", "table"), [(queries.stream_order_intake, "latest_orders"), (queries.stream_sales_kpis, "sales_cards")]
+)
+def test_a_backlog_is_worked_off_in_batches_that_others_can_read(spark, tmp_path, monkeypatch, job, table):
     monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
     arrivals, output = Arrivals(tmp_path / "in box", STREAMED[job]), tmp_path / "out box"
     arrivals.deliver(0)
     arrivals.deliver(1)
-    assert_matches_sql(job(spark, arrivals.source, str(output)), sql_for(job), arrivals.source)
+    job(spark, arrivals.source, str(output))
+    assert_matches_sql(LiveTable.open(spark, str(output), table).read(), sql_for(job), arrivals.source)
     assert {folder.name for folder in output.glob("*/batch=*")} == {"batch=0", "batch=1"}
 
 

@@ -33,9 +33,11 @@ def line_sum(
 ) -> Column:
     """Aggregate lines to the exact sum of quantity times `price`; null if no line has a value.
 
-    By default this equals the sum of `net_revenue`, and with `rounded` that of `rounded_net_revenue`. Spark adds
-    up wide decimals about half as fast as integers, so each line is split into billions, rupees and millionths,
-    which fit 64 bits whatever the columns hold, and only the three totals become a decimal.
+    `price` is a column or SQL expression in whole paise. By default the result equals the sum of `net_revenue`,
+    and with `rounded` that of `rounded_net_revenue`.
+
+    Spark adds up wide decimals much more slowly than integers, so each line is split into billions, rupees and
+    millionths, which fit 64 bits whatever the columns hold, and only the three totals become a decimal.
     """
     paise, basis_points = (f"cast(rint(double({amount}) * 100) AS BIGINT)" for amount in (price, "discount_pct"))
     unit_micros = f"({paise} * (10000 - {basis_points if discounted else 0}))"
@@ -74,6 +76,8 @@ def rounded_ratio(numerator: Operand, denominator: Operand, places: int, half_ev
     Instead the quotient is cut off one digit past `places`, and a further non-zero digit records that
     something was cut. That number rounds exactly as the true quotient does.
     """
+    if not 0 <= places <= 4:
+        raise ValueError(f"places must be from 0 to 4, not {places}")
     divisor = _column(denominator).cast(EXACT)
     shifted = _column(numerator).cast(EXACT) * 10 ** (places + 1)
     rest = F.try_mod(shifted, divisor)

@@ -5,10 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT, ratio, total
-from tillbook.functions.periods import Period, date_literal
+from tillbook.functions.money import EXACT, ratio, zero_if_null
+from tillbook.functions.periods import Period, date_literal, month_start
 from tillbook.model import REGIONS
-from tillbook.operators.frames import grid
 from tillbook.operators.sales import completed_sales
 from tillbook.plans.predictions.history import customer_snapshots, snapshot_features
 from tillbook.plans.predictions.regression import fit
@@ -22,6 +21,8 @@ _PRIOR_ORDERS = 5
 _MAX_WEIGHT = 20
 
 _HALF_LIFE_YEARS = 1.0
+# Days further back than this many years all count as this old.
+_TREND_YEARS = 20
 # On the second pass, no day counts as more than this many times above or below the first fit.
 _OUTLIER_FACTOR = 2.0
 
@@ -41,7 +42,7 @@ def customer_spend_forecast(tables: Tables, year: int) -> DataFrame:
     snapshots = customer_snapshots(tables.customers, sales, eves, spend=F.greatest("net", F.lit(0)))
     snapshots = materialize(snapshots.join(outcomes, ["customer_id", "as_of"], "left"))
 
-    is_past, orders, actual = F.col("as_of") == date_literal(eves[0]), F.col("orders"), F.coalesce("net", F.lit(0))
+    is_past, orders, actual = F.col("as_of") == date_literal(eves[0]), F.col("orders"), zero_if_null("net")
     overall_value = snapshots.agg(ratio(F.sum("spend"), F.sum(orders))).first()[0] or 1.0
     run_rate = (orders + 1) * (F.col("spend").cast("double") + _PRIOR_ORDERS * overall_value) / (orders + _PRIOR_ORDERS)
     features = {**snapshot_features(), "has_left": F.col("has_left")}
@@ -54,6 +55,22 @@ def customer_spend_forecast(tables: Tables, year: int) -> DataFrame:
     )
 
 
+def _open_days(past_sales: DataFrame, horizon: Period) -> DataFrame:
+    """The days of `horizon`, and those from the first to the last sale of each earlier month.
+
+    Unlike an unbroken calendar, this lets no misdated order add years without revenue to the history.
+    """
+    months = past_sales.groupBy(month_start("report_date")).agg(
+        F.min("report_date").alias("first"), F.max("report_date").alias("last")
+    )
+    ahead = past_sales.sparkSession.range(1, numPartitions=1).select(
+        date_literal(horizon.first), date_literal(horizon.last)
+    )
+    return months.select("first", "last").union(ahead).select(
+        F.explode(F.sequence("first", "last")).alias("report_date")
+    )
+
+
 def revenue_forecast(tables: Tables, horizon: Period) -> DataFrame:
     """The forecast and the actual revenue of each usual region on each day of `horizon`, from the days before it.
 
@@ -63,18 +80,15 @@ def revenue_forecast(tables: Tables, horizon: Period) -> DataFrame:
     day, revenue = F.col("report_date"), F.col("actual_revenue")
     is_past = Period.until(horizon.first - timedelta(1)).holds("report_date")
     sold = materialize(trading_days(tables, Period.until(horizon.last)).filter(F.col("region").isin(*REGIONS)))
-    first_day, order_value = sold.filter(is_past).agg(
-        F.min(day), ratio(total(F.abs("revenue")), total("order_count"))
-    ).first()
-    calendar = F.explode(F.sequence(date_literal(first_day or horizon.first), date_literal(horizon.last)))
+    order_value = sold.filter(is_past).agg(ratio(F.sum(F.abs("revenue")), F.sum("order_count"))).first()[0]
     days = (
-        grid(sold.sparkSession, region=REGIONS)
-        .withColumn("report_date", calendar)
+        _open_days(sold.filter(is_past), horizon)
+        .withColumn("region", F.explode(F.lit(list(REGIONS))))
         .join(sold, ["region", "report_date"], "left")
-        .withColumn("actual_revenue", F.coalesce("revenue", F.lit(0)).cast(EXACT))
+        .withColumn("actual_revenue", zero_if_null("revenue").cast(EXACT))
     )
 
-    years_back = F.datediff(date_literal(horizon.first), day) / 365
+    years_back = F.least(F.datediff(date_literal(horizon.first), day) / 365, F.lit(_TREND_YEARS))
     features = {
         **{f"region_{code}": F.col("region") == code for code in REGIONS},
         **{f"weekday_{number}": F.weekday(day) == number for number in range(7)},

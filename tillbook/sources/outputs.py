@@ -1,5 +1,6 @@
 """Where jobs put their results."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,6 +13,8 @@ from tillbook.sources.formats import read_files, write_files
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Output:
@@ -49,6 +52,7 @@ class Output:
         """Write one dataset to the folder `<name>.<format>` and return a scan of what was written."""
         path = self.path(name, file_format)
         write_files(rows, path, file_format, "overwrite", partition_by)
+        log.info("wrote %s", path)
         return read_files(self.spark, path, file_format, rows.schema).select(rows.columns)
 
     def write_all(self, datasets: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:

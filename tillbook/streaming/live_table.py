@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -12,6 +12,7 @@ from tillbook.sources.files import child, escape_glob, matching, touch
 from tillbook.sources.outputs import Output
 
 BATCH = "batch"
+IS_KEY = "live_table_key"
 WHOLE, CHANGES = "_COMPLETE_TABLE", "_COMPLETE_CHANGES"
 _MARKER = re.compile(rf"/{BATCH}=(\d+)/({WHOLE}|{CHANGES})$")
 
@@ -30,6 +31,15 @@ class LiveTable:
     key: Sequence[str] = ()
     max_change_sets: int = 32
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, name: str) -> "LiveTable":
+        """A table in the output of a streaming job, running or not. Its files say what its columns and key are."""
+        files = cls(Output(spark, location), name, StructType())
+        if not files.is_started():
+            raise FileNotFoundError(f"no batch of {name} is complete in {location}")
+        schema = spark.read.parquet(files._folder(files._batches(None)[-1])).schema
+        return cls(files.output, name, schema, [column.name for column in schema if IS_KEY in column.metadata])
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as of its last complete batch, or as it was before a given batch."""
         batches = self._batches(before)
@@ -59,6 +69,8 @@ class LiveTable:
         if any(batch > batch_id for batch, _ in self._marked()):
             raise RuntimeError(f"{self.name} is ahead of the stream's checkpoint; start again with a new output")
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
+        for name in self.key:
+            typed = typed.withMetadata(name, {IS_KEY: True})
         typed.write.parquet(self._folder(batch_id), mode="overwrite")
         touch(self.output.spark, child(self._folder(batch_id), marker))
 

@@ -6,7 +6,7 @@ reads only the files that are new. With `every`, such as `"1 minute"`, it keeps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.model import CUSTOMERS, LINES, ORDERS
+from tillbook.model import LINES, ORDERS
 from tillbook.operators.cleaning import CUSTOMER_DAY
 from tillbook.sources.outputs import Output
 from tillbook.sources.tables import load_tables
@@ -18,9 +18,9 @@ def _new_run(spark: SparkSession, source: str, output: str | None, every: str |
     return StreamRun(source, Output.for_job(spark, source, output), every)
 
 
-def _feed_view(run: StreamRun, view_type: type, streamed: str) -> DataFrame:
+def _feed_view(run: StreamRun, view_type: type[views.LiveView]) -> DataFrame:
     view = view_type(load_tables(run.output.spark, run.source), run.output)
-    run.start(view_type.__name__, run.read(streamed).writeStream.foreachBatch(view.update))
+    run.start(view.NAME, run.read(view.FED_WITH).writeStream.foreachBatch(view.update))
     run.wait()
     return view.read()
 
@@ -72,18 +72,18 @@ def stream_monthly_revenue(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the monthly revenue view current as order lines stream in."""
-    return _feed_view(_new_run(spark, source, output, every), views.MonthlyRevenueView, LINES.name)
+    return _feed_view(_new_run(spark, source, output, every), views.MonthlyRevenueView)
 
 
 def stream_sales_kpis(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep revenue, order and order-value cards per fiscal year current as orders stream in."""
-    return _feed_view(_new_run(spark, source, output, every), views.SalesCards, ORDERS.name)
+    return _feed_view(_new_run(spark, source, output, every), views.SalesCards)
 
 
 def stream_churn_kpis(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep churn and active-customer cards per segment current as customer records stream in."""
-    return _feed_view(_new_run(spark, source, output, every), views.ChurnCards, CUSTOMERS.feed)
+    return _feed_view(_new_run(spark, source, output, every), views.ChurnCards)

@@ -1,5 +1,6 @@
 """Opening table files as streams, and starting and awaiting queries on them."""
 
+import logging
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from tillbook.sources.files import child, escape_glob, matching
 from tillbook.sources.outputs import Output
 from tillbook.sources.scratch import is_local
 
+log = logging.getLogger(__name__)
+
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
 # State without watermarks only grows, so it has to live on disk and be saved incrementally.
@@ -81,6 +84,7 @@ class StreamRun:
         checkpoint = child(self.output.location, "checkpoints", name)
         with _state_settings(self.output.spark):
             self._queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+        log.info("streaming %s into %s", name, self.output.location)
 
     def append_to(self, name: str, rows: DataFrame, output: Output) -> None:
         """Start appending `rows` to a Parquet dataset exactly once."""

@@ -6,6 +6,7 @@ must be remembered is kept in a `LiveTable` beside the report.
 """
 
 from collections.abc import Sequence
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.money import line_sum, percent, ratio, total
 from tillbook.functions.periods import fiscal_year, month_label
-from tillbook.model import CUSTOMERS
+from tillbook.model import CUSTOMERS, LINES, ORDERS
 from tillbook.operators.frames import stack
 from tillbook.operators.joins import lookup
 from tillbook.operators.records import latest_versions, row_versions
@@ -24,6 +25,19 @@ from tillbook.sources.tables import Tables
 from tillbook.streaming.live_table import LiveTable
 
 
+class LiveView(Protocol):
+    """A report that is kept in the table `NAME` and updated with batches of the table or feed `FED_WITH`."""
+
+    NAME: ClassVar[str]
+    FED_WITH: ClassVar[str]
+
+    def __init__(self, tables: Tables, output: Output): ...
+
+    def update(self, batch: DataFrame, batch_id: int, /) -> None: ...
+
+    def read(self) -> DataFrame: ...
+
+
 def _table(output: Output, name: str, *columns: str, key: Sequence[str] = ()) -> LiveTable:
     return LiveTable(output, name, StructType.fromDDL(", ".join(columns)), key)
 
@@ -34,6 +48,8 @@ class MonthlyRevenueView:
     The orders counted so far are remembered, so an order or buyer whose lines come in several batches counts once.
     """
 
+    NAME = "monthly_revenue"
+    FED_WITH = LINES.name
     COUNTS = ("total_orders", "unique_customers", "valued_lines")
 
     def __init__(self, tables: Tables, output: Output):
@@ -41,7 +57,7 @@ class MonthlyRevenueView:
         self.counted = _table(output, "counted_orders", "order_id long, customer_id long, month string")
         self.view = _table(
             output,
-            "monthly_revenue",
+            self.NAME,
             "month string, region string, segment string, total_orders long, unique_customers long",
             "net_revenue decimal(38,6), avg_order_value double, valued_lines long",
         )
@@ -79,10 +95,13 @@ class MonthlyRevenueView:
 class SalesCards:
     """Revenue, orders, order value and latest order date per fiscal year, fed with orders that each come once."""
 
+    NAME = "sales_cards"
+    FED_WITH = ORDERS.name
+
     def __init__(self, tables: Tables, output: Output):
         self.tables = tables
         self.cards = _table(
-            output, "sales_cards", "fy int, revenue decimal(38,6), order_count long, aov double, last_order date"
+            output, self.NAME, "fy int, revenue decimal(38,6), order_count long, aov double, last_order date"
         )
 
     def update(self, orders: DataFrame, batch_id: int) -> None:
@@ -110,6 +129,8 @@ class ChurnCards:
     Each change takes the customer off the card of their previous state and adds them to that of the new one.
     """
 
+    NAME = "churn_cards"
+    FED_WITH = CUSTOMERS.feed
     COUNTS = ("customer_count", "active_customers", "churned_customers")
 
     def __init__(self, tables: Tables, output: Output):
@@ -121,7 +142,7 @@ class ChurnCards:
             key=["customer_id"],
         )
         counts = [f"{name} long" for name in self.COUNTS]
-        self.cards = _table(output, "churn_cards", "segment string", *counts, "churn_rate_pct double")
+        self.cards = _table(output, self.NAME, "segment string", *counts, "churn_rate_pct double")
 
     def _entries(self, states: DataFrame, sign: int) -> DataFrame:
         counts_if = (F.lit(True), F.col("is_active"), ~F.col("is_active"))
