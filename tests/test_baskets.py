@@ -68,9 +68,8 @@ def assert_solves_page_rank(result: list[tuple], edges: list[tuple]) -> None:
     weights = np.zeros((len(nodes), len(nodes)))
     for a, b, weight in edges:
         weights[nodes.index(a), nodes.index(b)] = weights[nodes.index(b), nodes.index(a)] = weight
-    exact = np.linalg.solve(
-        np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15)
-    ) / len(nodes)
+    transitions = weights / weights.sum(axis=0)
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * transitions, np.full(len(nodes), 0.15)) / len(nodes)
     assert [row[:2] for row in sorted(result)] == list(zip(nodes, np.count_nonzero(weights, axis=0)))
     np.testing.assert_allclose([score for _, _, score in sorted(result)], exact, rtol=1e-3)
 

@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import physical_plan, rows_of
+from tillbook import load_tables
 from tillbook.catalog import entry_points
+from tillbook.model import LINES
 from tillbook.operators.joins import lookup
+from tillbook.operators.records import row_versions
+from tillbook.plans.loading.upserts import changed_rows
 
 LAZY_REPORTS = (
     "monthly_revenue",
@@ -67,3 +71,13 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure,
     )
     assert sorted(rows_of(split)) == sorted(rows_of(plain))
     assert "skew=true" in physical_plan(split) and "skew=true" not in physical_plan(plain)
+
+
+def test_a_few_corrections_do_not_shuffle_a_large_table(spark, generated, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    stored = load_tables(spark, generated("sf0.1")).lines
+    versions = row_versions(load_tables(spark, generated("sf0.001"))[LINES.feed], LINES)
+    steps = physical_plan(changed_rows(stored, versions, LINES)).splitlines()
+    scan = next(number for number, step in enumerate(steps) if "order_items.parquet" in step)
+    first_above = next(step for step in reversed(steps[:scan]) if "Join" in step or "Exchange" in step)
+    assert "BroadcastHashJoin" in first_above

@@ -103,5 +103,6 @@ def fiscal_month_name(number: Column) -> Column:
 
 def fiscal_year_label(day: Column | str, start_month: int = FISCAL_START_MONTH) -> Column:
     """The years in which the date's fiscal year starts and ends, as in `FY 23-24`."""
-    starts_in = F.year(F.add_months(day, 1 - start_month))
-    return F.format_string("FY %02d-%02d", starts_in % 100, fiscal_year(day, start_month) % 100)
+    years = (F.year(F.add_months(day, 1 - start_month)), fiscal_year(day, start_month))
+    first, last = (F.right(year.cast("string"), F.lit(2)) for year in years)
+    return F.concat(F.lit("FY "), first, F.lit("-"), last)

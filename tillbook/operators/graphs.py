@@ -76,7 +76,8 @@ def _step(state: DataFrame, links: DataFrame, base: float, damping: float) -> Da
     """
     senders = state.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "score", "previous", "momentum")
     kept = ("score", "previous", "momentum", "shards", "strength", "degree")
-    received = links.join(senders, ["node", "shard"]).groupBy(F.col("neighbour").alias("node"))
+    # Hashing the nodes saves sorting the far more numerous links in every step.
+    received = links.join(senders.hint("shuffle_hash"), ["node", "shard"]).groupBy(F.col("neighbour").alias("node"))
     received = received.agg(
         F.expr(f"sum(share * score) * {damping!r}D + {base!r}D AS target"),
         *[F.expr(f"sum(if(share IS NULL, {name}, NULL)) AS {name}") for name in kept],

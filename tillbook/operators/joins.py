@@ -1,4 +1,4 @@
-"""Many-to-one joins on keys that may be hot."""
+"""Joins for hot keys, and for small feeds against large tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
-    """An `inner` or `left` join to a `dimension` with one row per key, where one key may hold much of `rows`.
+    """An inner, left or semi join to a `dimension` with one row per key, where one key may hold much of `rows`.
 
     Spark broadcasts the dimension if it measures it as small. Beyond that, adaptive execution splits a hot key
     over many tasks, but only if both sides come straight out of a shuffle and no later step relies on how the
@@ -19,3 +19,12 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str | list[str], how: str
     images = {f"_{name}_image": value for name, value in zip(names, image)}
     keyed = dimension.withColumns(images).drop(*names)
     return rows.join(keyed, [value == F.col(name) for name, value in images.items()], how).drop(*images)
+
+
+def mentioned_by(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """The `stored` rows whose key occurs in `records`.
+
+    The left side of an outer or anti join cannot be broadcast, so checking a few records against a large table
+    would shuffle all of it. Narrowing the table first, which can use a broadcast, reduces that to a scan.
+    """
+    return stored.join(records.select(key).distinct(), key, "left_semi")

@@ -1,12 +1,14 @@
 """The joins that turn order lines into sales.
 
-Lines are added up per order before they meet any other table. That shrinks the largest shuffle, turns distinct
-order counts into plain sums, and reduces an order of any size to one row.
+Unless a report needs their products, lines are added up per order before they meet any other table. That shrinks
+the largest shuffle, turns distinct order counts into plain sums, and reduces an order of any size to one row.
 
 A *sales* frame has `customer_id`, `order_date`, `has_lines` and three measures that can be added up freely:
 `order_count`, `net` (null if no line has a known discount) and `valued_lines` (the lines behind `net`).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,14 +86,18 @@ def with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(orders.hint("merge"), "order_id")
 
 
+def _of_known(rows: DataFrame, table: DataFrame, key: str, attributes: Sequence[Column | str]) -> DataFrame:
+    return lookup(rows, table.select(key, *attributes), key, "inner" if attributes else "left_semi")
+
+
 def with_customer(rows: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
     """Keep the rows of known customers and add the named attributes."""
-    return lookup(rows, customers.select("customer_id", *attributes), "customer_id")
+    return _of_known(rows, customers, "customer_id", attributes)
 
 
 def with_product(rows: DataFrame, products: DataFrame, *attributes: Column | str) -> DataFrame:
     """Keep the rows of known products and add the named attributes."""
-    return lookup(rows, products.select("product_id", *attributes), "product_id")
+    return _of_known(rows, products, "product_id", attributes)
 
 
 def sales_with_buyers(sales: DataFrame, customers: DataFrame, *attributes: str, **periods: Column) -> DataFrame:

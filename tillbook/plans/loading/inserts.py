@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.model import TABLES, Table
 from tillbook.operators.frames import stack
+from tillbook.operators.joins import mentioned_by
 from tillbook.operators.records import defect, typed_columns
 from tillbook.operators.running import assign_ids
 from tillbook.parallel import run_together
@@ -30,7 +31,7 @@ def _with_outcome(screened: DataFrame, table: Table, stored: DataFrame) -> DataF
     records = screened
     for column in [field.name for field in table.fields if field.unique]:
         first_claims = passed.groupBy(column).agg(F.min("record_id").alias("record_id"))
-        taken = stored if column == table.key else stored.select(column).distinct()
+        taken = mentioned_by(stored if column == table.key else stored.select(column).distinct(), passed, column)
         owners = first_claims.join(taken, column, "left_anti").select("record_id", F.lit(True).alias("is_owner"))
         clash = F.when(F.col(column).isNotNull() & F.col("is_owner").isNull(), DUPLICATE)
         records = records.join(owners, "record_id", "left").withColumn("reason", F.coalesce("reason", clash))
@@ -38,11 +39,11 @@ def _with_outcome(screened: DataFrame, table: Table, stored: DataFrame) -> DataF
     return records.withColumn("outcome", F.coalesce("reason", F.lit(INSERTED))).drop("reason")
 
 
-def _judge(tables: Tables, table: Table, judged: dict[Table, DataFrame]) -> DataFrame:
-    """A feed's records with their `outcome`. They may refer to stored rows or to inserted ones among `judged`."""
+def _decide(tables: Tables, table: Table, decided: dict[Table, DataFrame]) -> DataFrame:
+    """A feed's records with their `outcome`. They may refer to stored rows or to inserted ones among `decided`."""
 
     def ids_after_load(parent: Table) -> DataFrame:
-        inserted = judged[parent].filter(F.col("outcome") == INSERTED).select(parent.key).dropna()
+        inserted = decided[parent].filter(F.col("outcome") == INSERTED).select(parent.key).dropna()
         return tables[parent.name].select(parent.key).union(inserted)
 
     parent_ids = {field.name: ids_after_load(field.references) for field in table.foreign_keys}
@@ -67,17 +68,17 @@ def _insert(tables: Tables, table: Table, records: DataFrame, output: Output) ->
     return log.select(F.lit(table.name).alias("table_name"), "record_id", "outcome", "row_id")
 
 
-def _load(tables: Tables, waiting: Sequence[Table], judged: dict[Table, DataFrame], output: Output) -> list[DataFrame]:
-    """Judge the tables whose parents are settled, then write them while their children are being judged."""
+def _load(tables: Tables, waiting: Sequence[Table], decided: dict[Table, DataFrame], output: Output) -> list[DataFrame]:
+    """Decide on the tables whose parents are settled, then write them while their children are decided on."""
     if not waiting:
         return []
-    ready = [table for table in waiting if all(field.references in judged for field in table.foreign_keys)]
-    verdicts = run_together(output.spark, *[partial(_judge, tables, table, judged) for table in ready])
-    judged = judged | dict(zip(ready, verdicts))
+    ready = [table for table in waiting if all(field.references in decided for field in table.foreign_keys)]
+    verdicts = run_together(output.spark, *[partial(_decide, tables, table, decided) for table in ready])
+    decided = decided | dict(zip(ready, verdicts))
     later_logs, *logs = run_together(
         output.spark,
-        partial(_load, tables, [table for table in waiting if table not in ready], judged, output),
-        *[partial(_insert, tables, table, judged[table], output) for table in ready],
+        partial(_load, tables, [table for table in waiting if table not in ready], decided, output),
+        *[partial(_insert, tables, table, decided[table], output) for table in ready],
     )
     return logs + later_logs
 

@@ -25,9 +25,13 @@ def order_corrections(tables: Tables) -> DataFrame:
     return materialize(changed_rows(tables.orders, versions, ORDERS).filter(F.col("replaces").isNotNull()))
 
 
+def _one_writer_per_month(view: DataFrame) -> DataFrame:
+    return view.repartition(view.sparkSession.sparkContext.defaultParallelism, "month")
+
+
 def write_view(view: DataFrame, output: Output) -> DataFrame:
     """Store the rows of `monthly_revenue` with one partition per month."""
-    return output.write(MONTHLY_VIEW, view, partition_by=["month"])
+    return output.write(MONTHLY_VIEW, _one_writer_per_month(view), partition_by=["month"])
 
 
 def _months(rows: DataFrame) -> set[str]:
@@ -56,7 +60,8 @@ def refresh_view(tables: Tables, corrections: DataFrame, output: Output) -> Data
     rebuilt = materialize(monthly_revenue(sales, tables.customers))
 
     path = output.path(MONTHLY_VIEW)
-    rebuilt.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="month")
+    writer = _one_writer_per_month(rebuilt).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy="month")
     # A dynamic overwrite passes over a month for which it has no rows.
     for month in sorted(months - _months(rebuilt)):
         rebuilt.drop("month").limit(0).write.parquet(child(path, f"month={month}"), mode="overwrite")

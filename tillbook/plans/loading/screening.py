@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.parsing import is_malformed, is_omitted, stored_value
 from tillbook.model import TABLES, Field
 from tillbook.operators.frames import stack
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, mentioned_by
 from tillbook.operators.records import ORPHAN, once_each
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
@@ -21,7 +21,8 @@ def screen(feed: DataFrame, defect: Column, parent_ids: Mapping[str, DataFrame])
     """
     records = once_each(feed).withColumn("reason", defect)
     for column, ids in parent_ids.items():
-        records = lookup(records, ids.select(column, F.lit(True).alias("has_parent")), column, "left")
+        parents = mentioned_by(ids, feed, column).select(column, F.lit(True).alias("has_parent"))
+        records = lookup(records, parents, column, "left")
         orphan = F.when(F.col("has_parent").isNull(), ORPHAN)
         records = records.withColumn("reason", F.coalesce("reason", orphan)).drop("has_parent")
     return materialize(records.select(*feed.columns, "reason"))

@@ -11,6 +11,7 @@ from tillbook.operators.cleaning import has_valid_price
 from tillbook.operators.joins import lookup
 from tillbook.operators.running import group_sum, sum_before, with_running
 from tillbook.operators.sales import completed_lines, with_product
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 # Prices have ten digits, so bands this wide give a product at most 100,000 bands of 100,000 distinct prices.
@@ -76,5 +77,5 @@ def price_outliers(lines: DataFrame, factor: int = 3) -> DataFrame:
     valid = lines.filter(has_valid_price())
     price, median = F.col("unit_price"), F.col("median_price")
     kind = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    judged = lookup(valid, median_prices(valid), "product_id").withColumn("kind", kind)
-    return judged.dropna(subset="kind").select("item_id", "product_id", "unit_price", "median_price", "kind")
+    compared = lookup(valid, materialize(median_prices(valid)), "product_id").withColumn("kind", kind)
+    return compared.dropna(subset="kind").select("item_id", "product_id", "unit_price", "median_price", "kind")

@@ -36,7 +36,7 @@ def revenue_anomalies(daily: DataFrame, weeks: int = 8, factor: int = 2) -> Data
     """Days of `daily_revenue` that are more than `factor` times above or below their weekday's usual revenue.
 
     The baseline is the median of the same weekday in the previous `weeks` weeks, which an earlier sale day or
-    closure does not move. Days with less history, or with a baseline of 0 or below, are not judged.
+    closure does not move. Days with less history, or with a baseline of 0 or below, are never flagged.
     """
     series = Window.partitionBy("region").orderBy("report_date")
     earlier = F.array([F.lag("revenue", 7 * week).over(series) for week in range(1, weeks + 1)])

@@ -1,5 +1,5 @@
 WITH days AS $region_days,
-judged AS (
+compared AS (
     SELECT today.*, list(earlier.revenue ORDER BY earlier.revenue) AS weeks
     FROM days today CROSS JOIN range(1, 9) back(n)
     JOIN days earlier ON earlier.region = today.region AND earlier.report_date = today.report_date - 7 * n::INT
@@ -8,5 +8,5 @@ judged AS (
 )
 SELECT region, report_date, revenue, (weeks[4] + weeks[5]) / 2 AS baseline,
     CASE WHEN revenue > weeks[4] + weeks[5] THEN 'spike' WHEN revenue * 4 < weeks[4] + weeks[5] THEN 'drop' END AS kind
-FROM judged
+FROM compared
 WHERE baseline > 0 AND kind IS NOT NULL
