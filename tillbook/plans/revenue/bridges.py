@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import EXACT, PAISE, line_sum, rounded_ratio, total, zero_if_null
 from tillbook.functions.periods import Period, month_label, month_start
 from tillbook.model import COMPLETED
-from tillbook.operators.cleaning import dedup_orders, has_valid_price
+from tillbook.operators.cleaning import CUSTOMER_DAY, dedup_orders, has_valid_price
 from tillbook.operators.joins import lookup
 from tillbook.operators.sales import completed_lines, with_customer, with_order
 from tillbook.sources.tables import Tables
@@ -18,12 +18,12 @@ def revenue_reconciliation(tables: Tables) -> DataFrame:
     `sql_revenue + other_status - duplicate_orders - invalid_prices - unknown_products + rounding` equals
     `script_revenue`. A line that cleaning would remove for several reasons counts under the first of them.
     """
-    firsts = dedup_orders(tables.orders).select("order_id", F.lit(True).alias("is_first"))
-    orders = with_customer(tables.orders.join(firsts, "order_id", "left"), tables.customers)
+    firsts = dedup_orders(tables.orders).select(*CUSTOMER_DAY, F.col("order_id").alias("first_id"))
+    orders = with_customer(lookup(tables.orders, firsts, list(CUSTOMER_DAY)), tables.customers)
     catalogue = tables.products.select("product_id", F.lit(True).alias("is_known"))
     lines = lookup(with_order(tables.lines, orders), catalogue, "product_id", "left")
     removals = {
-        "duplicate_orders": F.col("is_first").isNull(),
+        "duplicate_orders": F.col("order_id") > F.col("first_id"),
         "invalid_prices": ~has_valid_price(),
         "unknown_products": F.col("is_known").isNull(),
     }
