@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import stack
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, release, supersede
 
 EDGES_PER_SHARD = 100_000
 STEPS_PER_PASS = 6
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("a", "b"))
     while not _is_all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = supersede(edges, _small_star(_large_star(edges)))
     return _both_ways(edges).select("node", F.least("node", "neighbour").alias("component")).distinct()
 
 
@@ -76,8 +76,7 @@ def _step(state: DataFrame, links: DataFrame, base: float, damping: float) -> Da
     """
     senders = state.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "score", "previous", "momentum")
     kept = ("score", "previous", "momentum", "shards", "strength", "degree")
-    # Hashing the nodes saves sorting the far more numerous links in every step.
-    received = links.join(senders.hint("shuffle_hash"), ["node", "shard"]).groupBy(F.col("neighbour").alias("node"))
+    received = links.join(senders, ["node", "shard"]).groupBy(F.col("neighbour").alias("node"))
     received = received.agg(
         F.expr(f"sum(share * score) * {damping!r}D + {base!r}D AS target"),
         *[F.expr(f"sum(if(share IS NULL, {name}, NULL)) AS {name}") for name in kept],
@@ -127,9 +126,11 @@ def page_rank(
     base = (1 - damping) / node_count
     guess = F.col("strength") * (damping / total_strength) + base
     state = nodes.withColumns({"score": guess, "previous": F.lit(None).cast("double"), "momentum": F.lit(2.0)})
+    stored = nodes
     while True:
         for _ in range(STEPS_PER_PASS):
             state = _step(state, links, base, damping)
-        state = materialize(state)
+        state = stored = supersede(stored, state)
         if _relative_error(state, base, damping, total_strength) <= tolerance:
+            release(edges, links)
             return state.select("node", "degree", F.col("target").alias("score"))

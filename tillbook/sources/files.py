@@ -1,6 +1,7 @@
 """The few file-system calls that Spark's reader and writer do not offer, on any Hadoop-compatible store."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +38,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it appears all at once even on an object store."""
     file_system, hadoop_path = resolve(spark, path)
     file_system.createNewFile(hadoop_path)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file whole, replacing what it held."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(content)

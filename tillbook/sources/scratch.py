@@ -4,12 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.files import child, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_stage_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -40,14 +44,47 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and fixes the values. Unlike a cache it survives lost executors, and unlike an RDD
     checkpoint it can be read column by column and tells the planner its true size. The table, which this call
-    creates under a new name, is removed when the application ends.
+    creates under a new name, is removed by `release` or else when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path, mode="errorifexists")
     file_system, created = resolve(spark, path)
     file_system.deleteOnExit(created)
-    return spark.read.schema(rows.schema).parquet(path)
+    stage = spark.read.schema(rows.schema).parquet(path)
+    _stage_paths[stage] = path
+    return stage
+
+
+def release(*stages: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again. It accepts no other frames."""
+    for stage in stages:
+        if stage not in _stage_paths:
+            raise ValueError("only a frame that `materialize` returned can be released, and only once")
+        file_system, created = resolve(stage.sparkSession, _stage_paths.pop(stage))
+        file_system.delete(created, True)
+        file_system.cancelDeleteOnExit(created)
+
+
+def supersede(stage: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, then release the `stage` that held the last one."""
+    successor = materialize(rows)
+    release(stage)
+    return successor
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends instead of at some garbage collection.
+
+    A job of many materialized steps then needs the local disk of its largest step rather than of all of them.
+    """
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
 
 
 @contextmanager
