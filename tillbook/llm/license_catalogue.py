@@ -122,7 +122,9 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "restricted", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "restricted", "Attribution-NonCommercial-NoDerivatives"),
 )
-_GNU_GRANT = "You can redistribute it and/or modify it under the {} as published by the Free Software Foundation"
+_GNU_GRANT = (
+    "You can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation"
+)
 
 
 def _named_licenses() -> Iterator[tuple[str, ...]]:
