@@ -10,6 +10,7 @@ import numpy as np
 
 BINS_INJECTED = 4
 BINS_DISSOLVED = 3
+OUSTINGS = 4
 
 
 @dataclass(frozen=True)
@@ -56,16 +57,19 @@ class PackingProblem:
         return self.best_fit(np.full(len(self.lengths), -1), order)
 
     def _refit(self, packing: np.ndarray) -> np.ndarray:
-        """Let each displaced item oust a smaller one where that fills a bin better, then best-fit what is left."""
+        """Let displaced items oust smaller ones where that fills a bin better, then best-fit what is left."""
         rooms = np.append(self.capacity - self.fills(packing), 0)
         for item in np.flatnonzero(packing < 0):
-            gains = self.lengths[item] - self.lengths
-            left_over = rooms[packing] - gains
-            able = np.flatnonzero((gains > 0) & (left_over >= 0))
-            if len(able):
-                ousted = able[left_over[able].argmin()]
+            for _ in range(OUSTINGS):
+                gains = self.lengths[item] - self.lengths
+                left_over = rooms[packing] - gains
+                able = np.flatnonzero((gains > 0) & (left_over >= 0))
+                if not len(able):
+                    break
+                ousted = able[np.lexsort((-gains[able], left_over[able]))[0]]
                 rooms[packing[ousted]] = left_over[ousted]
                 packing[item], packing[ousted] = packing[ousted], -1
+                item = ousted
         displaced = np.flatnonzero(packing < 0)
         return self.best_fit(packing, displaced[np.argsort(-self.lengths[displaced], kind="stable")])
 
