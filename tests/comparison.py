@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's answer to the same question."""
 
 import math
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -10,6 +11,17 @@ from pyspark.sql import DataFrame
 
 from tillbook.model import SCHEMAS
 
+_KINDS = {
+    "list": r"^array|\[\]$",
+    "whole number": "int",
+    "exact number": "decimal",
+    "inexact number": "double",
+    "text": "string|varchar",
+    "truth value": "boolean",
+    "moment": "timestamp",
+    "day": "date",
+}
+
 
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table found in `source`."""
@@ -52,11 +64,18 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def _kind(type_name: str) -> str:
+    """What a Spark or DuckDB type holds, leaving aside its width, on which the two need not agree."""
+    return next(kind for kind, pattern in _KINDS.items() if re.search(pattern, type_name, re.IGNORECASE))
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, source: str) -> int:
-    """Check column names and rows against a statement over the tables in `source`; returns the number of rows."""
+    """Check column names, kinds and rows against a statement over the tables in `source`; returns the row count."""
     with connect(source) as connection:
         answer = connection.sql(sql)
         assert frame.columns == list(answer.columns), f"{frame.columns} != {answer.columns}"
+        for (name, own), other in zip(frame.dtypes, answer.types):
+            assert _kind(own) == _kind(str(other)), f"{name} is {own}, not {other}"
         expected = answer.fetchall()
     assert_same_rows(rows_of(frame), expected)
     return len(expected)
@@ -67,8 +86,17 @@ def written_rows(folder: Path) -> list[tuple]:
     return duckdb.sql(f"FROM read_parquet('{folder}/**/*.parquet', hive_partitioning = false)").fetchall()
 
 
-def physical_plan(frame: DataFrame) -> str:
-    """The plan as Spark prints it. After `collect`, it is the plan that adaptive execution ended up with."""
+def printed_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return printed.getvalue()
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as Spark prints it. After `collect`, it is the plan that adaptive execution ended up with."""
+    return printed_plan(frame).split("== Initial Plan ==")[0]
+
+
+def scans_of(table: str, *plans: str) -> list[str]:
+    """The steps of physical plans that read the files of a table."""
+    return [step for plan in plans for step in plan.splitlines() if "FileScan" in step and f"/{table}" in step]

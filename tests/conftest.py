@@ -1,10 +1,12 @@
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from tests.comparison import printed_plan
 from tests.datasets import awkward_tables, corner_shop, write_tables
 from tillbook import build_session
 
@@ -47,9 +49,30 @@ def many_partitions(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def written_plans(monkeypatch, configure) -> list[str]:
+    """The physical plan of everything that is written during the test, intermediate tables included."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plans, printing = [], Lock()
+
+    def recording(write: Callable) -> Callable:
+        def record(writer: DataFrameWriter, *arguments, **options):
+            with printing:
+                plans.append(printed_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def generated() -> Callable[[str], str]:
     """The folder of the generated tables at a scale such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

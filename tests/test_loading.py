@@ -4,14 +4,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan, query, rows_of, written_rows
-from tests.datasets import corner_shop, read_tables, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan, query, rows_of, scans_of, written_rows
+from tests.datasets import corner_shop, read_tables, write_file, write_tables
 from tillbook import load_tables
 from tillbook.functions.periods import Period
 from tillbook.model import TABLES
 from tillbook.operators.sales import completed_sales
-from tillbook.plans.loading import monthly_view, queries, warehouse
+from tillbook.plans.analysis.queries import sales_fact
+from tillbook.plans.loading import queries, warehouse
 from tillbook.plans.reports import queries as reports
+from tillbook.sources.layout import Layout
 from tillbook.sources.outputs import Output
 from tillbook.sql_text import expand, sql_for
 from tillbook.streaming.queries import stream_sales_kpis
@@ -116,17 +118,53 @@ def test_the_merged_line_table_is_whole(spark, awkward, tmp_path):
     assert_same_rows(written_rows(tmp_path / "order_items.parquet"), list(expected.values()))
 
 
-def test_a_refresh_rewrites_only_the_months_that_corrections_touch(spark, tmp_path):
+def test_a_refresh_reads_and_rewrites_only_the_months_that_corrections_touch(spark, tmp_path, written_plans):
     feed = [(1, SENT, 6, 3, "2024-06-30", ""), (2, SENT, 1, 1, "2023-01-10", "completed")]
-    source = write_tables(tmp_path / "in", **corner_shop(), incoming_orders=feed)
-    tables, output = load_tables(spark, source), Output(spark, str(tmp_path / "out"))
-    monthly_view.write_view(reports.monthly_revenue(spark, source), output)
-    files_before = set((tmp_path / "out").rglob("part-*"))
-
-    view = monthly_view.refresh_view(tables, monthly_view.order_corrections(tables), output)
-    rewritten = files_before ^ set((tmp_path / "out").rglob("part-*"))
+    source, output = write_tables(tmp_path / "in", **corner_shop(), incoming_orders=feed), tmp_path / "out"
+    with pytest.raises(FileNotFoundError, match="no monthly view"):
+        queries.monthly_view_update(spark, source, str(output))
+    original = rows_of(queries.monthly_view_store(spark, source, str(output)))
+    files_before = set(output.rglob("part-*"))
+    written_plans.clear()
+
+    view = queries.monthly_view_update(spark, source, str(output))
+    rewritten = files_before ^ set(output.rglob("part-*"))
     assert {path.parent.name for path in rewritten} == {"month=2024-03", "month=2024-06"}
     assert sorted(row.month for row in view.collect()) == ["2023-01", "2023-04", "2024-01", "2024-02", "2024-06"]
+    [scan] = scans_of("order_items", *written_plans)
+    assert "GreaterThanOrEqual(order_id,6), LessThanOrEqual(order_id,6)" in scan
+
+    june = "SELECT net_revenue FROM monthly_revenue WHERE month = '2024-06'"
+    assert rows_of(reports.run_view_sql(spark.newSession(), str(output), june)) == [(850,)]
+    assert rows_of(reports.run_sql(spark, source, june, view_in=str(output))) == [(850,)]
+
+    undone = (3, "2025-02-02 10:00", 6, 3, "2024-03-31", "")
+    write_file(tmp_path / "in" / "incoming_orders.parquet", "incoming_orders", [*feed, undone])
+    assert_same_rows(rows_of(queries.monthly_view_update(spark, source, str(output))), original)
+
+
+def test_a_refreshed_fact_equals_a_rebuild_also_after_a_stop(spark, tmp_path):
+    """Order 3 moves to another year, which lets order 4 through cleaning; customer 2 changes region."""
+    tables, output = corner_shop(), tmp_path / "out"
+    moved = (1, SENT, 2, "Customer 2", "c2@shop.example", "west", "standard", "2022-06-15", "0", "")
+    orders = [(1, SENT, 3, 1, "2025-01-15", ""), (2, SENT, None, 1, "2025-01-15", ""), (3, SENT, 5, 2, "soon", "")]
+    source = write_tables(tmp_path / "in", **tables, incoming_customers=[moved], incoming_orders=orders)
+    sales_fact(spark, source, str(output))
+    untouched = set(output.glob("sales_fact.parquet/order_year=2023/*"))
+
+    changes = queries.sales_fact_update(spark, source, str(output)).select("item_id", "change_type")
+    assert sorted(rows_of(changes)) == [(3, "updated"), (4, "updated"), (5, "inserted"), (6, "updated")]
+    assert untouched and all(path.exists() for path in untouched)
+    quarantined = written_rows(output / "quarantine" / "incoming_orders.parquet")
+    assert sorted((row[0], row[-1]) for row in quarantined) == [(2, "no_id"), (3, "malformed")]
+
+    shutil.rmtree(output / "sales_fact.parquet" / "order_year=2024")
+    queries.sales_fact_update(spark, source, str(output))
+    tables["sales_orders"][2] = (3, 1, "2025-01-15", "completed")
+    tables["customers"][1] = (*moved[2:8], False, None)
+    rebuilt = sales_fact(spark, write_tables(tmp_path / "merged", **tables))
+    refreshed = spark.read.parquet(str(output / "sales_fact.parquet")).select(rebuilt.columns)
+    assert_same_rows(rows_of(refreshed), rows_of(rebuilt))
 
 
 @pytest.fixture(scope="module")
@@ -152,8 +190,21 @@ def test_streams_can_read_the_layout_as_a_source(spark, awkward, laid_out):
     assert_matches_sql(stream_sales_kpis(spark, laid_out.location), sql_for(stream_sales_kpis), awkward)
 
 
-def test_laid_out_orders_are_pruned_by_month_and_meet_their_lines_without_a_shuffle(spark, laid_out, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
-    plan = physical_plan(completed_sales(warehouse.open_warehouse(spark, "laid_out"), Period.year(2024)))
+def test_a_catalog_that_never_saw_the_layout_prunes_by_month_and_joins_without_a_shuffle(
+    spark, awkward, laid_out, configure, tmp_path
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
+    elsewhere = str(shutil.copytree(laid_out.location, tmp_path / "moved store"))
+    Layout(buckets=2).publish(spark, elsewhere)
+    sales = completed_sales(load_tables(spark, elsewhere), Period.year(2024))
+    plan = physical_plan(sales)
     assert "Join" in plan and "Exchange" not in plan
-    assert ">= 2024-01)" in plan and "<= 2024-12)" in plan
+    assert {Path(file).parent.name[:-3] for file in sales.inputFiles()} == {"order_month=2024"}
+    assert_matches_sql(reports.league_tables(spark, elsewhere), sql_for(queries.warehouse_reports), awkward)
+    assert spark.table("order_items").count() == len(read_tables(awkward)["order_items"])
+
+
+def test_a_half_written_layout_is_refused(spark, tmp_path):
+    Layout.withdraw(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="partly written"):
+        load_tables(spark, str(tmp_path))

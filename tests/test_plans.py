@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import physical_plan, rows_of
+from tests.comparison import assert_matches_sql, physical_plan, rows_of, scans_of
+from tests.datasets import product, write_tables
 from tillbook import load_tables
 from tillbook.catalog import entry_points
 from tillbook.model import LINES
 from tillbook.operators.joins import lookup
 from tillbook.operators.records import row_versions
 from tillbook.plans.loading.upserts import changed_rows
+from tillbook.sql_text import sql_for
 
 LAZY_REPORTS = (
     "monthly_revenue",
@@ -46,6 +48,29 @@ def test_the_year_reaches_the_scan_and_unused_columns_are_not_read(spark, shop,
     assert "email" not in plan and "item_id" not in plan
 
 
+@pytest.mark.parametrize("name", ["region_performance", "segment_kpis", "top_categories", "top_products"])
+def test_the_range_of_a_years_order_ids_reaches_the_scan_of_the_lines(spark, shop, name):
+    [scan] = scans_of("order_items", physical_plan(entry_points()[name](spark, shop)))
+    assert "GreaterThanOrEqual(order_id,3)" in scan and "LessThanOrEqual(order_id,9)" in scan
+
+
+@pytest.mark.parametrize("name", ["analysis_run", "sql_report_suite", "dashboard_refresh", "customer_profile"])
+def test_a_job_joins_lines_to_orders_only_once(spark, shop, written_plans, name):
+    last_plan = physical_plan(entry_points()[name](spark, shop))
+    assert sum("order_id" in scan for scan in scans_of("order_items", *written_plans, last_plan)) == 1
+
+
+def test_a_bulk_send_of_one_product_is_priced_by_several_tasks(spark, tmp_path, many_partitions):
+    bulk = "2025-02-01 10:00"
+    lines = [(key, bulk, key, 1, key % 50 if key % 3 else 7, "1", "90", "") for key in range(3000)]
+    prices = [(key, bulk, 7, "Bag", "Garden", str(key), "1") for key in range(1, 4)]
+    source = write_tables(tmp_path, products=map(product, range(50)), incoming_items=lines, incoming_products=prices)
+    job = entry_points()["list_price_check"]
+    checked = job(spark, source)
+    assert_matches_sql(checked, sql_for(job), source)
+    assert len({task for item, task in rows_of(checked.select("product_id", F.spark_partition_id())) if item == 7}) > 1
+
+
 @pytest.mark.parametrize("name", ["top_products", "category_revenue"])
 def test_leaders_are_picked_before_the_shuffle(spark, shop, name):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(entry_points()[name](spark, shop)))

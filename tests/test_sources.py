@@ -1,6 +1,7 @@
 import csv
 from decimal import Decimal
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,13 +11,15 @@ from tests.comparison import assert_same_rows, rows_of, written_rows
 from tests.datasets import AWKWARD_TEXTS, read_tables
 from tillbook import adopt_tables, load_tables
 from tillbook.model import LINES, PRODUCTS
+from tillbook.operators.ranges import spanning
 from tillbook.operators.sales import completed_sales
 from tillbook.parallel import run_together
 from tillbook.plans.loading.extracts import read_extract
 from tillbook.plans.loading.queries import csv_load
+from tillbook.plans.quality.profile import column_profile
 from tillbook.sources.formats import FORMATS
 from tillbook.sources.outputs import Output
-from tillbook.sources.scratch import materialize, shared_folder
+from tillbook.sources.scratch import materialize, release, shared_folder, supersede
 
 HEADER = "product_id,name,category,unit_price,cost_price\n"
 SPECIAL = ("", '"', "\\", ",", "\n", "\r", " ", "\x00", "a")
@@ -91,6 +94,27 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_superseded_stage_is_removed_but_nothing_else_can_be(spark, shop):
+    first = materialize(spark.range(3))
+    folder = Path(first.inputFiles()[0].removeprefix("file:")).parent
+    assert supersede(first, first.filter("id > 0")).count() == 2 and not folder.exists()
+    for other in (first, load_tables(spark, shop).orders):
+        with pytest.raises(ValueError, match="can be released"):
+            release(other)
+
+
+@pytest.mark.parametrize(("keys", "passing"), [([], 0), ([3, 5, None, 21], 4), (range(0, 400, 10), 256)])
+def test_key_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark, keys, passing):
+    rows = spark.createDataFrame([(key,) for key in keys], "id long")
+    inside = {key for (key,) in rows_of(spark.range(500).filter(spanning(rows, "id", (rows.id / 10).cast("int"))))}
+    assert inside >= set(keys) - {None} and len(inside) == passing
+
+
+def test_a_column_profile_counts_nulls_distinct_values_and_code_points(spark):
+    rows = spark.sql("FROM VALUES (1, 'é🛒'), (1, ''), (NULL, 'é🛒'), (2, NULL) AS t(n, text) SELECT *")
+    assert sorted(rows_of(column_profile({"t": rows}))) == [("t", "n", 4, 1, 2, None), ("t", "text", 4, 1, 2, 4)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -40,8 +40,8 @@ def _is_all_stars(edges: DataFrame) -> bool:
     return nodes.filter((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` on an edge with the lowest node of its `component`.
+def as_stars(edges: DataFrame) -> DataFrame:
+    """Stored edges that link the lowest node `a` of each connected component to each of its other nodes `b`.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014). They never add to the number of
     edges, and a chain of n nodes takes about log n passes rather than n.
@@ -49,7 +49,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"))
     while not _is_all_stars(edges):
         edges = supersede(edges, _small_star(_large_star(edges)))
-    return _both_ways(edges).select("node", F.least("node", "neighbour").alias("component")).distinct()
+    return edges
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` on an edge with the lowest node of its `component`."""
+    return _both_ways(as_stars(edges)).select("node", F.least("node", "neighbour").alias("component")).distinct()
 
 
 def _sharded_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:

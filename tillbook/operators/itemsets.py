@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import stack, top_per_group
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, release
 
 SMALL_BASKET = 512
 
@@ -134,4 +134,7 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
         projected = meetings.join(frequent, pair, "left_semi").select(
             prefix.alias("prefix"), "basket", F.col("b").alias("item")
         )
-        baskets = Baskets.gather(projected, scope=("prefix",), limit=baskets.limit, all_small=baskets.large is None)
+        spent = baskets
+        baskets = Baskets.gather(projected, scope=("prefix",), limit=spent.limit, all_small=spent.large is None)
+        if len(levels) > 1:
+            release(*(stage for stage in (spent.small, spent.large) if stage is not None))

@@ -83,9 +83,16 @@ def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
+def with_running_in_ranges(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Running
+) -> DataFrame:
+    """`with_running` on sort ranges, which are even whatever the data. They are stored, as their bounds are sampled."""
+    return with_running(materialize(_in_sorted_ranges(rows, [*group, *order])), group, F.col(BLOCK), order, **measures)
+
+
 def with_running_overall(rows: DataFrame, order: Sequence[Column | str], **measures: Running) -> DataFrame:
-    """`with_running` over a whole table. The blocks are sort ranges, stored because their bounds are sampled."""
-    return with_running(materialize(_in_sorted_ranges(rows, order)), [], F.col(BLOCK), order, **measures)
+    """`with_running_in_ranges` over a whole table."""
+    return with_running_in_ranges(rows, [], order, **measures)
 
 
 def assign_ids(rows: DataFrame, name: str, order: Sequence[Column | str], first: int = 1) -> DataFrame:

@@ -9,16 +9,17 @@ A *sales* frame has `customer_id`, `order_date`, `has_lines` and three measures
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import line_sum
 from tillbook.functions.periods import Period, month_label, month_start
 from tillbook.model import COMPLETED
 from tillbook.operators.joins import lookup
+from tillbook.sources.layout import ORDER_MONTH
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
-ORDER_MONTH = "order_month"
 SALES_MEASURES = ("order_count", "net", "valued_lines")
 
 
@@ -27,14 +28,9 @@ def with_order_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn(ORDER_MONTH, month_label("order_date"))
 
 
-def dated_in(orders: DataFrame, period: Period | None) -> DataFrame:
-    """The orders of a period. If they are stored by month, the other months' files are not even opened."""
-    if period is None:
-        return orders
-    if ORDER_MONTH in orders.columns:
-        first = f"{period.first:%Y-%m}" if period.first else ""
-        orders = orders.filter(F.col(ORDER_MONTH).between(first, f"{period.last:%Y-%m}"))
-    return orders.filter(period.holds("order_date"))
+def dated_in(rows: DataFrame, period: Period | None) -> DataFrame:
+    """The rows whose `order_date` lies in a period, or all without one."""
+    return rows if period is None else rows.filter(period.holds("order_date"))
 
 
 def completed_orders(orders: DataFrame, period: Period | None = None) -> DataFrame:
@@ -54,28 +50,55 @@ def order_sales(orders: DataFrame, lines: DataFrame, rounded: bool = False, keep
 
 def completed_sales(tables: Tables, period: Period | None = None, keep_lineless: bool = False) -> DataFrame:
     """Sales as booked: one row per completed order with its exact net revenue. Nothing is cleaned."""
-    return order_sales(completed_orders(tables.orders, period), tables.lines, keep_lineless=keep_lineless)
+    return order_sales(completed_orders(tables.orders_in(period)), tables.lines_in(period), keep_lineless=keep_lineless)
 
 
 def completed_lines(tables: Tables, period: Period | None = None) -> DataFrame:
     """The lines of completed orders, each with its order's customer and date."""
-    return tables.lines.join(completed_orders(tables.orders, period), "order_id")
+    return tables.lines_in(period).join(completed_orders(tables.orders_in(period)), "order_id")
 
 
 def customer_lines(tables: Tables, period: Period | None, *attributes: str) -> DataFrame:
     """`completed_lines` of known customers. Their attributes are attached to the orders, which are fewer."""
-    orders = with_customer(completed_orders(tables.orders, period), tables.customers, *attributes)
-    return with_order(tables.lines, orders)
+    orders = with_customer(completed_orders(tables.orders_in(period)), tables.customers, *attributes)
+    return with_order(tables.lines_in(period), orders)
 
 
 def summed_measures() -> list[Column]:
     return [F.sum(measure).alias(measure) for measure in SALES_MEASURES]
 
 
-def per_customer_month(sales: DataFrame) -> DataFrame:
-    """A smaller sales frame that still serves every monthly report: orders are dated to the first of their month."""
-    month = month_start("order_date").alias("order_date")
-    return sales.groupBy("customer_id", month, "has_lines").agg(*summed_measures())
+def category_sales(lines: DataFrame, of_order: Sequence[str], rounded: bool = False, **measures: Column) -> DataFrame:
+    """A sales frame with a row per order and `category`, from lines that carry that and the columns `of_order`.
+
+    An order counts in `order_count` in just one of its rows, so the frame serves reports by order as well as by
+    category. A row of an outer join that has no line stands for an order without any.
+    """
+    rows = lines.groupBy("order_id", *of_order, "category").agg(
+        (F.count("quantity") > 0).alias("has_lines"),
+        line_sum(rounded=rounded).alias("net"),
+        F.count("discount_pct").alias("valued_lines"),
+        *[measure.alias(name) for name, measure in measures.items()],
+    )
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    return rows.withColumn("order_count", is_first.cast("long"))
+
+
+def rollups(rows: DataFrame, grains: Sequence[Sequence[str]], *measures: Column) -> list[DataFrame]:
+    """Aggregate to several grains in a single pass over `rows`, and return a scan of the stored result for each."""
+    keys = list(dict.fromkeys(name for grain in grains for name in grain))
+    stored = materialize(rows.groupingSets(grains, *keys).agg(F.grouping_id().alias("grain"), *measures))
+
+    def at(grain: Sequence[str]) -> DataFrame:
+        bits = "".join("0" if name in grain else "1" for name in keys)
+        return stored.filter(F.col("grain") == int(bits, 2)).drop("grain", *set(keys) - set(grain))
+
+    return [at(grain) for grain in grains]
+
+
+def dated_by_month(rows: DataFrame) -> DataFrame:
+    """Date orders to the first of their month, which still serves every monthly report and lets them be added up."""
+    return rows.withColumn("order_date", month_start("order_date"))
 
 
 def with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def order_calendar(spark: SparkSession, source: str, start_month: int = FISCAL_S
 def sales_fact(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the cleaned wide table of order lines, partitioned by year; returns it as written."""
     rows = fact.sales_fact(load_tables(spark, source))
-    return Output.for_job(spark, source, output).write("sales_fact", rows, partition_by=["order_year"])
+    return Output.for_job(spark, source, output).write(fact.FACT, rows, partition_by=[fact.FACT_PARTITION])
 
 
 def _sales_kpis(spark: SparkSession, source: str, year: int, with_prior: bool) -> DataFrame:

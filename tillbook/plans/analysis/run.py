@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from tillbook.functions import labels
 from tillbook.functions.periods import Period
 from tillbook.model import CUSTOMERS
-from tillbook.operators.sales import per_customer_month
+from tillbook.operators.sales import dated_in
 from tillbook.parallel import run_together
 from tillbook.plans.analysis import charts, kpis
-from tillbook.plans.analysis.fact import cleaned_sales, sales_fact
+from tillbook.plans.analysis.fact import cleaned_summaries
 from tillbook.plans.quality.cleaning import removal_counts
 from tillbook.plans.quality.profile import null_profile, row_counts
 from tillbook.sources.outputs import Output
-from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 
@@ -34,12 +33,14 @@ def kpi_summary(headline: DataFrame) -> DataFrame:
 
 def _write_kpis(tables: Tables, output: Output, year: int) -> DataFrame:
     """Everything that can be answered from one roll-up of two years' cleaned orders."""
-    sales = materialize(per_customer_month(cleaned_sales(tables, Period.year(year, with_prior=True))))
+    sales, categories = cleaned_summaries(tables, Period.year(year, with_prior=True))
+    categories = dated_in(categories, Period.year(year)).withColumnRenamed("net", "net_revenue")
     written = output.write_all(
         {
             "kpis": kpis.headline_kpis(sales, tables.customers, year),
             "segment_table": kpis.segment_kpis(sales, tables.customers, year),
             "charts/monthly_trend": charts.monthly_trend(sales, tables.customers, year),
+            "charts/top_categories": charts.top_categories(categories),
         }
     )
     output.write_all(
@@ -61,7 +62,6 @@ def run_analysis(tables: Tables, output: Output, year: int) -> DataFrame:
         "checks/customer_nulls": null_profile({CUSTOMERS.name: tables.customers}),
         "checks/rows_removed": removal_counts(tables),
         "charts/churn_by_quarter": charts.churn_seasonality(tables.customers),
-        "charts/top_categories": charts.top_categories(sales_fact(tables, Period.year(year))),
     }
     headline, _ = run_together(
         output.spark, lambda: _write_kpis(tables, output, year), lambda: output.write_all(independent)

@@ -14,8 +14,9 @@ from tillbook.sources.tables import Tables
 
 def order_baskets(tables: Tables, period: Period | None = None) -> Baskets:
     """The baskets of completed orders, stored for the analyses below to share."""
-    orders = completed_orders(tables.orders, period).select("order_id").toDF("basket")
-    return Baskets.gather(tables.lines.select("order_id", "product_id").toDF("basket", "item"), only=orders)
+    orders = completed_orders(tables.orders_in(period)).select("order_id").toDF("basket")
+    members = tables.lines_in(period).select("order_id", "product_id").toDF("basket", "item")
+    return Baskets.gather(members, only=orders)
 
 
 def _pairs_with_counts(baskets: Baskets, min_baskets: int) -> DataFrame:

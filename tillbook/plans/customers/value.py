@@ -5,56 +5,49 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT, line_sum, ratio, total, zero_if_null
+from tillbook.functions.money import EXACT, ratio, total, zero_if_null
 from tillbook.functions.periods import Period, date_literal
 from tillbook.model import COMPLETED, STATUSES
 from tillbook.operators.joins import lookup
 from tillbook.operators.running import group_sum, sum_before, with_running_overall
-from tillbook.operators.sales import completed_lines, completed_sales
+from tillbook.operators.sales import category_sales, completed_sales
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 RFM_LEVELS = 5
 
 
-def _order_outcomes(tables: Tables) -> DataFrame:
+def _purchases(tables: Tables) -> DataFrame:
+    """Each buyer's orders by outcome, spend and favourite category, from one join of lines and orders."""
+    lines = lookup(tables.lines, tables.products.select("product_id", "category"), "product_id", "left")
+    sales = category_sales(tables.orders.join(lines, "order_id", "left"), ["customer_id", "order_date", "status"])
     completed = F.col("status") == COMPLETED
-    with_lines = tables.lines.select("order_id").distinct().withColumn("has_lines", F.lit(True))
-    return (
-        tables.orders.join(with_lines, "order_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            *[F.count_if(F.col("status") == status).alias(f"{status}_orders") for status in STATUSES],
-            F.max(F.when(completed, F.col("order_date"))).alias("last_order"),
-            F.count_if(completed & F.col("has_lines")).alias("orders_with_lines"),
-        )
+    sold = completed & F.col("has_lines")
+    counted = {f"{status}_orders": F.col("status") == status for status in STATUSES} | {"orders_with_lines": sold}
+    categories = sales.groupBy("customer_id", F.when(sold, F.col("category")).alias("category")).agg(
+        *[total("order_count", where=test).alias(name) for name, test in counted.items()],
+        F.max(F.when(completed, F.col("order_date"))).alias("last_order"),
+        total("net", where=sold).alias("net"),
     )
-
-
-def _spend(tables: Tables) -> DataFrame:
-    lines = lookup(completed_lines(tables), tables.products.select("product_id", "category"), "product_id", "left")
-    categories = lines.groupBy("customer_id", "category").agg(zero_if_null(line_sum()).alias("net"))
     preference = F.when(F.col("category").isNotNull(), F.struct(-F.col("net"), "category"))
     return categories.groupBy("customer_id").agg(
-        F.sum("net").alias("net"), F.min_by("category", preference).alias("top_category")
+        *[F.sum(name).alias(name) for name in (*counted, "net")],
+        F.max("last_order").alias("last_order"),
+        F.min_by("category", preference).alias("top_category"),
     )
 
 
 def customer_profile(tables: Tables) -> DataFrame:
     """One row per customer, buyer or not: orders by outcome, revenue, order value and the category spent most on."""
-    return (
-        tables.customers.join(_order_outcomes(tables), "customer_id", "left")
-        .join(_spend(tables), "customer_id", "left")
-        .select(
-            "customer_id",
-            "region",
-            "segment",
-            *[zero_if_null(f"{status}_orders").alias(f"{status}_orders") for status in STATUSES],
-            "last_order",
-            zero_if_null("net").cast(EXACT).alias("net_revenue"),
-            ratio("net", "orders_with_lines").alias("aov"),
-            "top_category",
-        )
+    return tables.customers.join(_purchases(tables), "customer_id", "left").select(
+        "customer_id",
+        "region",
+        "segment",
+        *[zero_if_null(f"{status}_orders").alias(f"{status}_orders") for status in STATUSES],
+        "last_order",
+        zero_if_null("net").cast(EXACT).alias("net_revenue"),
+        ratio("net", "orders_with_lines").alias("aov"),
+        "top_category",
     )
 
 

@@ -7,25 +7,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import line_sum, total
-from tillbook.functions.periods import Period, date_literal, fiscal_month, fiscal_quarter, fiscal_year, month_start
-from tillbook.operators.sales import completed_sales, customer_lines, with_customer, with_product
+from tillbook.functions.periods import Period, date_literal, fiscal_month, fiscal_quarter, fiscal_year
+from tillbook.operators.joins import lookup
+from tillbook.operators.sales import (
+    category_sales,
+    completed_orders,
+    completed_sales,
+    customer_lines,
+    dated_by_month,
+    dated_in,
+    rollups,
+    with_customer,
+    with_order,
+    with_product,
+)
 from tillbook.sources.tables import Tables
 
+MONTH_CELL = ("region", "segment", "order_date")
+
 
 def sales_cells(tables: Tables, fy: int, with_prior: bool = False) -> DataFrame:
     """`revenue` and `order_count` by region, segment and fiscal month. `is_current` is false in the prior year."""
     sales = completed_sales(tables, Period.fiscal_year(fy, with_prior))
-    months = (
-        with_customer(sales, tables.customers, "region", "segment")
-        .groupBy("region", "segment", month_start("order_date").alias("start"))
-        .agg(total("net").alias("revenue"), F.count("*").alias("order_count"))
+    months = dated_by_month(with_customer(sales, tables.customers, "region", "segment")).groupBy(*MONTH_CELL)
+    return _on_fiscal_calendar(months.agg(total("net").alias("revenue"), F.count("*").alias("order_count")), fy)
+
+
+def sales_and_category_cells(tables: Tables, fy: int) -> tuple[DataFrame, DataFrame]:
+    """Stored `sales_cells` with the prior year, and `category_cells` by month, from one join of lines and orders."""
+    period = Period.fiscal_year(fy, with_prior=True)
+    orders = with_customer(completed_orders(tables.orders_in(period)), tables.customers, "region", "segment")
+    lines = lookup(tables.lines_in(period), tables.products.select("product_id", "category"), "product_id", "left")
+    months, categories = rollups(
+        category_sales(with_order(lines, dated_by_month(orders)), MONTH_CELL),
+        [MONTH_CELL, [*MONTH_CELL, "category"]],
+        total("net").alias("revenue"),
+        total("order_count").alias("order_count"),
     )
+    categories = dated_in(categories, Period.fiscal_year(fy)).dropna(subset="category")
+    return _on_fiscal_calendar(months, fy), categories.withColumn("fiscal_quarter", fiscal_quarter("order_date"))
+
+
+def _on_fiscal_calendar(months: DataFrame, fy: int) -> DataFrame:
     return months.select(
         "region",
         "segment",
-        (fiscal_year("start") == fy).alias("is_current"),
-        fiscal_quarter("start").alias("fiscal_quarter"),
-        fiscal_month("start").alias("fiscal_month"),
+        (fiscal_year("order_date") == fy).alias("is_current"),
+        fiscal_quarter("order_date").alias("fiscal_quarter"),
+        fiscal_month("order_date").alias("fiscal_month"),
         "revenue",
         "order_count",
     )

@@ -42,8 +42,9 @@ def slice_sales(tables: Tables, fy: int, choice: Slice = Slice()) -> DataFrame:
         if value != ALL:
             customers = customers.filter(F.col(attribute) == value)
     periods = {ALL: Period.fiscal_year(fy)} | {name: Period.fiscal_quarter(fy, n) for n, name in enumerate(QUARTERS, 1)}
-    orders = completed_orders(tables.orders, periods.get(choice.quarter)).filter(F.lit(choice.quarter in periods))
-    return tables.lines.join(with_customer(orders, customers), "order_id").select(
+    period = periods.get(choice.quarter)
+    orders = completed_orders(tables.orders_in(period)).filter(F.lit(period is not None))
+    return tables.lines_in(period).join(with_customer(orders, customers), "order_id").select(
         "item_id",
         "order_id",
         "customer_id",

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.periods import month_label
 from tillbook.model import COMPLETED, ORDERS
+from tillbook.operators.frames import stack
 from tillbook.operators.records import row_versions
-from tillbook.operators.sales import ORDER_MONTH, completed_sales, with_order_month
+from tillbook.operators.sales import completed_orders, completed_sales, order_sales
 from tillbook.parallel import run_together
 from tillbook.plans.loading.upserts import apply_changes, changed_rows
-from tillbook.plans.reports.sales import monthly_revenue
-from tillbook.plans.reports.suite import MONTHLY_VIEW
-from tillbook.sources.files import child
+from tillbook.plans.reports.sales import monthly_revenue, year_column
+from tillbook.plans.reports.suite import MONTHLY_VIEW, stored_view
+from tillbook.sources.files import exists
 from tillbook.sources.outputs import Output
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
@@ -34,38 +35,29 @@ def write_view(view: DataFrame, output: Output) -> DataFrame:
     return output.write(MONTHLY_VIEW, _one_writer_per_month(view), partition_by=["month"])
 
 
-def _months(rows: DataFrame) -> set[str]:
-    """The distinct months of a frame. The calendar bounds their number."""
-    return {row.month for row in rows.select("month").dropna().distinct().collect()}
-
-
 def _touched_months(corrections: DataFrame) -> set[str]:
-    """The months in which a corrected order counted before, or counts now."""
+    """The months in which a corrected order counted before, or counts now. The calendar bounds their number."""
     sides = (F.col("replaces"), F.struct("order_date", "status"))
     counted_in = [F.when(order.status == COMPLETED, month_label(order.order_date)) for order in sides]
-    return _months(corrections.select(F.explode(F.array(counted_in)).alias("month")))
+    return {month for (month,) in corrections.select(F.explode(F.array(counted_in))).dropna().distinct().collect()}
 
 
 def refresh_view(tables: Tables, corrections: DataFrame, output: Output) -> DataFrame:
-    """Recompute and replace only the months of the stored view that `corrections` touch; returns the whole view.
+    """Recompute and replace only the months of the stored view that corrections touch; returns the whole view.
 
-    Distinct buyers cannot be adjusted by adding and subtracting, hence whole months. Replacing a month does not
-    depend on what it held, so an interrupted refresh can simply be run again.
+    Distinct buyers cannot be adjusted by adding and subtracting, hence whole months, but only their lines are read.
+    Replacing a month does not depend on what it held, so an interrupted refresh can simply be run again.
     """
-    months = _touched_months(corrections)
-    in_months = F.col(ORDER_MONTH).isin(sorted(months))
-    stored = tables.orders if ORDER_MONTH in tables.orders.columns else with_order_month(tables.orders)
-    orders = with_order_month(apply_changes(stored.filter(in_months), corrections, ORDERS)).filter(in_months)
-    sales = completed_sales(Tables.of(sales_orders=orders, order_items=tables.lines))
-    rebuilt = materialize(monthly_revenue(sales, tables.customers))
-
-    path = output.path(MONTHLY_VIEW)
-    writer = _one_writer_per_month(rebuilt).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="month")
-    # A dynamic overwrite passes over a month for which it has no rows.
-    for month in sorted(months - _months(rebuilt)):
-        rebuilt.drop("month").limit(0).write.parquet(child(path, f"month={month}"), mode="overwrite")
-    return output.spark.read.schema(rebuilt.schema).parquet(path)
+    if not exists(output.spark, output.path(MONTHLY_VIEW)):
+        raise FileNotFoundError(f"there is no monthly view to refresh in {output.location}")
+    months = output.note_refreshed(MONTHLY_VIEW, _touched_months(corrections))
+    in_months = month_label("order_date").isin(months)
+    stored, moved_in = tables.orders.filter(in_months), corrections.filter(in_months)
+    lines = tables.lines_of(stack([stored, moved_in.select("order_id", "replaces.order_date")]))
+    orders = apply_changes(stored, corrections, ORDERS).filter(in_months)
+    rebuilt = materialize(monthly_revenue(order_sales(completed_orders(orders), lines), tables.customers))
+    output.replace_partitions(MONTHLY_VIEW, _one_writer_per_month(rebuilt), "month", months)
+    return stored_view(output)
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -87,3 +79,9 @@ def restate_monthly_revenue(tables: Tables, output: Output) -> DataFrame:
 
     before, corrections = run_together(output.spark, store_as_it_stands, lambda: order_corrections(tables))
     return output.write("restatement", restatement(before, refresh_view(tables, corrections, output)))
+
+
+def year_on_year_statement(year: int) -> str:
+    """SQL over the view for each month's revenue in `year` and in the year before."""
+    sums = (f"sum(if(fiscal_year = {chosen:d}, net_revenue, 0)) AS {year_column(chosen)}" for chosen in (year, year - 1))
+    return f"SELECT month_num, {', '.join(sums)} FROM {MONTHLY_VIEW} GROUP BY month_num"

@@ -1,23 +1,18 @@
-"""List prices over time. A best seller's many versions and lines are worked through in blocks of one hour."""
+"""List prices over time. A best seller's many versions and lines are worked through in even sort ranges."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import PAISE
 from tillbook.model import LINES, PRODUCTS
 from tillbook.operators.frames import stack
 from tillbook.operators.records import latest_versions, once_each, row_versions, sound_records
-from tillbook.operators.running import last_before, next_after, sum_before, with_running
+from tillbook.operators.running import last_before, next_after, sum_before, with_running_in_ranges
 from tillbook.sources.tables import Tables
 
 TRACKED = ("category", "unit_price", "cost_price")
 
 
-def _hour(moment: str) -> Column:
-    """A rising number for each hour. The stored row, which has no time, comes before them all."""
-    return F.coalesce(F.unix_date(F.col(moment).cast("date")).cast("long") * 24 + F.hour(moment), F.lit(-(2**63)))
-
-
 def product_price_history(tables: Tables) -> DataFrame:
     """Each product's successive categories, list prices and costs, with the time span for which each held.
 
@@ -26,11 +21,13 @@ def product_price_history(tables: Tables) -> DataFrame:
     sent = row_versions(tables[PRODUCTS.feed], PRODUCTS).drop("name")
     versions = stack([tables.products, latest_versions(sent, "product_id", "sent_at")])
     versions = versions.select("product_id", F.col("sent_at").alias("valid_from"), F.struct(*TRACKED).alias("terms"))
-    timeline = (["product_id"], _hour("valid_from"), ["valid_from"])
+    timeline = (["product_id"], ["valid_from"])
 
-    compared = with_running(versions, *timeline, previous=last_before(F.struct("valid_from", "terms")))
+    compared = with_running_in_ranges(versions, *timeline, previous=last_before(F.struct("valid_from", "terms")))
     changes = compared.filter(~F.col("terms").eqNullSafe(F.col("previous.terms"))).drop("previous")
-    spans = with_running(changes, *timeline, earlier=sum_before(F.lit(1)), valid_to=next_after(F.col("valid_from")))
+    spans = with_running_in_ranges(
+        changes, *timeline, earlier=sum_before(F.lit(1)), valid_to=next_after(F.col("valid_from"))
+    )
     return spans.select(
         "product_id",
         (F.col("earlier") + 1).cast("int").alias("version_no"),
@@ -54,10 +51,9 @@ def list_price_check(tables: Tables) -> DataFrame:
     deliveries = sound_records(tables[LINES.feed], LINES)
     lines = once_each(deliveries.select("product_id", "sent_at", "record_id", "unit_price"))
     is_line = F.col("price").isNull()
-    events = with_running(
+    events = with_running_in_ranges(
         stack([prices, lines]),
         ["product_id"],
-        _hour("sent_at"),
         ["sent_at", is_line, "record_id"],
         in_force=last_before(F.col("price")),
     )

@@ -1,9 +1,27 @@
 """Entry points for loading, merging and laying out the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillbook.plans.loading import extracts, inserts, keys, monthly_view, prices, screening, upserts, warehouse
+from pyspark.sql import functions as F
+
+from tillbook.functions.money import growth_pct
+from tillbook.model import REPORT_YEAR
+from tillbook.plans.analysis.queries import sales_fact
+from tillbook.plans.loading import (
+    extracts,
+    fact_refresh,
+    inserts,
+    keys,
+    monthly_view,
+    prices,
+    screening,
+    upserts,
+    warehouse,
+)
+from tillbook.plans.reports.queries import league_tables, monthly_revenue, run_view_sql
+from tillbook.plans.reports.sales import year_column
+from tillbook.sources.layout import DATABASE
 from tillbook.sources.outputs import Output
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import load_tables
 
 
@@ -18,13 +36,22 @@ def csv_load(spark: SparkSession, source: str, output: str | None = None) -> Dat
 
 
 def warehouse_layout(
-    spark: SparkSession, source: str, output: str | None = None, database: str = warehouse.DATABASE
+    spark: SparkSession, source: str, output: str | None = None, database: str = DATABASE
 ) -> DataFrame:
     """Store the tables partitioned, bucketed and sorted in the catalog; returns counts of what reads back."""
     stored = warehouse.write_layout(load_tables(spark, source), Output.for_job(spark, source, output), database)
     return warehouse.layout_inventory(stored)
 
 
+def warehouse_reports(
+    spark: SparkSession, source: str, output: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Lay the tables out in `output`, then answer `league_tables` from that folder alone."""
+    store = Output.for_job(spark, source, output)
+    warehouse.write_layout(load_tables(spark, source), store)
+    return league_tables(spark, store.location, year)
+
+
 def apply_defaults(spark: SparkSession, source: str) -> DataFrame:
     """The active flags, statuses and discounts of incoming records once omitted ones take their defaults."""
     return screening.apply_defaults(load_tables(spark, source))
@@ -56,6 +83,45 @@ def monthly_revenue_refresh(spark: SparkSession, source: str, output: str | None
     return monthly_view.restate_monthly_revenue(load_tables(spark, source), Output.for_job(spark, source, output))
 
 
+def monthly_view_store(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Store the monthly revenue view in `output`, a folder per month, and return it."""
+    return monthly_view.write_view(monthly_revenue(spark, source), Output.for_job(spark, source, output))
+
+
+def monthly_view_update(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Update the months that order corrections touch in the view already stored in `output`; returns the view."""
+    tables = load_tables(spark, source)
+    corrections = monthly_view.order_corrections(tables)
+    return monthly_view.refresh_view(tables, corrections, Output.for_job(spark, source, output))
+
+
+def stored_view_sql(spark: SparkSession, source: str, output: str | None = None, year: int = REPORT_YEAR) -> DataFrame:
+    """Store the monthly view and update it; returns the year-on-year report that it gave before and after."""
+    location = Output.for_job(spark, source, output).location
+
+    def report(state: str) -> DataFrame:
+        answer = run_view_sql(spark, location, monthly_view.year_on_year_statement(year))
+        growth = growth_pct(year_column(year), year_column(year - 1), 2)
+        return answer.select(F.lit(state).alias("view_state"), "*", growth.alias("yoy_growth_pct"))
+
+    monthly_view_store(spark, source, location)
+    before = materialize(report("before"))
+    monthly_view_update(spark, source, location)
+    return before.union(report("after"))
+
+
+def sales_fact_update(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Carry the four feeds into the sales fact already stored in `output`; returns the fact rows that changed."""
+    return fact_refresh.refresh_fact(load_tables(spark, source), Output.for_job(spark, source, output))
+
+
+def sales_fact_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the sales fact as the tables stand, then carry the feeds into it; returns the fact rows that changed."""
+    location = Output.for_job(spark, source, output).location
+    sales_fact(spark, source, location)
+    return sales_fact_update(spark, source, location)
+
+
 def product_price_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write and return the dated history of each product's category, list price and cost."""
     history = prices.product_price_history(load_tables(spark, source))

@@ -1,42 +1,58 @@
 """A physical layout that does for files what indexes do for a database.
 
-- By order date: orders are partitioned by month.
+- By order date: orders are partitioned by month, and lines by the month of their order.
 - By order: orders and lines lie in matching buckets, so they also join without a shuffle.
 - By customer: orders are sorted by customer within each file, so page statistics skip the other customers.
 - By region and segment: customers are partitioned by usual region and sorted by segment.
+
+Any job that is given the folder as its source uses all of this, in any later session.
 """
 
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tillbook.functions.periods import month_label, month_start
 from tillbook.model import CUSTOMERS, LINES, ORDERS, PRODUCTS, REGIONS, TABLES
 from tillbook.operators.frames import stack
-from tillbook.operators.sales import ORDER_MONTH, with_order_month
+from tillbook.operators.joins import lookup
+from tillbook.operators.sales import with_order_month
 from tillbook.parallel import run_together
 from tillbook.plans.quality.profile import null_cells
 from tillbook.sources.files import qualified
+from tillbook.sources.layout import (
+    BUCKETS_SORTED_BY,
+    CATALOG_CHANGE,
+    DATABASE,
+    ORDER_MONTH,
+    REGION_GROUP,
+    Layout,
+    create_database,
+)
 from tillbook.sources.outputs import Output
 from tillbook.sources.tables import Tables
 
-DATABASE = "tillbook"
-REGION_GROUP = "region_group"
-LINES_PER_BUCKET = 8_000_000
+LINES_PER_FILE = 8_000_000
 MAX_BUCKETS = 65_536
 
+# The partition of lines whose order is unknown. It sorts after every month.
+NO_MONTH = "none"
+
 
-def _bucket_count(lines: DataFrame) -> int:
-    """Enough buckets to keep each of a manageable size, and to give every core one to read."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return min(max(math.ceil(lines.count() / LINES_PER_BUCKET), cores), MAX_BUCKETS)
+def _bucket_count(tables: Tables) -> int:
+    """Enough buckets for the lines of the busiest month to fill files of a manageable size."""
+    months = tables.orders.groupBy(month_start("order_date")).count()
+    (busiest_share,) = months.agg(F.try_divide(F.max("count"), F.sum("count"))).first()
+    return min(max(math.ceil(tables.lines.count() * (busiest_share or 1) / LINES_PER_FILE), 1), MAX_BUCKETS)
 
 
-def _gathered(rows: DataFrame, buckets: int, *partitions: str) -> DataFrame:
+def _bucketed(name: str, rows: DataFrame, buckets: int) -> DataFrameWriter:
     """Bring each file's rows together. Rebalancing shares an oversized bucket out among several writers."""
     placed = rows.withColumn("bucket", F.pmod(F.hash("order_id"), buckets))
-    return placed.hint("rebalance", "bucket", *partitions).drop("bucket")
+    gathered = placed.hint("rebalance", "bucket", ORDER_MONTH).drop("bucket")
+    return gathered.write.partitionBy(ORDER_MONTH).bucketBy(buckets, "order_id").sortBy(BUCKETS_SORTED_BY[name])
 
 
 def _writers(tables: Tables, buckets: int) -> dict[str, DataFrameWriter]:
@@ -45,39 +61,39 @@ def _writers(tables: Tables, buckets: int) -> dict[str, DataFrameWriter]:
     region_group = F.when(F.col("region").isin(*REGIONS), F.col("region")).otherwise("other")
     customers = stored[CUSTOMERS.name].withColumn(REGION_GROUP, region_group).hint("rebalance", REGION_GROUP, "segment")
     customers = customers.sortWithinPartitions(REGION_GROUP, "segment", "customer_id")
-    orders = _gathered(with_order_month(stored[ORDERS.name]), buckets, ORDER_MONTH)
+    orders = with_order_month(stored[ORDERS.name])
+    lines = lookup(stored[LINES.name], orders.select("order_id", ORDER_MONTH), "order_id", "left")
     return {
         CUSTOMERS.name: customers.write.partitionBy(REGION_GROUP),
         PRODUCTS.name: stored[PRODUCTS.name].sortWithinPartitions("product_id").write,
-        ORDERS.name: orders.write.partitionBy(ORDER_MONTH).bucketBy(buckets, "order_id").sortBy("customer_id"),
-        LINES.name: _gathered(stored[LINES.name], buckets).write.bucketBy(buckets, "order_id").sortBy("order_id"),
+        ORDERS.name: _bucketed(ORDERS.name, orders, buckets),
+        LINES.name: _bucketed(LINES.name, lines.fillna({ORDER_MONTH: NO_MONTH}), buckets),
     }
 
 
-def open_warehouse(spark: SparkSession, database: str = DATABASE) -> Tables:
-    """The catalog tables made by `write_layout`, ready to be passed to any report."""
-    return Tables(lambda name: spark.table(f"{database}.{name}"))
-
-
 def write_layout(tables: Tables, output: Output, database: str = DATABASE, buckets: int | None = None) -> Tables:
-    """Store the four tables in `output` and enter them in the catalog as `<database>.<table>`."""
-    spark = output.spark
+    """Store the four tables in `output`, enter them in the catalog as `<database>.<table>`, and return them."""
+    spark, layout = output.spark, Layout(buckets or _bucket_count(tables))
 
     def save(name: str, writer: DataFrameWriter) -> None:
-        writer.saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=qualified(spark, output.path(name)))
+        writer.saveAsTable(layout.catalog_name(name), "parquet", "overwrite", path=qualified(spark, output.path(name)))
 
-    spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-        {"name": database, "location": qualified(spark, output.location)},
-    )
-    writers = _writers(tables, buckets or _bucket_count(tables.lines))
-    run_together(spark, *[partial(save, name, writer) for name, writer in writers.items()])
-    return open_warehouse(spark, database)
+    Layout.withdraw(spark, output.location)
+    create_database(spark, DATABASE, output.location)
+    run_together(spark, *[partial(save, *named) for named in _writers(tables, layout.buckets).items()])
+    layout.publish(spark, output.location)
+
+    create_database(spark, database, output.location)
+    for table in TABLES:
+        stored = f"SELECT {', '.join(table.columns)} FROM {layout.catalog_name(table.name)}"
+        with CATALOG_CHANGE:
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{table.name} AS {stored}")
+    return Tables(lambda name: spark.table(layout.catalog_name(name)))
 
 
 def layout_inventory(warehouse: Tables) -> DataFrame:
     """Rows, id range and nulls per order month, customer region and whole table, to compare with the source."""
-    slices = {ORDERS: F.col(ORDER_MONTH), CUSTOMERS: F.col("region")}
+    slices = {ORDERS: month_label("order_date"), CUSTOMERS: F.col("region")}
     return stack(
         warehouse[table.name]
         .groupBy(F.lit(table.name).alias("table_name"), slices.get(table, F.lit("all")).alias("slice_value"))

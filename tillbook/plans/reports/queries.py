@@ -14,7 +14,7 @@ def monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Orders, buyers, revenue and mean line value by month, region and segment; also a SQL view of this name."""
     tables = load_tables(spark, source)
     view = sales.monthly_revenue(completed_sales(tables), tables.customers)
-    view.createOrReplaceTempView(suite.MONTHLY_VIEW)
+    suite.name_views({suite.MONTHLY_VIEW: view})
     return view
 
 
@@ -57,10 +57,26 @@ def frequency_cohorts(spark: SparkSession, source: str) -> DataFrame:
     return buyers.frequency_cohorts(load_tables(spark, source).orders)
 
 
-def run_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
-    """Answer a Spark SQL statement over the four tables and the view `monthly_revenue`."""
-    suite.register_views(load_tables(spark, source))
-    return spark.sql(statement)
+def league_tables(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+    """A year's regions, segments and best categories ranked by revenue. The tables also become SQL views."""
+    tables = load_tables(spark, source)
+    suite.register_views(tables)
+    return sales.league_tables(tables, year)
+
+
+def run_sql(spark: SparkSession, source: str, statement: str, view_in: str | None = None) -> DataFrame:
+    """Answer Spark SQL over the four tables and `monthly_revenue`, computed afresh or as stored in `view_in`."""
+    monthly = suite.stored_view(Output(spark, view_in)) if view_in else None
+    with suite.VIEW_NAMES:
+        suite.register_views(load_tables(spark, source), monthly)
+        return spark.sql(statement)
+
+
+def run_view_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Answer Spark SQL from the `monthly_revenue` view stored in `source`, without any of the base tables."""
+    with suite.VIEW_NAMES:
+        suite.name_views({suite.MONTHLY_VIEW: suite.stored_view(Output(spark, source))})
+        return spark.sql(statement)
 
 
 def yearly_totals(spark: SparkSession, source: str) -> DataFrame:

@@ -9,7 +9,20 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.functions.periods import Period, month_label, month_start
-from tillbook.operators.sales import completed_lines, dated_in, sales_with_buyers, with_customer, with_product
+from tillbook.operators.frames import stack
+from tillbook.operators.joins import lookup
+from tillbook.operators.sales import (
+    category_sales,
+    completed_lines,
+    completed_orders,
+    dated_by_month,
+    dated_in,
+    rollups,
+    sales_with_buyers,
+    summed_measures,
+    with_customer,
+    with_product,
+)
 from tillbook.sources.tables import Tables
 
 
@@ -83,6 +96,30 @@ def segment_performance(sales: DataFrame, customers: DataFrame, year: int) -> Da
     )
 
 
+def profit_measures() -> dict[str, Column]:
+    """What `rank_categories` needs besides `net`, as aggregates over lines that carry their product's cost."""
+    markup = "unit_price - cost_price"
+    return {
+        "units_sold": F.sum("quantity"),
+        "profit": money.line_sum(markup),
+        "markup": money.line_sum(markup, discounted=False),
+        "gross": money.line_sum(discounted=False),
+    }
+
+
+def rank_categories(totals: DataFrame, top: int = 10) -> DataFrame:
+    """The rows of `category_profitability` from each category's `total_orders`, `net` and `profit_measures`."""
+    categories = totals.select(
+        "category",
+        "total_orders",
+        "units_sold",
+        F.col("net").cast(money.PAISE).alias("net_revenue"),
+        F.col("profit").cast(money.PAISE).alias("gross_profit"),
+        money.rounded_percent("markup", "gross", 2).alias("margin_pct"),
+    )
+    return categories.orderBy(F.desc("net_revenue"), "category").limit(top)
+
+
 def category_profitability(tables: Tables, year: int, top: int = 10) -> DataFrame:
     """The `top` categories by a year's revenue, with orders, units, gross profit and margin.
 
@@ -91,14 +128,37 @@ def category_profitability(tables: Tables, year: int, top: int = 10) -> DataFram
     after full cost.
     """
     lines = with_product(completed_lines(tables, Period.year(year)), tables.products, "category", "cost_price")
-    markup = "unit_price - cost_price"
-    categories = lines.groupBy("category").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("quantity").alias("units_sold"),
-        money.line_sum().cast(money.PAISE).alias("net_revenue"),
-        money.line_sum(markup).cast(money.PAISE).alias("gross_profit"),
-        money.line_sum(markup, discounted=False).alias("markup"),
-        money.line_sum(discounted=False).alias("gross"),
+    measures = {"total_orders": F.count_distinct("order_id"), "net": money.line_sum(), **profit_measures()}
+    return rank_categories(lines.groupBy("category").agg(*[m.alias(name) for name, m in measures.items()]), top)
+
+
+def booked_summaries(tables: Tables, year: int, period: Period | None = None) -> tuple[DataFrame, DataFrame]:
+    """From one join of lines and orders: sales by customer and month, and the totals by category for `year`."""
+    catalogue = tables.products.select("product_id", "category", "cost_price")
+    lines = lookup(tables.lines_in(period), catalogue, "product_id", "left")
+    booked = dated_by_month(completed_orders(tables.orders_in(period))).join(lines, "order_id", "left")
+    sales = category_sales(booked, ["customer_id", "order_date"], **profit_measures())
+    by_customer, by_category = rollups(
+        sales.withColumn("order_year", F.year("order_date")),
+        [["customer_id", "order_date", "has_lines"], ["category", "order_year"]],
+        F.count("*").alias("total_orders"),
+        *summed_measures(),
+        *[F.sum(name).alias(name) for name in profit_measures()],
+    )
+    return by_customer, by_category.filter(F.isnotnull("category") & (F.col("order_year") == year))
+
+
+def league_tables(tables: Tables, year: int) -> DataFrame:
+    """A year's regions, segments and ten best categories, each ranked by revenue, as the rows of one frame."""
+    booked, categories = booked_summaries(tables, year, Period.year(year))
+    reports = {
+        "region": region_performance(booked, tables.customers, year),
+        "segment": segment_performance(booked, tables.customers, year),
+        "category": rank_categories(categories),
+    }
+    rows = stack(
+        report.select(F.lit(name).alias("report"), F.col(name).alias("group_value"), "total_orders", "net_revenue")
+        for name, report in reports.items()
     )
-    categories = categories.withColumn("margin_pct", money.rounded_percent("markup", "gross", 2))
-    return categories.drop("markup", "gross").orderBy(F.desc("net_revenue"), "category").limit(top)
+    position = F.row_number().over(Window.partitionBy("report").orderBy(F.desc("net_revenue"), "group_value"))
+    return rows.select("report", "group_value", position.alias("report_position"), "total_orders", "net_revenue")

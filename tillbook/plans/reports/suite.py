@@ -1,18 +1,38 @@
 """Publishing all standard reports in one run."""
 
+from collections.abc import Mapping
+from threading import RLock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.money import EXACT, total
 from tillbook.operators.frames import stack
-from tillbook.operators.sales import completed_sales, per_customer_month
+from tillbook.operators.sales import completed_sales
 from tillbook.parallel import run_together
 from tillbook.plans.reports import buyers, sales
 from tillbook.sources.outputs import Output
-from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 MONTHLY_VIEW = "monthly_revenue"
+_MONTHLY_COLUMNS = """
+    month string, fiscal_year int, month_num int, region string, segment string,
+    total_orders long, unique_customers long, net_revenue decimal(38,6), avg_order_value double"""
+
+# A session's threads share its view names, so a statement holds this from naming its views until it is resolved.
+VIEW_NAMES = RLock()
+
+
+def stored_view(output: Output) -> DataFrame:
+    """The monthly view as an earlier job stored it in `output`."""
+    return output.read(MONTHLY_VIEW, StructType.fromDDL(_MONTHLY_COLUMNS))
+
+
+def name_views(views: Mapping[str, DataFrame]) -> None:
+    with VIEW_NAMES:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
 
 
 def register_views(tables: Tables, monthly: DataFrame | None = None) -> None:
@@ -20,22 +40,21 @@ def register_views(tables: Tables, monthly: DataFrame | None = None) -> None:
 
     The monthly view is computed whenever it is queried, unless its stored rows are passed as `monthly`.
     """
-    for name, rows in tables.stored().items():
-        rows.createOrReplaceTempView(name)
     if monthly is None:
         monthly = sales.monthly_revenue(completed_sales(tables), tables.customers)
-    monthly.createOrReplaceTempView(MONTHLY_VIEW)
+    name_views(tables.stored() | {MONTHLY_VIEW: monthly})
 
 
 def _write_revenue_reports(tables: Tables, output: Output, year: int) -> dict[str, DataFrame]:
-    """Four reports from a single pass over the lines."""
-    booked = materialize(per_customer_month(completed_sales(tables, keep_lineless=True)))
+    """Five reports from a single pass over the lines."""
+    booked, categories = sales.booked_summaries(tables, year)
     return output.write_all(
         {
             "monthly_revenue": sales.monthly_revenue(booked, tables.customers),
             "yoy_revenue": sales.yoy_revenue(booked, tables.customers, year),
             "region_performance": sales.region_performance(booked, tables.customers, year),
             "segment_performance": sales.segment_performance(booked, tables.customers, year),
+            "category_profitability": sales.rank_categories(categories),
         }
     )
 
@@ -44,7 +63,6 @@ def _write_other_reports(tables: Tables, output: Output, year: int) -> dict[str,
     return output.write_all(
         {
             "churn_by_quarter": buyers.churn_by_quarter(tables.customers, year),
-            "category_profitability": sales.category_profitability(tables, year),
             "frequency_cohorts": buyers.frequency_cohorts(tables.orders),
         }
     )

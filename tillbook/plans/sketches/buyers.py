@@ -42,6 +42,7 @@ def category_overlap(tables: Tables, year: int) -> DataFrame:
     earlier = F.explode(F.sequence(F.lit(1), F.col("position") - 1))
     pairs = (
         positions.filter(F.col("position") > 1)
+        .repartition(sketches.sparkSession.sparkContext.defaultParallelism, "position")
         .select(F.col("category").alias("category_b"), earlier.alias("position"))
         .join(positions.toDF("category_a", "position"), "position")
         .join(sketches.toDF("category_a", "sketch_a"), "category_a")

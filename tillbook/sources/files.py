@@ -34,6 +34,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it appears all at once even on an object store."""
     file_system, hadoop_path = resolve(spark, path)
@@ -45,3 +50,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, hadoop_path = resolve(spark, path)
     with closing(file_system.create(hadoop_path, True)) as stream:
         stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file whole."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())

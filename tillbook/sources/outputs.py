@@ -1,20 +1,23 @@
 """Where jobs put their results."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillbook.parallel import run_together
-from tillbook.sources.files import child, qualified
+from tillbook.sources.files import child, escape_glob, matching, qualified, touch
 from tillbook.sources.formats import read_files, write_files
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+REFRESHED = "_refreshed"
+
 
 @dataclass(frozen=True)
 class Output:
@@ -59,3 +62,26 @@ class Output:
         """Write independent datasets side by side and return scans of them by name."""
         writes = [partial(self.write, name, rows, file_format) for name, rows in datasets.items()]
         return dict(zip(datasets, run_together(self.spark, *writes)))
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """A scan of a Parquet dataset that an earlier job wrote."""
+        return read_files(self.spark, self.path(name), "parquet", schema).select(schema.names)
+
+    def note_refreshed(self, name: str, partitions: Collection) -> list[str]:
+        """Record that a refresh touches these partitions, and return all that any has since the dataset was written.
+
+        A refresh must redo those of earlier ones too, because a newer record may have undone an older correction.
+        """
+        notes = child(self.path(name), REFRESHED)
+        for partition in partitions:
+            touch(self.spark, child(notes, str(partition)))
+        return sorted(path.rpartition("/")[2] for path in matching(self.spark, child(escape_glob(notes), "*")))
+
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, partitions: Collection[str]) -> None:
+        """Make stored `rows` all that these partitions of a Parquet dataset hold, and leave the others alone."""
+        path = self.path(name)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+        # A dynamic overwrite passes over a partition for which it has no rows.
+        for emptied in sorted(set(partitions) - {str(value) for (value,) in rows.select(column).distinct().collect()}):
+            rows.drop(column).limit(0).write.parquet(child(path, f"{column}={emptied}"), "overwrite")
+        log.info("rewrote %d partitions of %s", len(partitions), path)

@@ -6,8 +6,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.periods import Period, month_label, month_start
 from tillbook.model import CUSTOMERS, LINES, ORDERS, PRODUCTS, SCHEMAS, TABLES, Table
+from tillbook.operators.ranges import spanning
 from tillbook.sources.files import child
+from tillbook.sources.layout import ORDER_MONTH, PARTITIONED_BY, Layout
 
 
 class Tables:
@@ -22,7 +25,7 @@ class Tables:
         return cls(frames.__getitem__)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open(name)
+        return self._open(name).drop(*PARTITIONED_BY.values())
 
     @property
     def customers(self) -> DataFrame:
@@ -40,6 +43,38 @@ class Tables:
     def lines(self) -> DataFrame:
         return self[LINES.name]
 
+    def _is_by_month(self, name: str) -> bool:
+        return ORDER_MONTH in self._open(name).columns
+
+    def _in_months(self, name: str, period: Period) -> DataFrame:
+        first = f"{period.first:%Y-%m}" if period.first else ""
+        return self._open(name).filter(F.col(ORDER_MONTH).between(first, f"{period.last:%Y-%m}")).drop(ORDER_MONTH)
+
+    def orders_in(self, period: Period | None) -> DataFrame:
+        """The orders of a period, or all. If they are stored by month, the other months' files are not even opened."""
+        if period is None:
+            return self.orders
+        orders = self._in_months(ORDERS.name, period) if self._is_by_month(ORDERS.name) else self.orders
+        return orders.filter(period.holds("order_date"))
+
+    def lines_in(self, period: Period | None) -> DataFrame:
+        """At least the lines of `orders_in(period)`, and as few others as can be skipped without a join.
+
+        Unless lines are stored by month, this looks up the range of the period's order ids, which rise with time.
+        """
+        if period is None:
+            return self.lines
+        if self._is_by_month(LINES.name):
+            return self._in_months(LINES.name, period)
+        return self.lines.filter(spanning(self.orders_in(period), "order_id"))
+
+    def lines_of(self, orders: DataFrame) -> DataFrame:
+        """Like `lines_in`, for some of the stored orders with their stored dates."""
+        if not self._is_by_month(LINES.name):
+            return self.lines.filter(spanning(orders, "order_id", month_start("order_date")))
+        months = [month for (month,) in orders.select(month_label("order_date")).distinct().collect()]
+        return self._open(LINES.name).filter(F.col(ORDER_MONTH).isin(months)).drop(ORDER_MONTH)
+
     def stored(self) -> dict[str, DataFrame]:
         """The four stored tables by name, with their declared columns only."""
         return {table.name: self[table.name].select(table.columns) for table in TABLES}
@@ -55,8 +90,15 @@ def table_path(location: str, name: str, file_format: str = "parquet") -> str:
 
 
 def load_tables(spark: SparkSession, location: str) -> Tables:
-    """Open the Parquet tables in `location` with their declared schemas."""
-    return Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name)))
+    """Open the Parquet tables in `location` with their declared schemas, and with their layout if they have one."""
+    layout = Layout.find(spark, location)
+
+    def open_table(name: str) -> DataFrame:
+        if layout and name in PARTITIONED_BY:
+            return layout.open_table(spark, name, table_path(location, name))
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
+
+    return Tables(open_table)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
