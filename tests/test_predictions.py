@@ -1,6 +1,7 @@
 """Held-out accuracy, and proof that what happened later does not reach the models."""
 
 import random
+from collections.abc import Callable
 from datetime import date, timedelta
 
 import numpy as np
@@ -8,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.comparison import assert_same_rows, query, rows_of
-from tests.datasets import customer, product, read_tables, single_line_orders, write_tables
+from tests.datasets import Rows, customer, product, read_tables, single_line_orders, write_tables
 from tillbook.model import REGIONS
 from tillbook.plans.predictions import queries
 from tillbook.sql_text import expand
@@ -179,6 +180,46 @@ def test_a_discount_effect_is_found_where_it_was_planted_despite_confounding(spa
     assert dict(by_segment) == pytest.approx({"basic": 0.2, "premium": 0.0}, abs=0.04)
 
 
+def shoppers(risk: Callable[[int, bool], float]) -> Rows:
+    """Customers with several orders of several lines, any of which may be discounted, who churn by `risk`."""
+    dice, customers, orders, lines = random.Random(5), [], [], []
+    for key in range(10_000):
+        discounts = []
+        for day in range(1, dice.randint(2, 6)):
+            orders.append((len(orders), key, date(2023, dice.randint(7, 12), day), "completed"))
+            for _ in range(dice.randint(1, 4)):
+                discounts.append(10 * (dice.random() < 0.1))
+                lines.append((len(lines), orders[-1][0], 1, 1, 100, discounts[-1]))
+        leaves = dice.random() < risk(len(discounts), any(discounts))
+        customers.append(customer(key, churned="2024-06-01" if leaves else None))
+    return {"customers": customers, "sales_orders": orders, "order_items": lines}
+
+
+def test_a_discount_counts_on_whichever_line_it_sits(spark, tmp_path):
+    tables = shoppers(lambda lines, discounted: 0.3 if discounted else 0.5)
+    effects = rows_of(queries.discount_retention_effect(spark, write_tables(tmp_path / "a", **tables)))
+    assert np.mean([row[-1] for row in effects]) == pytest.approx(0.2, abs=0.03)
+
+    new_ids = random.Random(6).sample(range(10**6), len(tables["order_items"]))
+    tables["order_items"] = [(key, *line[1:]) for key, line in zip(new_ids, tables["order_items"])]
+    assert_same_rows(rows_of(queries.discount_retention_effect(spark, write_tables(tmp_path / "b", **tables))), effects)
+
+
+def test_no_effect_is_found_where_only_buying_more_keeps_customers(spark, tmp_path):
+    source = write_tables(tmp_path, **shoppers(lambda lines, discounted: 0.8 * 0.85**lines))
+    assert queries.discount_retention_effect(spark, source).toPandas().churn_reduction.mean() == pytest.approx(0, abs=0.02)
+
+
+@pytest.mark.parametrize("model", [queries.churn_prediction, queries.customer_spend_forecast])
+def test_an_order_eighteen_months_old_moves_the_prediction(spark, sample, tmp_path, model):
+    tables, lapsed, never = read_tables(sample), 10**12, 10**12 + 1
+    tables["customers"] += [customer(lapsed), customer(never)]
+    tables["sales_orders"].append((lapsed, lapsed, "2022-06-30", "completed"))
+    tables["order_items"].append((lapsed, lapsed, 1, 1, 5000, 0))
+    predicted = {key: value for key, value, _ in rows_of(model(spark, write_tables(tmp_path, **tables)))}
+    assert predicted[lapsed] != pytest.approx(predicted[never], rel=0.01)
+
+
 @pytest.mark.parametrize("dataset", ["awkward", "empty"])
 def test_discount_effects_cover_everyone_on_the_books(spark, request, dataset):
     source = request.getfixturevalue(dataset)

@@ -1,17 +1,25 @@
 """Who is likely to leave, and whom a discount might keep."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import Period, date_literal
-from tillbook.operators.sales import completed_orders
-from tillbook.plans.predictions.history import customer_snapshots, snapshot_features
+from tillbook.operators.sales import completed_orders, completed_sales
+from tillbook.plans.predictions.history import (
+    customer_snapshots,
+    mean_order_value,
+    order_age,
+    saturating,
+    snapshot_features,
+    usual_order_value,
+)
 from tillbook.plans.predictions.regression import Features, fit
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
+# A customer counts as discounted if any line in this many days, July to December, was.
+EXPOSURE_DAYS = 184
+
 # Differences in the effect between customers are expected to be about this fraction of the effect itself.
 _INTERACTION_SCALE = 0.3
 
@@ -26,24 +34,36 @@ def churn_prediction(tables: Tables, year: int) -> DataFrame:
     A logistic model learns from how the customers of a year earlier fared over the twelve months that followed.
     """
     eves = [Period.year(year - 2).last, Period.year(year - 1).last]
-    snapshots = customer_snapshots(tables.customers, completed_orders(tables.orders), eves).filter(~F.col("has_left"))
-    snapshots = materialize(snapshots.withColumn("churned", _churned_in(F.year("as_of") + 1)))
-    is_past, features = F.col("as_of") == date_literal(eves[0]), snapshot_features()
+    sales = completed_sales(tables, Period.until(eves[1]), keep_lineless=True)
+    sales = materialize(sales.select("customer_id", "order_date", "net"))
+    snapshots = customer_snapshots(tables.customers, sales, eves, spend=F.greatest("net", F.lit(0)))
+    snapshots = materialize(snapshots.filter("NOT has_left").withColumn("churned", _churned_in(F.year("as_of") + 1)))
+    is_past, overall = F.col("as_of") == date_literal(eves[0]), mean_order_value(snapshots)
+    features = {**snapshot_features(), "order_value": saturating(usual_order_value(overall), overall)}
     model = fit(snapshots.filter(is_past), features, F.col("churned"), "binomial")
     return snapshots.filter(~is_past).select(
         "customer_id", model.predict(features).alias("churn_probability"), "churned"
     )
 
 
-def _first_order_discounts(tables: Tables, period: Period) -> DataFrame:
-    """Whether the first line of each customer's first completed order in `period` was `discounted`.
+def _orders_with_discounts(tables: Tables, period: Period) -> DataFrame:
+    """Each completed order with its number of `lines` and of `discounted_lines`, those with a real price cut."""
+    is_discounted = (F.col("discount_pct") > 0) & (F.col("discount_pct") <= 100)
+    by_order = tables.lines_in(period).groupBy("order_id")
+    counts = by_order.agg(F.count("*").alias("lines"), F.count_if(is_discounted).alias("discounted_lines"))
+    return completed_orders(tables.orders_in(period)).join(counts, "order_id", "left").drop("order_id")
+
+
+def _chances_of_a_discount() -> Features:
+    """Whoever buys more is likelier to meet a discount by accident, so both models must see how much was bought.
 
-    Looking at a single line keeps frequent or big buyers from counting as discounted for having had more chances.
+    A discount takes a purchase, so a customer without a recent one is assessed as if they made one.
     """
-    known = tables.lines.filter(F.col("discount_pct").between(0, 100))
-    orders = known.groupBy("order_id").agg(F.min_by(F.col("discount_pct") > 0, "item_id").alias("discounted"))
-    customers = completed_orders(tables.orders, period).join(orders, "order_id").groupBy("customer_id")
-    return customers.agg(F.min_by("discounted", "order_id").alias("discounted"))
+    lines, orders = (F.greatest(name, F.lit(1)) for name in ("exposed_lines", "exposed_orders"))
+    return {
+        **{f"lines_over_{halfway}": saturating(lines, halfway) for halfway in (1, 4, 16)},
+        **{f"orders_over_{halfway}": saturating(orders, halfway) for halfway in (1, 4)},
+    }
 
 
 def _with_treatment(features: Features, discounted: Column) -> Features:
@@ -58,25 +78,25 @@ def _with_treatment(features: Features, discounted: Column) -> Features:
 def discount_retention_effect(tables: Tables, year: int) -> DataFrame:
     """For each customer on the books at the end of `year`: the yearly churn risk without and with a discount.
 
-    Buyers of the half year before `year` who did and did not get a discount are compared on their churn during
-    `year`. A propensity model weights the two groups to look alike, and a weighted logistic model then estimates
-    how the effect varies. The data are observational: anything unrecorded that sways both discounts and churn
-    biases `churn_reduction`, so treat it as a ranking for a trial rather than as proof.
+    Buyers of the half year before `year` who did and did not get a discount on any of their lines are compared on
+    their churn during `year`. A propensity model weights the two groups to look alike, also in how much they bought,
+    and a weighted logistic model then estimates how the effect varies. The data are observational: anything
+    unrecorded that sways both discounts and churn biases `churn_reduction`, so treat it as a ranking for a trial
+    rather than as proof.
     """
-    exposure, today = Period.months(year - 1, 7, 6), Period.year(year).last
-    baseline = exposure.first - timedelta(1)
-    snapshots = materialize(customer_snapshots(tables.customers, completed_orders(tables.orders), [baseline, today]))
-    is_past, features = F.col("as_of") == date_literal(baseline), snapshot_features()
-    stayed = ~Period.until(exposure.last).holds("churn_dt") | F.col("churn_dt").isNull()
-    study = materialize(
-        snapshots.filter(is_past & stayed).join(_first_order_discounts(tables, exposure), "customer_id")
-    )
-
-    discounted = F.col("discounted")
+    eve, today = Period.year(year - 1).last, Period.year(year).last
+    orders = materialize(_orders_with_discounts(tables, Period.until(today)))
+    counts = {"exposed_orders": F.lit(1), "exposed_lines": F.col("lines"), "discounts": F.col("discounted_lines")}
+    exposure = {name: F.when(order_age() < EXPOSURE_DAYS, count) for name, count in counts.items()}
+    snapshots = materialize(customer_snapshots(tables.customers, orders, [eve, today], **exposure).filter("NOT has_left"))
+    is_past, features = F.col("as_of") == date_literal(eve), {**snapshot_features(), **_chances_of_a_discount()}
+    study = snapshots.filter(is_past & (F.col("exposed_lines") > 0))
+
+    discounted = F.col("discounts") > 0
     propensity = fit(study, features, discounted, "binomial").predict(features)
     overlap_weight = 2 * F.when(discounted, 1 - propensity).otherwise(propensity)
     model = fit(study, _with_treatment(features, discounted), _churned_in(year), "binomial", overlap_weight)
-    risks = snapshots.filter(~is_past & ~F.col("has_left")).select(
+    risks = snapshots.filter(~is_past).select(
         "customer_id",
         model.predict(_with_treatment(features, F.lit(False))).alias("churn_without_discount"),
         model.predict(_with_treatment(features, F.lit(True))).alias("churn_with_discount"),

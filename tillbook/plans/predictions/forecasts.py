@@ -9,14 +9,18 @@ from tillbook.functions.money import EXACT, ratio, zero_if_null
 from tillbook.functions.periods import Period, date_literal, month_start
 from tillbook.model import REGIONS
 from tillbook.operators.sales import completed_sales
-from tillbook.plans.predictions.history import customer_snapshots, snapshot_features
+from tillbook.plans.predictions.history import (
+    customer_snapshots,
+    mean_order_value,
+    order_rate,
+    snapshot_features,
+    usual_order_value,
+)
 from tillbook.plans.predictions.regression import fit
 from tillbook.plans.revenue.daily import trading_days
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
-# A customer's own mean order value is blended with the overall one as if that had been seen this many times.
-_PRIOR_ORDERS = 5
 # No account counts for more in a fit than one with this many orders.
 _MAX_WEIGHT = 20
 
@@ -30,21 +34,19 @@ _OUTLIER_FACTOR = 2.0
 def customer_spend_forecast(tables: Tables, year: int) -> DataFrame:
     """The expected and the actual revenue in `year` of each customer who was registered when it began.
 
-    A customer's run rate is their recent orders, plus one, times their usual order value. A Poisson model learns
-    from the year before which multiple of that run rate a customer like them goes on to spend.
+    A customer's run rate is their orders per year over their whole history times their usual order value. A Poisson
+    model learns from the year before which multiple of that run rate a customer like them goes on to spend.
     """
     eves = [Period.year(year - 2).last, Period.year(year - 1).last]
-    sales = materialize(
-        completed_sales(tables, Period.months(year - 2, 1, 36)).select("customer_id", "order_date", "net")
-    )
+    sales = completed_sales(tables, Period.until(Period.year(year).last))
+    sales = materialize(sales.select("customer_id", "order_date", "net"))
     outcomes = sales.groupBy("customer_id", F.date_sub(F.trunc("order_date", "year"), 1).alias("as_of"))
     outcomes = outcomes.agg(F.sum("net").alias("net"))
     snapshots = customer_snapshots(tables.customers, sales, eves, spend=F.greatest("net", F.lit(0)))
     snapshots = materialize(snapshots.join(outcomes, ["customer_id", "as_of"], "left"))
 
     is_past, orders, actual = F.col("as_of") == date_literal(eves[0]), F.col("orders"), zero_if_null("net")
-    overall_value = snapshots.agg(ratio(F.sum("spend"), F.sum(orders))).first()[0] or 1.0
-    run_rate = (orders + 1) * (F.col("spend").cast("double") + _PRIOR_ORDERS * overall_value) / (orders + _PRIOR_ORDERS)
+    run_rate = order_rate() * usual_order_value(mean_order_value(snapshots))
     features = {**snapshot_features(), "has_left": F.col("has_left")}
     multiple = F.greatest(actual, F.lit(0)) / run_rate
     model = fit(snapshots.filter(is_past), features, multiple, "poisson", F.least(orders + 1, F.lit(_MAX_WEIGHT)))

@@ -1,39 +1,50 @@
 """What was known about each customer on a given day."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import total
+from tillbook.functions.money import ratio, total
 from tillbook.functions.periods import Period, date_literal
 from tillbook.model import REGIONS, SEGMENTS
 from tillbook.operators.sales import dated_in
 from tillbook.plans.predictions.regression import Features
 
-# A fixed window gives the day that a model learns from as much history as the later day that it predicts for.
-LOOKBACK_DAYS = 270
 RECENT_DAYS = 90
+DAYS_PER_YEAR = 365.25
+
+# The order history counts as beginning once this share of it has passed, so misdated orders cannot stretch it.
+_MISDATED_SHARE = 0.001
+# Every customer starts from one order in this many years, and from this many orders of the overall mean value.
+_PRIOR_YEARS = 0.5
+_PRIOR_ORDERS = 5
+
+
+def order_age() -> Column:
+    """The days from an order to the day of a snapshot, for use in the `amounts` of `customer_snapshots`."""
+    return F.datediff("as_of", "order_date")
 
 
 def customer_snapshots(customers: DataFrame, orders: DataFrame, days: Sequence[date], **amounts: Column) -> DataFrame:
-    """One row per `as_of` day and customer registered by then, with their orders in the `LOOKBACK_DAYS` up to it.
+    """One row per `as_of` day and customer registered by then, with all their orders up to it.
 
-    Each of `amounts` is summed over those orders. `has_left` tells whether the customer had churned by then;
-    `churn_dt` is passed on as it is for building labels, and must not be used as a feature.
+    Each of `amounts` is summed over those orders, and `observed_days` is the time in which they could be seen.
+    `has_left` tells whether the customer had churned by then; `churn_dt` is passed on as it is for building labels,
+    and must not be used as a feature.
     """
-    as_of = F.explode(F.array([date_literal(day) for day in days]))
-    age = F.datediff("as_of", "order_date")
+    as_of, age = F.explode(F.array([date_literal(day) for day in days])), order_age()
+    history = dated_in(orders, Period.until(max(days)))
+    (opened,) = history.agg(F.percentile(F.unix_date("order_date"), _MISDATED_SHARE).cast("int")).first()
     sums = {"orders": F.lit(1), "recent_orders": (age < RECENT_DAYS).cast("int")} | amounts
-    activity = (
-        dated_in(orders, Period(min(days) - timedelta(LOOKBACK_DAYS), max(days)))
-        .withColumn("as_of", as_of)
-        .filter(age.between(0, LOOKBACK_DAYS - 1))
-        .groupBy("customer_id", "as_of")
-        .agg(F.min(age).alias("idle_days"), *[total(amount).alias(name) for name, amount in sums.items()])
-    )
-    registered = customers.withColumn("as_of", as_of).filter(F.col("registration_dt") <= F.col("as_of"))
+    totals = [total(amount).alias(name) for name, amount in sums.items()]
+    known = history.withColumn("as_of", as_of).filter(age >= 0).groupBy("customer_id", "as_of")
+    activity = known.agg(F.min(age).alias("idle_days"), F.max(age).alias("buying_days"), *totals)
+
+    tenure = F.datediff("as_of", "registration_dt")
+    observed = F.greatest(F.least(tenure, F.unix_date("as_of") - F.lit(opened).cast("int")), "buying_days", F.lit(0))
+    registered = customers.withColumn("as_of", as_of).filter(tenure >= 0)
     return registered.join(activity, ["customer_id", "as_of"], "left").select(
         "customer_id",
         "as_of",
@@ -41,25 +52,47 @@ def customer_snapshots(customers: DataFrame, orders: DataFrame, days: Sequence[d
         "segment",
         "churn_dt",
         F.coalesce(F.col("churn_dt") <= F.col("as_of"), F.lit(False)).alias("has_left"),
-        F.datediff("as_of", "registration_dt").alias("tenure_days"),
-        F.coalesce("idle_days", F.lit(LOOKBACK_DAYS)).alias("idle_days"),
+        tenure.alias("tenure_days"),
+        observed.alias("observed_days"),
+        F.coalesce("idle_days", observed).alias("idle_days"),
         *[F.coalesce(name, F.lit(0)).alias(name) for name in sums],
     )
 
 
+def order_rate() -> Column:
+    """Orders per observed year. Unlike a count, it means the same early in the history as late."""
+    return (F.col("orders") + 1) / (F.col("observed_days") / DAYS_PER_YEAR + _PRIOR_YEARS)
+
+
+def mean_order_value(snapshots: DataFrame) -> float:
+    """The mean over snapshots that have the amount `spend`; 1 if nothing was spent."""
+    return snapshots.agg(ratio(F.sum("spend"), F.sum("orders"))).first()[0] or 1.0
+
+
+def usual_order_value(overall: float) -> Column:
+    """A customer's own mean order value, blended with the `overall` one while they have few orders."""
+    return (F.col("spend").cast("double") + _PRIOR_ORDERS * overall) / (F.col("orders") + _PRIOR_ORDERS)
+
+
+def saturating(value: Column, halfway: float) -> Column:
+    """A non-negative value squeezed below 1, so that one huge account cannot tilt a fit."""
+    return value / (value + halfway)
+
+
 def snapshot_features() -> Features:
-    """Model inputs from `customer_snapshots`. All are bounded, so that one huge account cannot tilt a fit."""
-    orders, tenure = F.col("orders"), F.col("tenure_days")
-    unobserved = 1 - F.least(tenure / LOOKBACK_DAYS, F.lit(1))
+    """Model inputs from `customer_snapshots`, all between 0 and 1."""
+    rate, idle, tenure = order_rate(), F.col("idle_days"), F.col("tenure_days")
+    no_orders, newcomer = F.col("orders") == 0, 1 - saturating(tenure, RECENT_DAYS)
     return {
         **{f"segment_{code}": F.col("segment") == code for code in SEGMENTS},
         **{f"region_{code}": F.col("region") == code for code in REGIONS},
-        "no_orders": orders == 0,
-        "few_orders": 1 / (1 + orders),
-        "many_orders": orders / (orders + 5),
-        "recent_share": F.col("recent_orders") / (orders + 1),
-        "idleness": F.col("idle_days") / LOOKBACK_DAYS,
-        "seniority": tenure / (tenure + 730),
-        "newcomer": unobserved,
-        "newcomer_without_orders": F.when(orders == 0, unobserved).otherwise(0),
+        "no_orders": no_orders,
+        "some_orders": saturating(rate, 1),
+        "many_orders": saturating(rate, 8),
+        "recent_pace": saturating(F.col("recent_orders") / rate, RECENT_DAYS / DAYS_PER_YEAR),
+        "idleness": saturating(idle, RECENT_DAYS),
+        "orders_missed": saturating(rate * idle / DAYS_PER_YEAR, 2),
+        "seniority": saturating(tenure, 730),
+        "newcomer": newcomer,
+        "newcomer_without_orders": F.when(no_orders, newcomer).otherwise(0),
     }
