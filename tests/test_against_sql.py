@@ -7,9 +7,11 @@ import pytest
 
 from tests.comparison import assert_matches_sql
 from tillbook.catalog import entry_points
+from tillbook.plans.dashboard.saved import west_standard_festive_sales
 from tillbook.sql_text import sql_for
 
 STATED = {name: query for name, query in entry_points().items() if sql_for(query)}
+STATED["saved_slice"] = west_standard_festive_sales
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, rows_of
-from tillbook.plans.dashboard import panels, queries
+from tillbook.plans.dashboard import page, panels, queries
 from tillbook.plans.dashboard.filters import Slice
 from tillbook.plans.dashboard.refresh import read_panel
 from tillbook.sources.outputs import Output
@@ -75,3 +75,32 @@ def test_the_payload_holds_labelled_objects(spark, shop, tmp_path):
     assert list(records["all"]["categories"]) == ["Bedding", "Audio", "Groceries"]
     assert records["north"]["churn_pct"] == [0, 0, 0, 50]
     assert records["east"]["categories"] == {}
+
+
+def test_the_page_is_published_with_its_datasets_and_labels_every_kind_of_change(spark, shop, tmp_path, monkeypatch):
+    labels = {row[:-1]: row[-1] for row in rows_of(queries.dashboard_page_release(spark, shop, str(tmp_path)))}
+    assert labels.items() >= {
+        ("all", "all", "all", "cards", "revenue", "value"): "₹0.1L",
+        ("all", "all", "all", "cards", "aov", "value"): "₹1,079",
+        ("all", "all", "all", "cards", "orders", "delta"): "▲ 400.0% vs LY",
+        ("all", "all", "all", "cards", "churn", "value"): "50.0%",
+        ("north", "all", "all", "cards", "active_customers", "delta"): "▼ 50.0% vs LY",
+        ("south", "all", "all", "cards", "churn", "delta"): "▲ 0.0% vs LY",
+        ("south", "all", "all", "cards", "revenue", "delta"): None,
+        ("all", "all", "all", "segments", "premium", "name"): "Premium",
+        ("all", "all", "all", "segments", "premium", "revenue"): "₹0.04L",
+        ("all", "all", "all", "segments", "standard", "churn"): "100%",
+        ("all", "all", "all", "segments", "basic", "aov"): None,
+    }.items()
+
+    release = current_release(Output(spark, str(tmp_path)))
+    records = spark.read.json(release.path("dashboard_page", "json"))
+    record = Slice("north", quarter="q4").of(records).first()
+    assert records.count() == 100 and [len(chart) for chart in record.charts] == [3, 4, 12, 1, 2]
+    assert [card.kpi for card in record.cards] == ["revenue", "orders", "aov", "churn", "active_customers"]
+    assert read_panel(spark, str(tmp_path), "dashboard_cube").first().order_count == 5
+
+    monkeypatch.setattr(page, "page_records", lambda cards, datasets: cards.select(F.raise_error("full").cast("int")))
+    with pytest.raises(Exception, match="full"):
+        queries.dashboard_page_release(spark, shop, str(tmp_path), fy=2023)
+    assert current_release(Output(spark, str(tmp_path))) == release

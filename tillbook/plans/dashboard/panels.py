@@ -70,8 +70,8 @@ def _card_fractions(suffix: str) -> dict[str, Column]:
     }
 
 
-def kpi_cards(sales: DataFrame, base: DataFrame) -> DataFrame:
-    """The five cards against the same period a year earlier. `delta` is in percent, but in points for churn."""
+def _cards(sales: DataFrame, base: DataFrame) -> DataFrame:
+    """The columns of `kpi_cards`, with each card's `position` and its value as the exact fraction `now`."""
     current, prior = _card_fractions(""), _card_fractions("_prior")
     cards = [F.struct(F.lit(kpi).alias("kpi"), current[kpi].alias("now"), prior[kpi].alias("then")) for kpi in current]
     now, then, in_points = F.col("now"), F.col("then"), F.col("kpi") == "churn"
@@ -79,11 +79,14 @@ def kpi_cards(sales: DataFrame, base: DataFrame) -> DataFrame:
     yardstick = F.when(in_points, then.bottom).otherwise(then.top) * now.bottom
     return (
         _every_slice(sales, base)
-        .select(*FILTERS, F.inline(F.array(cards)))
+        .select(*FILTERS, F.posexplode(F.array(cards)).alias("position", "card"))
+        .select(*FILTERS, "position", "card.*")
         .withColumns({"gain": gain, "yardstick": yardstick})
         .select(
             *FILTERS,
+            "position",
             "kpi",
+            "now",
             money.ratio(now.top, now.bottom).alias("current_value"),
             money.ratio(then.top, then.bottom).alias("prior_value"),
             money.rounded_ratio("gain", "yardstick", 1).alias("delta"),
@@ -92,6 +95,24 @@ def kpi_cards(sales: DataFrame, base: DataFrame) -> DataFrame:
     )
 
 
+def kpi_cards(sales: DataFrame, base: DataFrame) -> DataFrame:
+    """The five cards against the same period a year earlier. `delta` is in percent, but in points for churn."""
+    return _cards(sales, base).drop("position", "now")
+
+
+def labelled_cards(sales: DataFrame, base: DataFrame) -> DataFrame:
+    """`kpi_cards` with each card's `position` and the `labels` that show its value and its change."""
+    kpi, top, bottom = F.col("kpi"), F.col("now.top"), F.col("now.bottom")
+    value = (
+        F.when(kpi == "revenue", labels.lakh_label(top))
+        .when(kpi == "aov", labels.rupee_label(money.rounded_ratio(top, bottom, 0)))
+        .when(kpi == "churn", labels.percent_label(money.rounded_ratio(top, bottom, 1)))
+        .otherwise(labels.count_label(top))
+    )
+    texts = F.struct(value.alias("value"), labels.card_label(F.col("delta")).alias("delta"))
+    return _cards(sales, base).withColumn("labels", texts).drop("now")
+
+
 def fiscal_revenue_trend(sales: DataFrame) -> DataFrame:
     """Revenue in thousands for the twelve fiscal months beside last year's, for each region and segment choice."""
     months = every_choice(sales.sparkSession, REGION, SEGMENT, fiscal_month=range(1, 13))

@@ -12,6 +12,8 @@ from tillbook.plans.dashboard.filters import ALL, QUARTER, REGION, SEGMENT, ever
 from tillbook.plans.dashboard.panels import category_revenue
 from tillbook.sources.outputs import Output
 
+PAYLOAD = "dashboard_payload"
+
 
 def _series(measure: str, axis: str, points: Iterable, where: Column) -> Column:
     return F.array([total(measure, where=where & (F.col(axis) == point)) for point in points])
@@ -56,7 +58,7 @@ def chart_records(sales: DataFrame, base: DataFrame, categories: DataFrame) -> D
 
 def publish_payload(records: DataFrame, output: Output) -> DataFrame:
     """Write `chart_records` as JSON lines and return what reads back, with the maps taken apart into arrays."""
-    return output.write("dashboard_payload", records, "json").select(
+    return output.write(PAYLOAD, records, "json").select(
         REGION,
         "rev_current",
         "rev_prior",

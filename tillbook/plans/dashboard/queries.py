@@ -6,7 +6,7 @@ from tillbook.model import REPORT_YEAR
 from tillbook.plans.dashboard import filters, panels, payload
 from tillbook.plans.dashboard.cells import category_cells, customer_cells, sales_cells
 from tillbook.plans.dashboard.filters import ALL, Slice
-from tillbook.plans.dashboard.refresh import refresh_dashboard
+from tillbook.plans.dashboard.refresh import refresh_dashboard, release_page, summaries
 from tillbook.sources.outputs import Output
 from tillbook.sources.tables import load_tables
 
@@ -18,11 +18,6 @@ def slice_sales(
     return filters.slice_sales(load_tables(spark, source), fy, Slice(region, segment, quarter))
 
 
-def west_standard_festive_sales(spark: SparkSession, source: str, fy: int = REPORT_YEAR) -> DataFrame:
-    """A saved drill-through: the lines of standard customers in the west from October to December."""
-    return slice_sales(spark, source, fy, region="west", segment="standard", quarter="q3")
-
-
 def kpi_cards(spark: SparkSession, source: str, fy: int = REPORT_YEAR) -> DataFrame:
     """Revenue, orders, order value, churn and active customers against last year, for every filter choice."""
     tables = load_tables(spark, source)
@@ -78,8 +73,12 @@ def dashboard_refresh(spark: SparkSession, source: str, output: str | None = Non
 
 def dashboard_payload(spark: SparkSession, source: str, output: str | None = None, fy: int = REPORT_YEAR) -> DataFrame:
     """Write one JSON record of all chart series per region choice; returns the series."""
-    tables = load_tables(spark, source)
-    records = payload.chart_records(
-        sales_cells(tables, fy, with_prior=True), customer_cells(tables.customers, fy), category_cells(tables, fy)
-    )
+    records = payload.chart_records(*summaries(load_tables(spark, source), fy))
     return payload.publish_payload(records, Output.for_job(spark, source, output))
+
+
+def dashboard_page_release(
+    spark: SparkSession, source: str, output: str | None = None, fy: int = REPORT_YEAR
+) -> DataFrame:
+    """Publish the datasets and the whole page as JSON in one release; returns the labels of its cards and table."""
+    return release_page(load_tables(spark, source), Output.for_job(spark, source, output), fy)

@@ -1,11 +1,9 @@
 """Publishing every dashboard dataset as one consistent release."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.parallel import run_together
-from tillbook.plans.dashboard import cells, panels
+from tillbook.plans.dashboard import cells, page, panels, payload
 from tillbook.plans.dashboard.filters import Slice
 from tillbook.sources.outputs import Output
 from tillbook.sources.releases import current_release, new_release
@@ -13,6 +11,32 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 LOOKUP_TABLE = "dashboard_cube"
+PAGE = "dashboard_page"
+
+
+def summaries(tables: Tables, fy: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored sales, customer and category cells from which every panel is derived."""
+    (sales, categories), base = run_together(
+        tables.customers.sparkSession,
+        lambda: cells.sales_and_category_cells(tables, fy),
+        lambda: materialize(cells.customer_cells(tables.customers, fy)),
+    )
+    return sales, base, categories
+
+
+def _write_datasets(release: Output, sales: DataFrame, base: DataFrame, categories: DataFrame) -> dict[str, DataFrame]:
+    return release.write_all(
+        {
+            LOOKUP_TABLE: panels.dashboard_cube(sales, base),
+            "kpi_cards": panels.kpi_cards(sales, base),
+            "fiscal_revenue_trend": panels.fiscal_revenue_trend(sales),
+            "segment_share": panels.segment_share(sales),
+            "region_revenue": panels.region_revenue(sales),
+            "fiscal_churn_trend": panels.fiscal_churn_trend(base),
+            "category_revenue": panels.category_revenue(categories),
+            "segment_drilldown": panels.segment_drilldown(sales, base),
+        }
+    )
 
 
 def refresh_dashboard(tables: Tables, output: Output, fy: int) -> DataFrame:
@@ -20,26 +44,23 @@ def refresh_dashboard(tables: Tables, output: Output, fy: int) -> DataFrame:
 
     Readers keep seeing the previous refresh until this one is complete.
     """
-    summaries = (
-        cells.sales_cells(tables, fy, with_prior=True),
-        cells.customer_cells(tables.customers, fy),
-        cells.category_cells(tables, fy),
-    )
-    sales, base, categories = run_together(output.spark, *[partial(materialize, rows) for rows in summaries])
     with new_release(output) as release:
-        written = release.write_all(
-            {
-                LOOKUP_TABLE: panels.dashboard_cube(sales, base),
-                "kpi_cards": panels.kpi_cards(sales, base),
-                "fiscal_revenue_trend": panels.fiscal_revenue_trend(sales),
-                "segment_share": panels.segment_share(sales),
-                "region_revenue": panels.region_revenue(sales),
-                "fiscal_churn_trend": panels.fiscal_churn_trend(base),
-                "category_revenue": panels.category_revenue(categories),
-                "segment_drilldown": panels.segment_drilldown(sales, base),
-            }
-        )
-    return written[LOOKUP_TABLE]
+        return _write_datasets(release, *summaries(tables, fy))[LOOKUP_TABLE]
+
+
+def release_page(tables: Tables, output: Output, fy: int) -> DataFrame:
+    """Publish what `refresh_dashboard` does together with the JSON for a browser; returns the labels in that JSON.
+
+    All of it comes from the same summaries and appears at once, so the page never disagrees with the datasets.
+    """
+    sales, base, categories = summaries(tables, fy)
+    with new_release(output) as release:
+        datasets = _write_datasets(release, sales, base, categories)
+        records = {
+            PAGE: page.page_records(panels.labelled_cards(sales, base), datasets),
+            payload.PAYLOAD: payload.chart_records(sales, base, categories),
+        }
+        return page.page_labels(release.write_all(records, "json")[PAGE])
 
 
 def read_panel(spark: SparkSession, location: str, dataset: str, choice: Slice = Slice()) -> DataFrame:
