@@ -2,8 +2,10 @@
 
 from decimal import Decimal as D
 
+import pytest
+
 from tests.comparison import assert_same_rows, rows_of, written_rows
-from tests.datasets import customer, read_tables, write_tables
+from tests.datasets import corner_shop, customer, read_tables, write_tables
 from tillbook.plans.analysis import queries
 from tillbook.plans.quality import queries as quality
 from tillbook.plans.revenue.queries import revenue_reconciliation
@@ -99,3 +101,47 @@ def test_broken_stored_tables_are_found_out(spark, tmp_path):
         ("sales_orders", "order_date", "not_null", 1),
         ("sales_orders", "order_id", "not_null", 2),
     ]
+
+
+@pytest.mark.parametrize("flaw", [customer(1), customer(9, region=None)])
+def test_a_broken_copy_is_refused_before_anything_is_written(spark, tmp_path, flaw):
+    with pytest.raises(ValueError, match="customers has"):
+        source = write_tables(tmp_path / "in", customers=[customer(1), flaw])
+        quality.stored_tables_admission(spark, source, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_rejected_row_takes_its_dependants_along_and_the_rest_is_sound(spark, tmp_path):
+    tables, output = corner_shop(), tmp_path / "out"
+    tables["customers"] += [(0, *customer(3)[1:]), (-1, "x" * 101, *customer(1)[2:])]
+    tables["sales_orders"].append((10, 99, "2024-01-01", None))
+    tables["order_items"].append((12, 6, 99, 1, 1, 0))
+    rejected = quality.stored_tables_admission(spark, write_tables(tmp_path / "in", **tables), str(output))
+    assert sorted(rows_of(rejected)) == [
+        ("customers", -1, "too_long"),
+        ("customers", 3, "duplicate_email"),
+        *[("order_items", key, "parent_rejected") for key in (8, 9, 10)],
+        ("order_items", 12, "orphan"),
+        *[("sales_orders", key, "parent_rejected") for key in (6, 7)],
+        ("sales_orders", 10, "orphan"),
+    ]
+    for name in tables:
+        set_aside = [row[:-1] for row in written_rows(output / "quarantine" / f"{name}.parquet")]
+        assert_same_rows(written_rows(output / f"{name}.parquet") + set_aside, read_tables(tmp_path / "in")[name])
+    assert quality.stored_tables_admission(spark, str(output)).isEmpty()
+
+
+def test_double_entries_are_told_from_separate_purchases(spark, tmp_path):
+    a, b, unknown_discount = (1, 1, 10, 0), (2, 1, 5, 0), (1, 1, 10, None)
+    baskets = {1: [a], 2: [a, b], 3: [b, a], 4: [a, a, b], 5: [], 6: [unknown_discount], 7: [unknown_discount], 8: []}
+    lines = [(10 * key + at, key, *line) for key, basket in baskets.items() for at, line in enumerate(basket)]
+    source = write_tables(tmp_path, sales_orders=[(key, 1, "2024-01-01", None) for key in baskets], order_items=lines)
+    assert sorted(rows_of(quality.reentered_orders(spark, source).drop("customer_id", "order_date"))) == [
+        (2, 1, "separate", None, 2, 15),
+        (3, 1, "reentered", 2, 2, 15),
+        (4, 1, "separate", None, 3, 25),
+        (5, 1, "empty", None, 0, 0),
+        (6, 1, "separate", None, 1, 0),
+        (7, 1, "reentered", 6, 1, 0),
+        (8, 1, "empty", None, 0, 0),
+    ]

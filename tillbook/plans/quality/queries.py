@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import cleaning as rules
-from tillbook.plans.quality import cleaning, constraints, lifecycle, profile
+from tillbook.plans.quality import admission, cleaning, constraints, lifecycle, profile, reentries
 from tillbook.sources.outputs import Output
 from tillbook.sources.tables import load_tables
 
@@ -44,6 +44,11 @@ def check_stored_tables(spark: SparkSession, source: str) -> DataFrame:
     return constraints.check_stored_tables(load_tables(spark, source))
 
 
+def stored_tables_admission(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write the rows of a delivered copy that keep all constraints; returns those set aside and why."""
+    return admission.admit_tables(load_tables(spark, source), Output.for_job(spark, source, output))
+
+
 def customer_lifecycle_audit(spark: SparkSession, source: str) -> DataFrame:
     """Customers whose active flag, churn date, registration date and orders contradict each other."""
     tables = load_tables(spark, source)
@@ -55,6 +60,11 @@ def dedup_orders(spark: SparkSession, source: str) -> DataFrame:
     return rules.dedup_orders(load_tables(spark, source).orders)
 
 
+def reentered_orders(spark: SparkSession, source: str) -> DataFrame:
+    """For each order that cleaning drops: whether it is a double entry, a separate purchase or empty."""
+    return reentries.reentered_orders(load_tables(spark, source))
+
+
 def validate_prices(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write lines with a positive price apart from the rest; returns every line with its verdict."""
     return cleaning.write_price_verdicts(load_tables(spark, source).lines, Output.for_job(spark, source, output))
