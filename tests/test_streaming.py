@@ -1,6 +1,8 @@
 """Streams are fed in shuffled parts, stopped, crashed and restarted, and must still equal the batch answer."""
 
 import random
+import re
+import shutil
 from itertools import count
 from pathlib import Path
 
@@ -8,8 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from tests.comparison import assert_matches_sql, query, rows_of
-from tests.datasets import awkward_tables, write_file
+from tests.comparison import assert_matches_sql, query, rows_of, scans_of
+from tests.datasets import awkward_tables, corner_shop, write_file, write_tables
 from tillbook.sources.outputs import Output
 from tillbook.sql_text import expand, sql_for
 from tillbook.streaming import live_table, queries, runner
@@ -131,6 +133,39 @@ def test_a_live_table_folds_its_changes_and_remembers_earlier_states(spark, tmp_
         states.append(states[-1] | {batch % 3: batch, 9: batch})
     for batch, state in enumerate(states):
         assert sorted(rows_of(table.read(before=batch))) == sorted(state.items())
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=4"}
+    assert {Path(file).parts[-3] for file in table.read(before=3).inputFiles()} == {"batch=2"}
     with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
         table.upsert(table.read(), 0)
+
+
+def test_folding_rewrites_only_touched_partitions_and_each_row_rarely(spark, tmp_path, monkeypatch):
+    schema = StructType.fromDDL("id long")
+    table = LiveTable(Output(spark, str(tmp_path)), "seen", schema, partition="id div 100", max_change_sets=2)
+    table.upsert(spark.range(3), 0)
+    for batch in range(1, 12):
+        table.upsert(spark.range(100 + batch, 101 + batch), batch)
+    assert [folder.parent.name for folder in tmp_path.glob("seen/*/part=0")] == ["batch=0"]
+    assert spark.read.parquet(str(tmp_path / "seen")).count() <= 3 * 14 and len(table.obsolete_folders()) >= 6
+
+    (tmp_path / "seen" / "_latest").unlink()
+    for folder in table.obsolete_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    monkeypatch.delattr(live_table, "matching")
+    keys = [(key,) for key in (0, 1, 2, *range(101, 112))]
+    assert sorted(rows_of(LiveTable.open(spark, str(tmp_path), "seen").read())) == keys
+    assert sorted(rows_of(table.read(before=11))) == keys[:-1]
+
+
+@pytest.mark.parametrize(
+    ("job", "row", "pushed"),
+    [
+        (queries.stream_sales_kpis, (5, 2, "2024-02-01", "completed"), {"order_items": 5, "customers": 2}),
+        (queries.stream_monthly_revenue, (6, 5, 2, 3, 500, 5), {"sales_orders": 5, "customers": 2}),
+        (queries.stream_churn_kpis, (1, "2025-02-01", 3, "N", "e", "r", "s", "2023-01-20", "0", ""), {"customers": 3}),
+    ],
+)
+def test_the_keys_of_a_batch_reach_the_scans_of_the_stored_tables(spark, tmp_path, written_plans, job, row, pushed):
+    job(spark, write_tables(tmp_path, **corner_shop() | {STREAMED[job][0]: [row]}))
+    for table, key in pushed.items():
+        first_scan = scans_of(f"{table}.parquet", *written_plans)[0]
+        assert re.search(rf"GreaterThanOrEqual\(\w+_id,{key}\), LessThanOrEqual\(\w+_id,{key}\)", first_scan)

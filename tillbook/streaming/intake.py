@@ -80,8 +80,8 @@ def hourly_intake(line_feed: DataFrame) -> DataFrame:
 def matched_lines(line_feed: DataFrame, order_feed: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
     """Pair each sound line with every sound version of its order that was sent at most `within` before or after.
 
-    The join key includes a time slot, so a line meets only the versions near it and an order with very many
-    records is spread over tasks. Slots are twice as long as `within`: a version's reach touches exactly two.
+    The join key includes a time slot, so a line meets only the versions near it. All records of one order within a
+    slot share a task. Slots are twice as long as `within`: a version's reach touches exactly two.
     """
     reach = within // timedelta(microseconds=1)
     if reach <= 0:
@@ -107,8 +107,8 @@ def matched_lines(line_feed: DataFrame, order_feed: DataFrame, within: timedelta
     )
 
 
-def keep_current(run: StreamRun, name: str, aggregate: DataFrame, *key: str) -> LiveTable:
+def keep_current(run: StreamRun, name: str, aggregate: DataFrame, *key: str, partition: str = "0") -> LiveTable:
     """Start writing the groups of a streaming aggregate that each batch changes to the table `name`."""
-    table = LiveTable(run.output, name, aggregate.schema, key)
+    table = LiveTable(run.output, name, aggregate.schema, key, partition)
     run.start(name, aggregate.writeStream.outputMode("update").foreachBatch(table.upsert))
     return table

@@ -1,96 +1,143 @@
 """A Parquet table that micro-batches can update exactly once."""
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillbook.sources.files import child, escape_glob, matching, touch
+from tillbook.sources.files import child, escape_glob, exists, matching, read_bytes, touch, write_bytes
 from tillbook.sources.outputs import Output
 
-BATCH = "batch"
-IS_KEY = "live_table_key"
-WHOLE, CHANGES = "_COMPLETE_TABLE", "_COMPLETE_CHANGES"
-_MARKER = re.compile(rf"/{BATCH}=(\d+)/({WHOLE}|{CHANGES})$")
+BATCH, PART = "batch", "part"
+CONTENTS, COMPLETE, LATEST = "_contents.json", "_COMPLETE", "_latest"
+
+# For each partition, the batches that hold its rows, oldest first, each with how often they have been folded.
+Contents = dict[str, list[list[int]]]
+
+
+def by_id(key: str) -> str:
+    """A partitioning into 64 parts by runs of a million ids. Ids rise with time, so a batch touches few of them."""
+    return f"pmod(shiftright({key}, 20), 64)"
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Each batch writes a folder of its own, with either the whole table or only the rows it changed.
+    """Each batch writes a folder of its own with the rows it changed, and a list of the folders that make up the table.
 
     A batch counts once its folder is marked complete. When Spark replays a batch it rewrites the same folder, and
     `read(before=batch_id)` gives it the same starting point as the first time. Without a `key`, rows only add up.
+
+    Rows are partitioned by `partition`, a SQL expression that gives each key one of a few whole numbers. When a
+    partition has `max_change_sets` folders that were folded equally often, the next batch folds them into one. A row
+    is thus rewritten a logarithmic number of times, and a partition that nothing changes is never rewritten.
     """
 
     output: Output
     name: str
     schema: StructType
     key: Sequence[str] = ()
-    max_change_sets: int = 32
+    partition: str = "0"
+    max_change_sets: int = 8
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, name: str) -> "LiveTable":
-        """A table in the output of a streaming job, running or not. Its files say what its columns and key are."""
+        """A table in the output of a streaming job, running or not."""
         files = cls(Output(spark, location), name, StructType())
         if not files.is_started():
             raise FileNotFoundError(f"no batch of {name} is complete in {location}")
-        schema = spark.read.parquet(files._folder(files._batches(None)[-1])).schema
-        return cls(files.output, name, schema, [column.name for column in schema if IS_KEY in column.metadata])
+        described = files._described(files._latest())
+        return cls(files.output, name, StructType.fromJson(described["schema"]), described["key"], described["partition"])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of its last complete batch, or as it was before a given batch."""
-        batches = self._batches(before)
-        rows = self._scan(batches)
-        return self._newest(rows) if len(batches) > 1 else rows.drop(BATCH)
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table as of its last complete batch, or before a given one. `where` tests the key and reaches the scan."""
+        contents = self._contents(before)
+        rows = self._scan(contents) if where is None else self._scan(contents).filter(where)
+        return self._newest(rows) if any(len(held) > 1 for held in contents.values()) else rows.drop(BATCH)
 
     def is_started(self, before: int | None = None) -> bool:
-        return bool(self._batches(before))
+        return self._latest() >= 0 if before is None else before > 0
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, batch_id, WHOLE)
+        self._commit(batch_id, {part: [[batch_id, 0]] for part in self._write(rows, batch_id)})
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Add `rows` in place of any with the same key. Now and then all changes are folded in, to keep reads short."""
-        earlier = self._batches(batch_id)
-        if len(earlier) < self.max_change_sets:
-            self._write(rows, batch_id, CHANGES)
-        else:
-            latest = rows.select(*self.schema.names, F.lit(batch_id).alias(BATCH))
-            self.replace(self._newest(latest.unionByName(self._scan(earlier))), batch_id)
-
-    def _folder(self, batch_id: int) -> str:
-        return child(self.output.location, self.name, f"{BATCH}={batch_id}")
-
-    def _write(self, rows: DataFrame, batch_id: int, marker: str) -> None:
-        if any(batch > batch_id for batch, _ in self._marked()):
+        """Add `rows` in place of any with the same key."""
+        contents, count = self._contents(batch_id), self.max_change_sets
+        due = {part: held[-count:] for part, held in contents.items() if len(held) >= count}
+        due = {part: held for part, held in due.items() if held[0][1] == held[-1][1]}
+        if due:
+            rows = self._newest(rows.select(*self.schema.names, F.lit(batch_id).alias(BATCH)).union(self._scan(due)))
+        for part in self._write(rows, batch_id):
+            held = contents.get(part, [])
+            contents[part] = [*held[:-count], [batch_id, held[-1][1] + 1]] if part in due else [*held, [batch_id, 0]]
+        self._commit(batch_id, contents)
+
+    def obsolete_folders(self) -> list[str]:
+        """The partition folders that neither the table nor a replay of its last batch needs. Only these may be expired."""
+        latest = self._latest()
+        needed = {name for before in (max(latest, 0), latest + 1) for name in self._names(self._contents(before))}
+        found = matching(self.output.spark, child(escape_glob(self._path()), f"{BATCH}=*", f"{PART}=*"))
+        return [
+            folder
+            for folder in found
+            for batch, part in [folder.split("/")[-2:]]
+            if f"{batch}/{part}" not in needed and int(batch.partition("=")[2]) < latest
+        ]
+
+    def _path(self, *names: str) -> str:
+        return child(self.output.location, self.name, *names)
+
+    def _is_complete(self, batch_id: int) -> bool:
+        return exists(self.output.spark, self._path(f"{BATCH}={batch_id}", COMPLETE))
+
+    def _latest(self) -> int:
+        """The last complete batch, or -1. The pointer is only a place to start, so it may be stale or half written."""
+        pointer = self._path(LATEST)
+        batch_id = int(exists(self.output.spark, pointer) and read_bytes(self.output.spark, pointer) or 0) - 1
+        while self._is_complete(batch_id + 1):
+            batch_id += 1
+        return batch_id
+
+    def _described(self, batch_id: int) -> dict:
+        return json.loads(read_bytes(self.output.spark, self._path(f"{BATCH}={batch_id}", CONTENTS)))
+
+    def _contents(self, before: int | None) -> Contents:
+        batch_id = self._latest() if before is None else before - 1
+        return self._described(batch_id)["contents"] if batch_id >= 0 else {}
+
+    @staticmethod
+    def _names(contents: Contents) -> Iterable[str]:
+        return (f"{BATCH}={batch_id}/{PART}={part}" for part, held in contents.items() for batch_id, _ in held)
+
+    def _write(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Write a batch's folder and return the partitions in it."""
+        if self._is_complete(batch_id + 1):
             raise RuntimeError(f"{self.name} is ahead of the stream's checkpoint; start again with a new output")
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
-        for name in self.key:
-            typed = typed.withMetadata(name, {IS_KEY: True})
-        typed.write.parquet(self._folder(batch_id), mode="overwrite")
-        touch(self.output.spark, child(self._folder(batch_id), marker))
-
-    def _marked(self) -> list[tuple[int, str]]:
-        pattern = child(escape_glob(self.output.location), self.name, f"{BATCH}=*", "_COMPLETE_*")
-        return [(int(found[1]), found[2]) for found in map(_MARKER.search, matching(self.output.spark, pattern))]
-
-    def _batches(self, before: int | None) -> list[int]:
-        """The last batch that holds the whole table and those after it."""
-        marked = [(batch, marker) for batch, marker in self._marked() if before is None or batch < before]
-        start = max((batch for batch, marker in marked if marker == WHOLE), default=0)
-        return sorted(batch for batch, _ in marked if batch >= start)
-
-    def _scan(self, batches: list[int]) -> DataFrame:
+        folder = self._path(f"{BATCH}={batch_id}")
+        writer = typed.withColumn(PART, F.expr(self.partition)).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, "overwrite", PART)
+        written = matching(self.output.spark, child(escape_glob(folder), f"{PART}=*"))
+        return [path.rpartition("=")[2] for path in written]
+
+    def _commit(self, batch_id: int, contents: Contents) -> None:
+        spark, folder = self.output.spark, self._path(f"{BATCH}={batch_id}")
+        described = {"schema": self.schema.jsonValue(), "key": self.key, "partition": self.partition}
+        write_bytes(spark, child(folder, CONTENTS), json.dumps(described | {"contents": contents}).encode())
+        touch(spark, child(folder, COMPLETE))
+        write_bytes(spark, self._path(LATEST), str(batch_id).encode())
+
+    def _scan(self, contents: Contents) -> DataFrame:
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
         spark = self.output.spark
-        if not batches:
+        if not contents:
             return spark.sql(f"SELECT inline(cast(NULL AS array<{schema.simpleString()}>)) LIMIT 0")
-        reader = spark.read.schema(schema).option("basePath", child(self.output.location, self.name))
-        return reader.parquet(*map(self._folder, batches))
+        reader = spark.read.schema(schema).option("basePath", self._path())
+        return reader.parquet(*map(self._path, self._names(contents))).select(schema.names)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self.key:

@@ -11,6 +11,7 @@ from tillbook.operators.cleaning import CUSTOMER_DAY
 from tillbook.sources.outputs import Output
 from tillbook.sources.tables import load_tables
 from tillbook.streaming import intake, views
+from tillbook.streaming.live_table import by_id
 from tillbook.streaming.runner import StreamRun
 
 
@@ -31,7 +32,8 @@ def stream_order_intake(
     """Keep a table of each incoming order's latest version, and quarantine unusable records."""
     run = _new_run(spark, source, output, every)
     feed = run.read(ORDERS.feed)
-    orders = intake.keep_current(run, "latest_orders", intake.latest_orders(feed), "order_id")
+    latest = intake.latest_orders(feed)
+    orders = intake.keep_current(run, "latest_orders", latest, "order_id", partition=by_id("order_id"))
     run.append_to(ORDERS.feed, intake.rejected_orders(feed), run.output.quarantine)
     run.wait()
     return orders.read()
@@ -42,7 +44,8 @@ def stream_dedup_orders(
 ) -> DataFrame:
     """Keep one order per customer and day as orders stream in."""
     run = _new_run(spark, source, output, every)
-    firsts = intake.keep_current(run, "first_orders", intake.first_orders_per_day(run.read(ORDERS.feed)), *CUSTOMER_DAY)
+    by_day = intake.first_orders_per_day(run.read(ORDERS.feed))
+    firsts = intake.keep_current(run, "first_orders", by_day, *CUSTOMER_DAY, partition="year(order_date)")
     run.wait()
     return firsts.read()
 

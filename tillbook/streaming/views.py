@@ -2,7 +2,8 @@
 
 These join the stream to large stored tables. Spark turns adaptive execution, and with it the splitting of hot
 join keys, off for queries that use its state store. So each batch is handled as an ordinary job instead, and what
-must be remembered is kept in a `LiveTable` beside the report.
+must be remembered is kept in a `LiveTable` beside the report. The ranges of a batch's keys are pushed to the scans of
+the stored tables and of that memory, so a batch reads only the files and row groups in which its keys can lie.
 """
 
 from collections.abc import Sequence
@@ -12,17 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.money import line_sum, percent, ratio, total
-from tillbook.functions.periods import fiscal_year, month_label
+from tillbook.functions.money import percent, ratio, total
+from tillbook.functions.periods import fiscal_year, month_label, month_start
 from tillbook.model import CUSTOMERS, LINES, ORDERS
 from tillbook.operators.frames import stack
 from tillbook.operators.joins import lookup
+from tillbook.operators.ranges import spanning
 from tillbook.operators.records import latest_versions, row_versions
 from tillbook.operators.sales import completed_orders, order_sales, with_customer
 from tillbook.sources.outputs import Output
 from tillbook.sources.scratch import cached
 from tillbook.sources.tables import Tables
-from tillbook.streaming.live_table import LiveTable
+from tillbook.streaming.live_table import LiveTable, by_id
 
 
 class LiveView(Protocol):
@@ -38,8 +40,12 @@ class LiveView(Protocol):
     def read(self) -> DataFrame: ...
 
 
-def _table(output: Output, name: str, *columns: str, key: Sequence[str] = ()) -> LiveTable:
-    return LiveTable(output, name, StructType.fromDDL(", ".join(columns)), key)
+def _table(output: Output, name: str, *columns: str, key: Sequence[str] = (), partition: str = "0") -> LiveTable:
+    return LiveTable(output, name, StructType.fromDDL(", ".join(columns)), key, partition)
+
+
+def _near(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    return stored.filter(spanning(rows, key))
 
 
 class MonthlyRevenueView:
@@ -54,7 +60,12 @@ class MonthlyRevenueView:
 
     def __init__(self, tables: Tables, output: Output):
         self.tables = tables
-        self.counted = _table(output, "counted_orders", "order_id long, customer_id long, month string")
+        self.counted = _table(
+            output,
+            "counted_orders",
+            "order_id long, customer_id long, month string",
+            partition="int(replace(month, '-', ''))",
+        )
         self.view = _table(
             output,
             self.NAME,
@@ -62,24 +73,28 @@ class MonthlyRevenueView:
             "net_revenue decimal(38,6), avg_order_value double, valued_lines long",
         )
 
-    def _not_yet_counted(self, keys: DataFrame, batch_id: int) -> DataFrame:
+    def _not_yet_counted(self, keys: DataFrame, counted: DataFrame) -> DataFrame:
         """Those of the distinct `keys` that no earlier batch had. For a small batch the record is only scanned."""
-        seen = lookup(self.counted.read(before=batch_id), keys, keys.columns).select(keys.columns).distinct()
+        seen = lookup(counted, keys, keys.columns).select(keys.columns).distinct()
         return keys.join(seen, keys.columns, "left_anti")
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
         buyer_month = ["customer_id", "month"]
-        sales = order_sales(completed_orders(self.tables.orders), lines).withColumn("month", month_label("order_date"))
+        orders = completed_orders(_near(self.tables.orders, lines, "order_id"))
+        sales = order_sales(orders, lines).withColumn("month", month_label("order_date"))
         with cached(sales.select("order_id", *buyer_month, F.col("net").alias("net_revenue"), "valued_lines")) as sales:
-            new_orders = self._not_yet_counted(sales.select("order_id", *buyer_month), batch_id)
-            new_buyers = self._not_yet_counted(sales.select(buyer_month).distinct(), batch_id)
-            self.counted.upsert(new_orders, batch_id)
+            months = [month for (month,) in sales.select("month").distinct().collect()]
+            counted = self.counted.read(before=batch_id, where=F.col("month").isin(months))
+            new_orders = self._not_yet_counted(sales.select("order_id", *buyer_month), counted)
+            new_buyers = self._not_yet_counted(sales.select(buyer_month).distinct(), counted)
+            self.counted.upsert(new_orders.hint("rebalance", "month"), batch_id)
 
             one = F.lit(1)
             additions = stack(
                 [sales, new_orders.withColumn("total_orders", one), new_buyers.withColumn("unique_customers", one)]
             )
-            additions = with_customer(additions, self.tables.customers, "region", "segment")
+            customers = _near(self.tables.customers, sales, "customer_id")
+            additions = with_customer(additions, customers, "region", "segment")
             view = (
                 stack([additions, self.view.read(before=batch_id)])
                 .groupBy("month", "region", "segment")
@@ -105,11 +120,11 @@ class SalesCards:
         )
 
     def update(self, orders: DataFrame, batch_id: int) -> None:
-        lines = lookup(self.tables.lines, with_customer(completed_orders(orders), self.tables.customers), "order_id")
-        additions = lines.groupBy(fiscal_year("order_date").alias("fy")).agg(
-            line_sum().alias("revenue"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.max("order_date").alias("last_order"),
+        completed = completed_orders(orders)
+        lines = self.tables.lines.filter(spanning(completed, "order_id", month_start("order_date")))
+        sales = order_sales(with_customer(completed, _near(self.tables.customers, completed, "customer_id")), lines)
+        additions = sales.groupBy(fiscal_year("order_date").alias("fy")).agg(
+            F.sum("net").alias("revenue"), F.count("*").alias("order_count"), F.max("order_date").alias("last_order")
         )
         cards = stack([additions, self.cards.read(before=batch_id)]).groupBy("fy")
         cards = cards.agg(
@@ -140,6 +155,7 @@ class ChurnCards:
             "customer_states",
             "customer_id long, sent_at timestamp_ntz, record_id long, segment string, is_active boolean",
             key=["customer_id"],
+            partition=by_id("customer_id"),
         )
         counts = [f"{name} long" for name in self.COUNTS]
         self.cards = _table(output, self.NAME, "segment string", *counts, "churn_rate_pct double")
@@ -156,8 +172,9 @@ class ChurnCards:
     def _changes(self, records: DataFrame, batch_id: int) -> DataFrame:
         """The customers for whom the batch holds a newer state, with the one it `replaces`, if any."""
         offered = latest_versions(row_versions(records, CUSTOMERS).select(self.states.schema.names), "customer_id")
-        known = stack([self.states.read(before=batch_id), self.customers]).join(offered, "customer_id", "left_semi")
-        held = latest_versions(known, "customer_id")
+        in_batch = spanning(records, "customer_id")
+        known = stack([self.states.read(before=batch_id, where=in_batch), self.customers.filter(in_batch)])
+        held = latest_versions(known.join(offered, "customer_id", "left_semi"), "customer_id")
         age = F.struct("sent_at", "record_id")
         held = held.select("customer_id", age.alias("held_age"), F.struct("segment", "is_active").alias("replaces"))
         compared = offered.join(held, "customer_id", "left")
