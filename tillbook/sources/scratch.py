@@ -39,7 +39,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder and return a scan of it.
 
     This cuts the lineage and fixes the values. Unlike a cache it survives lost executors, and unlike an RDD
@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.parquet(path, mode="errorifexists", compression=compression)
     file_system, created = resolve(spark, path)
     file_system.deleteOnExit(created)
     stage = spark.read.schema(rows.schema).parquet(path)
