@@ -17,7 +17,7 @@ def wrap_rows(rows: DataFrame, **derived: Column) -> DataFrame:
 
 def store_rows(rows: DataFrame, **derived: Column) -> DataFrame:
     """`wrap_rows` with a `row_id` that tells even equal rows apart. It is stored, so a retry cannot renumber them."""
-    return materialize(wrap_rows(rows, row_id=F.monotonically_increasing_id(), **derived))
+    return materialize(wrap_rows(rows, row_id=F.monotonically_increasing_id(), **derived), "zstd")
 
 
 def unwrap_rows(wrapped: DataFrame, *added: str) -> DataFrame:
