@@ -10,7 +10,7 @@ import numpy as np
 
 BINS_INJECTED = 4
 BINS_DISSOLVED = 3
-OUSTINGS = 4
+OUSTINGS_PER_ITEM = 3
 
 
 @dataclass(frozen=True)
@@ -56,20 +56,32 @@ class PackingProblem:
         order = np.argsort(-self.lengths * random.lognormal(0, disorder, len(self.lengths)), kind="stable")
         return self.best_fit(np.full(len(self.lengths), -1), order)
 
+    def _oust(self, packing: np.ndarray, rooms: np.ndarray, items: list[int]) -> int | None:
+        """Put displaced `items` in the place of the one shorter item whose bin they fill best, and return that item."""
+        gains = self.lengths[items].sum() - self.lengths
+        left_over = rooms[packing] - gains
+        able = np.flatnonzero((gains > 0) & (left_over >= 0))
+        if not len(able):
+            return None
+        ousted = able[left_over[able].argmin()]
+        rooms[packing[ousted]] = left_over[ousted]
+        packing[items], packing[ousted] = packing[ousted], -1
+        return ousted
+
     def _refit(self, packing: np.ndarray) -> np.ndarray:
-        """Let displaced items oust smaller ones where that fills a bin better, then best-fit what is left."""
+        """Let displaced items, alone or with the shortest, oust others to fill bins better; then best-fit the rest."""
         rooms = np.append(self.capacity - self.fills(packing), 0)
-        for item in np.flatnonzero(packing < 0):
-            for _ in range(OUSTINGS):
-                gains = self.lengths[item] - self.lengths
-                left_over = rooms[packing] - gains
-                able = np.flatnonzero((gains > 0) & (left_over >= 0))
-                if not len(able):
-                    break
-                ousted = able[np.lexsort((-gains[able], left_over[able]))[0]]
-                rooms[packing[ousted]] = left_over[ousted]
-                packing[item], packing[ousted] = packing[ousted], -1
-                item = ousted
+        waiting = sorted(np.flatnonzero(packing < 0), key=self.lengths.__getitem__)
+        for _ in range(OUSTINGS_PER_ITEM * len(waiting)):
+            if not waiting:
+                break
+            longest = waiting.pop()
+            if waiting and (ousted := self._oust(packing, rooms, [longest, waiting[0]])) is not None:
+                del waiting[0]
+            else:
+                ousted = self._oust(packing, rooms, [longest])
+            if ousted is not None:
+                insort(waiting, ousted, key=self.lengths.__getitem__)
         displaced = np.flatnonzero(packing < 0)
         return self.best_fit(packing, displaced[np.argsort(-self.lengths[displaced], kind="stable")])
 
