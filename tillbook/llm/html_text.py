@@ -4,7 +4,7 @@ The first pass judges each block by its length, its link density and its density
 the blocks that are too short or too plain to judge, from the nearest decided block on either side.
 
 Markup sets the scene. Blocks in declared furniture, such as menus, adverts and comments, are bad from the start. If
-the page marks out its article, the article's edges count as good neighbours and what lies outside it is bad.
+the page marks out its article, what lies outside it is bad, and its paragraphs stay unless they are mostly links.
 """
 
 import re
@@ -51,14 +51,15 @@ class BlockRules:
         length = len(block.text)
         if block.link_chars > length * (self.max_link_density_in_article if in_article else self.max_link_density):
             return Label.AMBIGUOUS if in_article and block.element.tag == "h1" else Label.BAD
-        if not in_article and length < 2 * self.long and _SMALL_PRINT.search(block.text):
+        is_paragraph = block.element.tag in TEXT_TAGS
+        if not (in_article and is_paragraph) and length < 2 * self.long and _SMALL_PRINT.search(block.text):
             return Label.BAD
         if length < self.short:
             return Label.AMBIGUOUS
         words = block.text.lower().split(" ")
         if sum(map(STOP_WORDS.__contains__, words)) >= self.min_stop_density * len(words):
             return Label.GOOD if length >= self.long or in_article else Label.NEAR_GOOD
-        return Label.AMBIGUOUS if in_article or block.element.tag in TEXT_TAGS else Label.BAD
+        return Label.AMBIGUOUS if in_article or is_paragraph else Label.BAD
 
 
 def _covered(regions: list[Element], count: int) -> list[bool]:
@@ -130,21 +131,18 @@ def _inherit(blocks: list[Block], labels: list[Label], in_article: bool) -> list
     before = _nearest_decided(labels, range(len(blocks)))
     after = _nearest_decided(labels, range(len(blocks) - 1, -1, -1))
 
-    def is_good(neighbour: int | None) -> bool:
-        return in_article if neighbour is None else labels[neighbour] is Label.GOOD
-
     def inherits_good(index: int) -> bool:
-        element = blocks[index].element
-        good = [neighbour for neighbour in (before[index], after[index]) if is_good(neighbour)]
-        if len(good) == 2 or element.tag == "h1" and in_article:
+        element, following = blocks[index].element, after[index]
+        decided = [at for at in (before[index], following) if at is not None]
+        good = [at for at in decided if labels[at] is Label.GOOD]
+        if len(good) == 2 or in_article and element.tag in ("h1", "article"):
+            return True
+        if element.tag in HEADINGS and (following == index + 1 or following in good):
+            return following in good
+        if in_article and (element.tag in TEXT_TAGS or not decided):
             return True
-        if element.tag in HEADINGS and (after[index] == index + 1 or is_good(after[index])):
-            return is_good(after[index])
-        if in_article:
-            return bool(good) or element.tag in TEXT_TAGS
-        return any(blocks[neighbour].element.parent is element.parent for neighbour in good) and (
-            element.tag in TEXT_TAGS or labels[index] is Label.NEAR_GOOD
-        )
+        siblings = [blocks[at].element for at in good if blocks[at].element.parent is element.parent]
+        return any(element.tag in (sibling.tag, *TEXT_TAGS) for sibling in siblings)
 
     return [
         block
