@@ -32,8 +32,8 @@ _NOTICE = (
 )
 # What does not tell licences apart: punctuation and spacing, the "v" and ".0" of a version, and a few words.
 _NOISE = (
-    r"(?<=\d)\.0\b|[^\p{L}\p{N}+]++|v(?=\d)"
-    r"|(?<![a-z0-9])(?:the|an?|gnu|licen[sc]e|version|v|international|unported)(?![a-z0-9])"
+    r"\.0\b(?<=\d\.0)|v(?=\d)"
+    r"|(?:[^\p{L}\p{N}+]++|^)(?:(?:the|an?|gnu|licen[sc]e|version|v|international|unported)(?![a-z0-9]))?"
 )
 
 _RULES = "array<struct<license: string, strictness: int, pattern: string>>"

@@ -91,7 +91,8 @@ def _captures_of_records(records: DataFrame) -> DataFrame:
 
 
 def _by_id(left: Column, right: Column) -> Column:
-    return F.when(left["record_id"] < right["record_id"], -1).when(left["record_id"] > right["record_id"], 1).otherwise(0)
+    first, second = left["record_id"], right["record_id"]
+    return F.when(first < second, -1).when(first > second, 1).otherwise(0)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -102,12 +103,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     whose capture is missing is not lost: it gets a row with a null `response`. A record without an id is known by a
     hash of its content, records of other types are left out, and no records give no rows.
 
-    All columns of a record are nested, whatever their names. Narrow the payloads first if they are not needed whole.
+    All columns of a record are nested, whatever their names. `records` is read several times, mostly for its ids
+    alone, so store it first rather than parse the archives again.
     """
     content = F.concat(F.lit("<urn:sha256:"), F.sha2(F.struct("*").cast("string"), 256), F.lit(">"))
-    keyed = records.select(
-        F.coalesce("record_id", content).alias("record_id"), "record_type", "concurrent_to", F.struct("*").alias("record")
-    )
+    own_id = F.coalesce("record_id", content).alias("record_id")
+    keyed = records.select(own_id, "record_type", "concurrent_to", F.struct("*").alias("record"))
     companions = keyed.filter(F.col("record_type").isin(*COMPANION_COLUMNS)).dropDuplicates(["record_id"])
     tied = companions.join(_captures_of_records(keyed), "record_id", "left")
     lists = [
@@ -118,7 +119,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     attached = tied.groupBy(capture_id).agg(*lists)
 
     responses = keyed.filter(F.col("record_type").isin(*CAPTURE_TYPES))
-    captures = responses.selectExpr("record_id AS capture_id", "record AS response").join(attached, "capture_id", "full")
+    responses = responses.selectExpr("record_id AS capture_id", "record AS response")
+    captures = responses.join(attached, "capture_id", "full")
     return captures.withColumns({name: F.coalesce(name, F.array()) for name in COMPANION_COLUMNS.values()})
 
 
