@@ -2,6 +2,10 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the source folder, which holds the
 labels. Its result is written to the shared folder and read back, so a lost executor never costs a finished stage.
+
+Texts of any length are processed whole. A null text counts as empty, a null source is a source of its own, and a row
+with a null id is treated like any other. Further columns, whatever their names, pass unchanged through all stages
+but the last. A stage that gets no rows returns none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +23,22 @@ from tillbook.sources.scratch import materialize, supersede
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a byte network trained on the labels finds good. Without labels, everything stays."""
+    """Keep what a byte network trained on the labels finds good, repeats too. Without labels, all stays."""
     return keep_good(docs, fit_classifier(docs, read_table(spark, sf_dir, "labels")))
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are short (null and empty ones too), repetitive or anomalous among these documents."""
+    """Drop texts that are short (null and empty ones too), repetitive or anomalous. Repeated rows share a fate."""
     return fit_rules(measure(docs), read_table(spark, sf_dir, "labels")).keep(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group whose five-word shingles are 80% alike."""
+    """Keep one row, with the lowest id, of each group of repeats or texts whose five-word shingles are 80% alike."""
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, up to three times, so that the sources weigh 1, 2, 3 in turn."""
+    """Leave out each row or use it whole up to three times, so that the sources weigh 1, 2, 3 in turn."""
     return mix_sources(docs, weights_in_turn(SOURCE_WEIGHTS)).documents()
 
 
