@@ -1,7 +1,7 @@
 """The entry points of all subjects, for the command line and for tests that cover every one of them."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -22,9 +22,9 @@ SUBJECTS = (
 )
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
+def entry_points(subjects: Sequence[str] = SUBJECTS) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a `queries` module by name. Each takes a session and a source folder first."""
-    modules = [import_module(f"tillbook.{subject}.queries") for subject in SUBJECTS]
+    modules = [import_module(f"tillbook.{subject}.queries") for subject in subjects]
     return {
         name: member
         for module in modules

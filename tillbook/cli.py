@@ -6,17 +6,17 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from tillbook.catalog import entry_points
+from tillbook.catalog import SUBJECTS, entry_points
 from tillbook.session import build_session
 from tillbook.sources.formats import FORMATS, read_files, write_files
 
 _CONVERTERS = {int: int, float: float, date: date.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(subjects: Sequence[str] = SUBJECTS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales and customer analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in entry_points().items():
+    for name, job in entry_points(subjects).items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
@@ -35,8 +35,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, subjects: Sequence[str] = SUBJECTS) -> None:
+    options = vars(build_parser(subjects).parse_args(argv))
     job, save, file_format, show, master = (options.pop(name) for name in ("job", "save", "format", "show", "master"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
