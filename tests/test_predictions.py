@@ -207,7 +207,8 @@ def test_a_discount_counts_on_whichever_line_it_sits(spark, tmp_path):
 
 def test_no_effect_is_found_where_only_buying_more_keeps_customers(spark, tmp_path):
     source = write_tables(tmp_path, **shoppers(lambda lines, discounted: 0.8 * 0.85**lines))
-    assert queries.discount_retention_effect(spark, source).toPandas().churn_reduction.mean() == pytest.approx(0, abs=0.02)
+    effects = queries.discount_retention_effect(spark, source).toPandas()
+    assert effects.churn_reduction.mean() == pytest.approx(0, abs=0.02)
 
 
 @pytest.mark.parametrize("model", [queries.churn_prediction, queries.customer_spend_forecast])

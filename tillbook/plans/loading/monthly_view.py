@@ -83,5 +83,5 @@ def restate_monthly_revenue(tables: Tables, output: Output) -> DataFrame:
 
 def year_on_year_statement(year: int) -> str:
     """SQL over the view for each month's revenue in `year` and in the year before."""
-    sums = (f"sum(if(fiscal_year = {chosen:d}, net_revenue, 0)) AS {year_column(chosen)}" for chosen in (year, year - 1))
+    sums = (f"sum(if(fiscal_year = {each:d}, net_revenue, 0)) AS {year_column(each)}" for each in (year, year - 1))
     return f"SELECT month_num, {', '.join(sums)} FROM {MONTHLY_VIEW} GROUP BY month_num"

@@ -88,7 +88,8 @@ def discount_retention_effect(tables: Tables, year: int) -> DataFrame:
     orders = materialize(_orders_with_discounts(tables, Period.until(today)))
     counts = {"exposed_orders": F.lit(1), "exposed_lines": F.col("lines"), "discounts": F.col("discounted_lines")}
     exposure = {name: F.when(order_age() < EXPOSURE_DAYS, count) for name, count in counts.items()}
-    snapshots = materialize(customer_snapshots(tables.customers, orders, [eve, today], **exposure).filter("NOT has_left"))
+    snapshots = customer_snapshots(tables.customers, orders, [eve, today], **exposure)
+    snapshots = materialize(snapshots.filter("NOT has_left"))
     is_past, features = F.col("as_of") == date_literal(eve), {**snapshot_features(), **_chances_of_a_discount()}
     study = snapshots.filter(is_past & (F.col("exposed_lines") > 0))
 

@@ -38,7 +38,8 @@ def _rejections(tables: Tables, table: Table, of_parents: dict[Table, DataFrame]
     too_long = any_of(is_malformed(field) for field in table.fields if field.max_length)
     rows = tables[table.name].withColumn("reason", F.when(too_long, TOO_LONG))
     for name in (field.name for field in table.attributes if field.unique):
-        holders = rows.filter(reason.isNull()).groupBy(name).agg(F.min(table.key).alias("first"), F.count("*").alias("n"))
+        by_value = rows.filter(reason.isNull()).groupBy(name)
+        holders = by_value.agg(F.min(table.key).alias("first"), F.count("*").alias("n"))
         rows = lookup(rows, holders.filter("n > 1").drop("n"), name, "left")
         duplicate = F.when(F.col(table.key) > F.col("first"), f"duplicate_{name}")
         rows = rows.withColumn("reason", F.coalesce(reason, duplicate)).drop("first")
@@ -48,7 +49,8 @@ def _rejections(tables: Tables, table: Table, of_parents: dict[Table, DataFrame]
         parent = field.references
         judged = tables[parent.name].select(parent.key).join(of_parents[parent], parent.key, "left")
         rows = lookup(rows, judged.select(parent.key, reason.isNull()).toDF(field.name, verdict), field.name, "left")
-    inherited = F.when(any_of(map(F.isnull, verdicts)), ORPHAN).when(any_of(~F.col(v) for v in verdicts), PARENT_REJECTED)
+    missing, refused = any_of(map(F.isnull, verdicts)), any_of(~F.col(verdict) for verdict in verdicts)
+    inherited = F.when(missing, ORPHAN).when(refused, PARENT_REJECTED)
     return rows.select(table.key, F.coalesce(reason, inherited).alias("reason")).dropna(subset="reason")
 
 

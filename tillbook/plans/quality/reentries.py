@@ -32,7 +32,8 @@ def reentered_orders(tables: Tables) -> DataFrame:
     """
     days = tables.orders.groupBy(*CUSTOMER_DAY).agg(F.min("order_id").alias("kept_order_id"), F.count("*").alias("n"))
     rivals = materialize(lookup(tables.orders.drop("status"), days.filter("n > 1").drop("n"), list(CUSTOMER_DAY)))
-    described = materialize(rivals.join(_contents(tables.lines.join(rivals, "order_id", "left_semi")), "order_id", "left"))
+    contents = _contents(tables.lines.join(rivals, "order_id", "left_semi"))
+    described = materialize(rivals.join(contents, "order_id", "left"))
 
     same_lines = [*CUSTOMER_DAY, "line_count", *FINGERPRINT]
     firsts = described.groupBy(same_lines).agg(F.min("order_id").alias("first"))

@@ -58,8 +58,8 @@ class Layout:
         """Enter the files of a partitioned table in the catalog, without touching them, and return a scan."""
         table = self.catalog_name(name)
         definition = f"({SCHEMAS[name].toDDL()}) USING parquet PARTITIONED BY ({PARTITIONED_BY[name]} STRING)"
-        if name in BUCKETS_SORTED_BY:
-            definition += f" CLUSTERED BY (order_id) SORTED BY ({BUCKETS_SORTED_BY[name]}) INTO {self.buckets:d} BUCKETS"
+        if order := BUCKETS_SORTED_BY.get(name):
+            definition += f" CLUSTERED BY (order_id) SORTED BY ({order}) INTO {self.buckets:d} BUCKETS"
         folder = qualified(spark, path)
         create_database(spark, DATABASE, folder.rpartition("/")[0])
         with CATALOG_CHANGE:

@@ -49,10 +49,11 @@ class LiveTable:
         if not files.is_started():
             raise FileNotFoundError(f"no batch of {name} is complete in {location}")
         described = files._described(files._latest())
-        return cls(files.output, name, StructType.fromJson(described["schema"]), described["key"], described["partition"])
+        schema = StructType.fromJson(described["schema"])
+        return cls(files.output, name, schema, described["key"], described["partition"])
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
-        """The table as of its last complete batch, or before a given one. `where` tests the key and reaches the scan."""
+        """The table after its last complete batch, or before a given one. `where` tests the key in the scan."""
         contents = self._contents(before)
         rows = self._scan(contents) if where is None else self._scan(contents).filter(where)
         return self._newest(rows) if any(len(held) > 1 for held in contents.values()) else rows.drop(BATCH)
@@ -77,7 +78,7 @@ class LiveTable:
         self._commit(batch_id, contents)
 
     def obsolete_folders(self) -> list[str]:
-        """The partition folders that neither the table nor a replay of its last batch needs. Only these may be expired."""
+        """The folders that neither the table nor a replay of its last batch needs. Only these may be expired."""
         latest = self._latest()
         needed = {name for before in (max(latest, 0), latest + 1) for name in self._names(self._contents(before))}
         found = matching(self.output.spark, child(escape_glob(self._path()), f"{BATCH}=*", f"{PART}=*"))
