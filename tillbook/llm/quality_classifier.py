@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks, train
+from tillbook.llm.rows import draw_rows
 from tillbook.llm.tables import quality_marks
 from tillbook.llm.tasks import as_bytes, map_texts
 
@@ -41,8 +42,7 @@ def fit_classifier(
     Without both classes, as with empty tables, every text gets the same score: see `byte_network.train`.
     """
     marks = quality_marks(labels).filter(~is_held_out(F.col("doc_id")))
-    present = marks.join(documents.select("doc_id").distinct(), "doc_id")
-    drawn = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows)
+    drawn = draw_rows(marks.join(documents.select("doc_id").distinct(), "doc_id"), max_rows, seed)
     chunks = map_texts(F.col("text"), partial(_spread_chunks, max_chunks_per_row), "binary")
     examples = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("chunks", chunks)
     sample = examples.groupBy("doc_id", "good").agg(F.max("chunks").alias("chunks")).toArrow().sort_by("doc_id")

@@ -1,6 +1,6 @@
-"""Carrying a caller's columns through an operator.
+"""Drawing rows, and carrying a caller's columns through an operator.
 
-They travel inside one struct named `row`, so whatever they are called they cannot clash with working columns.
+Those travel inside one struct named `row`, so whatever they are called they cannot clash with working columns.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,3 +24,13 @@ def unwrap_rows(wrapped: DataFrame, *added: str) -> DataFrame:
     """The caller's columns followed by the `added` ones, which replace any of the same name."""
     own = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in added]
     return wrapped.select(*[F.col("row")[name].alias(name) for name in own], *added)
+
+
+def draw_rows(rows: DataFrame, count: int, seed: int) -> DataFrame:
+    """The `count` rows with the lowest hashes: a uniform sample that does not depend on the partitioning.
+
+    Only about twice that many can be among them, so the tasks send on just those rather than `count` rows each.
+    """
+    draw = F.xxhash64(F.lit(seed), *rows.columns)
+    share = (2 * count + 100) / max(rows.count(), 1)
+    return rows.filter(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(count)
