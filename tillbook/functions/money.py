@@ -1,5 +1,6 @@
 """Exact money arithmetic. Amounts stay decimal; only ratios that are reported unrounded become doubles."""
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -28,6 +29,20 @@ def rounded_net_revenue() -> Column:
     return F.bround(net_revenue(), 2)
 
 
+def _line_parts(price: str, discounted: bool, rounded: bool) -> Iterable[Column]:
+    paise, basis_points = (f"cast(rint(double({amount}) * 100) AS BIGINT)" for amount in (price, "discount_pct"))
+    unit_micros = f"({paise} * (10000 - {basis_points if discounted else 0}))"
+    fraction = f"({unit_micros} % 1000000 * quantity)"
+    rupees = f"({unit_micros} div 1000000 * quantity + {fraction} div 1000000)"
+    micros = f"cast(rint({fraction} % 1000000 / 10000) AS BIGINT) * 10000" if rounded else f"{fraction} % 1000000"
+    return map(F.expr, (f"{rupees} div 1000000000", f"{rupees} % 1000000000", micros))
+
+
+def _sum_of_parts(parts: Iterable[Column], where: Column | None) -> Column:
+    billions, ones, millionths = (F.sum(part if where is None else F.when(where, part)) for part in parts)
+    return (billions * F.expr("1000000000BD") + ones + millionths * F.expr("0.000001")).cast(EXACT)
+
+
 def line_sum(
     price: str = "unit_price", discounted: bool = True, rounded: bool = False, where: Column | None = None
 ) -> Column:
@@ -39,14 +54,17 @@ def line_sum(
     Spark adds up wide decimals much more slowly than integers, so each line is split into billions, rupees and
     millionths, which fit 64 bits whatever the columns hold, and only the three totals become a decimal.
     """
-    paise, basis_points = (f"cast(rint(double({amount}) * 100) AS BIGINT)" for amount in (price, "discount_pct"))
-    unit_micros = f"({paise} * (10000 - {basis_points if discounted else 0}))"
-    fraction = f"({unit_micros} % 1000000 * quantity)"
-    rupees = f"({unit_micros} div 1000000 * quantity + {fraction} div 1000000)"
-    micros = f"cast(rint({fraction} % 1000000 / 10000) AS BIGINT) * 10000" if rounded else f"{fraction} % 1000000"
-    parts = map(F.expr, (f"{rupees} div 1000000000", f"{rupees} % 1000000000", micros))
-    billions, ones, millionths = (F.sum(part if where is None else F.when(where, part)) for part in parts)
-    return (billions * F.expr("1000000000BD") + ones + millionths * F.expr("0.000001")).cast(EXACT)
+    return _sum_of_parts(_line_parts(price, discounted, rounded), where)
+
+
+def line_subtotal(price: str = "unit_price", discounted: bool = True, rounded: bool = False) -> Column:
+    """`line_sum` left as its three integers, for small groups that `subtotal_sum` goes on to add up."""
+    return F.array([F.sum(part) for part in _line_parts(price, discounted, rounded)])
+
+
+def subtotal_sum(subtotals: str, where: Column | None = None) -> Column:
+    """Aggregate a column of `line_subtotal`s to their exact sum."""
+    return _sum_of_parts([F.col(subtotals)[part] for part in range(3)], where)
 
 
 def zero_if_null(amount: Column | str) -> Column:

@@ -16,7 +16,7 @@ def spanning(rows: DataFrame, key: str, *by: Column | str) -> Column:
     There is one range for each group `by`, of which there must be few, such as months. Only the widest gaps between
     them are left open, so the filter stays small.
     """
-    spans = sorted(rows.dropna(subset=key).groupBy(*by).agg(F.array(F.min(key), F.max(key))).toArrow()[-1].to_pylist())
+    spans = sorted(row[-2:] for row in rows.groupBy(*by).agg(F.min(key), F.max(key)).collect() if row[-1] is not None)
     if not spans:
         return F.lit(False)
     lows, highs = [low for low, _ in spans], list(accumulate((high for _, high in spans), max))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import line_sum
+from tillbook.functions.money import line_subtotal, line_sum, subtotal_sum
 from tillbook.functions.periods import Period, month_label, month_start
 from tillbook.model import COMPLETED
 from tillbook.operators.joins import lookup
@@ -69,14 +69,14 @@ def summed_measures() -> list[Column]:
 
 
 def category_sales(lines: DataFrame, of_order: Sequence[str], rounded: bool = False, **measures: Column) -> DataFrame:
-    """A sales frame with a row per order and `category`, from lines that carry that and the columns `of_order`.
+    """The sales measures per order and `category`, from lines that carry that and the columns `of_order`.
 
     An order counts in `order_count` in just one of its rows, so the frame serves reports by order as well as by
-    category. A row of an outer join that has no line stands for an order without any.
+    category. A row of an outer join that has no line stands for an order without any. `net` is a `line_subtotal`.
     """
     rows = lines.groupBy("order_id", *of_order, "category").agg(
         (F.count("quantity") > 0).alias("has_lines"),
-        line_sum(rounded=rounded).alias("net"),
+        line_subtotal(rounded=rounded).alias("net"),
         F.count("discount_pct").alias("valued_lines"),
         *[measure.alias(name) for name, measure in measures.items()],
     )
@@ -84,8 +84,9 @@ def category_sales(lines: DataFrame, of_order: Sequence[str], rounded: bool = Fa
     return rows.withColumn("order_count", is_first.cast("long"))
 
 
-def rollups(rows: DataFrame, grains: Sequence[Sequence[str]], *measures: Column) -> list[DataFrame]:
-    """Aggregate to several grains in a single pass over `rows`, and return a scan of the stored result for each."""
+def rollups(rows: DataFrame, grains: Sequence[Sequence[str]], *more: Column) -> list[DataFrame]:
+    """Add up `category_sales` and `more` measures to several grains in one pass; returns a stored frame for each."""
+    measures = [*((subtotal_sum if name == "net" else F.sum)(name).alias(name) for name in SALES_MEASURES), *more]
     keys = list(dict.fromkeys(name for grain in grains for name in grain))
     stored = materialize(rows.groupingSets(grains, *keys).agg(F.grouping_id().alias("grain"), *measures))
 

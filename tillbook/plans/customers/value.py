@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import EXACT, ratio, total, zero_if_null
+from tillbook.functions.money import EXACT, ratio, subtotal_sum, total, zero_if_null
 from tillbook.functions.periods import Period, date_literal
 from tillbook.model import COMPLETED, STATUSES
 from tillbook.operators.joins import lookup
@@ -20,14 +20,15 @@ RFM_LEVELS = 5
 def _purchases(tables: Tables) -> DataFrame:
     """Each buyer's orders by outcome, spend and favourite category, from one join of lines and orders."""
     lines = lookup(tables.lines, tables.products.select("product_id", "category"), "product_id", "left")
-    sales = category_sales(tables.orders.join(lines, "order_id", "left"), ["customer_id", "order_date", "status"])
+    ordered = tables.orders.join(lines.hint("merge"), "order_id", "left")
+    sales = category_sales(ordered, ["customer_id", "order_date", "status"])
     completed = F.col("status") == COMPLETED
     sold = completed & F.col("has_lines")
     counted = {f"{status}_orders": F.col("status") == status for status in STATUSES} | {"orders_with_lines": sold}
     categories = sales.groupBy("customer_id", F.when(sold, F.col("category")).alias("category")).agg(
         *[total("order_count", where=test).alias(name) for name, test in counted.items()],
         F.max(F.when(completed, F.col("order_date"))).alias("last_order"),
-        total("net", where=sold).alias("net"),
+        zero_if_null(subtotal_sum("net", where=sold)).alias("net"),
     )
     preference = F.when(F.col("category").isNotNull(), F.struct(-F.col("net"), "category"))
     return categories.groupBy("customer_id").agg(

@@ -6,7 +6,7 @@ Each order belongs to one cell, so distinct order counts add up across cells lik
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import line_sum, total
+from tillbook.functions.money import line_sum, total, zero_if_null
 from tillbook.functions.periods import Period, date_literal, fiscal_month, fiscal_quarter, fiscal_year
 from tillbook.operators.joins import lookup
 from tillbook.operators.sales import (
@@ -38,12 +38,9 @@ def sales_and_category_cells(tables: Tables, fy: int) -> tuple[DataFrame, DataFr
     period = Period.fiscal_year(fy, with_prior=True)
     orders = with_customer(completed_orders(tables.orders_in(period)), tables.customers, "region", "segment")
     lines = lookup(tables.lines_in(period), tables.products.select("product_id", "category"), "product_id", "left")
-    months, categories = rollups(
-        category_sales(with_order(lines, dated_by_month(orders)), MONTH_CELL),
-        [MONTH_CELL, [*MONTH_CELL, "category"]],
-        total("net").alias("revenue"),
-        total("order_count").alias("order_count"),
-    )
+    sales = category_sales(with_order(lines, dated_by_month(orders)), MONTH_CELL)
+    summed = rollups(sales, [MONTH_CELL, [*MONTH_CELL, "category"]])
+    months, categories = (cells.withColumn("revenue", zero_if_null("net")) for cells in summed)
     categories = dated_in(categories, Period.fiscal_year(fy)).dropna(subset="category")
     return _on_fiscal_calendar(months, fy), categories.withColumn("fiscal_quarter", fiscal_quarter("order_date"))
 

@@ -4,6 +4,8 @@ In these reports `avg_order_value` is the mean value of an order *line*. The mea
 everywhere in the library. Halves round away from zero.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from tillbook.operators.sales import (
     dated_in,
     rollups,
     sales_with_buyers,
-    summed_measures,
     with_customer,
     with_product,
 )
@@ -96,19 +97,14 @@ def segment_performance(sales: DataFrame, customers: DataFrame, year: int) -> Da
     )
 
 
-def profit_measures() -> dict[str, Column]:
-    """What `rank_categories` needs besides `net`, as aggregates over lines that carry their product's cost."""
+def _profit_amounts(add_up: Callable[..., Column]) -> dict[str, Column]:
+    """The amounts that `rank_categories` needs besides `net`, over lines that carry their product's cost."""
     markup = "unit_price - cost_price"
-    return {
-        "units_sold": F.sum("quantity"),
-        "profit": money.line_sum(markup),
-        "markup": money.line_sum(markup, discounted=False),
-        "gross": money.line_sum(discounted=False),
-    }
+    return {"profit": add_up(markup), "markup": add_up(markup, discounted=False), "gross": add_up(discounted=False)}
 
 
 def rank_categories(totals: DataFrame, top: int = 10) -> DataFrame:
-    """The rows of `category_profitability` from each category's `total_orders`, `net` and `profit_measures`."""
+    """The rows of `category_profitability` from each category's orders, units and amounts."""
     categories = totals.select(
         "category",
         "total_orders",
@@ -128,7 +124,8 @@ def category_profitability(tables: Tables, year: int, top: int = 10) -> DataFram
     after full cost.
     """
     lines = with_product(completed_lines(tables, Period.year(year)), tables.products, "category", "cost_price")
-    measures = {"total_orders": F.count_distinct("order_id"), "net": money.line_sum(), **profit_measures()}
+    counts = {"total_orders": F.count_distinct("order_id"), "units_sold": F.sum("quantity")}
+    measures = {**counts, "net": money.line_sum(), **_profit_amounts(money.line_sum)}
     return rank_categories(lines.groupBy("category").agg(*[m.alias(name) for name, m in measures.items()]), top)
 
 
@@ -136,14 +133,15 @@ def booked_summaries(tables: Tables, year: int, period: Period | None = None) ->
     """From one join of lines and orders: sales by customer and month, and the totals by category for `year`."""
     catalogue = tables.products.select("product_id", "category", "cost_price")
     lines = lookup(tables.lines_in(period), catalogue, "product_id", "left")
-    booked = dated_by_month(completed_orders(tables.orders_in(period))).join(lines, "order_id", "left")
-    sales = category_sales(booked, ["customer_id", "order_date"], **profit_measures())
+    booked = dated_by_month(completed_orders(tables.orders_in(period))).join(lines.hint("merge"), "order_id", "left")
+    amounts = _profit_amounts(money.line_subtotal)
+    sales = category_sales(booked, ["customer_id", "order_date"], units_sold=F.sum("quantity"), **amounts)
     by_customer, by_category = rollups(
         sales.withColumn("order_year", F.year("order_date")),
         [["customer_id", "order_date", "has_lines"], ["category", "order_year"]],
         F.count("*").alias("total_orders"),
-        *summed_measures(),
-        *[F.sum(name).alias(name) for name in profit_measures()],
+        F.sum("units_sold").alias("units_sold"),
+        *[F.when(F.grouping("category") == 0, money.subtotal_sum(name)).alias(name) for name in amounts],
     )
     return by_customer, by_category.filter(F.isnotnull("category") & (F.col("order_year") == year))
 
