@@ -26,6 +26,7 @@ from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, release, short_lived_shuffles, supersede
 
 CHILDREN = 3
+SCREEN_WORDS = 1 << 20
 
 # A text takes one place in a block for every so many bytes, which bounds the memory that a block needs.
 BYTES_PER_PLACE = 1 << 15
@@ -187,7 +188,12 @@ def _confirm(suspects: DataFrame, sets: DataFrame, texts: DataFrame, search: Cho
 
 
 def _texts_of(sets: DataFrame, documents: DataFrame) -> DataFrame:
-    found = lookup(documents.select(*_origin(), "text"), sets.select(*ORIGIN, "set_id"), ORIGIN)
+    """The text of each set. A bit table of fixed size, with a bit per wanted text, spares most others the shuffle."""
+    word = F.pmod(F.shiftright("text_hash", 6), F.lit(SCREEN_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(text_hash & 63))")
+    wanted = F.broadcast(sets.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    rows = documents.select(*_origin(), "text").select("*", word).join(wanted, "word")
+    found = lookup(rows.filter(bit.bitwiseAND(F.col("bits")) != 0), sets.select(*ORIGIN, "set_id"), ORIGIN)
     return found.select("set_id", "text").dropDuplicates(["set_id"])
 
 
