@@ -1,6 +1,6 @@
 """Rule statistics, two fixed rules, and an isolation forest for the junk that fixed rules do not foresee."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.isolation_forest import IsolationForest
+from tillbook.llm.rows import draw_rows
 from tillbook.llm.tables import quality_marks
-from tillbook.llm.tasks import ship_package
-from tillbook.llm.text_statistics import text_statistics
+from tillbook.llm.tasks import SLICE_BYTES, in_slices, map_texts, ship_package
+from tillbook.llm.text_statistics import STATISTICS, count_statistics, text_statistics
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, release
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -36,14 +37,18 @@ UNCALIBRATED_THRESHOLD = 0.64
 FALSE_REJECTION_COST = 2
 
 
-def fails_base_rules(statistics: Column) -> Column:
+def fails_base_rules(statistics: Column | Mapping[str, np.ndarray]) -> Column | np.ndarray:
     """Whether a text is too short or mostly repeats itself."""
     words = statistics["n_words"]
     return (words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEATED_PERCENT * words)
 
 
-def _ratios(statistics: Column) -> Column:
-    return F.array([F.greatest(F.try_divide(statistics[a], statistics[b]), F.lit(floor)) for a, b, floor in RATIOS])
+def _by_name(statistics: pa.StructArray) -> dict[str, np.ndarray]:
+    return {name: statistics.field(name).to_numpy() for name in STATISTICS}
+
+
+def _ratios(counts: Mapping[str, np.ndarray]) -> np.ndarray:
+    return np.column_stack([np.maximum(counts[a] / np.maximum(counts[b], 1), floor) for a, b, floor in RATIOS])
 
 
 class QualityRules(NamedTuple):
@@ -53,11 +58,11 @@ class QualityRules(NamedTuple):
     threshold: float = UNCALIBRATED_THRESHOLD
 
     def anomaly_score(self, statistics: Column) -> Column:
-        def score(ratios: pa.Array) -> pa.Array:
-            return pa.array(self.forest.anomaly_scores(ratios.flatten().to_numpy().reshape(-1, len(RATIOS))))
+        def score(counted: pa.Array) -> pa.Array:
+            return pa.array(self.forest.anomaly_scores(_ratios(_by_name(counted))))
 
         ship_package(SparkSession.active())
-        return F.arrow_udf(score, "double")(_ratios(statistics))
+        return F.arrow_udf(score, "double")(statistics)
 
     def judge(self, measured: DataFrame) -> DataFrame:
         """Add `base_failed`, `anomaly_score` and `kept` to rows that have a `statistics` column."""
@@ -67,10 +72,13 @@ class QualityRules(NamedTuple):
         )
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= self.threshold))
 
+    def _accepts(self, texts: pa.Array) -> pa.Array:
+        counts = _by_name(in_slices(count_statistics, texts))
+        return pa.array(~fails_base_rules(counts) & (self.forest.anomaly_scores(_ratios(counts)) <= self.threshold))
+
     def keep(self, documents: DataFrame) -> DataFrame:
         """The rows whose `text` passes, with all their columns and repeats. Nothing is shuffled."""
-        measured = documents.select(F.struct("*").alias("row"), text_statistics(F.col("text")).alias("statistics"))
-        return self.judge(measured).filter("kept").select("row.*")
+        return documents.filter(map_texts(F.col("text"), self._accepts, "boolean", 16 * SLICE_BYTES))
 
 
 def measure(documents: DataFrame) -> DataFrame:
@@ -102,16 +110,18 @@ def fit_rules(
 ) -> QualityRules:
     """Fit the forest to `measure`d documents that pass the base rules, and calibrate it on `labels` (doc_id, quality).
 
-    The forest learns from at most `trees * rows_per_tree` documents drawn by hash, labelled ones first. Small draws
-    matter: junk of one kind is then rare enough in each tree to be isolated. The threshold is calibrated on every
-    labelled document, through a histogram of their scores. Without documents the forest finds nothing anomalous.
+    The forest learns from at most `trees * rows_per_tree` labelled documents drawn by hash, or any documents if too
+    few are labelled. Small trees matter: junk of one kind is then rare enough in each to be isolated. The threshold is
+    calibrated on every labelled document, through a histogram of their scores. An empty forest finds no anomalies.
     """
     statistics = F.col("statistics")
     passing = lookup(measured.filter(~fails_base_rules(statistics)), quality_marks(labels), "doc_id", "left")
-    drawn = passing.orderBy(F.isnull("good"), F.xxhash64("doc_id", statistics, F.lit(seed)))
-    sample = drawn.limit(trees * rows_per_tree).select(_ratios(statistics)).collect()
-    rules = QualityRules(IsolationForest.fit(np.array(sample).reshape(-1, len(RATIOS)), trees, rows_per_tree, seed))
+    labelled = materialize(passing.filter(F.isnotnull("good")))
+    drawn = draw_rows(labelled if labelled.count() >= rows_per_tree else passing, trees * rows_per_tree, seed)
+    sample = _ratios(_by_name(drawn.select(statistics).toArrow()[0].combine_chunks()))
+    rules = QualityRules(IsolationForest.fit(sample, trees, rows_per_tree, seed))
 
     step = F.ceil(rules.anomaly_score(statistics) * SCORE_STEPS).alias("step")
-    labelled = passing.filter(F.isnotnull("good")).select(step, "good")
-    return rules._replace(threshold=calibrate(labelled.groupBy("step", "good").count().collect()))
+    histogram = labelled.select(step, "good").groupBy("step", "good").count().collect()
+    release(labelled)
+    return rules._replace(threshold=calibrate(histogram))

@@ -60,15 +60,22 @@ def as_bytes(values: pa.Array) -> np.ndarray:
     return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
 
+def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> pa.Array:
+    """Apply a function from whole texts to one value each, to about `slice_bytes` of texts at a time."""
+    return pa.concat_arrays([function(texts[run]) for run in runs(byte_lengths(texts), slice_bytes)])
+
+
 def map_texts(
     text: Column, function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """Apply a function from whole texts to one value each. It gets a slice of rows at a time, and null as empty."""
+    """The column that `function` computes `in_slices` from a column of texts, in which null counts as empty."""
     ship_package(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        return pa.concat_arrays([function(texts[run]) for run in runs(byte_lengths(texts), slice_bytes)])
+        values = in_slices(function, texts.fill_null("") if texts.null_count else texts, slice_bytes)
+        # A worker outlives its task, and would go on holding the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(apply, result_type)(text.cast("string"))
 
