@@ -68,6 +68,14 @@ def test_every_rule_matches_its_own_sentences(spark):
     assert rows_of(found) == [([rule.license], rule.category) for rule in rules]
 
 
+def test_cues_never_hide_a_sentence(spark):
+    catalogue = default_catalogue()
+    wordings = [f"Intro. {wording}." for listed in catalogue.sentences.values() for wording in listed]
+    documents = frame(spark, enumerate([*wordings, *CASES]))
+    unscreened = scan_licenses(documents, catalogue._replace(cues=[""]))
+    assert_same_rows(rows_of(scan_licenses(documents)), rows_of(unscreened))
+
+
 def test_the_strictest_licence_decides_and_odd_rows_have_defined_results(spark):
     mixed, tied = "License: MIT. Licensed under CC BY-NC 4.0.", "License: MIT. License: ISC."
     rows = [(1, mixed, "x"), (1, mixed, "y"), (2, tied, None), (None, None, None)]

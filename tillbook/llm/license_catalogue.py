@@ -19,10 +19,14 @@ class Rule(NamedTuple):
 
 
 class Catalogue(NamedTuple):
-    """The wordings of each sentence identifier, and the rules in the order in which they claim sentences."""
+    """The wordings of each sentence identifier, and the rules in the order in which they claim sentences.
+
+    Every known sentence, however it is put, holds one of the lower-case `cues`. The empty cue is in any sentence.
+    """
 
     sentences: Mapping[str, Sequence[str]]
     rules: Sequence[Rule]
+    cues: Sequence[str] = ("",)
 
 
 # The operative sentences of common licence texts and file headers, as their stewards publish them.
@@ -79,6 +83,8 @@ _SENTENCES = {
     "apache_compliance": ("You may not use this file except in compliance with the License",),
 }
 
+_CUES = "licen under subject version permission redistribut endorse advertising misrepresent domain serv vorbehalten"
+
 _BSD_CORE = ("bsd_grant", "bsd_source", "bsd_binary")
 _TEXT_RULES = (
     Rule("BSD-4-Clause", "permissive", (*_BSD_CORE, "bsd_advertising", "bsd_endorsement")),
@@ -152,4 +158,4 @@ def default_catalogue() -> Catalogue:
     for identifier, category, *names in _named_licenses():
         sentences[f"notice:{identifier}"] = tuple(f"Licensed under {name}" for name in (identifier, *names))
         rules.append(Rule(identifier, category, (f"notice:{identifier}",)))
-    return Catalogue(sentences, (*rules, *_LAST_RULES))
+    return Catalogue(sentences, (*rules, *_LAST_RULES), _CUES.split())

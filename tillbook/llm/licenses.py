@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.license_catalogue import CATEGORIES, RIGHTS_RESERVED, Catalogue, default_catalogue
+from tillbook.operators.records import any_of
 
 # Closing punctuation before white space (but not "v."), a colon that ends a line, a line without letters or digits,
 # and the comma before the version clause of a GNU header.
@@ -60,11 +61,19 @@ def _known_sentences(spark: SparkSession, catalogue: Catalogue) -> DataFrame:
 
 
 def _known_in_order(documents: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Each document's known sentences as `hits`. Only they and one row per document reach the shuffle."""
+    """Each document's known sentences as `hits`. Only they and one row per document reach the shuffle.
+
+    A text or sentence without a cue cannot be known, and a plain search for cues is far cheaper than normalising.
+    """
+
+    def has_cue(column: str) -> Column:
+        return any_of(F.col(column).contains(cue) for cue in catalogue.cues)
+
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    split = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.lower(text).alias("text")).select(
-        "doc_id", "text_hash", F.posexplode(F.split("text", SENTENCE_END)).alias("position", "sentence")
-    )
+    lowered = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.lower(text).alias("text"))
+    sentences = F.split(F.when(has_cue("text"), F.col("text")).otherwise(""), SENTENCE_END)
+    split = lowered.select("doc_id", "text_hash", F.posexplode(sentences).alias("position", "sentence"))
+    split = split.filter(has_cue("sentence") | (F.col("position") == 0))
     readings = F.posexplode(_readings(F.btrim("sentence", F.lit(" \t\r\n")))).alias("reading", "wording")
     forms = split.select("doc_id", "text_hash", "position", readings).withColumn("form", normalise(F.col("wording")))
     # The catalogue is a constant of a few hundred sentences.
