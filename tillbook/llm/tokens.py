@@ -1,7 +1,6 @@
 """Tokenizing documents into pieces that fit a training sequence."""
 
-import os
-from collections.abc import Iterable
+import string
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -11,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from tillbook.llm.tasks import byte_lengths, map_texts, runs
+from tillbook.llm.tasks import byte_lengths, map_texts
 from tillbook.llm.words import split_words
 
 TOKEN_ID = np.dtype("<u4")
@@ -21,63 +20,81 @@ PIECES = "array<struct<start: long, length: long, ids: binary>>"
 _ARROW_PIECES = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}))
 _ID_LISTS = pa.large_list(pa.uint32())
 
-SLICE_BYTES = 1 << 24
-BYTES_PER_CALL = 1 << 12
-MAX_CACHE_BYTES = 1 << 26
+SLICE_BYTES = 1 << 22
+MAX_CACHE_BYTES = 1 << 25
 
-_SEPARATOR = "\n"
-_SPACING_PROBE = " It's  a\ttest ,\n\nof 12 3 é ́ words.\r\n\x0b\x0cEnd "
+# A word of these letters, with any of these marks after them, is a *plain* word.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("'", "")
+_PROBE = f" It's  a\ttest ,\n\nof 12 3 e\u0301 \u0301\r\n\x0b\x0c{_LETTERS}{_MARKS} " + " Word".join(_MARKS)
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two parts per word: the lower-cased letters and the marks of a plain one, or else all of it and nothing."""
+    stems, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+    is_plain = byte_lengths(stems) + byte_lengths(marks) == byte_lengths(words)
+    parts = [pc.if_else(is_plain, pc.utf8_lower(stems), words), pc.if_else(is_plain, marks, pa.scalar("", marks.type))]
+    return pa.concat_arrays(parts).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+
+
+def _joined(lists: pa.LargeListArray, bounds: np.ndarray) -> pa.LargeListArray:
+    """Concatenate the lists between each two `bounds`, without copying."""
+    return pa.LargeListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word only once, if white space merely separates words for it.
+    """A tokenizer that encodes each distinct word only once, where that gives the same ids.
 
-    That holds for vocabularies with word ends or word pieces. Others, such as byte-level ones, get whole texts.
+    It does for a tokenizer that lower-cases, drops white space and splits off punctuation, which a probe establishes.
+    Any other, such as a byte-level one, gets whole texts.
     """
 
     def __init__(self, definition: str):
-        # Spark gives a task one core, which the tokenizer's own threads would only fight over.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
-        ignores_spacing = self._plain([_SPACING_PROBE]).flatten() == self._plain(_SPACING_PROBE.split()).flatten()
-        self._by_word = ignores_spacing and self._tokenizer.token_to_id(_SEPARATOR) is None
-        if self._by_word:
-            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _plain(self, texts: Iterable[str]) -> pa.LargeListArray:
-        return pa.array(map(self._ids, texts), _ID_LISTS)
-
-    def _learn(self, words: pa.Array) -> None:
-        """Encode new words, many to a call, told apart by a token that no word can hold."""
-        calls = (words[run].to_pylist() for run in runs(byte_lengths(words), BYTES_PER_CALL))
-        ids = np.concatenate([self._ids(_SEPARATOR.join([*call, ""])) for call in calls])
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
-        learned = pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-        self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = pa.concat_arrays([self._word_ids, learned])
-
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        """The ids of each text, exactly as the tokenizer gives them without special tokens."""
-        if not self._by_word:
-            return self._plain(texts.to_pylist())
-        if self._words.nbytes + self._word_ids.nbytes > MAX_CACHE_BYTES:
+        self._model = self._tokenizer.model
+        self._parts, self._part_ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+        self._by_word = False
+        if splitter := self._tokenizer.pre_tokenizer:
+            self._spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LETTERS}
+            added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+            probe = " ".join([_PROBE, *added, *(f"x{content}x" for content in added)])
+            self._by_word = self._encode_by_word(pa.array([probe])).to_pylist() == [self._ids(probe)]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _part(self, part: str) -> list[int]:
+        """A stem needs no normalizing or splitting, which is most of a tokenizer's work, and goes to its model."""
+        if part.strip(_LETTERS):
+            return self._ids(part)
+        return [token.id for token in self._model.tokenize(part.translate(self._spelling))]
+
+    def _learn(self, parts: pa.Array) -> None:
+        learned = pa.array(map(self._part, parts.to_numpy(zero_copy_only=False)), _ID_LISTS)
+        self._parts = pa.concat_arrays([self._parts, parts])
+        self._part_ids = pa.concat_arrays([self._part_ids, learned])
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.LargeListArray:
+        if self._parts.nbytes + self._part_ids.nbytes > MAX_CACHE_BYTES:
             # The words met first are the common ones.
-            self._words, self._word_ids = (known[: len(known) // 2] for known in (self._words, self._word_ids))
+            self._parts, self._part_ids = (known[: len(known) // 2] for known in (self._parts, self._part_ids))
         words = split_words(texts)
-        vocabulary = words.vocabulary.cast(pa.large_string())
-        places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        parts = _stems_and_marks(words.vocabulary.cast(pa.large_string())).dictionary_encode()
+        # Looking the cache up in the batch, rather than the reverse, hashes the smaller of the two.
+        in_batch = pc.index_in(self._parts, parts.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(parts.dictionary), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         unknown = np.flatnonzero(places < 0)
-        if len(unknown):
-            places[unknown] = len(self._words) + np.arange(len(unknown))
-            self._learn(vocabulary.take(unknown))
-        ids = self._word_ids.take(places).take(words.codes)
-        return pa.LargeListArray.from_arrays(ids.offsets.take(words.bounds), ids.values)
+        places[unknown] = len(self._parts) + np.arange(len(unknown))
+        self._learn(parts.dictionary.take(unknown))
+        by_word = _joined(self._part_ids.take(places[parts.indices.to_numpy()]), np.arange(0, len(parts) + 1, 2))
+        return _joined(by_word.take(words.codes), words.bounds)
+
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        """The ids of each text, exactly as the tokenizer gives them without special tokens."""
+        return self._encode_by_word(texts) if self._by_word else pa.array(map(self._ids, texts.to_pylist()), _ID_LISTS)
 
 
 @lru_cache(maxsize=1)
