@@ -11,7 +11,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,7 +28,7 @@ RECORD = pa.schema(
         "refers_to": pa.string(),
         "concurrent_to": pa.list_(pa.string()),
         "headers": pa.map_(pa.string(), pa.string()),
-        "http_head": pa.string(),
+        "http_head": pa.binary(),
         "payload": pa.binary(),
     }
 )
@@ -49,24 +49,29 @@ _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\r\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
-_LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 
 
-def format_record(record: dict) -> bytes:
-    """One record as it stands in an archive. Null fields are left out, and line breaks in a field are escaped."""
-    block = (record["http_head"] or "").encode("latin-1", "replace") + (record["payload"] or b"")
-    fields = [
-        *((field, record[column]) for column, field in FIELDS.items()),
-        *((CONCURRENT_TO, other) for other in record["concurrent_to"] or ()),
-        *(record["headers"] or ()),
-        ("Content-Length", len(block)),
-    ]
-    lines = [f"{name}: {value}".translate(_LINE_BREAKS) for name, value in fields if value is not None]
-    return b"".join([MAGIC, b"1\r\n", "\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
+def _record_bytes() -> Column:
+    """A row of `RECORD` as it stands in an archive. Null fields are left out, and line breaks are escaped."""
+
+    def field(name: Column, value: Column) -> Column:
+        line = F.concat(name, F.lit(": "), value)
+        return F.replace(F.replace(line, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+
+    http_head, payload = (F.coalesce(part, F.lit(b"")) for part in ("http_head", "payload"))
+    header = F.concat_ws(
+        "\r\n",
+        F.lit("WARC/1.1"),
+        *[field(F.lit(name), F.col(column)) for column, name in FIELDS.items()],
+        F.transform("concurrent_to", lambda other: field(F.lit(CONCURRENT_TO), other)),
+        F.map_values(F.transform_values("headers", field)),
+        field(F.lit("Content-Length"), (F.length(http_head) + F.length(payload)).cast("string")),
+    )
+    return F.concat(header.cast("binary"), F.lit(BLANK_LINE), http_head, payload, F.lit(BLANK_LINE))
 
 
 def parse_record(header: bytes, block: bytes) -> dict:
-    """The reverse of `format_record`. Field names may have any case, and a repeated field is joined by commas."""
+    """A row of `RECORD`. Field names may have any case, and a repeated field is joined by commas."""
     record, others = {"concurrent_to": [], "payload": block}, {}
     for line in _FOLDED_LINE.sub(" ", header.decode("utf-8", "replace")).split("\r\n")[1:]:
         name, _, value = line.partition(":")
@@ -79,7 +84,7 @@ def parse_record(header: bytes, block: bytes) -> dict:
             others[name] = f"{others[name]}, {value}" if name in others else value
     if _HOLDS_HTTP.search(header):
         end = _END_OF_HTTP_HEAD.search(block).end()
-        record |= {"http_head": block[:end].decode("latin-1"), "payload": block[end:]}
+        record |= {"http_head": block[:end], "payload": block[end:]}
     return record | {"headers": others}
 
 
@@ -128,18 +133,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return map_batches(named, _parse, from_arrow_schema(RECORD).toDDL())
 
 
-def _gzip_member(record: dict) -> bytes:
+def _gzip_member(record: bytes) -> bytes:
     """A record as its own gzip member, so that tools can seek to it, less the zero byte that the sink adds to a row.
 
     A member ends with the high byte of its length. Where that is not zero, an empty member follows.
     """
-    member = gzip.compress(format_record(record), compresslevel=3, mtime=0)
+    member = gzip.compress(record, compresslevel=3, mtime=0)
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
 def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"member": pa.array(map(_gzip_member, batch.to_pylist()), pa.binary())})
+        yield pa.record_batch({"member": pa.array(map(_gzip_member, as_bytes(batch["record"])), pa.binary())})
 
 
 def as_records(rows: DataFrame) -> DataFrame:
@@ -151,7 +156,8 @@ def as_records(rows: DataFrame) -> DataFrame:
 
 def write_archives(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write records to a new folder of `.warc.gz` files, at least one per task."""
-    members = map_batches(as_records(records), _compress, "member binary").select(F.col("member").cast("string"))
+    formatted = as_records(records).select(_record_bytes().alias("record"))
+    members = map_batches(formatted, _compress, "member binary").select(F.col("member").cast("string"))
     members.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
     spark = records.sparkSession
     for written in matching(spark, child(escape_glob(path), "part-*.txt")):
