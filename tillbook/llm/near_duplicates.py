@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from tillbook.llm import shingles
 from tillbook.llm.shingles import MINHASH_BYTES, MINHASHES
 from tillbook.llm.tasks import map_batches, map_texts
-from tillbook.operators.graphs import connected_components
+from tillbook.operators.graphs import as_stars
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, release, short_lived_shuffles, supersede
 
 CHILDREN = 3
+LINK = "a long, b long"
+LINKS_PER_TASK = 1_000_000
 SCREEN_WORDS = 1 << 20
 
 # A text takes one place in a block for every so many bytes, which bounds the memory that a block needs.
@@ -41,15 +43,15 @@ class ChosenPaths:
 
     Texts are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity of `percent` or more.
     Trees are added until a link exactly at the threshold is found with the chance `recall`, even if all of its nodes
-    are still large after the first step. At the defaults, that is a miss in 300,000 where they are small by then, and
+    are still large after the first step. At the defaults, that is a miss in 500,000 where they are small by then, and
     far fewer above the threshold; `chance_to_miss` gives it for any depth. Nodes still large after `max_steps` are
     compared exhaustively all the same, in blocks of about `block_size`.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    recall: float = 0.999
-    block_size: int = 128
+    recall: float = 0.9995
+    block_size: int = 512
     max_steps: int = 4
     seed: int = 0
 
@@ -184,7 +186,7 @@ def _confirm(suspects: DataFrame, sets: DataFrame, texts: DataFrame, search: Cho
     placed = suspects.distinct().select(F.xxhash64("set_ids").alias("group"), F.explode("set_ids").alias("set_id"))
     groups = _gather(placed, texts.join(sets.select("set_id", "label"), "set_id"))
     confirm = partial(shingles.confirmed_links, search.shingle_words, search.percent)
-    return map_batches(groups, confirm, "a long, b long").distinct()
+    return map_batches(groups, confirm, LINK)
 
 
 def _texts_of(sets: DataFrame, documents: DataFrame) -> DataFrame:
@@ -204,10 +206,13 @@ def _relabel(sets: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _merge(stars: DataFrame, links: DataFrame) -> DataFrame:
+    """Add links to the components. Each task first contracts its own share, which saves passes over all of them."""
     links = materialize(links)
-    if not links.isEmpty():
-        components = connected_components(stars.union(links)).filter("component < node")
-        stars = supersede(stars, components.selectExpr("component AS a", "node AS b"))
+    if added := links.count():
+        shares = stars.union(links).repartition(math.ceil((stars.count() + added) / LINKS_PER_TASK))
+        merged = as_stars(map_batches(shares, shingles.contracted_links, LINK))
+        release(stars)
+        stars = merged
     release(links)
     return stars
 
@@ -227,7 +232,8 @@ def _linked_sets(sets: DataFrame, documents: DataFrame, search: ChosenPaths) ->
 
         sets = supersede(probed, _relabel(probed.drop("partner"), stars))
         members = supersede(members, _in_unsettled_nodes(members, sets, search))
-        is_leaf = (F.col("outsider_blocks") == 1) | F.lit(step == search.max_steps)
+        # Comparing a node copies its members once per block of outsiders, and branching once per child.
+        is_leaf = (F.col("outsider_blocks") < CHILDREN) | F.lit(step == search.max_steps)
         stars = _merge(stars, _confirm(_suspects(members.filter(is_leaf), sets, search), sets, texts, search))
 
         large = members.filter(~is_leaf).select("node", "set_id")

@@ -15,6 +15,7 @@ from tillbook.llm.words import split_words
 MINHASHES = 128
 MINHASH_BYTES = 2
 SKETCH = "n_shingles long, digest binary, minhashes binary, bitmap binary"
+_LINK = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 PAIRS_AT_ONCE = 1 << 19
 SHINGLES_AT_ONCE = 1 << 10
@@ -39,7 +40,7 @@ def _shingle_set(words: np.ndarray, shingle_words: int) -> np.ndarray:
     shingles = words[:count]
     for position in range(1, width):
         shingles = _scramble(shingles) + words[position : position + count]
-    shingles = np.sort(shingles)
+    shingles = np.sort(_scramble(shingles))
     return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
@@ -172,10 +173,20 @@ def _spanning_links(groups: Groups, shingle_words: int, percent: int) -> Iterato
 
 def confirmed_links(shingle_words: int, percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare groups of texts on their full sets, and yield just enough links `a < b` to connect the labels alike."""
-    schema = pa.schema({"a": pa.int64(), "b": pa.int64()})
     for batch in filter(len, batches):
         whole = Groups.of(batch["members"])
         text_bytes = np.add.reduceat(byte_lengths(whole.members.field("text")), np.cumsum(whole.sizes) - whole.sizes)
         for run in runs(text_bytes + 2 * whole.sizes**2, SLICE_BYTES):
             links = _spanning_links(Groups.of(batch["members"][run]), shingle_words, percent)
-            yield pa.RecordBatch.from_pylist(list(links), schema)
+            yield pa.RecordBatch.from_pylist(list(links), _LINK)
+
+
+def contracted_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same labels as a task's given ones, but each straight to the lowest of its component."""
+    parents: dict[int, int] = {}
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            low, high = sorted((_root(parents, a), _root(parents, b)))
+            if low != high:
+                parents[high] = low
+    yield pa.record_batch([[_root(parents, label) for label in parents], list(parents)], _LINK)
