@@ -54,6 +54,22 @@ def test_a_large_family_is_confirmed_with_about_one_comparison_per_text(spark, m
     assert sum(compared) <= 2 * 1500
 
 
+def test_links_among_texts_of_one_template_are_found_in_deep_nodes(spark, monkeypatch):
+    dice, branch, steps = random.Random(4), near_duplicates._branch, []
+
+    def recording(members, search, step):
+        steps.append(step)
+        return branch(members, search, step)
+
+    monkeypatch.setattr(near_duplicates, "_branch", recording)
+    template = prose(dice, 100)
+    shared = [f"{template} {prose(dice, 6)}" for _ in range(100)]
+    documents = list(enumerate(f"{opening} {prose(dice, 13)}" for opening in shared * 2))
+    found = rows_of(find_near_duplicates(frame(spark, documents), ChosenPaths(2, block_size=8, max_steps=3)))
+    assert steps == [1, 2, 3]
+    assert_same_rows(found, components_by_brute_force(documents, 2))
+
+
 def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     dice = random.Random(2)
     first, second, third = (prose(dice, 200) for _ in range(3))
@@ -97,3 +113,9 @@ def test_more_recall_takes_more_trees():
     assert usual.chance_to_miss(usual.trees, steps=1) < 1 / 300_000
     with pytest.raises(ValueError, match="percent"):
         ChosenPaths(percent=0)
+
+
+@pytest.mark.parametrize("search", [ChosenPaths(), ChosenPaths(percent=60), ChosenPaths(max_steps=10)])
+def test_the_recall_target_holds_at_every_depth(search):
+    trees = search.trees
+    assert all(search.chance_to_miss(trees, steps) <= 1 - search.recall for steps in range(1, search.max_steps + 1))

@@ -25,7 +25,10 @@ from tillbook.operators.graphs import as_stars
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, release, short_lived_shuffles, supersede
 
-CHILDREN = 3
+# The children of a node at each step; the last number repeats. Every set takes the first step, so that is kept narrow.
+# Few take the later ones, which can afford to be so wide that a link is hardly ever lost there.
+CHILDREN = (3, 3, 8)
+
 LINK = "a long, b long"
 LINKS_PER_TASK = 1_000_000
 SCREEN_WORDS = 1 << 20
@@ -37,15 +40,19 @@ BYTES_PER_PLACE = 1 << 15
 ORIGIN = ["id_key", "text_hash"]
 
 
+def _children(step: int) -> int:
+    return CHILDREN[min(step, len(CHILDREN)) - 1]
+
+
 @dataclass(frozen=True)
 class ChosenPaths:
     """What makes two texts near duplicates, and how hard to look for them.
 
     Texts are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity of `percent` or more.
     Trees are added until a link exactly at the threshold is found with the chance `recall`, even if all of its nodes
-    are still large after the first step. At the defaults, that is a miss in 500,000 where they are small by then, and
-    far fewer above the threshold; `chance_to_miss` gives it for any depth. Nodes still large after `max_steps` are
-    compared exhaustively all the same, in blocks of about `block_size`.
+    stay large to the last step. At the defaults, that is less than a miss in a million where they are small after the
+    first, and far fewer above the threshold; `chance_to_miss` gives it for any depth. Nodes still large after
+    `max_steps` are compared exhaustively all the same, in blocks of about `block_size`.
     """
 
     shingle_words: int = 5
@@ -63,16 +70,16 @@ class ChosenPaths:
 
     @property
     def tokens_per_step(self) -> int:
-        """So many that a pair at the threshold stays together in about one of a node's children."""
-        return max(1, round(math.log(CHILDREN) / -math.log(min(self.percent, 90) / 100)))
+        """So many that a pair at the threshold stays together in about one of the root's children."""
+        return max(1, round(math.log(_children(1)) / -math.log(min(self.percent, 90) / 100)))
 
     def chance_to_miss(self, trees: int, steps: int) -> float:
         """The chance that a pair at the threshold shares no node after `steps`, over how well its minhashes agree."""
         similarity, missed = self.percent / 100, 0.0
         for equal in range(MINHASHES + 1):
             survival = 1.0
-            for _ in range(steps):
-                survival = 1 - (1 - survival * (equal / MINHASHES) ** self.tokens_per_step) ** CHILDREN
+            for step in range(steps, 0, -1):
+                survival = 1 - (1 - survival * (equal / MINHASHES) ** self.tokens_per_step) ** _children(step)
             chance = math.comb(MINHASHES, equal) * similarity**equal * (1 - similarity) ** (MINHASHES - equal)
             missed += chance * (1 - survival) ** trees
         return missed
@@ -81,7 +88,7 @@ class ChosenPaths:
     def trees(self) -> int:
         """The fewest independent trees that reach `recall`."""
         for trees in range(1, 1000):
-            if self.chance_to_miss(trees, min(2, self.max_steps)) <= 1 - self.recall:
+            if self.chance_to_miss(trees, self.max_steps) <= 1 - self.recall:
                 return trees
         raise ValueError("this recall is out of reach at this similarity")
 
@@ -104,9 +111,9 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return sets.select(F.monotonically_increasing_id().alias("set_id"), "*", "shortest.*").drop("shortest")
 
 
-def _branch(members: DataFrame, search: ChosenPaths) -> DataFrame:
-    """Send each member to `CHILDREN` nodes. The path so far chooses the next token, and its value extends the path."""
-    children = members.withColumn("child", F.explode(F.lit(list(range(CHILDREN)))))
+def _branch(members: DataFrame, search: ChosenPaths, step: int) -> DataFrame:
+    """Send each member to several children. The path so far chooses the next token, and its value extends the path."""
+    children = members.withColumn("child", F.explode(F.lit(list(range(_children(step))))))
     children = children.withColumn("node", F.xxhash64("node", "child", F.lit(search.seed)))
     token = F.expr(f"substring(minhashes, int(pmod(node, {MINHASHES})) * {MINHASH_BYTES} + 1, {MINHASH_BYTES})")
     for _ in range(search.tokens_per_step):
@@ -223,7 +230,7 @@ def _linked_sets(sets: DataFrame, documents: DataFrame, search: ChosenPaths) ->
     sets = sets.drop("digest", "doc_id").withColumn("label", F.col("set_id"))
     members = sets.withColumn("node", F.explode(F.lit(list(range(search.trees)))))
     for step in range(1, search.max_steps + 1):
-        members = materialize(_in_shared_nodes(_branch(members, search), search))
+        members = materialize(_in_shared_nodes(_branch(members, search, step), search))
         probed = materialize(sets.join(_probe(members, sets, search), "set_id"))
         if texts is None:
             texts = materialize(_texts_of(probed, documents))
@@ -233,7 +240,7 @@ def _linked_sets(sets: DataFrame, documents: DataFrame, search: ChosenPaths) ->
         sets = supersede(probed, _relabel(probed.drop("partner"), stars))
         members = supersede(members, _in_unsettled_nodes(members, sets, search))
         # Comparing a node copies its members once per block of outsiders, and branching once per child.
-        is_leaf = (F.col("outsider_blocks") < CHILDREN) | F.lit(step == search.max_steps)
+        is_leaf = (F.col("outsider_blocks") < _children(step + 1)) | F.lit(step == search.max_steps)
         stars = _merge(stars, _confirm(_suspects(members.filter(is_leaf), sets, search), sets, texts, search))
 
         large = members.filter(~is_leaf).select("node", "set_id")
