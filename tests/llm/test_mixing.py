@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpus import answer, assert_gapless, frame, words_of
+from tillbook.llm import mixing
 from tillbook.llm.mixing import golden_step, mix_sources, source_schedule, weights_by_name, weights_in_turn
 from tillbook.llm.queries import source_mix
 
@@ -85,6 +86,16 @@ def test_spans_fill_equal_blocks_and_reruns_agree(spark):
     assert mix.documents().columns == documents.columns
 
 
+def test_copies_of_one_row_are_laid_out_by_many_tasks(spark, configure, many_partitions):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    copies = spark.range(4000).selectExpr("'a' AS source", "'two words' AS text")
+    mix = mix_sources(copies, weights_in_turn([1]), block_words=10)
+    spans = mixing._shuffled_blocks(mix.rows, mix.sources, 10, 0).withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless([(span.block, span.offset, span.words) for span in spans], 10)
+    assert len({span.row_id for span in spans}) == len(spans) == 4000
+    assert max(Counter(span.task for span in spans).values()) < 2400
+
+
 def test_no_documents_give_an_empty_mix(spark):
     mix = mix_sources(frame(spark, [], DOCUMENTS), weights_in_turn([1]))
     assert mix.usage().isEmpty() and mix.spans().isEmpty()

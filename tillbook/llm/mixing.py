@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 from tillbook.llm.rows import store_rows, unwrap_rows
 from tillbook.llm.words import word_count
 from tillbook.operators.joins import lookup
-from tillbook.operators.running import assign_ids, sum_before, with_running, with_running_overall
+from tillbook.operators.running import (
+    assign_ids,
+    sum_before,
+    with_running,
+    with_running_in_ranges,
+    with_running_overall,
+)
 from tillbook.sources.scratch import materialize
 
-# The documents and the slots of a source are ranked in 2 ** RANGE_BITS ranges, so no task holds a whole source.
+# The slots of a source are ranked in 2 ** RANGE_BITS ranges, so no task holds a whole source.
 RANGE_BITS = 12
 POINTS_PER_BUCKET = 1024
 
@@ -114,13 +120,15 @@ def source_schedule(sources: DataFrame) -> DataFrame:
 
 
 def _shuffled_blocks(rows: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """The spans of documents that make up the blocks of each source, up to its `quota` of words."""
+    """The spans of documents that make up the blocks of each source, up to its `quota` of words.
+
+    Documents are laid out in even sort ranges, which split a large source and a run of equal rows alike.
+    """
     quotas = sources.filter("quota > 0").select("source_key", "quota", F.expr("(quota - 1) div source_size AS last"))
     drawn = lookup(rows.filter("size > 0").drop("row"), quotas, "source_key")
     passes = drawn.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("last").cast("int"))))
-    passes = materialize(passes.withColumn("draw", F.xxhash64("content", "epoch", F.lit(seed))).drop("content", "last"))
-    hash_range = F.struct("epoch", F.shiftright("draw", 64 - RANGE_BITS))
-    laid = with_running(passes, ["source_key"], hash_range, ["draw", "row_id"], first=sum_before(F.col("size")))
+    passes = passes.withColumn("draw", F.xxhash64("content", "epoch", F.lit(seed))).drop("content", "last")
+    laid = with_running_in_ranges(passes, ["source_key"], ["epoch", "draw", "row_id"], first=sum_before(F.col("size")))
 
     first, end = F.col("first"), F.least(F.col("first") + F.col("size"), F.col("quota"))
     cut = laid.filter("first < quota").withColumn("block", _covering(first, end, block_words))
