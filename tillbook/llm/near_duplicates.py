@@ -27,7 +27,7 @@ from tillbook.sources.scratch import materialize, release, short_lived_shuffles,
 
 # The children of a node at each step; the last number repeats. Every set takes the first step, so that is kept narrow.
 # Few take the later ones, which can afford to be so wide that a link is hardly ever lost there.
-CHILDREN = (3, 3, 8)
+CHILDREN = (3, 6)
 
 LINK = "a long, b long"
 LINKS_PER_TASK = 1_000_000
@@ -50,7 +50,7 @@ class ChosenPaths:
 
     Texts are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity of `percent` or more.
     Trees are added until a link exactly at the threshold is found with the chance `recall`, even if all of its nodes
-    stay large to the last step. At the defaults, that is less than a miss in a million where they are small after the
+    stay large to the last step. At the defaults, that is less than a miss in 500,000 where they are small after the
     first, and far fewer above the threshold; `chance_to_miss` gives it for any depth. Nodes still large after
     `max_steps` are compared exhaustively all the same, in blocks of about `block_size`.
     """
