@@ -81,3 +81,12 @@ def test_only_the_first_character_is_capitalized(spark):
         "",
         "Élan",
     ]
+
+
+def test_any_report_gets_labels_beside_its_numbers(spark):
+    rows = [(Decimal("4820000"), 3847, Decimal("-12.4")), (None, 0, Decimal("0.0"))]
+    report = spark.createDataFrame(rows, "revenue decimal(18,2), orders long, growth decimal(5,1)")
+    formats = {"revenue": labels.lakh_label, "orders": labels.count_label, "growth": labels.card_label}
+    labelled = labels.with_labels(report, formats)
+    assert labelled.columns == [*report.columns, "revenue_label", "orders_label", "growth_label"]
+    assert rows_of(labelled) == [(*rows[0], "₹48.2L", "3,847", "▼ 12.4% vs LY"), (*rows[1], None, "0", "▲ 0.0% vs LY")]

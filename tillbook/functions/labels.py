@@ -1,6 +1,8 @@
 """Display text for amounts, counts and changes. No label depends on the machine's locale."""
 
-from pyspark.sql import Column
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import LAKH, THOUSAND, in_units
@@ -51,3 +53,11 @@ def capitalized(text: Column) -> Column:
 def direction(change: Column) -> Column:
     """`up`, `down` or `flat`; null stays null."""
     return F.when(change > 0, "up").when(change < 0, "down").when(change == 0, "flat")
+
+
+def with_labels(report: DataFrame, formats: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Add `<column>_label` to any report for each column in `formats`, such as `{"revenue": lakh_label}`.
+
+    The numbers stay beside their labels, so the report can still be sorted and summed. A null has a null label.
+    """
+    return report.withColumns({f"{column}_label": label(F.col(column)) for column, label in formats.items()})

@@ -188,20 +188,21 @@ def segment_drilldown(sales: DataFrame, base: DataFrame) -> DataFrame:
 
 def format_report(sales: DataFrame) -> DataFrame:
     """Display labels for the revenue, orders, order value and growth of each region and segment with sales."""
-    current, revenue, growth = F.col("is_current"), F.col("revenue"), F.col("growth")
+    current, revenue = F.col("is_current"), F.col("revenue")
     groups = sales.groupBy("region", "segment").agg(
         total("revenue", where=current).alias("revenue"),
         total("revenue", where=~current).alias("revenue_prior"),
         total("order_count", where=current).alias("order_count"),
     )
-    groups = groups.filter(F.col("order_count") > 0).withColumn("growth", money.growth_pct(revenue, "revenue_prior", 1))
-    return groups.select(
-        "region",
-        "segment",
-        labels.lakh_label(revenue).alias("lakh_label"),
-        labels.thousand_label(revenue).alias("thousand_label"),
-        labels.count_label(F.col("order_count")).alias("orders_label"),
-        labels.rupee_label(money.rounded_ratio(revenue, "order_count", 0)).alias("aov_label"),
-        labels.growth_label(growth).alias("growth_label"),
-        labels.card_label(growth).alias("card_label"),
-    )
+    growth = money.growth_pct(revenue, "revenue_prior", 1)
+    shown = {
+        "lakh": (revenue, labels.lakh_label),
+        "thousand": (revenue, labels.thousand_label),
+        "orders": (F.col("order_count"), labels.count_label),
+        "aov": (money.rounded_ratio(revenue, "order_count", 0), labels.rupee_label),
+        "growth": (growth, labels.growth_label),
+        "card": (growth, labels.card_label),
+    }
+    values = [value.alias(name) for name, (value, _) in shown.items()]
+    report = groups.filter(F.col("order_count") > 0).select("region", "segment", *values)
+    return labels.with_labels(report, {name: label for name, (_, label) in shown.items()}).drop(*shown)
