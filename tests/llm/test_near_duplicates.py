@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, printed_plan, rows_of
 from tests.llm.corpus import answer, components_by_brute_force, edited, frame, prose
 from tillbook.llm import near_duplicates, shingles
 from tillbook.llm.near_duplicates import ChosenPaths, drop_near_duplicates, find_near_duplicates
@@ -119,3 +119,15 @@ def test_more_recall_takes_more_trees():
 def test_the_recall_target_holds_at_every_depth(search):
     trees = search.trees
     assert all(search.chance_to_miss(trees, steps) <= 1 - search.recall for steps in range(1, search.max_steps + 1))
+
+
+def test_only_the_bit_table_is_broadcast_without_being_measured(spark, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    dice = random.Random(0)
+    text = prose(dice, 200)
+    kept = drop_near_duplicates(frame(spark, [(1, text), (2, edited(dice, text, 1)), (3, prose(dice, 200))]))
+    steps = [step for plan in (*written_plans, printed_plan(kept)) for step in plan.splitlines()]
+    broadcasts = [step for step in steps if "BroadcastHashJoin" in step]
+    assert broadcasts and all("[word#" in step for step in broadcasts)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "10m"

@@ -23,6 +23,7 @@ from tillbook.llm.shingles import MINHASH_BYTES, MINHASHES
 from tillbook.llm.tasks import map_batches, map_texts
 from tillbook.operators.graphs import as_stars
 from tillbook.operators.joins import lookup
+from tillbook.settings import measured_broadcasts
 from tillbook.sources.scratch import materialize, release, short_lived_shuffles, supersede
 
 # The children of a node at each step; the last number repeats. Every set takes the first step, so that is kept narrow.
@@ -254,7 +255,7 @@ def _linked_sets(sets: DataFrame, documents: DataFrame, search: ChosenPaths) ->
 def _components(documents: DataFrame, search: ChosenPaths) -> DataFrame:
     """Each input row's origin, id, set size and `component_id`."""
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    with short_lived_shuffles(documents.sparkSession):
+    with short_lived_shuffles(documents.sparkSession), measured_broadcasts(documents.sparkSession):
         rows = materialize(_sketch_rows(documents, search))
         sets = materialize(_distinct_sets(rows))
         labelled = _relabel(sets.select("set_id", "digest", "doc_id"), _linked_sets(sets, documents, search))
@@ -286,4 +287,4 @@ def drop_near_duplicates(documents: DataFrame, search: ChosenPaths = ChosenPaths
     has_id = F.isnotnull("doc_id").alias("has_id")
     rows = documents.select(*_origin(), has_id, F.struct("*").alias("row"))
     distinct = rows.groupBy(key).agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-    return distinct.join(kept.select(*ORIGIN, has_id), key, "left_semi").select("row.*")
+    return distinct.join(kept.select(*ORIGIN, has_id).hint("merge"), key, "left_semi").select("row.*")
