@@ -14,13 +14,14 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tillbook.functions.periods import month_label, month_start
+from tillbook.functions.periods import month_label
 from tillbook.model import CUSTOMERS, LINES, ORDERS, PRODUCTS, REGIONS, TABLES
 from tillbook.operators.frames import stack
 from tillbook.operators.joins import lookup
 from tillbook.operators.sales import with_order_month
 from tillbook.parallel import run_together
 from tillbook.plans.quality.profile import null_cells
+from tillbook.sizing import bounded_tasks
 from tillbook.sources.files import qualified
 from tillbook.sources.layout import (
     BUCKETS_SORTED_BY,
@@ -34,7 +35,7 @@ from tillbook.sources.layout import (
 from tillbook.sources.outputs import Output
 from tillbook.sources.tables import Tables
 
-LINES_PER_FILE = 8_000_000
+LINES_PER_BUCKET = 1_500_000
 MAX_BUCKETS = 65_536
 
 # The partition of lines whose order is unknown. It sorts after every month.
@@ -42,10 +43,8 @@ NO_MONTH = "none"
 
 
 def _bucket_count(tables: Tables) -> int:
-    """Enough buckets for the lines of the busiest month to fill files of a manageable size."""
-    months = tables.orders.groupBy(month_start("order_date")).count()
-    (busiest_share,) = months.agg(F.try_divide(F.max("count"), F.sum("count"))).first()
-    return min(max(math.ceil(tables.lines.count() * (busiest_share or 1) / LINES_PER_FILE), 1), MAX_BUCKETS)
+    """Enough buckets for one task to hold a whole one, as a report reads a bucket's files of all months together."""
+    return min(max(math.ceil(tables.lines.count() / LINES_PER_BUCKET), 1), MAX_BUCKETS)
 
 
 def _bucketed(name: str, rows: DataFrame, buckets: int) -> DataFrameWriter:
@@ -80,7 +79,8 @@ def write_layout(tables: Tables, output: Output, database: str = DATABASE, bucke
 
     Layout.withdraw(spark, output.location)
     create_database(spark, DATABASE, output.location)
-    run_together(spark, *[partial(save, *named) for named in _writers(tables, layout.buckets).items()])
+    with bounded_tasks(tables.lines):
+        run_together(spark, *[partial(save, *named) for named in _writers(tables, layout.buckets).items()])
     layout.publish(spark, output.location)
 
     create_database(spark, database, output.location)

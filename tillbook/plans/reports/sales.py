@@ -24,6 +24,8 @@ from tillbook.operators.sales import (
     with_customer,
     with_product,
 )
+from tillbook.sizing import bounded_tasks
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 
@@ -146,17 +148,22 @@ def booked_summaries(tables: Tables, year: int, period: Period | None = None) ->
     return by_customer, by_category.filter(F.isnotnull("category") & (F.col("order_year") == year))
 
 
-def league_tables(tables: Tables, year: int) -> DataFrame:
-    """A year's regions, segments and ten best categories, each ranked by revenue, as the rows of one frame."""
+def _league_rows(tables: Tables, year: int) -> DataFrame:
     booked, categories = booked_summaries(tables, year, Period.year(year))
     reports = {
         "region": region_performance(booked, tables.customers, year),
         "segment": segment_performance(booked, tables.customers, year),
         "category": rank_categories(categories),
     }
-    rows = stack(
+    return stack(
         report.select(F.lit(name).alias("report"), F.col(name).alias("group_value"), "total_orders", "net_revenue")
         for name, report in reports.items()
     )
+
+
+def league_tables(tables: Tables, year: int) -> DataFrame:
+    """A year's regions, segments and ten best categories, each ranked by revenue, as the rows of one frame."""
+    with bounded_tasks(tables.lines_in(Period.year(year))):
+        rows = materialize(_league_rows(tables, year))
     position = F.row_number().over(Window.partitionBy("report").orderBy(F.desc("net_revenue"), "group_value"))
     return rows.select("report", "group_value", position.alias("report_position"), "total_orders", "net_revenue")
