@@ -106,3 +106,10 @@ def test_a_few_corrections_do_not_shuffle_a_large_table(spark, generated, config
     scan = next(number for number, step in enumerate(steps) if "order_items.parquet" in step)
     first_above = next(step for step in reversed(steps[:scan]) if "Join" in step or "Exchange" in step)
     assert "BroadcastHashJoin" in first_above
+
+
+def test_a_fact_refresh_shuffles_each_side_of_its_comparison_once(spark, sample, written_plans):
+    job = entry_points()["sales_fact_refresh"]
+    assert_matches_sql(job(spark, sample), sql_for(job), sample)
+    [comparison] = [plan for plan in written_plans if "FullOuter" in plan]
+    assert re.findall(r"Exchange hashpartitioning\((\w+_id)#", comparison) == ["item_id", "item_id"]
