@@ -14,6 +14,7 @@ from tillbook.sources.outputs import Output
 
 SIZED_JOBS = [
     "warehouse_reports",
+    "product_recommendations",
 ]
 
 

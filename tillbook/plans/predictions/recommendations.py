@@ -21,6 +21,7 @@ from tillbook.operators.running import assign_ids
 from tillbook.operators.sales import completed_lines, with_product
 from tillbook.parallel import run_together
 from tillbook.plans.baskets.affinity import order_baskets
+from tillbook.sizing import bounded_tasks
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
@@ -63,8 +64,7 @@ def _popular_candidates(owned: DataFrame, buyers: DataFrame, chart: DataFrame, t
     return lookup(following, chart, "place").select("customer_id", "product_id")
 
 
-def product_recommendations(tables: Tables, before: date, top: int = 5) -> DataFrame:
-    """The `top` products that each buyer has not bought, learned from completed orders dated before `before`."""
+def _recommend(tables: Tables, before: date, top: int) -> DataFrame:
     history = Period.until(before - timedelta(1))
     known = Tables.of(sales_orders=tables.orders, order_items=with_product(tables.lines, tables.products))
     purchases = completed_lines(known, history)
@@ -90,3 +90,9 @@ def product_recommendations(tables: Tables, before: date, top: int = 5) -> DataF
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], top, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")
+
+
+def product_recommendations(tables: Tables, before: date, top: int = 5) -> DataFrame:
+    """The `top` products that each buyer has not bought, learned from completed orders dated before `before`."""
+    with bounded_tasks(tables.lines):
+        return materialize(_recommend(tables, before, top))
