@@ -15,6 +15,7 @@ from tillbook.sources.outputs import Output
 SIZED_JOBS = [
     "warehouse_reports",
     "product_recommendations",
+    "sales_fact",
 ]
 
 

@@ -7,6 +7,7 @@ from tillbook.model import REPORT_YEAR
 from tillbook.operators.enrich import with_calendar, with_fiscal_calendar, with_net_revenue
 from tillbook.plans.analysis import charts, fact, kpis
 from tillbook.plans.analysis.run import run_analysis
+from tillbook.sizing import bounded_tasks
 from tillbook.sources.outputs import Output
 from tillbook.sources.tables import load_tables
 
@@ -26,8 +27,10 @@ def order_calendar(spark: SparkSession, source: str, start_month: int = FISCAL_S
 
 def sales_fact(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the cleaned wide table of order lines, partitioned by year; returns it as written."""
-    rows = fact.sales_fact(load_tables(spark, source))
-    return Output.for_job(spark, source, output).write(fact.FACT, rows, partition_by=[fact.FACT_PARTITION])
+    tables = load_tables(spark, source)
+    rows = fact.sales_fact(tables)
+    with bounded_tasks(tables.lines):
+        return Output.for_job(spark, source, output).write(fact.FACT, rows, partition_by=[fact.FACT_PARTITION])
 
 
 def _sales_kpis(spark: SparkSession, source: str, year: int, with_prior: bool) -> DataFrame:
