@@ -29,6 +29,7 @@ LAZY_REPORTS = (
     "list_price_check",
     "price_outliers",
 )
+STORED_REPORTS = ["customer_profile"]
 
 
 @pytest.fixture(autouse=True)
@@ -113,3 +114,9 @@ def test_a_fact_refresh_shuffles_each_side_of_its_comparison_once(spark, sample,
     assert_matches_sql(job(spark, sample), sql_for(job), sample)
     [comparison] = [plan for plan in written_plans if "FullOuter" in plan]
     assert re.findall(r"Exchange hashpartitioning\((\w+_id)#", comparison) == ["item_id", "item_id"]
+
+
+@pytest.mark.parametrize("name", STORED_REPORTS)
+def test_no_forced_broadcast_cross_join_or_python_worker_in_stored_steps(spark, shop, written_plans, name):
+    entry_points()[name](spark, shop)
+    assert written_plans and not re.search("Broadcast|Cartesian|Python|Arrow", "".join(written_plans))

@@ -16,6 +16,7 @@ SIZED_JOBS = [
     "warehouse_reports",
     "product_recommendations",
     "sales_fact",
+    "customer_profile",
 ]
 
 

@@ -11,6 +11,7 @@ from tillbook.model import COMPLETED, STATUSES
 from tillbook.operators.joins import lookup
 from tillbook.operators.running import group_sum, sum_before, with_running_overall
 from tillbook.operators.sales import category_sales, completed_sales
+from tillbook.sizing import bounded_tasks
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
@@ -40,7 +41,7 @@ def _purchases(tables: Tables) -> DataFrame:
 
 def customer_profile(tables: Tables) -> DataFrame:
     """One row per customer, buyer or not: orders by outcome, revenue, order value and the category spent most on."""
-    return tables.customers.join(_purchases(tables), "customer_id", "left").select(
+    profiles = tables.customers.join(_purchases(tables), "customer_id", "left").select(
         "customer_id",
         "region",
         "segment",
@@ -50,6 +51,8 @@ def customer_profile(tables: Tables) -> DataFrame:
         ratio("net", "orders_with_lines").alias("aov"),
         "top_category",
     )
+    with bounded_tasks(tables.lines):
+        return materialize(profiles)
 
 
 def recency_frequency_spend(tables: Tables, as_of: date) -> DataFrame:
