@@ -17,6 +17,7 @@ SIZED_JOBS = [
     "product_recommendations",
     "sales_fact",
     "customer_profile",
+    "sql_report_suite",
 ]
 
 

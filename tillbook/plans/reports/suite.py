@@ -12,6 +12,7 @@ from tillbook.operators.frames import stack
 from tillbook.operators.sales import completed_sales
 from tillbook.parallel import run_together
 from tillbook.plans.reports import buyers, sales
+from tillbook.sizing import bounded_tasks
 from tillbook.sources.outputs import Output
 from tillbook.sources.tables import Tables
 
@@ -94,10 +95,11 @@ def publish_reports(tables: Tables, output: Output, year: int) -> DataFrame:
     The manifest gives each report's row count and a control total, taken from the written files so that whoever
     receives them can check that they are complete. It is written last.
     """
-    revenue_reports, other_reports = run_together(
-        output.spark,
-        lambda: _write_revenue_reports(tables, output, year),
-        lambda: _write_other_reports(tables, output, year),
-    )
+    with bounded_tasks(tables.lines):
+        revenue_reports, other_reports = run_together(
+            output.spark,
+            lambda: _write_revenue_reports(tables, output, year),
+            lambda: _write_other_reports(tables, output, year),
+        )
     register_views(tables, revenue_reports["monthly_revenue"])
     return output.write("manifest", _manifest(revenue_reports | other_reports, year))
