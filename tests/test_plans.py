@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, physical_plan, rows_of, scans_of
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan, rows_of, scans_of
 from tests.datasets import product, write_tables
 from tillbook import load_tables
 from tillbook.catalog import entry_points
 from tillbook.model import LINES
+from tillbook.operators import joins
 from tillbook.operators.joins import lookup
 from tillbook.operators.records import row_versions
-from tillbook.plans.loading.upserts import changed_rows
+from tillbook.plans.loading.upserts import apply_changes, changed_rows
 from tillbook.sql_text import sql_for
 
 LAZY_REPORTS = (
@@ -120,3 +121,23 @@ def test_a_fact_refresh_shuffles_each_side_of_its_comparison_once(spark, sample,
 def test_no_forced_broadcast_cross_join_or_python_worker_in_stored_steps(spark, shop, written_plans, name):
     entry_points()[name](spark, shop)
     assert written_plans and not re.search("Broadcast|Cartesian|Python|Arrow", "".join(written_plans))
+
+
+def test_corrections_too_many_to_broadcast_do_not_shuffle_all_lines(spark, sample, written_plans):
+    entry_points()["order_items_upsert"](spark, sample)
+    steps = [step for plan in written_plans for step in plan.splitlines()]
+    scans = [number for number, step in enumerate(steps) if f"{sample}/order_items.parquet" in step]
+    above = [next(step for step in reversed(steps[:scan]) if "Join" in step or "Exchange" in step) for scan in scans]
+    assert above and all("BroadcastHashJoin" in step for step in above)
+
+
+@pytest.mark.parametrize("words", [1, joins.SCREEN_WORDS])
+def test_changes_apply_exactly_to_null_repeated_and_colliding_keys(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SCREEN_WORDS", words)
+    keys, changed = [None, None, 1, 7, -(2**63), 2**63 - 1, *range(-300, 300)], [2**63 - 1, 999, *range(-70, 70, 7)]
+    stored, changes = (
+        spark.createDataFrame([(key, *[value] * 5) for key in ids], list(LINES.columns))
+        for value, ids in enumerate((keys, changed))
+    )
+    expected = [(key, 0) for key in keys if key not in changed] + [(key, 1) for key in changed]
+    assert_same_rows(rows_of(apply_changes(stored, changes, LINES).select("item_id", "quantity")), expected)
