@@ -18,6 +18,7 @@ SIZED_JOBS = [
     "sales_fact",
     "customer_profile",
     "sql_report_suite",
+    "dashboard_page_release",
 ]
 
 
