@@ -19,6 +19,7 @@ SIZED_JOBS = [
     "customer_profile",
     "sql_report_suite",
     "dashboard_page_release",
+    "dashboard_payload",
 ]
 
 
