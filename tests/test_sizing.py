@@ -21,6 +21,7 @@ SIZED_JOBS = [
     "dashboard_page_release",
     "dashboard_payload",
     "dashboard_refresh",
+    "return_rates",
 ]
 
 

@@ -7,6 +7,8 @@ from tillbook.functions.money import line_sum, percent, total
 from tillbook.functions.periods import month_label, month_start
 from tillbook.model import CANCELLED, RETURNED
 from tillbook.operators.sales import with_product
+from tillbook.sizing import bounded_tasks
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 
@@ -22,6 +24,8 @@ def return_rates(tables: Tables) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         line_sum(where=status.isin(RETURNED, CANCELLED)).alias("lost"),
     )
+    with bounded_tasks(tables.lines):
+        by_status = materialize(by_status)
     orders, returned = F.sum("orders"), total("orders", where=status == RETURNED)
     return by_status.groupBy(month_label("month").alias("month"), "category").agg(
         orders.alias("order_count"),
