@@ -30,7 +30,7 @@ LAZY_REPORTS = (
     "list_price_check",
     "price_outliers",
 )
-STORED_REPORTS = ["customer_profile"]
+STORED_REPORTS = ["customer_profile", "category_profitability"]
 
 
 @pytest.fixture(autouse=True)

@@ -128,7 +128,9 @@ def category_profitability(tables: Tables, year: int, top: int = 10) -> DataFram
     lines = with_product(completed_lines(tables, Period.year(year)), tables.products, "category", "cost_price")
     counts = {"total_orders": F.count_distinct("order_id"), "units_sold": F.sum("quantity")}
     measures = {**counts, "net": money.line_sum(), **_profit_amounts(money.line_sum)}
-    return rank_categories(lines.groupBy("category").agg(*[m.alias(name) for name, m in measures.items()]), top)
+    with bounded_tasks(tables.lines):
+        totals = materialize(lines.groupBy("category").agg(*[m.alias(name) for name, m in measures.items()]))
+    return rank_categories(totals, top)
 
 
 def booked_summaries(tables: Tables, year: int, period: Period | None = None) -> tuple[DataFrame, DataFrame]:
