@@ -55,6 +55,7 @@ def test_a_join_on_the_layout_gives_no_task_more_than_a_bucket_of_lines(spark, s
 @pytest.mark.parametrize("name", SIZED_JOBS)
 def test_the_shuffles_of_a_job_are_cut_by_the_number_of_lines(spark, sample, monkeypatch, written_plans, name):
     monkeypatch.setattr(sizing, "ROWS_PER_PARTITION", 500)
+    monkeypatch.setattr(warehouse, "LINES_PER_BUCKET", 1500)
     last_plan = printed_plan(entry_points()[name](spark, sample))
     by_id = r"Exchange hashpartitioning\(.*_id.*, (\d+)\), ENSURE_REQUIREMENTS"
     partitions = [int(count) for plan in (*written_plans, last_plan) for count in re.findall(by_id, plan)]
