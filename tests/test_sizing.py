@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import printed_plan
+from tests.comparison import assert_matches_sql, printed_plan
 from tillbook import load_tables, sizing
 from tillbook.catalog import entry_points
 from tillbook.operators.sales import completed_lines
 from tillbook.plans.loading import warehouse
 from tillbook.sources.outputs import Output
+from tillbook.sql_text import sql_for
 
 SIZED_JOBS = [
     "warehouse_reports",
@@ -60,3 +61,18 @@ def test_the_shuffles_of_a_job_are_cut_by_the_number_of_lines(spark, sample, mon
     by_id = r"Exchange hashpartitioning\(.*_id.*, (\d+)\), ENSURE_REQUIREMENTS"
     partitions = [int(count) for plan in (*written_plans, last_plan) for count in re.findall(by_id, plan)]
     assert partitions and min(partitions) >= 4
+
+
+@pytest.mark.parametrize("switch", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"])
+@pytest.mark.parametrize("name", ["dashboard_payload"])
+def test_shuffles_follow_the_lines_where_partitions_are_never_merged(
+    spark, shop, configure, monkeypatch, written_plans, name, switch
+):
+    configure({switch: "false"})
+    monkeypatch.setattr(sizing, "ROWS_PER_PARTITION", 1)
+    before = spark.conf.getAll
+    job = entry_points()[name]
+    assert_matches_sql(job(spark, shop), sql_for(job), shop)
+    partitions = re.findall(r"Exchange hashpartitioning\(order_id#\w+, (\d+)\)", "".join(written_plans))
+    assert set(map(int, partitions)) == {load_tables(spark, shop).lines.count()}
+    assert spark.conf.getAll == before
