@@ -64,7 +64,7 @@ def test_the_shuffles_of_a_job_are_cut_by_the_number_of_lines(spark, sample, mon
 
 
 @pytest.mark.parametrize("switch", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"])
-@pytest.mark.parametrize("name", ["dashboard_payload"])
+@pytest.mark.parametrize("name", ["dashboard_payload", "dashboard_refresh"])
 def test_shuffles_follow_the_lines_where_partitions_are_never_merged(
     spark, shop, configure, monkeypatch, written_plans, name, switch
 ):
