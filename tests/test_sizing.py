@@ -1,14 +1,18 @@
 """Jobs on the order lines must use more tasks for more lines, however few partitions the session asks for."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, printed_plan
+from tests.comparison import assert_matches_sql, printed_plan, rows_of
+from tests.datasets import customer, product, single_line_orders, write_tables
 from tillbook import load_tables, sizing
 from tillbook.catalog import entry_points
-from tillbook.operators.sales import completed_lines
+from tillbook.operators.joins import lookup
+from tillbook.operators.sales import completed_lines, with_order
+from tillbook.plans.dashboard import cells
 from tillbook.plans.loading import warehouse
 from tillbook.sources.outputs import Output
 from tillbook.sql_text import sql_for
@@ -76,3 +80,40 @@ def test_shuffles_follow_the_lines_where_partitions_are_never_merged(
     partitions = re.findall(r"Exchange hashpartitioning\(order_id#\w+, (\d+)\)", "".join(written_plans))
     assert set(map(int, partitions)) == {load_tables(spark, shop).lines.count()}
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("order_count", [2000, 8000])
+def test_a_refresh_gives_no_task_all_rows_of_a_hot_customer_or_product(
+    spark, tmp_path, many_partitions, monkeypatch, order_count
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_PARTITION", 200)
+    keys = [key if key % 3 else 0 for key in range(order_count)]
+    sales = single_line_orders((key, "2023-06-01", key, 10) for key in keys)
+    source = write_tables(tmp_path, customers=map(customer, set(keys)), products=map(product, set(keys)), **sales)
+    largest = []
+
+    def measured(lines, orders):
+        largest.extend(map(largest_partition, (lines, orders)))
+        return with_order(lines, orders)
+
+    monkeypatch.setattr(cells, "with_order", measured)
+    job = entry_points()["dashboard_refresh"]
+    assert_matches_sql(job(spark, source), sql_for(job), source)
+    assert max(largest) <= 2 * sizing.ROWS_PER_PARTITION
+
+
+@pytest.mark.parametrize("key_type", ["long", "string"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_spreading_hot_keys_changes_no_row_even_for_null_unknown_or_repeated_keys(spark, monkeypatch, how, key_type):
+    monkeypatch.setattr(sizing, "ROWS_PER_PARTITION", 5 * sizing.PIECES_PER_PARTITION)
+    keys = [1] * 30 + [2] * 11 + [3] * 6 + [4] * 5 + [None] * 20 + [1 << 40]
+    facts = [(key, at if at % 7 else None) for at, key in enumerate(keys)]
+    names = [(1, "a"), (2, "b"), (2, "c"), (4, "d"), (None, "e"), (1 << 40, "f")]
+    rows, dimension = (
+        spark.createDataFrame(values, f"key long, {other}").withColumn("key", F.col("key").cast(key_type))
+        for values, other in ((facts, "id long"), (names, "name string"))
+    )
+    assert [(int(key), count) for key, count in sizing.hot_key_pieces(rows, "key").items()] == [(1, 6), (2, 3), (3, 2)]
+    spread, plain = lookup(rows, dimension, "key", how, spread_by="id"), rows.join(dimension, "key", how)
+    assert spread.columns == plain.columns
+    assert Counter(rows_of(spread)) == Counter(rows_of(plain))

@@ -1,21 +1,33 @@
 """Joins for hot keys, and for small feeds against large tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tillbook.sizing import hot_key_pieces
+
 SCREEN_WORDS = 1 << 20
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
     """An inner, left or semi join to a `dimension` with one row per key, where one key may hold much of `rows`.
 
     Spark broadcasts the dimension if it measures it as small. Beyond that, adaptive execution splits a hot key
     over many tasks, but only if both sides come straight out of a shuffle and no later step relies on how the
     result is partitioned. Joining on a one-to-one image of the key, by which nothing else is ever partitioned,
     guarantees both, even when the dimension is an aggregate by that key.
+
+    That split goes by compressed bytes, and a session may have it off. `spread_by` names a column that varies within
+    a key. With it, `rows` are counted by key at once, and hot keys are cut into pieces of bounded size in any session.
     """
     names = [key] if isinstance(key, str) else key
+    if spread_by and (hot := hot_key_pieces(rows, names[0])):
+        pieces = _pieces_of(F.col(names[0]), hot)
+        dealt = rows.withColumn("_piece", F.pmod(F.hash(spread_by), pieces))
+        copies = dimension.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return lookup(dealt, copies, [*names, "_piece"], how).drop("_piece")
     is_text = isinstance(dimension.schema[names[0]].dataType, StringType)
     image = [F.reverse(names[0]) if is_text else F.bitwise_not(names[0]), *map(F.col, names[1:])]
     images = {f"_{name}_image": value for name, value in zip(names, image)}
@@ -23,6 +35,12 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str | list[str], how: str
     return rows.join(keyed, [value == F.col(name) for name, value in images.items()], how).drop(*images)
 
 
+def _pieces_of(key: Column, hot: dict) -> Column:
+    # A map is searched entry by entry, so only the rows of hot keys consult it.
+    by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key.isin(*hot), F.element_at(by_key, key)).otherwise(1)
+
+
 def mentioned_by(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
     """The `stored` rows whose key occurs in `records`.
 

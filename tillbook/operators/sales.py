@@ -110,13 +110,15 @@ def with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(orders.hint("merge"), "order_id")
 
 
-def _of_known(rows: DataFrame, table: DataFrame, key: str, attributes: Sequence[Column | str]) -> DataFrame:
-    return lookup(rows, table.select(key, *attributes), key, "inner" if attributes else "left_semi")
+def _of_known(
+    rows: DataFrame, table: DataFrame, key: str, attributes: Sequence[Column | str], spread_by: str | None = None
+) -> DataFrame:
+    return lookup(rows, table.select(key, *attributes), key, "inner" if attributes else "left_semi", spread_by)
 
 
-def with_customer(rows: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
-    """Keep the rows of known customers and add the named attributes."""
-    return _of_known(rows, customers, "customer_id", attributes)
+def with_customer(rows: DataFrame, customers: DataFrame, *attributes: str, spread_by: str | None = None) -> DataFrame:
+    """Keep the rows of known customers and add the named attributes. `spread_by` is as in `lookup`."""
+    return _of_known(rows, customers, "customer_id", attributes, spread_by)
 
 
 def with_product(rows: DataFrame, products: DataFrame, *attributes: Column | str) -> DataFrame:

@@ -36,8 +36,9 @@ def sales_cells(tables: Tables, fy: int, with_prior: bool = False) -> DataFrame:
 def sales_and_category_cells(tables: Tables, fy: int) -> tuple[DataFrame, DataFrame]:
     """Stored `sales_cells` with the prior year, and `category_cells` by month, from one join of lines and orders."""
     period = Period.fiscal_year(fy, with_prior=True)
-    orders = with_customer(completed_orders(tables.orders_in(period)), tables.customers, "region", "segment")
-    lines = lookup(tables.lines_in(period), tables.products.select("product_id", "category"), "product_id", "left")
+    completed, catalogue = completed_orders(tables.orders_in(period)), tables.products.select("product_id", "category")
+    orders = with_customer(completed, tables.customers, "region", "segment", spread_by="order_id")
+    lines = lookup(tables.lines_in(period), catalogue, "product_id", "left", spread_by="order_id")
     sales = category_sales(with_order(lines, dated_by_month(orders)), MONTH_CELL)
     summed = rollups(sales, [MONTH_CELL, [*MONTH_CELL, "category"]])
     months, categories = (cells.withColumn("revenue", zero_if_null("net")) for cells in summed)
