@@ -7,6 +7,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
@@ -92,6 +93,15 @@ def test_a_backlog_is_worked_off_in_batches_that_others_can_read(spark, tmp_path
     assert {folder.name for folder in output.glob("*/batch=*")} == {"batch=0", "batch=1"}
 
 
+def test_state_stores_reserve_no_disk_beyond_what_they_hold(spark, awkward, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    local_folder = Path(SparkFiles.getRootDirectory()).parent
+    earlier = set(local_folder.rglob("MANIFEST-*"))
+    queries.stream_order_line_match(spark, awkward)
+    manifests = [path.stat() for path in set(local_folder.rglob("MANIFEST-*")) - earlier]
+    assert manifests and all(file.st_blocks * 512 - file.st_size < 2**20 for file in manifests)
+
+
 def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="incoming_orders"):
         queries.stream_order_intake(spark, str(tmp_path))
