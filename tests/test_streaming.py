@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 
 from tests.comparison import assert_matches_sql, query, rows_of, scans_of
 from tests.datasets import awkward_tables, corner_shop, write_file, write_tables
+from tillbook.settings import overridden
 from tillbook.sources.outputs import Output
 from tillbook.sql_text import expand, sql_for
-from tillbook.streaming import live_table, queries, runner
+from tillbook.streaming import intake, live_table, queries, runner
 from tillbook.streaming.live_table import LiveTable
 from tillbook.streaming.runner import StreamRun
 
@@ -102,6 +103,41 @@ def test_state_stores_reserve_no_disk_beyond_what_they_hold(spark, awkward, conf
     assert manifests and all(file.st_blocks * 512 - file.st_size < 2**20 for file in manifests)
 
 
+def test_a_new_record_is_looked_up_in_the_state_only_once(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    feed = [(key, "2025-02-01 10:00", key, 1, "2025-02-01", "") for key in range(100)]
+    run = StreamRun(write_tables(tmp_path / "in", incoming_orders=feed), Output(spark, str(tmp_path / "out")))
+    run.append_to("records", intake.first_deliveries(run.read("incoming_orders")), run.output)
+    [stream] = run._queries
+    run.wait()
+    [state] = stream.lastProgress.stateOperators
+    assert state.customMetrics["rocksdbGetCount"] == state.customMetrics["rocksdbPutCount"] == len(feed)
+
+
+def test_odd_records_match_across_a_restart_on_state_whose_rows_were_counted(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    job, source, output, sent = queries.stream_order_line_match, tmp_path / "in", tmp_path / "out", "2025-02-01 10:00"
+    # These records, the malformed ones included, are made up for the test.
+    line, order = (1, sent, None, 20, 1, "2", "10", ""), (1, "2025-02-01 11:00", 20, 1, "2025-02-01", None)
+    lines = [(2, sent, 2, 20, 1, "1", "5", None), (3, sent, 3, None, 1, "1", "5", ""), (4, sent, 4, 20, 1, *[""] * 3)]
+    orders = [(2, sent, 20, 1, "2025-02-01", ""), (3, sent, None, 1, "2025-02-01", ""), (4, sent, 20, 1, "soon", "")]
+
+    def pairs_after(part: int, **feeds: list[tuple]) -> list[tuple]:
+        for name, rows in feeds.items():
+            write_file(source / f"{name}.parquet" / f"part-{part}.parquet", name, rows)
+        pairs = job(spark, str(source), str(output))
+        return sorted(rows_of(pairs.select("line_record_id", "order_record_id", "status", "net_revenue")))
+
+    with overridden(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        assert pairs_after(0, incoming_items=[line, line], incoming_orders=[order, order]) == [(1, 1, None, 20)]
+    assert pairs_after(1, incoming_items=[line, *lines], incoming_orders=[order, *orders]) == [
+        (1, 1, None, 20),
+        (1, 2, "completed", 20),
+        (2, 1, None, None),
+        (2, 2, "completed", None),
+    ]
+
+
 def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="incoming_orders"):
         queries.stream_order_intake(spark, str(tmp_path))
