@@ -8,7 +8,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 from tests.datasets import corner_shop, read_tables, write_file, write_tables
 from tillbook import load_tables
 from tillbook.functions.periods import Period
-from tillbook.model import TABLES
+from tillbook.model import LINES, TABLES
 from tillbook.operators.sales import completed_sales
 from tillbook.plans.analysis.queries import sales_fact
 from tillbook.plans.loading import queries, warehouse
@@ -180,6 +180,25 @@ def test_the_layout_keeps_every_value(spark, awkward, laid_out):
         assert_same_rows(rows_of(by_name), read_tables(awkward)[table.name])
 
 
+def test_the_layout_shuffles_the_lines_once(spark, shop, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(warehouse._writers(load_tables(spark, shop), buckets=2)["order_items"]._df)
+    after_the_join, before_the_join = plan.split("Join")
+    assert "Exchange" not in after_the_join and before_the_join.count("Exchange hashpartitioning") == 2
+
+
+def test_the_layout_files_lines_of_null_unknown_undated_and_repeated_orders(spark, tmp_path):
+    days = [(1, "2024-01-05"), (1, "2024-02-05"), (2, None), (None, "2024-03-05")]
+    orders = [(key, 1, day, None) for key, day in days]
+    lines = [(item, order, 1, 1, 10, 0) for item, order in ((1, 1), (2, 2), (3, 3), (4, None), (4, None))]
+    source = write_tables(tmp_path / "in", sales_orders=orders, order_items=lines)
+    warehouse.write_layout(load_tables(spark, source), Output(spark, str(tmp_path / "out")), database="odd", buckets=3)
+    stored = spark.read.parquet(str(tmp_path / "out" / "order_items.parquet"))
+    assert stored.columns == [*LINES.columns, "order_month"]
+    months = [(1, "2024-01"), (1, "2024-02"), (2, "none"), (3, "none"), (4, "none"), (4, "none")]
+    assert_same_rows(rows_of(stored.select("item_id", "order_month")), months)
+
+
 def test_reports_can_read_the_layout_as_a_source(spark, awkward, laid_out):
     assert rows_of(reports.region_performance(spark, laid_out.location)) == rows_of(
         reports.region_performance(spark, awkward)

@@ -3,12 +3,13 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, printed_plan, rows_of
 from tests.datasets import customer, product, single_line_orders, write_tables
-from tillbook import load_tables, sizing
+from tillbook import adopt_tables, load_tables, sizing
 from tillbook.catalog import entry_points
 from tillbook.operators.joins import lookup
 from tillbook.operators.sales import completed_lines, with_order
@@ -57,6 +58,36 @@ def test_a_join_on_the_layout_gives_no_task_more_than_a_bucket_of_lines(spark, s
     assert largest_partition(lines) <= 2500 < lines.count()
 
 
+def lines_per_file(store) -> list[int]:
+    return [pq.read_metadata(file).num_rows for file in store.glob("order_items.parquet/*/part-*")]
+
+
+@pytest.mark.parametrize("line_count", [4000, 1000])
+def test_the_writers_of_a_bucket_follow_the_lines_or_orders_and_not_the_session(
+    spark, tmp_path, configure, many_partitions, monkeypatch, line_count
+):
+    configure({"spark.sql.shuffle.partitions": "25"})
+    monkeypatch.setattr(warehouse, "ROWS_PER_PARTITION", 500)
+    sales = single_line_orders([(1, "2024-06-01", 1, 10)] * 4000)
+    source = write_tables(tmp_path / "in", **sales | {"order_items": sales["order_items"][:line_count]})
+    for store in (tmp_path / "first", tmp_path / "copy"):
+        warehouse.write_layout(load_tables(spark, source), Output(spark, str(store)), database="sized", buckets=3)
+        assert len(lines_per_file(store)) == 9 and sum(lines_per_file(store)) == line_count
+        source = str(store)
+
+
+def test_the_lines_of_a_hot_order_are_stored_by_several_writers(spark, tmp_path, configure):
+    _, shuffle, skew = sizing.MAX_BYTES
+    configure({shuffle: "1k", skew: "1k"})
+    ids, order = spark.range(10_000, numPartitions=8), "if(id % 5 = 0, 0, id) AS order_id"
+    tables = load_tables(spark, write_tables(tmp_path / "in")).stored() | {
+        "sales_orders": ids.selectExpr("id AS order_id", "1 AS customer_id", "'2024-06-01' AS order_date"),
+        "order_items": ids.selectExpr("id AS item_id", order, "id AS product_id", "1 AS quantity", "id AS unit_price"),
+    }
+    warehouse.write_layout(adopt_tables(**tables), Output(spark, str(tmp_path / "out")), database="sized", buckets=10)
+    assert max(lines_per_file(tmp_path / "out")) < 2000 and sum(lines_per_file(tmp_path / "out")) == 10_000
+
+
 @pytest.mark.parametrize("name", SIZED_JOBS)
 def test_the_shuffles_of_a_job_are_cut_by_the_number_of_lines(spark, sample, monkeypatch, written_plans, name):
     monkeypatch.setattr(sizing, "ROWS_PER_PARTITION", 500)

warehouse_reports: shuffle the order lines once when storing them

Symptom: The job shuffled 502 MB for 0.09 GB of input.
Evidence: Every line was shuffled twice: 136 MB to find its order's month, then 147 MB to reach the writer of its bucket.
Fix: The month lookup now deals lines by order id into a multiple of the bucket count, so its tasks write them directly. Partitions follow the number of lines or orders, hot orders are split, and nothing is broadcast. warehouse_layout shares the step. Rows are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1110 -> 1018 s, shuffle 5.29 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 4810 -> 4191 s, shuffle 34.07 -> 23.10 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 9.74 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 566 -> 566 MB; with hot keys, at 1 GB of input CPU 1029 -> 1079 s, shuffle 4.92 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -10,7 +10,12 @@ SCREEN_WORDS = 1 << 20
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "inner", spread_by: str | None = None
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str | list[str],
+    how: str = "inner",
+    spread_by: str | None = None,
+    for_buckets: bool = False,
 ) -> DataFrame:
     """An inner, left or semi join to a `dimension` with one row per key, where one key may hold much of `rows`.
 
@@ -21,6 +26,9 @@ def lookup(
 
     That split goes by compressed bytes, and a session may have it off. `spread_by` names a column that varies within
     a key. With it, `rows` are counted by key at once, and hot keys are cut into pieces of bounded size in any session.
+
+    `for_buckets` deals the rows by the key itself, as `bucketBy` does, so that they can be written without another
+    shuffle. A write does not rely on the partitioning, so a hot key is still split if both sides are plain scans.
     """
     names = [key] if isinstance(key, str) else key
     if spread_by and (hot := hot_key_pieces(rows, names[0])):
@@ -30,6 +38,8 @@ def lookup(
         return lookup(dealt, copies, [*names, "_piece"], how).drop("_piece")
     is_text = isinstance(dimension.schema[names[0]].dataType, StringType)
     image = [F.reverse(names[0]) if is_text else F.bitwise_not(names[0]), *map(F.col, names[1:])]
+    if for_buckets:
+        image[0] = F.col(names[0])
     images = {f"_{name}_image": value for name, value in zip(names, image)}
     keyed = dimension.withColumns(images).drop(*names)
     return rows.join(keyed, [value == F.col(name) for name, value in images.items()], how).drop(*images)

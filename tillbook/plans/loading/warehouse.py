@@ -21,7 +21,8 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.sales import with_order_month
 from tillbook.parallel import run_together
 from tillbook.plans.quality.profile import null_cells
-from tillbook.sizing import bounded_tasks
+from tillbook.settings import overridden
+from tillbook.sizing import FIXED_PARTITIONS_SETTING, PARTITIONS_SETTING, ROWS_PER_PARTITION, bounded_tasks
 from tillbook.sources.files import qualified
 from tillbook.sources.layout import (
     BUCKETS_SORTED_BY,
@@ -42,16 +43,36 @@ MAX_BUCKETS = 65_536
 NO_MONTH = "none"
 
 
-def _bucket_count(tables: Tables) -> int:
+def _bucket_count(line_count: int) -> int:
     """Enough buckets for one task to hold a whole one, as a report reads a bucket's files of all months together."""
-    return min(max(math.ceil(tables.lines.count() / LINES_PER_BUCKET), 1), MAX_BUCKETS)
+    return min(max(math.ceil(line_count / LINES_PER_BUCKET), 1), MAX_BUCKETS)
 
 
-def _bucketed(name: str, rows: DataFrame, buckets: int) -> DataFrameWriter:
+def _shuffles_within_buckets(row_count: int, buckets: int) -> dict[str, str | int]:
+    """Settings that give each partition of a shuffle by order a bounded part of just one bucket.
+
+    Shuffles and buckets use the same hash, so any multiple of `buckets` does that. Each partition writes a file per
+    month, hence the smallest multiple that bounds the tasks.
+    """
+    partitions = buckets * max(math.ceil(row_count / buckets / ROWS_PER_PARTITION), 1)
+    return {
+        PARTITIONS_SETTING: partitions,
+        FIXED_PARTITIONS_SETTING: partitions,
+        # Share every oversized partition out among several writers, not only one far larger than the others.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1,
+        # A source that is itself laid out would otherwise be joined a whole bucket at a time.
+        "spark.sql.sources.bucketing.enabled": "false",
+    }
+
+
+def _gathered(rows: DataFrame, buckets: int) -> DataFrame:
     """Bring each file's rows together. Rebalancing shares an oversized bucket out among several writers."""
     placed = rows.withColumn("bucket", F.pmod(F.hash("order_id"), buckets))
-    gathered = placed.hint("rebalance", "bucket", ORDER_MONTH).drop("bucket")
-    return gathered.write.partitionBy(ORDER_MONTH).bucketBy(buckets, "order_id").sortBy(BUCKETS_SORTED_BY[name])
+    return placed.hint("rebalance", "bucket", ORDER_MONTH).drop("bucket")
+
+
+def _bucketed(name: str, rows: DataFrame, buckets: int) -> DataFrameWriter:
+    return rows.write.partitionBy(ORDER_MONTH).bucketBy(buckets, "order_id").sortBy(BUCKETS_SORTED_BY[name])
 
 
 def _writers(tables: Tables, buckets: int) -> dict[str, DataFrameWriter]:
@@ -61,25 +82,29 @@ def _writers(tables: Tables, buckets: int) -> dict[str, DataFrameWriter]:
     customers = stored[CUSTOMERS.name].withColumn(REGION_GROUP, region_group).hint("rebalance", REGION_GROUP, "segment")
     customers = customers.sortWithinPartitions(REGION_GROUP, "segment", "customer_id")
     orders = with_order_month(stored[ORDERS.name])
-    lines = lookup(stored[LINES.name], orders.select("order_id", ORDER_MONTH), "order_id", "left")
+    # The join leaves the lines in their buckets. As a hash join, it also leaves sorting them to the writer alone.
+    months = orders.select("order_id", ORDER_MONTH).hint("shuffle_hash")
+    lines = lookup(stored[LINES.name], months, "order_id", "left", for_buckets=True)
     return {
         CUSTOMERS.name: customers.write.partitionBy(REGION_GROUP),
         PRODUCTS.name: stored[PRODUCTS.name].sortWithinPartitions("product_id").write,
-        ORDERS.name: _bucketed(ORDERS.name, orders, buckets),
+        ORDERS.name: _bucketed(ORDERS.name, _gathered(orders, buckets), buckets),
         LINES.name: _bucketed(LINES.name, lines.fillna({ORDER_MONTH: NO_MONTH}), buckets),
     }
 
 
 def write_layout(tables: Tables, output: Output, database: str = DATABASE, buckets: int | None = None) -> Tables:
     """Store the four tables in `output`, enter them in the catalog as `<database>.<table>`, and return them."""
-    spark, layout = output.spark, Layout(buckets or _bucket_count(tables))
+    line_count = tables.lines.count()
+    spark, layout = output.spark, Layout(buckets or _bucket_count(line_count))
+    shuffles = _shuffles_within_buckets(max(line_count, tables.orders.count()), layout.buckets)
 
     def save(name: str, writer: DataFrameWriter) -> None:
         writer.saveAsTable(layout.catalog_name(name), "parquet", "overwrite", path=qualified(spark, output.path(name)))
 
     Layout.withdraw(spark, output.location)
     create_database(spark, DATABASE, output.location)
-    with bounded_tasks(tables.lines):
+    with bounded_tasks(tables.lines), overridden(spark, shuffles):
         run_together(spark, *[partial(save, *named) for named in _writers(tables, layout.buckets).items()])
     layout.publish(spark, output.location)
 
