@@ -62,6 +62,13 @@ def test_a_job_joins_lines_to_orders_only_once(spark, shop, written_plans, name)
     assert sum("order_id" in scan for scan in scans_of("order_items", *written_plans, last_plan)) == 1
 
 
+def test_profit_is_summed_before_the_shuffle_for_categories_only(spark, awkward, written_plans):
+    job = entry_points()["warehouse_reports"]
+    assert_matches_sql(job(spark, awkward), sql_for(job), awkward)
+    [rollup] = [plan for plan in written_plans if "spark_grouping_id" in plan]
+    assert "THEN profit#" in rollup and not re.search(r"partial_sum\((profit|markup|gross)#", rollup)
+
+
 def test_a_bulk_send_of_one_product_is_priced_by_several_tasks(spark, tmp_path, many_partitions):
     bulk = "2025-02-01 10:00"
     lines = [(key, bulk, key, 1, key % 50 if key % 3 else 7, "1", "90", "") for key in range(3000)]

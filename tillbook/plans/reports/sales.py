warehouse_reports: keep profit sums out of the customer rows' shuffle

Symptom: The roll-up behind the reports shuffled 39 MB for 730,453 rows.
Evidence: Each customer and month row carried nine partial sums for profit, markup and gross. Only categories use them, and they were set to null after the shuffle.
Fix: These amounts are now masked before they are summed. sql_report_suite shares the step. Rows are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1110 -> 1018 s, shuffle 5.29 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 4810 -> 4191 s, shuffle 34.07 -> 23.10 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 9.74 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 566 -> 566 MB; with hot keys, at 1 GB of input CPU 1029 -> 1079 s, shuffle 4.92 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -145,7 +145,8 @@ def booked_summaries(tables: Tables, year: int, period: Period | None = None) ->
         [["customer_id", "order_date", "has_lines"], ["category", "order_year"]],
         F.count("*").alias("total_orders"),
         F.sum("units_sold").alias("units_sold"),
-        *[F.when(F.grouping("category") == 0, money.subtotal_sum(name)).alias(name) for name in amounts],
+        # Only categories need these. Masked before they are summed, they stay out of the many customer rows' shuffle.
+        *[money.subtotal_sum(name, where=F.grouping("category") == 0).alias(name) for name in amounts],
     )
     return by_customer, by_category.filter(F.isnotnull("category") & (F.col("order_year") == year))
 
