@@ -62,9 +62,9 @@ def lines_per_file(store) -> list[int]:
     return [pq.read_metadata(file).num_rows for file in store.glob("order_items.parquet/*/part-*")]
 
 
-@pytest.mark.parametrize("line_count", [4000, 1000])
-def test_the_writers_of_a_bucket_follow_the_lines_or_orders_and_not_the_session(
-    spark, tmp_path, configure, many_partitions, monkeypatch, line_count
+@pytest.mark.parametrize(("line_count", "writers"), [(4000, 15), (1000, 9)])
+def test_the_writers_of_a_bucket_follow_the_lines_and_orders_and_not_the_session(
+    spark, tmp_path, configure, many_partitions, monkeypatch, line_count, writers
 ):
     configure({"spark.sql.shuffle.partitions": "25"})
     monkeypatch.setattr(warehouse, "ROWS_PER_PARTITION", 500)
@@ -72,7 +72,7 @@ def test_the_writers_of_a_bucket_follow_the_lines_or_orders_and_not_the_session(
     source = write_tables(tmp_path / "in", **sales | {"order_items": sales["order_items"][:line_count]})
     for store in (tmp_path / "first", tmp_path / "copy"):
         warehouse.write_layout(load_tables(spark, source), Output(spark, str(store)), database="sized", buckets=3)
-        assert len(lines_per_file(store)) == 9 and sum(lines_per_file(store)) == line_count
+        assert len(lines_per_file(store)) == writers and sum(lines_per_file(store)) == line_count
         source = str(store)
 
 

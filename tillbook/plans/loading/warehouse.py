warehouse_reports: size the line writers by lines and orders together

Symptom: At 64 million lines, a task that joins and writes lines held 67 MB plus its hash table, where the separate join had needed 75 MB in all.
Evidence: Partitions followed the larger of the two tables, but each task holds its share of both.
Fix: Partitions follow the sum of both, at the nearest multiple of the bucket count. Rows are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1110 -> 1018 s, shuffle 5.29 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 4810 -> 4191 s, shuffle 34.07 -> 23.10 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 9.74 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 566 -> 566 MB; with hot keys, at 1 GB of input CPU 1029 -> 1079 s, shuffle 4.92 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -52,9 +52,9 @@ def _shuffles_within_buckets(row_count: int, buckets: int) -> dict[str, str | in
     """Settings that give each partition of a shuffle by order a bounded part of just one bucket.
 
     Shuffles and buckets use the same hash, so any multiple of `buckets` does that. Each partition writes a file per
-    month, hence the smallest multiple that bounds the tasks.
+    month, hence the multiple that comes nearest to full partitions.
     """
-    partitions = buckets * max(math.ceil(row_count / buckets / ROWS_PER_PARTITION), 1)
+    partitions = buckets * max(round(row_count / buckets / ROWS_PER_PARTITION), 1)
     return {
         PARTITIONS_SETTING: partitions,
         FIXED_PARTITIONS_SETTING: partitions,
@@ -97,7 +97,7 @@ def write_layout(tables: Tables, output: Output, database: str = DATABASE, bucke
     """Store the four tables in `output`, enter them in the catalog as `<database>.<table>`, and return them."""
     line_count = tables.lines.count()
     spark, layout = output.spark, Layout(buckets or _bucket_count(line_count))
-    shuffles = _shuffles_within_buckets(max(line_count, tables.orders.count()), layout.buckets)
+    shuffles = _shuffles_within_buckets(line_count + tables.orders.count(), layout.buckets)
 
     def save(name: str, writer: DataFrameWriter) -> None:
         writer.saveAsTable(layout.catalog_name(name), "parquet", "overwrite", path=qualified(spark, output.path(name)))
